@@ -33,11 +33,6 @@ def from_cents(total_cents: Column | str) -> Column:
     return _column(total_cents) / 100.0
 
 
-def round_to_cents(amount: Column | str) -> Column:
-    """An amount rounded to two decimals."""
-    return from_cents(wide_cents(amount))
-
-
 def revenue(amount: Column | str = "total_sales") -> Column:
     """Aggregate: the sum of the amounts, each rounded to cents first; 0 without any."""
     return from_cents(F.coalesce(F.sum(cents(amount)), F.lit(0)))

@@ -20,7 +20,7 @@ DOCUMENT_TIME = rf"\A{_TO_THE_MINUTE}:[0-9]{{2}}(?:\.[0-9]+)?\z"
 
 def parse_time(text: Column, shape: str) -> Column:
     """ISO text as a time cut to microseconds; null unless it matches ``shape`` and is a real time."""
-    return F.when(text.rlike(shape), text.try_cast("timestamp_ntz"))
+    return F.when(text.rlike(shape), F.substring_index(text, "Z", 1).try_cast("timestamp_ntz"))
 
 
 def time_text(time: str) -> Column:

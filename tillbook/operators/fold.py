@@ -100,7 +100,8 @@ def _guess_entries(rows: DataFrame) -> DataFrame:
 
 
 def _entry(entries: pa.Table) -> float | None:
-    return entries["entry"][0].as_py()
+    """A key's first slice has a null entry, and a key that is not split has none."""
+    return entries["entry"][0].as_py() if entries.num_rows else None
 
 
 def _by_arrival(rows: pa.Table) -> pa.Table:

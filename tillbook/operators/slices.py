@@ -34,7 +34,7 @@ SLICE_KEYS = (GROUP_HASH, SLICE, GROUP)
 
 @dataclass(frozen=True)
 class Sliced:
-    """Rows with their keys packed into ``GROUP``, and with ``GROUP_HASH`` and ``SLICE``.
+    """Rows with ``GROUP``, their keys as a struct that joins even on nulls, ``GROUP_HASH`` and ``SLICE``.
 
     ``SLICE`` is 0 in a whole group. In a split group it is positive and rises with the order.
     """
@@ -55,8 +55,7 @@ def slice_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     share a slice, so the order should be unique within a group.
     """
     group = F.struct(*keys) if keys else F.struct(F.lit(0).alias("_all"))
-    others = [name for name in rows.columns if name not in keys]
-    packed = rows.select(group.alias(GROUP), F.xxhash64(group).alias(GROUP_HASH), *others)
+    packed = rows.withColumns({GROUP: group, GROUP_HASH: F.xxhash64(group)})
     place = F.struct(GROUP_HASH, *order)
     places = packed.select(place.alias("place"))
 

@@ -14,7 +14,6 @@ from tillbook.operators.encode import with_amount_and_date
 from tillbook.operators.totals import CATEGORY, DAY, GRAINS, MONTH, Grain
 from tillbook.plans.outputs import OutputFolder, copy_revenue_tables, listing, serving_listing
 from tillbook.schema import MESSAGES, QUARANTINED_MESSAGES, TRANSACTIONS
-from tillbook.session import run_together
 from tillbook.sinks.index import FolderIndex
 from tillbook.sinks.parquet import ParquetTable
 from tillbook.sources.files import batch_bytes
@@ -23,7 +22,7 @@ from tillbook.sources.topics import ParquetTopic
 from tillbook.storage import Folder
 from tillbook.streaming.consumer import Outputs, consume
 from tillbook.streaming.revenue import keep_revenue
-from tillbook.streaming.runner import StreamRun, Until
+from tillbook.streaming.runner import Until
 
 
 def sales_stream_job(
@@ -33,7 +32,7 @@ def sales_stream_job(
     output = OutputFolder(spark, output_dir)
     index = FolderIndex(spark, output.index_dir)
     outputs = replace(Outputs.serving(output.tables), index=index, print_records=print_records)
-    consume(spark, Inputs(spark, data_dir).topic(), outputs, output.run())
+    consume(spark, Inputs(spark, data_dir).topic(), outputs, output.run("consumer"))
 
     documents = with_amount_and_date(index.table.read(), "document_json")
     return serving_listing(output.tables).union(listing(documents, "documents", "document_id"))
@@ -42,9 +41,9 @@ def sales_stream_job(
 def sales_stream_restart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Recovery drill: stop the consumer halfway, restart it, and list the serving tables and the quarantine."""
     output = OutputFolder(spark, output_dir)
-    topic = _in_several_batches(Inputs(spark, data_dir), output.topic_dir)
+    topic = _in_several_batches(Inputs(spark, data_dir), output.topic_dir("drill"))
     for until in (Until.ONE_BATCH, Until.DRAINED):
-        consume(spark, topic, Outputs.serving(output.tables), output.run(until))
+        consume(spark, topic, Outputs.serving(output.tables), output.run("drill", until))
 
     quarantine = output.tables.table(QUARANTINED_MESSAGES).read()
     places = quarantine.select(
@@ -65,7 +64,7 @@ def sales_replay_job(spark: SparkSession, data_dir: str, output_dir: str | None
     tables = [transactions, *(output.tables.table(grain.table) for grain in GRAINS)]
     reports = [partial(_with_action, table, table.read(), table.version) for table in tables]
 
-    fresh_run = StreamRun(f"{output.root}/replay-{uuid.uuid4().hex}")
+    fresh_run = output.run(f"replay-{uuid.uuid4().hex}")
     consume(spark, inputs.topic(), Outputs.serving(output.tables), fresh_run)
 
     rows, *totals = [report() for report in reports]
@@ -79,7 +78,7 @@ def stream_transactions_table(spark: SparkSession, data_dir: str, output_dir: st
     table = output.tables.table(TRANSACTIONS)
     table.adopt(inputs.path(STORED_TRANSACTIONS))
     outputs = Outputs(output.tables.table(QUARANTINED_MESSAGES), transactions=table)
-    consume(spark, inputs.topic(), outputs, output.run())
+    consume(spark, inputs.topic(), outputs, output.run("transactions"))
     return table.read()
 
 
@@ -91,13 +90,11 @@ def stream_document_index(
     index = FolderIndex(spark, index_dir or output.index_dir)
     index.table.adopt(inputs.path(STORED_DOCUMENTS))
     outputs = Outputs(output.tables.table(QUARANTINED_MESSAGES), index=index)
-    consume(spark, inputs.topic(), outputs, output.run())
+    consume(spark, inputs.topic(), outputs, output.run("index"))
 
-    is_streamed = F.col("table_version") > 0
-    documents = index.table.read(with_version=True).withColumn(
-        "origin", F.when(is_streamed, "stream").otherwise("stored")
-    )
-    return with_amount_and_date(documents, F.when(is_streamed, F.col("document_json"))).drop("table_version")
+    origin = F.when(F.col("table_version") > 0, "stream").otherwise("stored").alias("origin")
+    documents = index.table.read(with_provenance=True).select("document_id", "document_json", origin)
+    return with_amount_and_date(documents, F.when(F.col("origin") == "stream", F.col("document_json")))
 
 
 def stream_sales_per_category(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -116,8 +113,8 @@ def stream_sales_per_month(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def _stream_revenue(spark: SparkSession, data_dir: str, output_dir: str | None, grain: Grain) -> DataFrame:
-    output = OutputFolder(spark, output_dir)
-    return keep_revenue(spark, Inputs(spark, data_dir).topic(), grain, output.tables, output.run()).read()
+    topic, output = Inputs(spark, data_dir).topic(), OutputFolder(spark, output_dir)
+    return keep_revenue(spark, topic, grain, output.tables, output.run(grain.table.name)).read()
 
 
 def _with_action(table: ParquetTable, before: DataFrame, version_before: int) -> DataFrame:
@@ -128,7 +125,7 @@ def _with_action(table: ParquetTable, before: DataFrame, version_before: int) ->
         .when(F.col("table_version") > version_before, "overwritten")
         .otherwise("kept")
     )
-    return table.read(with_version=True).join(stored, keys, "left").withColumn("action", action)
+    return table.read(with_provenance=True).join(stored, keys, "left").withColumn("action", action)
 
 
 def _in_several_batches(inputs: Inputs, folder: str) -> ParquetTopic:

@@ -16,41 +16,42 @@ def stream_sales_changelog(spark: SparkSession, data_dir: str, output_dir: str |
     Order matters here and the table's files have none, so the records reach the stream load by load.
     """
     output = OutputFolder(spark, output_dir)
-    feed = OrderedFeed(Inputs(spark, data_dir).records().select(*changelog.NEEDED_COLUMNS), output.topic_dir)
-    for stream in feed.deliveries(at_least=2):
-        changelog.keep_sales_changelog(stream, output.tables, output.run())
+    records = Inputs(spark, data_dir).records().select(*changelog.NEEDED_COLUMNS)
+    for stream in OrderedFeed(records, output.topic_dir("changelog")).deliveries(at_least=2):
+        changelog.keep_sales_changelog(stream, output.tables, output.run("changelog"))
     return output.tables.table(changelog.SALES_CHANGELOG).read()
 
 
 def stream_deduplicated_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep daily revenue without counting redelivered records again."""
     records, output = Inputs(spark, data_dir).record_stream(), OutputFolder(spark, output_dir)
-    table = corrections.keep_deduplicated_sales(records, output.tables, output.run())
+    table = corrections.keep_deduplicated_sales(records, output.tables, output.run("deduplicated_sales"))
     return table.read().drop("total_cents")
 
 
 def stream_net_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep revenue per category and month that follows corrections."""
     records, output = Inputs(spark, data_dir).record_stream(), OutputFolder(spark, output_dir)
-    return corrections.keep_net_sales(records, output.tables, output.run()).read().drop("total_cents")
+    table = corrections.keep_net_sales(records, output.tables, output.run("net_sales"))
+    return table.read().drop("total_cents")
 
 
 def stream_sliding_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each category's revenue over the past hour, for every quarter of an hour."""
     records, output = Inputs(spark, data_dir).record_stream(), OutputFolder(spark, output_dir)
-    return charts.keep_sliding_sales(records, output.tables, output.run()).read()
+    return charts.keep_sliding_sales(records, output.tables, output.run("sliding_sales")).read()
 
 
 def stream_top_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a leaderboard of each day's ten best-selling products."""
     records, output = Inputs(spark, data_dir).record_stream(), OutputFolder(spark, output_dir)
-    return charts.keep_leaderboard(records, output.tables, output.run()).read()
+    return charts.keep_leaderboard(records, output.tables, output.run("leaderboard")).read()
 
 
 def stream_customer_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Group each customer's purchases into shopping visits."""
     records, output = Inputs(spark, data_dir).record_stream(), OutputFolder(spark, output_dir)
-    return sessions.keep_sessions(records, output.tables, output.run()).read().drop("total_cents")
+    return sessions.keep_sessions(records, output.tables, output.run("sessions")).read().drop("total_cents")
 
 
 def stream_approx_frequent_keys(
@@ -58,5 +59,5 @@ def stream_approx_frequent_keys(
 ) -> DataFrame:
     """Spot the products, brands and customers with half a percent of the stream, in bounded memory."""
     records, output = Inputs(spark, data_dir).record_stream(), OutputFolder(spark, output_dir)
-    summary = frequent.keep_frequency_summary(records, output.tables, output.run())
+    summary = frequent.keep_frequency_summary(records, output.tables, output.run("frequent_keys"))
     return frequent.frequent_values(summary.read())

@@ -18,18 +18,24 @@ from tillbook.streaming.runner import StreamRun, Until
 
 
 class OutputFolder:
-    """The layout of a job's output. Running a job again on the same folder continues it."""
+    """The layout of the jobs' output. Running a job again on the same folder continues it."""
 
     def __init__(self, spark: SparkSession, output_dir: str | None):
         self.root = scratch_folder(spark) if output_dir is None else str(output_dir).rstrip("/")
         self.tables = ParquetStore(spark, f"{self.root}/tables")
         self.index_dir = f"{self.root}/index"
-        self.topic_dir = f"{self.root}/topic"
-        self.state = self.run().state(spark)
 
-    def run(self, until: Until = Until.DRAINED) -> StreamRun:
-        """A run of the job's stream."""
-        return StreamRun(f"{self.root}/state", until)
+    def topic_dir(self, name: str) -> str:
+        """Where a job puts a topic or a feed of its own making."""
+        return f"{self.root}/topics/{name}"
+
+    def run(self, job: str, until: Until = Until.DRAINED) -> StreamRun:
+        """A run of the stream of ``job``."""
+        return StreamRun(f"{self.root}/state/{job}", until)
+
+    def state(self, job: str) -> ParquetStore:
+        """The state tables of ``job``."""
+        return self.run(job).state(self.tables.spark)
 
 
 def listing(rows: DataFrame, target: str, row_key: str, *extra: str) -> DataFrame:

@@ -27,7 +27,7 @@ def publish_transactions(
     are reported in tables of ``output_dir``.
     """
     output = OutputFolder(spark, output_dir)
-    topic = open_topic(destination or f"{output.topic_dir}/{TOPIC_NAME}")
+    topic = open_topic(destination or output.topic_dir(TOPIC_NAME))
     publication = publish(Inputs(spark, data_dir).checkouts(), topic)
     publication.report_to(output.tables)
     messages = publication.delivered.select(F.lit(topic.name).alias("topic"), "message_key", "message_value")
@@ -37,12 +37,12 @@ def publish_transactions(
 def publish_and_consume_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run producer and consumer through a folder of JSON lines, and list the three revenue tables."""
     output = OutputFolder(spark, output_dir)
-    topic = LinesTopic(output.topic_dir)
+    topic = LinesTopic(output.topic_dir("lines"))
     publish(Inputs(spark, data_dir).checkouts(), topic).report_to(output.tables)
     outputs = Outputs(output.tables.table(QUARANTINED_MESSAGES), revenue=output.tables)
-    consume(spark, topic, outputs, output.run())
+    consume(spark, topic, outputs, output.run("lines"))
 
-    tallies = output.state.table(TALLIES).read()
+    tallies = output.state("lines").table(TALLIES).read()
     counts = tallies.select(*TARGET_KEYS, F.col("record_count").alias("message_count"))
     return revenue_listing(output.tables).join(counts, list(TARGET_KEYS))
 

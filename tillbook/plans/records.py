@@ -9,12 +9,11 @@ from tillbook.analytics import reconcile, record_audits, versions
 from tillbook.operators.ranking import latest_per_key
 from tillbook.operators.validate import faulty, loadable
 from tillbook.plans.outputs import OutputFolder
-from tillbook.schema import FIELD_TYPES, FIELDS, QUARANTINED_RECORDS, RECORDS, TRANSACTIONS, TableSpec
+from tillbook.schema import FIELDS, QUARANTINED_RECORDS, RECORDS, TRANSACTIONS, TableSpec
 from tillbook.session import run_together
 from tillbook.sources.tables import STORED_TRANSACTIONS, Inputs
 
 SOUND_RECORDS = TableSpec("sound_records", RECORDS.columns, RECORDS.keys)
-LATEST_TRANSACTIONS = TableSpec(TRANSACTIONS.name, FIELD_TYPES | {"arrival_seq": "bigint"}, TRANSACTIONS.keys)
 
 
 def validate_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -36,10 +35,10 @@ def line_total_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transactions_latest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the transactions table anew from the last loadable record of each id."""
-    table = OutputFolder(spark, output_dir).tables.table(LATEST_TRANSACTIONS)
+    table = OutputFolder(spark, output_dir).tables.table(TRANSACTIONS)
     records = loadable(Inputs(spark, data_dir).records())
-    table.replace(latest_per_key(records, TRANSACTIONS.keys, ["arrival_seq"]))
-    return table.read()
+    table.replace(latest_per_key(records, TRANSACTIONS.keys, ["arrival_seq"]), order=["arrival_seq"])
+    return table.read(with_provenance=True).select(*FIELDS, F.col("order_values")[0].alias("arrival_seq"))
 
 
 def merge_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -64,7 +63,7 @@ def merge_transactions(spark: SparkSession, data_dir: str, output_dir: str | Non
         .otherwise("updated")
     )
     stored = before.select("transaction_id", F.struct(*FIELDS).alias("before"))
-    merged = table.read(with_version=True).join(stored, "transaction_id", "left")
+    merged = table.read(with_provenance=True).join(stored, "transaction_id", "left")
     return merged.select(*FIELDS, action.alias("action"))
 
 

@@ -69,7 +69,7 @@ def carry_forward_sales_totals(
     """
     inputs, output = Inputs(spark, data_dir), OutputFolder(spark, output_dir)
     copy_revenue_tables(inputs, output.tables)
-    revenue = continue_revenue(inputs.records(), output.tables, output.state)
+    revenue = continue_revenue(inputs.records(), output.tables, output.state("carry_forward"))
 
     keys = list(totals.TARGET_KEYS)
     stored = [grain.listing(rows) for grain, rows in inputs.revenue_tables()]

@@ -7,6 +7,7 @@ of similar size are merged as they pile up. Nothing is ever deleted or overwritt
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -24,6 +25,7 @@ MAX_PARTS = 16
 # While the newer parts are no larger than this, their keys are broadcast and the oldest part is not shuffled.
 MAX_BROADCAST_BYTES = 16 * 2**20
 
+_SPEC_FILE = "_table.json"
 # [turn of the writer, *order columns, table version]. The highest wins; adopted rows have none.
 _PRECEDENCE = "_precedence"
 _DELETED = "_deleted"
@@ -56,8 +58,11 @@ class ParquetTable:
         self.root = root
         self._spark = spark
         self._log = CommitLog(spark, root)
-        if self.version == 0:
-            self._log.commit(1, asdict(_State()))
+        self._folder = Folder(spark, root)
+        if not self._folder.holds(_SPEC_FILE):
+            self._folder.create_text(_SPEC_FILE, json.dumps(asdict(spec), indent=1))
+        elif _stored_spec(self._folder) != spec:
+            raise ValueError(f"{root} holds a table with other columns or keys than {spec}")
 
     @property
     def version(self) -> int:
@@ -106,22 +111,26 @@ class ParquetTable:
         """Add ``rows`` to a table without keys, unless ``batch`` has been written."""
         self.upsert_unique(rows, batch)
 
-    def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
+    def replace(self, rows: DataFrame, batch: Batch | None = None, order: Sequence[str] = ()) -> None:
         """Make ``rows``, whose keys must be unique, the whole table, unless ``batch`` has been written."""
-        self._write(rows, batch, order=(), delete_where=None, keep_parts=False)
+        self._write(rows, batch, order, delete_where=None, keep_parts=False)
 
     def compact(self) -> None:
         """Rewrite the table as a single part, which reads as a plain scan."""
         version, state = self._latest()
         self._log.commit(version + 1, asdict(replace(state, parts=self._merge(state.parts, start=0))))
 
-    def read(self, *, with_version: bool = False) -> DataFrame:
+    def read(self, *, with_provenance: bool = False) -> DataFrame:
         """The table's rows as of now; later writes do not change the result.
 
-        ``with_version`` adds ``table_version``, the version that wrote the row, or 0 if it was adopted.
+        ``with_provenance`` adds ``table_version``, the version that wrote the row or 0 if it was adopted,
+        and ``order_values``, the values that it had in the ``order`` columns of that write.
         """
-        written_by = F.coalesce(F.element_at(_PRECEDENCE, -1), F.lit(0)).alias("table_version")
-        return self._visible(self._winners(self._latest()[1].parts), *([written_by] if with_version else []))
+        provenance = [
+            F.coalesce(F.element_at(_PRECEDENCE, -1), F.lit(0)).alias("table_version"),
+            F.slice(_PRECEDENCE, 2, F.size(_PRECEDENCE) - 2).alias("order_values"),
+        ]
+        return self._visible(self._winners(self._latest()[1].parts), *(provenance if with_provenance else []))
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The rows that match a row of ``keys``, which has all or some of the key columns."""
@@ -134,10 +143,15 @@ class ParquetTable:
         part = self._latest()[1].last_written
         return self._visible(self._scan([part] if part else []))
 
-    def current_folders(self) -> set[str]:
-        """The data folders that the table needs now. The others serve only readers of older versions."""
+    def superseded_folders(self) -> list[str]:
+        """Data folders that only older versions use, or no version at all.
+
+        Their owner may delete them once no write is under way and the readers of those versions are done.
+        The folder of the last write is never among them, as a job that resumes may need it.
+        """
         state = self._latest()[1]
-        return {self._path(part) for part in [*state.parts, state.last_written] if part}
+        unused = set(self._folder.names()) - {*state.parts, state.last_written}
+        return sorted(self._path(name) for name in unused if name.startswith("data-"))
 
     def _latest(self) -> tuple[int, _State]:
         version, entry = self._log.latest()
@@ -225,6 +239,12 @@ class ParquetStore:
         """The table of ``spec``, created empty if it is missing."""
         return ParquetTable(self.spark, f"{self.root}/{spec.name}", spec)
 
+    def tables(self) -> dict[str, ParquetTable]:
+        """The tables that the folder holds, by name."""
+        folders = [Folder(self.spark, f"{self.root}/{name}") for name in Folder(self.spark, self.root).names()]
+        specs = [_stored_spec(folder) for folder in folders if folder.holds(_SPEC_FILE)]
+        return {spec.name: self.table(spec) for spec in specs}
+
     def writer_name(self) -> str:
         """A name for the job that keeps its state here. It lasts as long as the folder does."""
         folder = Folder(self.spark, self.root)
@@ -233,6 +253,11 @@ class ParquetStore:
         return folder.read_text("_writer")
 
 
+def _stored_spec(folder: Folder) -> TableSpec:
+    stored = json.loads(folder.read_text(_SPEC_FILE))
+    return TableSpec(stored["name"], stored["columns"], tuple(stored["keys"]))
+
+
 def _is_live() -> Column:
     return ~F.col(_DELETED).eqNullSafe(True)
 

@@ -29,6 +29,10 @@ class Folder:
         """Whether a file of this name exists."""
         return self._files.exists(self._child(name))
 
+    def names(self) -> list[str]:
+        """The names of the files and subfolders."""
+        return sorted(status.getPath().getName() for status in self._files.listStatus(self._root))
+
     def size(self) -> int:
         """Bytes stored under the folder."""
         return self._files.getContentSummary(self._root).getLength()

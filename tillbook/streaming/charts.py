@@ -47,7 +47,7 @@ def keep_sliding_sales(
         .agg(F.count("*").alias("record_count"), revenue().alias("revenue"))
         .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
     )
-    run.execute(windows.drop("window"), table.upsert, mode="update", large_state=True)
+    run.execute_aggregation(windows.drop("window"), table.upsert, large_state=True)
     return table
 
 
@@ -68,7 +68,7 @@ def keep_leaderboard(records: DataFrame, store: Store, run: StreamRun, places: i
 
     sales = complete(records).where(F.col("product_id").isNotNull())
     totals = sales.groupBy(day_of().alias("transaction_date"), "product_id").agg(revenue().alias("revenue"))
-    run.execute(totals, write_batch, mode="update", large_state=True)
+    run.execute_aggregation(totals, write_batch, large_state=True)
     return board
 
 

@@ -59,7 +59,7 @@ def keep_deduplicated_sales(records: DataFrame, store: ParquetStore, run: Stream
     def write_batch(seen: DataFrame, batch: Batch) -> None:
         _add_to(table, "record_count", seen.where("is_new").withColumn("record_count", F.lit(1)), batch)
 
-    run.execute(distinct.drop("digest"), write_batch, mode="update", large_state=True)
+    run.execute_aggregation(distinct.drop("digest"), write_batch, large_state=True)
     return table
 
 

@@ -18,5 +18,5 @@ def keep_revenue(spark: SparkSession, topic: Topic, grain: Grain, store: Store,
     """
     table = store.table(grain.table)
     transactions = accepted(inspect_messages(topic.read_stream(spark)))
-    run.execute(grain.table_rows(tally(transactions, grain)), table.upsert, mode="update")
+    run.execute_aggregation(grain.table_rows(tally(transactions, grain)), table.upsert)
     return table

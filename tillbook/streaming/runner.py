@@ -12,12 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.sinks.parquet import ParquetStore
 from tillbook.sinks.table import Batch
+from tillbook.storage import cached
 
 BatchWriter = Callable[[DataFrame, Batch], None]
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
-    _STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -46,29 +48,39 @@ class StreamRun:
         """The store for the job's own state tables."""
         return ParquetStore(spark, f"{self.state_dir}/tables")
 
-    def execute(
-        self, rows: DataFrame, write: BatchWriter, mode: str = "append", large_state: bool = False
-    ) -> None:
-        """Pass every micro-batch of ``rows`` to ``write``, and return when the run ends.
+    def execute(self, rows: DataFrame, write: BatchWriter) -> None:
+        """Pass every micro-batch of a stateless stream to ``write``, and return when the run ends.
 
-        After a failure the last batch comes again under the same name. State that grows with the data is
-        ``large_state`` and is kept in RocksDB, unless the session has chosen a state store.
+        After a failure the last batch comes again under the same name.
         """
-        spark = rows.sparkSession
-        writer = self.state(spark).writer_name()
-        stream = (
+        self._finish(self._start(rows, write, "append"))
+
+    def execute_aggregation(self, groups: DataFrame, write: BatchWriter, large_state: bool = False) -> None:
+        """``execute`` for a streaming aggregation, whose batches are the groups that changed.
+
+        State that grows with the data is ``large_state`` and is kept in RocksDB, unless the session has
+        chosen a state store.
+        """
+
+        def evaluate_and_write(changed: DataFrame, batch: Batch) -> None:
+            # Spark's state only advances if the whole batch is evaluated, even one that ``write`` skips.
+            with cached(changed):
+                changed.count()
+                write(changed, batch)
+
+        with _defaults(groups.sparkSession, _STATE_ON_DISK if large_state else {}):
+            query = self._start(groups, evaluate_and_write, "update")
+        self._finish(query)
+
+    def _start(self, rows: DataFrame, write: BatchWriter, mode: str) -> StreamingQuery:
+        writer = self.state(rows.sparkSession).writer_name()
+        return (
             rows.writeStream.outputMode(mode)
             .option("checkpointLocation", f"{self.state_dir}/checkpoint")
             .trigger(**self._trigger())
             .foreachBatch(lambda batch_rows, number: write(batch_rows, Batch(writer, number)))
+            .start()
         )
-        on_disk = large_state and spark.conf.get(_STATE_STORE_SETTING, None) is None
-        with _defaults(spark, _STATE_ON_DISK if on_disk else {}):
-            query = stream.start()
-        try:
-            self._wait(query)
-        finally:
-            query.stop()
 
     def _trigger(self) -> dict[str, object]:
         if self.until is Until.DRAINED:
@@ -77,13 +89,15 @@ class StreamRun:
         # passes, the first batch starts at once and no second one follows.
         return {"processingTime": self.interval if self.until is Until.STOPPED else "100000 days"}
 
-    def _wait(self, query: StreamingQuery) -> None:
-        if self.until is not Until.ONE_BATCH:
-            query.awaitTermination()
-            return
-        while not query.awaitTermination(0.05):
-            if query.lastProgress is not None:
-                return
+    def _finish(self, query: StreamingQuery) -> None:
+        try:
+            if self.until is Until.ONE_BATCH:
+                while query.lastProgress is None and not query.awaitTermination(0.05):
+                    pass
+            else:
+                query.awaitTermination()
+        finally:
+            query.stop()
 
 
 @contextmanager
