@@ -9,7 +9,17 @@ from pyspark.errors import PySparkException
 
 from tests import plain_python
 from tests.hostile_shop import AWKWARD_TEXTS
-from tests.support import as_json, dicts, frame, message, physical_plan, read_table, transaction, uuid_of
+from tests.support import (
+    as_json,
+    dicts,
+    frame,
+    message,
+    physical_plan,
+    read_table,
+    transaction,
+    tuples,
+    uuid_of,
+)
 from tillbook.operators.decode import accepted, decode_documents, decode_messages, inspect_messages
 from tillbook.schema import DOCUMENTS, FIELDS, JSON_KEYS, MESSAGES
 from tillbook.sources.tables import Inputs
@@ -112,6 +122,12 @@ def verdicts(spark, texts):
     return [row["reason"] or {name: row[name] for name in FIELDS} for row in rows]
 
 
+def documents(spark, texts, fields=FIELDS):
+    """For each text, the fields that it has as a document."""
+    rows = [{"document_id": f"{number:06d}", "document_json": text} for number, text in enumerate(texts)]
+    return [row[1:] for row in tuples(decode_documents(frame(spark, rows, DOCUMENTS), fields))]
+
+
 def mutations(count: int) -> list[str]:
     """Messages with a few random edits, biased toward the characters that JSON cares about."""
     source = random.Random(11)
@@ -142,6 +158,29 @@ def test_broken_messages_get_the_first_reason_that_applies(spark, reason):
     assert dict(zip(texts, verdicts(spark, texts))) == dict.fromkeys(texts, reason)
 
 
+def test_a_text_in_the_usual_form_is_read_like_any_other(spark):
+    """A leading space changes nothing but the way in which a text is read."""
+    values = {
+        "productName": ['""', '"a\\"b\\\\"', '"\\ud83c\\udf81\\ud83c"', json.dumps("\n" * 255), json.dumps("é" * 256)],
+        "productCategory": ["null", '"\\u12"', '"a\tb"', json.dumps("\n" * 50_000)],
+        "productQuantity": ["0", "-0", "999999999", "-999999999", "2147483648", "1.0"],
+        "totalSales": ["0.0", "-0.0", "-0.5", "0.1" + "9" * 19, "999999999.995", "9007199254740993", "1e2"],
+        "transactionDate": [
+            *['"2025-02-29T00:00:00"', '"2025-01-15T24:00:00"', '"2025-01-15T12:00:60"', '"2025-13-01T00:00:00"'],
+            *['"1582-10-10T00:00:00"', '"2025-03-30T02:30:00.999999999"', '"1000-01-01T00:00:00.5"'],
+        ],
+    }
+    written = json.loads(SOUND)
+    texts = [
+        SOUND.replace(f'"{key}": {json.dumps(written[key])}', f'"{key}": {value}')
+        for key in values
+        for value in values[key]
+    ]
+    assert SOUND not in texts
+    assert verdicts(spark, texts) == verdicts(spark, [f" {text}" for text in texts])
+    assert documents(spark, texts) == documents(spark, [f" {text}" for text in texts])
+
+
 def test_randomly_damaged_messages_are_judged_as_a_strict_parser_judges_them(spark):
     texts = mutations(30_000)
     expected = [plain_python.decode(text) for text in texts]
@@ -163,7 +202,7 @@ def test_strict_mode_names_the_rejected_message_whatever_is_selected(spark):
 
 def test_a_message_is_parsed_once_in_the_jvm_and_without_a_shuffle(spark, sample_dir):
     plan = physical_plan(accepted(inspect_messages(Inputs(spark, sample_dir).messages())))
-    assert plan.count("from_json(") == 1
+    assert plan.count("Generate") == 1 and "from_json(" not in plan.split("Generate")[0]
     assert "Exchange" not in plan
     assert "Python" not in plan
 
@@ -179,9 +218,7 @@ def test_a_document_has_keys_only_if_it_is_exactly_one_json_object(spark):
     tails = ['', ' \n', ' x', ',{"":0}]', ',{"":"0"}]', ',{"":1}', "]", ',{"":[0]}]', "}"]
     texts = [SOUND + tail for tail in tails] + ["", "null", "1", f"[{SOUND}]"] + mutations(10_000)
     expected = {text: category(text) for text in texts if isinstance(category(text), str | None)}
-    documents = frame(spark, [{"document_id": text, "document_json": text} for text in expected], DOCUMENTS)
-    decoded = dicts(decode_documents(documents, ["product_category"]))
-    assert {row["document_id"]: row["product_category"] for row in decoded} == expected
+    assert documents(spark, expected, ["product_category"]) == [(value,) for value in expected.values()]
 
 
 def test_unreadable_document_fields_are_null(spark):

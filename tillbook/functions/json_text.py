@@ -11,9 +11,13 @@ A JSON null is SQL null. Tagging keeps valid JSON valid and invalid JSON invalid
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillbook.functions.once import let
+
 _STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 # \G starts each match where the last one ended, so a colon inside a string is never taken for syntax.
@@ -35,10 +39,7 @@ def sole_object_members(text: Column | str) -> Column:
     # Spark stops reading after one value, so the object is read as the first of two array elements. The
     # second holds a bare number, which no tagged text does, and is found only if nothing stands in between.
     pair = F.from_json(F.format_string('[%s,{"":0}]', _tagged(text)), "array<map<string, string>>", _STRICT)
-    first_if_alone = F.transform(
-        F.array(pair), lambda objects: F.when(F.get(objects, 1)[""] == "0", F.get(objects, 0))
-    )
-    return F.get(first_if_alone, 0)
+    return let(pair, lambda objects: F.when(F.get(objects, 1)[""] == "0", F.get(objects, 0)))
 
 
 def last_member(members: Column, key: Column) -> Column:
@@ -47,6 +48,12 @@ def last_member(members: Column, key: Column) -> Column:
     return F.get(F.map_values(members), F.size(members) - from_end)
 
 
+def last_members(members: Column, keys: Sequence[str]) -> Column:
+    """Map from each of ``keys`` to its ``last_member``."""
+    wanted = F.lit(list(keys))
+    return F.map_from_arrays(wanted, F.transform(wanted, lambda key: last_member(members, key)))
+
+
 def is_nested(member: Column) -> Column:
     """Whether a member is an array or an object."""
     return member.startswith("[") | member.startswith("{")

@@ -1,22 +1,51 @@
-"""From JSON messages and documents to typed transactions."""
+"""From JSON messages and documents to typed transactions.
+
+Nearly every text is in the *usual form*, the one that the producer writes. One pattern proves that, and
+``from_json`` then reads it directly. Only the other texts are taken apart member by member, which costs
+several times as much and gives the same result.
+"""
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import json_text
+from tillbook.functions.once import let
 from tillbook.functions.wallclock import DOCUMENT_TIME, MESSAGE_TIME, parse_time
-from tillbook.operators.shaping import with_computed_once
-from tillbook.schema import FIELDS, JSON_KEYS, MAX_TEXT_LENGTH, NUMBER_FIELDS, TEXT_FIELDS, json_key
-
-_UUID = r"\A[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}\z"
+from tillbook.schema import (
+    FIELD_TYPES,
+    FIELDS,
+    JSON_KEYS,
+    MAX_TEXT_LENGTH,
+    NUMBER_FIELDS,
+    TEXT_FIELDS,
+    json_key,
+)
+
+_UUID = "[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}"
 _BLANK = r"\A[ \t\r\n]*+\z"
 
+# Each of these is valid for its field, unless a text is too long or a time is not on the calendar.
+_UNESCAPED = r'[^"\\\x00-\x1f]*'
+_USUAL_TEXT = rf'"{_UNESCAPED}(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{{4}}){_UNESCAPED})*+"'
+_USUAL_WHOLE_NUMBER = "(?:0|-?[1-9][0-9]{0,8}+)"
+_USUAL_BY_TYPE = {
+    "string": f"(?:{_USUAL_TEXT}|null)",
+    "int": _USUAL_WHOLE_NUMBER,
+    "double": rf"{_USUAL_WHOLE_NUMBER}(?:\.[0-9]{{1,20}}+)?+",
+    "timestamp_ntz": r'"[12][0-9]{3}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,9}+)?+"',
+}
+_USUAL_VALUES = {field: _USUAL_BY_TYPE[kind] for field, kind in FIELD_TYPES.items()} | {
+    "transaction_id": f'"{_UUID}"',
+    "product_category": _USUAL_TEXT,
+}
+_USUAL_MEMBERS = ", ?".join(f'"{json_key(field)}": ?{value}' for field, value in _USUAL_VALUES.items())
+_USUAL_FORM = rf"\A\{{{_USUAL_MEMBERS}\}}\z"
+
 
 def inspect_messages(messages: DataFrame) -> DataFrame:
     """Add the twelve fields of ``message_value`` and a ``reason``, which is null for a sound message.
@@ -31,18 +60,7 @@ def inspect_messages(messages: DataFrame) -> DataFrame:
     missing_category, bad_number and bad_text. The fields of such a message mean nothing.
     Works on batches and streams, and shuffles nothing.
     """
-    parsed = _with_members(messages, json_text.object_members("message_value"), FIELDS)
-    texts = parsed.withColumns({field: json_text.as_text(_member(field)) for field in FIELDS})
-    typed = texts.withColumns(
-        {
-            "transaction_id": F.when(F.col("transaction_id").rlike(_UUID), _ascii_lower("transaction_id")),
-            "product_price": _number_or_zero("product_price"),
-            "product_quantity": _number_or_zero("product_quantity").try_cast("int"),
-            "total_sales": _number_or_zero("total_sales"),
-            "transaction_date": parse_time(F.col("transaction_date"), MESSAGE_TIME),
-        }
-    )
-    return with_computed_once(typed, "reason", _reason()).select(*messages.columns, *FIELDS, "reason")
+    return messages.select("*", _inspection())
 
 
 def accepted(inspected: DataFrame) -> DataFrame:
@@ -77,53 +95,95 @@ def decode_documents(documents: DataFrame, fields: Sequence[str] = FIELDS) -> Da
     Unlike a message, a document is never rejected: whatever is absent or unreadable is null.
     """
 
-    def value(field: str) -> Column:
+    def value(member: Column, field: str) -> Column:
         if field in NUMBER_FIELDS:
-            return json_text.as_number(_member(field))
-        text = json_text.as_text(_member(field))
+            return json_text.as_number(member)
+        text = json_text.as_text(member)
         return text if field in TEXT_FIELDS else parse_time(text, DOCUMENT_TIME)
 
-    parsed = _with_members(documents, json_text.sole_object_members("document_json"), fields)
-    typed = with_computed_once(parsed, "_typed", F.struct(*[value(field).alias(field) for field in fields]))
-    return typed.select("document_id", "_typed.*")
+    def typed(last: Column) -> Column:
+        return F.struct(*[value(last[json_key(field)], field).alias(field) for field in fields])
 
-
-def _with_members(rows: DataFrame, parse: Column, fields: Sequence[str]) -> DataFrame:
-    members = F.col("_members")
-    return with_computed_once(rows, "_members", parse).withColumns(
-        {f"_member_{field}": json_text.last_member(members, F.lit(json_key(field))) for field in fields}
+    text, keys = F.col("document_json"), [json_key(field) for field in fields]
+    by_member = let(
+        json_text.sole_object_members(text), lambda members: let(json_text.last_members(members, keys), typed)
     )
+    types = {field: "double" if field in NUMBER_FIELDS else FIELD_TYPES[field] for field in fields}
+    return documents.select("document_id", _unpack(F.coalesce(_read_usual_form(text, types), by_member)))
 
 
-def _member(field: str) -> Column:
-    return F.col(f"_member_{field}")
+@cache
+def _inspection() -> Column:
+    """The columns that ``inspect_messages`` adds. Building them takes longer than a small batch does."""
 
+    def if_sound(fields: Column) -> Column:
+        longest = F.greatest(*[F.length(fields[field]) for field in TEXT_FIELDS])
+        return F.when(fields["transaction_date"].isNotNull() & (longest <= MAX_TEXT_LENGTH), fields)
 
-def _ascii_lower(hex_text: str) -> Column:
-    return F.translate(hex_text, "ABCDEF", "abcdef")
+    text = F.col("message_value")
+    usual = _read_usual_form(text, FIELD_TYPES | {"reason": "string"})
+    return _unpack(F.coalesce(let(usual, if_sound), _inspect_members(text)))
 
 
-def _number_or_zero(field: str) -> Column:
-    return F.when(_member(field).isNull(), 0.0).otherwise(json_text.parse_number(F.col(field)))
+def _read_usual_form(text: Column, types: Mapping[str, str]) -> Column:
+    """A struct of ``types`` from a text in the usual form, and null for any other text."""
+    as_written = ", ".join(f"{json_key(name)} {kind}" for name, kind in types.items())
+    as_named = ", ".join(f"{name}: {kind}" for name, kind in types.items())
+    return F.when(text.rlike(_USUAL_FORM), F.from_json(text, as_written).cast(f"struct<{as_named}>"))
 
 
-def _any(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions)
+def _unpack(fields: Column) -> Column:
+    """A struct's fields as columns. No filter is pushed below a generator, so the struct is built once."""
+    return F.inline(F.array(fields))
 
 
-def _reason() -> Column:
-    text, members = F.col("message_value"), F.col("_members")
-    unreadable = F.when(text.isNull() | text.rlike(_BLANK), "empty").otherwise("malformed")
-    unknown_keys = F.array_except(F.map_keys(members), F.lit(list(JSON_KEYS)))
-    bad_text = _any(
-        json_text.is_nested(_member(field)) | (F.length(field) > MAX_TEXT_LENGTH) for field in TEXT_FIELDS
+def _inspect_members(text: Column) -> Column:
+    """The twelve fields and the ``reason`` of any text."""
+
+    def inspect(members: Column, last: Column) -> Column:
+        return let(
+            _message_fields(last),
+            lambda fields: fields.withField("reason", _reason(text, members, last, fields)),
+        )
+
+    return let(
+        json_text.object_members(text),
+        lambda members: let(json_text.last_members(members, JSON_KEYS), lambda last: inspect(members, last)),
     )
+
+
+def _message_fields(last: Column) -> Column:
+    """The fields in a message's ``last`` members. One that is not valid is null."""
+
+    def typed(texts: Column) -> Column:
+        def number(key: str) -> Column:
+            return F.when(last[key].isNull(), 0.0).otherwise(json_text.parse_number(texts[key]))
+
+        uuid = texts["transactionId"]
+        values = {field: texts[json_key(field)] for field in FIELDS} | {
+            "transaction_id": F.when(uuid.rlike(rf"(?i)\A{_UUID}\z"), F.translate(uuid, "ABCDEF", "abcdef")),
+            "product_price": number("productPrice"),
+            "product_quantity": number("productQuantity").try_cast("int"),
+            "total_sales": number("totalSales"),
+            "transaction_date": parse_time(texts["transactionDate"], MESSAGE_TIME),
+        }
+        return F.struct(*[value.alias(field) for field, value in values.items()])
+
+    return let(F.transform_values(last, lambda _, member: json_text.as_text(member)), typed)
+
+
+def _reason(text: Column, members: Column, last: Column, fields: Column) -> Column:
+    def is_bad_text(key: Column) -> Column:
+        return json_text.is_nested(last[key]) | (F.length(json_text.as_text(last[key])) > MAX_TEXT_LENGTH)
+
+    unreadable = F.when(text.isNull() | text.rlike(_BLANK), "empty").otherwise("malformed")
+    numbers = F.array(*[fields[field] for field in NUMBER_FIELDS])
     return (
         F.when(members.isNull(), unreadable)
-        .when(F.size(unknown_keys) > 0, "unknown_key")
-        .when(F.isnull("transaction_id"), "bad_id")
-        .when(F.isnull("transaction_date"), "bad_date")
-        .when(_member("product_category").isNull(), "missing_category")
-        .when(_any(F.isnull(field) for field in NUMBER_FIELDS), "bad_number")
-        .when(bad_text, "bad_text")
+        .when(F.exists(F.map_keys(members), lambda key: ~F.map_contains_key(last, key)), "unknown_key")
+        .when(fields["transaction_id"].isNull(), "bad_id")
+        .when(fields["transaction_date"].isNull(), "bad_date")
+        .when(last["productCategory"].isNull(), "missing_category")
+        .when(F.exists(numbers, F.isnull), "bad_number")
+        .when(F.exists(F.lit([json_key(field) for field in TEXT_FIELDS]), is_bad_text), "bad_text")
     )
