@@ -9,9 +9,18 @@ from pyspark.sql import functions as F
 
 from tests.support import dicts, frame, physical_plan, record, settings, tuples
 from tillbook.operators import slices
-from tillbook.operators.ordered import GroupSum, Next, Previous, RowNumber, RunningSum, over_groups
+from tillbook.operators.ordered import (
+    GroupSum,
+    Next,
+    RowNumber,
+    RunningSum,
+    over_groups,
+    over_slices,
+    previous_in_slices,
+    with_previous,
+)
 from tillbook.operators.ranking import latest_per_key, top_per_group
-from tillbook.operators.slices import SLICE, SLICE_KEYS, SLICE_ROWS_SETTING, slice_groups
+from tillbook.operators.slices import SLICE, SLICE_ROWS_SETTING, slice_groups
 
 ORDER = ["transaction_date", "transaction_id"]
 
@@ -39,17 +48,15 @@ def rows(spark):
 @pytest.mark.parametrize("slice_rows", ["20", "1000000"])
 def test_functions_equal_a_window_over_the_whole_group(spark, rows, keys, slice_rows):
     with settings(spark, {SLICE_ROWS_SETTING: slice_rows}):
-        actual = over_groups(
-            rows,
-            keys,
-            ORDER,
-            nth=RowNumber(),
-            running=RunningSum("product_quantity"),
-            running_in_currency=RunningSum("product_quantity", per=["currency"]),
-            overall=GroupSum("product_quantity"),
-            before=Previous("product_name"),
-            after=Next("product_name", "arrival_seq"),
-        )
+        sliced = previous_in_slices(slice_groups(rows, keys, ORDER), "product_name")
+    sliced = over_slices(
+        sliced,
+        nth=RowNumber(),
+        running=RunningSum("product_quantity"),
+        overall=GroupSum("product_quantity"),
+        after=Next("product_name", "arrival_seq"),
+    )
+    actual = over_slices(sliced, per=["currency"], running_in_currency=RunningSum("product_quantity")).unsliced()
     group = Window.partitionBy(*keys).orderBy(*ORDER)
     quantity = F.sum("product_quantity")
     expected = rows.withColumns(
@@ -69,7 +76,7 @@ def test_no_slice_is_large_even_where_key_and_time_are_hot(spark, rows):
     with settings(spark, {SLICE_ROWS_SETTING: "100"}):
         sliced = slice_groups(rows, ["customer_id"], ORDER)
     assert sliced.any_split
-    assert sliced.rows.groupBy(*SLICE_KEYS).count().agg(F.max("count")).first()[0] <= 250
+    assert sliced.rows.groupBy(*sliced.slice_keys).count().agg(F.max("count")).first()[0] <= 250
 
 
 def test_the_number_of_slices_is_bounded(rows, small_slices, monkeypatch):
@@ -83,6 +90,25 @@ def test_a_small_input_is_one_window_and_one_shuffle(rows):
     assert "Join" not in plan
 
 
+def test_groups_with_one_hash_keep_their_own_cuts(spark, small_slices):
+    """Spark's hash skips nulls, so these two keys collide."""
+    keys = [("same", None), (None, "same")]
+    rows = spark.createDataFrame([(*keys[n % 9 == 0], n) for n in range(300)], "a string, b string, n int")
+    expected = rows.withColumn("before", F.lag(F.struct("n")).over(Window.partitionBy("a", "b").orderBy("n")))
+    assert dicts(with_previous(rows, ["a", "b"], ["n"], "n").orderBy("n")) == dicts(expected.orderBy("n"))
+
+
+def test_many_small_groups_stay_whole(spark, rows):
+    with settings(spark, {SLICE_ROWS_SETTING: "100"}):
+        assert not slice_groups(rows, ["transaction_id"], ORDER).any_split
+
+
+def test_the_row_before_takes_one_shuffle_even_in_split_groups(rows, small_slices):
+    plan = physical_plan(with_previous(rows, ["customer_id"], ORDER, "product_name"))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "Aggregate" not in plan
+
+
 def test_the_latest_row_wins_whole(spark):
     versions = [record(2, 1, product_name=None, total_sales=5.0), record(1, 1), record(3, 2)]
     latest = latest_per_key(frame(spark, versions), ["transaction_id"], ["arrival_seq"])

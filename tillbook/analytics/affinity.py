@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.wallclock import MINUTE, day_of, micros
 from tillbook.operators.components import connected_components
-from tillbook.operators.ordered import Previous, over_groups
+from tillbook.operators.ordered import with_previous
 from tillbook.operators.pairs import shared_pairs
 from tillbook.storage import materialize
 
@@ -43,9 +43,7 @@ def bought_together(transactions: DataFrame) -> DataFrame:
 def neighbour_links(transactions: DataFrame, within_minutes: int = 30) -> DataFrame:
     """For products ``product_a < product_b``, the ``customer_count`` who bought one right after the other."""
     timed = purchases(transactions).select("customer_id", micros().alias("time"), "transaction_id", "product_id")
-    steps = over_groups(
-        timed, ["customer_id"], ["time", "transaction_id"], before=Previous("time", "product_id")
-    )
+    steps = with_previous(timed, ["customer_id"], ["time", "transaction_id"], "time", "product_id")
     both = ("product_id", "before.product_id")
     return (
         steps.where(F.col("time") - F.col("before.time") <= within_minutes * MINUTE)

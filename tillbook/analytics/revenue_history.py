@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import cents, from_cents
 from tillbook.functions.wallclock import day_of, month_of
 from tillbook.operators.fold import fold_totals
-from tillbook.operators.ordered import RowNumber, RunningSum, over_groups
+from tillbook.operators.ordered import RowNumber, RunningSum, over_groups, over_slices
+from tillbook.operators.slices import slice_groups
 from tillbook.operators.totals import TARGET_KEYS, per_grain
 from tillbook.operators.validate import complete
 
@@ -27,16 +28,10 @@ def calendar_history(records: DataFrame) -> DataFrame:
     sales = complete(records).select(
         "arrival_seq", day_of().alias("day"), month_of().alias("month"), "total_sales"
     )
-    running = over_groups(
-        sales,
-        ["month"],
-        ["arrival_seq"],
-        month_row=RowNumber(),
-        month_sum=RunningSum(cents()),
-        day_row=RowNumber(per=["day"]),
-        day_sum=RunningSum(cents(), per=["day"]),
-    )
-    return running.select(
+    months = slice_groups(sales, ["month"], ["arrival_seq"])
+    months = over_slices(months, month_row=RowNumber(), month_sum=RunningSum(cents()))
+    days = over_slices(months, per=["day"], day_row=RowNumber(), day_sum=RunningSum(cents()))
+    return days.rows.select(
         "arrival_seq",
         F.col("day").alias("transaction_date"),
         _total("day_row", "day_sum").alias("day_total"),

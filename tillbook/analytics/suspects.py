@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.wallclock import SECOND, micros
-from tillbook.operators.ordered import Previous, over_groups
+from tillbook.operators.ordered import with_previous
 from tillbook.operators.quantiles import lower_median, ranked_values
 from tillbook.storage import materialize
 
@@ -19,7 +19,7 @@ def double_charges(transactions: DataFrame, within_seconds: int = 60) -> DataFra
     timed = purchases.select(*alike, micros().alias("time"), "transaction_id")
     gap = F.col("time") - F.col("before.time")
     return (
-        over_groups(timed, alike, order, before=Previous(*order))
+        with_previous(timed, alike, order, *order)
         .where(gap <= within_seconds * SECOND)
         .select(
             "transaction_id",

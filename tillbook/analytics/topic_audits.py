@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions import json_text
 from tillbook.functions.money import from_cents, wide_cents
 from tillbook.operators.decode import inspect_messages
-from tillbook.operators.ordered import Previous, over_groups
+from tillbook.operators.ordered import with_previous
 from tillbook.operators.shaping import spread, with_computed_once
 from tillbook.schema import JSON_KEYS
 from tillbook.storage import materialize
@@ -63,7 +63,7 @@ def partition_audit(messages: DataFrame) -> DataFrame:
     )
     places = messages.select("topic_partition", "topic_offset")
     gaps = (
-        over_groups(places, ["topic_partition"], ["topic_offset"], before=Previous("topic_offset"))
+        with_previous(places, ["topic_partition"], ["topic_offset"], "topic_offset")
         .groupBy("topic_partition")
         .agg(F.count_if(F.col("topic_offset") > F.col("before.topic_offset") + 1).alias("gap_count"))
     )

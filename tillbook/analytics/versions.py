@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tillbook.functions.compare import differing_fields
 from tillbook.functions.money import cents, revenue
 from tillbook.functions.wallclock import month_of, year_and_month
-from tillbook.operators.ordered import GroupSum, Next, Previous, RowNumber, over_groups
+from tillbook.operators.ordered import GroupSum, Next, RowNumber, over_slices, previous_in_slices, with_previous
 from tillbook.operators.ranking import latest_per_key
+from tillbook.operators.slices import slice_groups
 from tillbook.operators.validate import complete
 from tillbook.schema import FIELDS
-from tillbook.storage import materialize
 
 _ID = ["transaction_id"]
 _ARRIVAL = ["arrival_seq"]
@@ -25,7 +25,7 @@ def change_feed(records: DataFrame) -> DataFrame:
     The ``delta_cents`` of an id add up to the cents of its last record.
     """
     deliveries = complete(records).select("arrival_seq", *FIELDS)
-    compared = over_groups(deliveries, _ID, _ARRIVAL, before=Previous(*_CONTENT)).withColumn(
+    compared = with_previous(deliveries, _ID, _ARRIVAL, *_CONTENT).withColumn(
         "changed_columns",
         F.when(F.isnotnull("before"), differing_fields(F.struct(*_CONTENT), F.col("before"), _CONTENT)),
     )
@@ -44,17 +44,10 @@ def version_history(records: DataFrame) -> DataFrame:
 
     A return to earlier values is a new version. The current version has no ``valid_to``.
     """
-    deliveries = over_groups(
-        complete(records), _ID, _ARRIVAL, before=Previous(*_CONTENT), nth=RowNumber(), of=GroupSum(F.lit(1))
-    )
-    is_new = F.isnull("before") | (F.struct(*_CONTENT) != F.col("before"))
-    starts = materialize(deliveries.where(is_new).drop("before"))
-    # Most transactions are delivered once and need no second shuffle.
-    once = starts.where("of = 1").withColumn("version", F.lit(1))
-    several = over_groups(
-        starts.where("of > 1"), _ID, _ARRIVAL, version=RowNumber(), after=Next("nth", "received_at")
-    )
-    return several.unionByName(once, allowMissingColumns=True).select(
+    compared = previous_in_slices(slice_groups(complete(records), _ID, _ARRIVAL), *_CONTENT)
+    deliveries = over_slices(compared, nth=RowNumber(), of=GroupSum(F.lit(1)))
+    starts = deliveries.where(F.isnull("before") | (F.struct(*_CONTENT) != F.col("before")))
+    return over_slices(starts, version=RowNumber(), after=Next("nth", "received_at")).rows.select(
         *FIELDS,
         F.col("version").cast("int"),
         (F.coalesce("after.nth", F.col("of") + 1) - F.col("nth")).alias("delivery_count"),

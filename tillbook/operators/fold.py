@@ -19,109 +19,112 @@ import sys
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.functions.money import wide_cents
 from tillbook.operators import fold_math
-from tillbook.operators.slices import GROUP, SLICE, SLICE_KEYS, Sliced, slice_groups
+from tillbook.operators.slices import SLICE, Sliced, is_split, join_per_slice, slice_groups
 from tillbook.session import ship_with_tasks
 from tillbook.storage import materialize
 
 ship_with_tasks(fold_math, sys.modules[__name__])
 
-_SUMMARY = "record_count bigint, first_amount double, guess double, closings array<double>, reach double"
+_AMOUNTS = ("arrival_seq", "total_sales")
+_SUMMARY = (
+    "record_count bigint, first_amount double, guess double, closings array<double>, reach double, "
+    "total_sales double"
+)
 
 
 def fold_totals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, ``record_count`` and the ``total_sales`` after its last row in ``arrival_seq`` order."""
     sliced = _slice(rows, keys)
-    whole = sliced.rows.where(F.col(SLICE) == 0).groupBy(*SLICE_KEYS)
-    slices = whole.applyInArrow(lambda amounts: _summarise(amounts, None), _summary_schema(sliced))
     if sliced.any_split:
-        slices = slices.unionByName(_settle(sliced).select(*slices.columns))
-    totals = slices.groupBy(GROUP).agg(
+        guessed = materialize(_summaries(sliced, sliced.rows, _guess_entries(sliced)))
+        settled = _settle(sliced, guessed.where(is_split()))
+        slices = guessed.where(~is_split()).unionByName(settled.select(*guessed.columns))
+    else:
+        slices = _summaries(sliced, sliced.rows, entries=None)
+    return slices.groupBy(*keys).agg(
         F.sum("record_count").alias("record_count"), F.max_by("total_sales", SLICE).alias("total_sales")
     )
-    return totals.select(f"{GROUP}.*", "record_count", "total_sales")
 
 
 def fold_steps(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per row, its keys, its ``arrival_seq`` and the key's ``total_sales`` just after it."""
-    sliced = _slice(rows, keys)
-    schema = sliced.rows.select(GROUP, "arrival_seq", "total_sales").schema
-    slices = sliced.rows.groupBy(*SLICE_KEYS)
+    sliced, entries = _slice(rows, keys), None
     if sliced.any_split:
-        entries = _settle(sliced).select(*SLICE_KEYS, "entry").groupBy(*SLICE_KEYS)
-        steps = slices.cogroup(entries).applyInArrow(lambda left, right: _steps(left, _entry(right)), schema)
-    else:
-        steps = slices.applyInArrow(lambda amounts: _steps(amounts, None), schema)
-    return steps.select(f"{GROUP}.*", "arrival_seq", "total_sales")
+        entries = _settle(sliced, _summaries(sliced, sliced.split_rows, _guess_entries(sliced)))
+    return _slices(sliced, sliced.rows, entries).applyInArrow(_steps, sliced.unsliced().schema)
 
 
 def _slice(rows: DataFrame, keys: Sequence[str]) -> Sliced:
-    return slice_groups(rows.select(*keys, "arrival_seq", "total_sales"), keys, ["arrival_seq"])
+    return slice_groups(rows.select(*keys, *_AMOUNTS), keys, ["arrival_seq"])
 
 
-def _summary_schema(sliced: Sliced) -> StructType:
-    summary = StructType.fromDDL(f"{_SUMMARY}, total_sales double")
-    return StructType([*sliced.rows.select(*SLICE_KEYS).schema, *summary])
-
-
-def _settle(sliced: Sliced) -> DataFrame:
-    """The summary of every slice of the split keys, with its true ``entry`` and closing ``total_sales``."""
-    schema = _summary_schema(sliced)
-    chained_schema = StructType([*schema, *StructType.fromDDL("entry double, exact boolean")])
+def _slices(sliced: Sliced, rows: DataFrame, entries: DataFrame | None) -> GroupedData:
+    """``rows`` by slice, with its ``entry``, which is null for a key's first or only slice."""
+    keys = sliced.slice_keys
+    if entries is None:
+        rows = rows.withColumn("entry", F.lit(None).cast("double"))
+    else:
+        rows = join_per_slice(rows, entries.select(*keys, "entry"), keys)
+    return rows.select(*keys, *_AMOUNTS, "entry").groupBy(*keys)
 
-    def summarise(rows: DataFrame, guesses: DataFrame) -> DataFrame:
-        slices = rows.groupBy(*SLICE_KEYS).cogroup(guesses.select(*SLICE_KEYS, "entry").groupBy(*SLICE_KEYS))
-        return slices.applyInArrow(lambda left, right: _summarise(left, _entry(right)), schema)
 
-    summaries = summarise(sliced.split_rows, materialize(_guess_entries(sliced.split_rows)))
-    while True:
-        chained = materialize(summaries.groupBy(GROUP).applyInArrow(_chain, chained_schema))
-        # These are slice numbers, so there are at most MAX_SLICES of them.
-        missed = chained.where(~F.col("exact")).agg(F.collect_set(SLICE)).first()[0]
-        if not missed:
-            return chained
-        again = F.col(SLICE).isin(missed)
-        kept = chained.where(~again).select(*schema.names)
-        summaries = kept.unionByName(summarise(sliced.split_rows.where(again), chained.where(again)))
+def _summaries(sliced: Sliced, rows: DataFrame, entries: DataFrame | None) -> DataFrame:
+    schema = StructType([*rows.select(*sliced.slice_keys).schema, *StructType.fromDDL(_SUMMARY)])
+    return _slices(sliced, rows, entries).applyInArrow(_summarise, schema)
 
 
-def _guess_entries(rows: DataFrame) -> DataFrame:
-    """Per slice, the sum of its key's cents up to its first row; null for a key's first slice."""
-    sums = rows.groupBy(*SLICE_KEYS).agg(
+def _guess_entries(sliced: Sliced) -> DataFrame:
+    """Per slice of a split key, the sum of the key's cents up to the slice's first row."""
+    sums = sliced.split_rows.groupBy(*sliced.slice_keys).agg(
         F.sum(wide_cents()).alias("cents"), F.min_by(wide_cents(), "arrival_seq").alias("first_cents")
     )
-    earlier = Window.partitionBy(GROUP).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    return sums.select(*SLICE_KEYS, (F.sum("cents").over(earlier) + F.col("first_cents")).alias("entry"))
+    earlier = Window.partitionBy(*sliced.keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    return sums.withColumn("entry", F.sum("cents").over(earlier) + F.col("first_cents"))
 
 
-def _entry(entries: pa.Table) -> float | None:
-    """A key's first slice has a null entry, and a key that is not split has none."""
-    return entries["entry"][0].as_py() if entries.num_rows else None
+def _settle(sliced: Sliced, summaries: DataFrame) -> DataFrame:
+    """The ``summaries`` of the split keys, each with its true ``entry`` and closing ``total_sales``."""
+    schema = StructType([*summaries.schema, *StructType.fromDDL("entry double, exact boolean")])
+    while True:
+        chained = materialize(summaries.groupBy(*sliced.keys).applyInArrow(_chain, schema))
+        missed = chained.where(~F.col("exact"))
+        if missed.isEmpty():
+            return chained
+        rows = join_per_slice(sliced.split_rows, missed.select(*sliced.slice_keys, "exact"), sliced.slice_keys)
+        again = _summaries(sliced, rows.where(~F.col("exact")), missed)
+        summaries = chained.where("exact").select(*again.columns).unionByName(again)
 
 
 def _by_arrival(rows: pa.Table) -> pa.Table:
-    return rows.sort_by("arrival_seq", null_placement="at_start")
+    return rows.select(_AMOUNTS).sort_by("arrival_seq", null_placement="at_start")
 
 
-def _steps(rows: pa.Table, entry: float | None) -> pa.Table:
-    rows = _by_arrival(rows)
-    totals = fold_math.running_totals(rows["total_sales"].to_numpy(), entry)
-    return rows.select([GROUP, "arrival_seq"]).append_column("total_sales", pa.array(totals))
+def _steps(rows: pa.Table) -> pa.Table:
+    """One slice's rows with the total after each."""
+    amounts = _by_arrival(rows)
+    totals = fold_math.running_totals(amounts["total_sales"].to_numpy(), rows["entry"][0].as_py())
+    return (
+        rows.drop_columns([SLICE, *_AMOUNTS, "entry"])
+        .append_column("arrival_seq", amounts["arrival_seq"])
+        .append_column("total_sales", pa.array(totals))
+    )
 
 
-def _summarise(rows: pa.Table, guess: float | None) -> pa.Table:
-    """One slice's outcomes near ``guess``. A key's first slice has no guess and gets its total at once."""
-    amounts = _by_arrival(rows.select(["arrival_seq", "total_sales"]))["total_sales"].to_numpy()
+def _summarise(rows: pa.Table) -> pa.Table:
+    """One slice's outcomes near its guessed entry. A key's first slice has none and gets its total at once."""
+    amounts, guess = _by_arrival(rows)["total_sales"].to_numpy(), rows["entry"][0].as_py()
     closings, reach = ([], 0.0) if guess is None else fold_math.outcomes(amounts, guess)
     total = fold_math.running_totals(amounts, None)[-1] if guess is None else None
+    keys = rows.drop_columns([*_AMOUNTS, "entry"]).slice(0, 1)
     return pa.table(
         {
-            **{name: rows[name].take([0]) for name in SLICE_KEYS},
+            **dict(zip(keys.column_names, keys.columns)),
             "record_count": pa.array([len(amounts)], pa.int64()),
             "first_amount": amounts[:1],
             "guess": pa.array([guess], pa.float64()),
@@ -135,7 +138,7 @@ def _summarise(rows: pa.Table, guess: float | None) -> pa.Table:
 def _chain(summaries: pa.Table) -> pa.Table:
     """Pass one key's total from slice to slice."""
     summaries = summaries.sort_by(SLICE)
-    first, *later = summaries.drop_columns(GROUP).to_pylist()
+    first, *later = summaries.to_pylist()
     totals, entries, exact = [first["total_sales"]], [None], [True]
     for summary in later:
         entry = float(fold_math.add(totals[-1], summary["first_amount"]))

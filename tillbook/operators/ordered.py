@@ -2,26 +2,24 @@
 
 Each function runs as an ordinary window inside a slice (see ``tillbook.operators.slices``). What a slice
 needs from the rest of its group, its *carry*, comes from a table with one pre-aggregated row per slice. The
-rows themselves are shuffled once.
+rows themselves are shuffled once, however many functions are applied to the same slices.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillbook.operators.slices import GROUP, SLICE, SLICE_KEYS, Sliced, slice_groups
+from tillbook.operators.slices import IS_CUT, SLICE, Sliced, join_per_slice, slice_groups
 
 
 class GroupFunction(ABC):
     """A window function in the steps that let it cross slices."""
 
-    # Non-null columns that divide each group further for this function, at no further shuffle.
-    per: tuple[str, ...] = ()
-
     @abstractmethod
     def within(self, rows: WindowSpec) -> Column:
         """The result for a row if its slice were the whole group."""
@@ -34,15 +32,14 @@ class GroupFunction(ABC):
     def carry(self, summary: Column, slices: WindowSpec) -> Column:
         """What a slice takes from the summaries of its group."""
 
+    @abstractmethod
     def combine(self, within: Column, carry: Column) -> Column:
         """The result for a row. ``carry`` is null where there is nothing to take."""
-        return F.coalesce(within, carry)
 
 
 class _Sum(GroupFunction):
-    def __init__(self, value: Column | str, per: Sequence[str] = ()):
+    def __init__(self, value: Column | str):
         self.value = value
-        self.per = tuple(per)
 
     def summary(self, place: Column) -> Column:
         return F.sum(self.value)
@@ -64,8 +61,8 @@ class RunningSum(_Sum):
 class RowNumber(RunningSum):
     """The row's position in its group, from 1, as a bigint."""
 
-    def __init__(self, per: Sequence[str] = ()):
-        super().__init__(F.lit(1), per)
+    def __init__(self):
+        super().__init__(F.lit(1))
 
 
 class GroupSum(_Sum):
@@ -81,22 +78,6 @@ class GroupSum(_Sum):
         return F.coalesce(carry, within)
 
 
-class Previous(GroupFunction):
-    """A struct of the given columns of the row before; null for a group's first row."""
-
-    def __init__(self, *columns: str):
-        self.row = F.struct(*columns)
-
-    def within(self, rows: WindowSpec) -> Column:
-        return F.lag(self.row).over(rows)
-
-    def summary(self, place: Column) -> Column:
-        return F.max_by(self.row, place)
-
-    def carry(self, summary: Column, slices: WindowSpec) -> Column:
-        return F.lag(summary).over(slices)
-
-
 class Next(GroupFunction):
     """A struct of the given columns of the row after; null for a group's last row."""
 
@@ -112,39 +93,58 @@ class Next(GroupFunction):
     def carry(self, summary: Column, slices: WindowSpec) -> Column:
         return F.lead(summary).over(slices)
 
+    def combine(self, within: Column, carry: Column) -> Column:
+        return F.coalesce(within, carry)
+
 
 def over_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **functions: GroupFunction
 ) -> DataFrame:
-    """Add one column per function, computed over the groups of ``keys`` in ascending ``order``.
+    """Add one column per function, computed over the groups that ``slice_groups`` describes."""
+    return over_slices(slice_groups(rows, keys, order), **functions).unsliced()
+
 
-    The order must be unique within a group. ``rows`` is sampled at once and may be evaluated twice more, so
-    ``materialize`` it first if it is costly.
+def over_slices(sliced: Sliced, per: Sequence[str] = (), **functions: GroupFunction) -> Sliced:
+    """``over_groups`` for rows that are sliced already.
+
+    The columns ``per`` divide each group further, into a few parts, such as the days of a month.
     """
-    sliced = slice_groups(rows, keys, order)
-    by_division = {
-        per: {name: function for name, function in functions.items() if function.per == per}
-        for per in sorted({function.per for function in functions.values()})
-    }
-    result = sliced.rows
-    for per, named in by_division.items():
-        in_slice = Window.partitionBy(*SLICE_KEYS, *per).orderBy(*order)
-        result = result.withColumns({name: function.within(in_slice) for name, function in named.items()})
-    if sliced.any_split:
-        for per, named in by_division.items():
-            joined = result.join(_carries(sliced, per, order, named), [*SLICE_KEYS, *per], "left")
-            combined = {name: named[name].combine(F.col(name), F.col("_carry")[name]) for name in named}
-            result = joined.withColumns(combined).drop("_carry")
-    unpacked = [F.col(GROUP)[name].alias(name) if name in keys else name for name in rows.columns]
-    return result.select(*unpacked, *functions)
-
-
-def _carries(
-    sliced: Sliced, per: Sequence[str], order: Sequence[str], functions: dict[str, GroupFunction]
-) -> DataFrame:
-    summaries = sliced.split_rows.groupBy(*SLICE_KEYS, *per).agg(
-        *[function.summary(F.struct(*order)).alias(name) for name, function in functions.items()]
+    parts = [*sliced.slice_keys, *per]
+    in_slice = Window.partitionBy(*parts).orderBy(*sliced.order)
+    rows = sliced.rows.withColumns({name: function.within(in_slice) for name, function in functions.items()})
+    if not sliced.any_split:
+        return replace(sliced, rows=rows)
+
+    summaries = sliced.split_rows.groupBy(*parts).agg(
+        *[function.summary(F.struct(*sliced.order)).alias(name) for name, function in functions.items()]
+    )
+    slices = Window.partitionBy(*sliced.keys, *per).orderBy(SLICE)
+    carry = F.struct(*[function.carry(F.col(name), slices).alias(name) for name, function in functions.items()])
+    carried = join_per_slice(rows, summaries.select(*parts, carry.alias("_carry")), parts)
+    results = {name: function.combine(F.col(name), F.col("_carry")[name]) for name, function in functions.items()}
+    return replace(sliced, rows=carried.withColumns(results).drop("_carry"))
+
+
+def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *columns: str) -> DataFrame:
+    """Add ``before``, a struct of ``columns`` of the row before in its group; null for a group's first row."""
+    return previous_in_slices(slice_groups(rows, keys, order), *columns).unsliced()
+
+
+def previous_in_slices(sliced: Sliced, *columns: str) -> Sliced:
+    """``with_previous`` for rows that are sliced already and have not been filtered since.
+
+    It needs no carry: a copy of each slice's last row opens the next slice, and is dropped afterwards.
+    """
+    in_slice = Window.partitionBy(*sliced.slice_keys).orderBy(*sliced.order)
+    before = F.lag(F.struct(*columns)).over(in_slice)
+    if not sliced.any_split:
+        return replace(sliced, rows=sliced.rows.withColumn("before", before))
+    shifts = F.when(F.col(IS_CUT), F.lit([0, 1])).otherwise(F.lit([0]))
+    rows = (
+        sliced.rows.withColumn("_shift", F.explode(shifts))
+        .withColumn(SLICE, F.col(SLICE) + F.col("_shift"))
+        .withColumn("before", before)
+        .where("_shift = 0")
+        .drop("_shift")
     )
-    slices = Window.partitionBy(GROUP, *per).orderBy(SLICE)
-    carries = [function.carry(F.col(name), slices).alias(name) for name, function in functions.items()]
-    return summaries.select(*SLICE_KEYS, *per, F.struct(*carries).alias("_carry"))
+    return replace(sliced, rows=rows)

@@ -1,102 +1,140 @@
 """Cut ordered groups of any size into slices that one task can handle.
 
 A window or a grouped function gives a whole group to one task, which fails when a category, a shared
-account or a resent id holds a large share of the rows. Here the rows are sampled once and cut points are
-chosen evenly along (group, order). A group that holds a cut point is *split*; all others stay whole. The cut
-points become a constant of the plan, so every retry and every branch of the plan sees the same slices.
+account or a resent id holds a large share of the rows. Here a sample of the rows shows which groups are
+large, and evenly spaced rows of the sample become their *cuts*. Those groups are *split*; all others stay
+whole. The cuts are stored, so every retry and every branch of a plan sees the same slices. They only steer
+the work: results do not depend on them.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from tillbook.storage import cached
+from tillbook.operators.shaping import with_computed_once
+from tillbook.storage import cached, materialize
 
 # The rows that a slice should hold. Smaller inputs get smaller slices, down to a tenth, to use all cores.
 SLICE_ROWS_SETTING = "spark.tillbook.sliceRows"
 DEFAULT_SLICE_ROWS = 1_000_000
-# Bounds the cut points, and with them every table that has one row per slice of a split group.
+# Bounds the cuts, and with them every broadcast table that has one row per slice of a split group.
 MAX_SLICES = 2**16
 _SAMPLES_PER_SLICE = 16
-_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
-GROUP = "_group"
-GROUP_HASH = "_group_hash"
+# A hash of the group in the high bits, which Spark sorts by quickly, and the slice's number in the low ones.
 SLICE = "_slice"
-SLICE_KEYS = (GROUP_HASH, SLICE, GROUP)
+_NUMBER_BITS = 20
+# Marks the last row of every slice that is not the last of its group.
+IS_CUT = "_is_cut"
 
 
 @dataclass(frozen=True)
 class Sliced:
-    """Rows with ``GROUP``, their keys as a struct that joins even on nulls, ``GROUP_HASH`` and ``SLICE``.
-
-    ``SLICE`` is 0 in a whole group. In a split group it is positive and rises with the order.
-    """
+    """``rows`` with ``SLICE``, which rises along ``order`` within each group of ``keys``, and ``IS_CUT``."""
 
     rows: DataFrame
+    keys: tuple[str, ...]
+    order: tuple[str, ...]
     any_split: bool
 
+    @property
+    def slice_keys(self) -> tuple[str, ...]:
+        """The columns that identify a slice."""
+        return (SLICE, *self.keys)
+
     @property
     def split_rows(self) -> DataFrame:
         """The rows of the split groups."""
-        return self.rows.where(F.col(SLICE) > 0)
+        return self.rows.where(is_split())
+
+    def where(self, condition: Column) -> Sliced:
+        """The rows that meet ``condition``, in the same slices."""
+        return replace(self, rows=self.rows.where(condition).drop(IS_CUT))
+
+    def unsliced(self) -> DataFrame:
+        """The rows without the columns that slicing added."""
+        return self.rows.drop(SLICE, IS_CUT)
+
+
+def is_split() -> Column:
+    """Whether a row's ``SLICE`` is one of a split group. These count from 1; a whole group is number 0."""
+    return F.col(SLICE).bitwiseAND(2**_NUMBER_BITS - 1) > 0
 
 
 def slice_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sliced:
-    """Slice the groups of ``keys`` along the ascending columns ``order``.
+    """Slice the groups of ``keys`` along the ascending columns ``order``, which must be unique in a group.
 
-    A null key is a value of its own, and no keys make one group of all rows. Rows that tie in ``order``
-    share a slice, so the order should be unique within a group.
+    A null key is a value of its own, and no keys make one group of all rows. ``rows`` is sampled at once and
+    evaluated again later, so ``materialize`` it first if it is costly.
     """
-    group = F.struct(*keys) if keys else F.struct(F.lit(0).alias("_all"))
-    packed = rows.withColumns({GROUP: group, GROUP_HASH: F.xxhash64(group)})
-    place = F.struct(GROUP_HASH, *order)
-    places = packed.select(place.alias("place"))
+    group_hash = F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
+    whole = rows.withColumn(SLICE, F.shiftleft(group_hash, _NUMBER_BITS))
+    place = F.struct(*order)
 
-    cuts_json = _choose_cuts(places)
-    cuts = json.loads(cuts_json)
-    if not cuts:
-        return Sliced(packed.withColumn(SLICE, F.lit(0)), any_split=False)
+    cuts, most_cuts = _choose_cuts(whole.select(SLICE, *keys, place.alias("_place")))
+    if not most_cuts:
+        return Sliced(whole.withColumn(IS_CUT, F.lit(False)), tuple(keys), tuple(order), any_split=False)
 
-    cut_array = F.from_json(F.lit(cuts_json), ArrayType(places.schema["place"].dataType), _EXACT_TIMES)
-    split_hashes = ", ".join(f"{group_hash}L" for group_hash in sorted({cut[GROUP_HASH] for cut in cuts}))
-    number = F.when(F.expr(f"{GROUP_HASH} IN ({split_hashes})"), 1 + _cuts_up_to(place, cut_array, len(cuts)))
-    return Sliced(packed.withColumn(SLICE, F.coalesce(number, F.lit(0))), any_split=True)
+    placed = _count_cuts_before(join_per_slice(whole, cuts, [SLICE, *keys]), place, most_cuts)
+    number = F.when(F.isnull("_cuts"), 0).otherwise(F.col("_passed") + 1)
+    sliced = placed.select(
+        *rows.columns,
+        (F.col(SLICE) + number).alias(SLICE),
+        F.get("_cuts", "_passed").eqNullSafe(place).alias(IS_CUT),
+    )
+    return Sliced(sliced, tuple(keys), tuple(order), any_split=True)
 
 
-def _choose_cuts(places: DataFrame) -> str:
-    """Evenly spaced places from a sample, ascending, as a JSON array of fewer than ``MAX_SLICES``."""
+def join_per_slice(rows: DataFrame, per_slice: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Add the other columns of ``per_slice`` to the rows that agree with it in ``on``. Null equals null.
+
+    ``per_slice`` is broadcast, so it may only have a few rows for each slice of a split group.
+    """
+    key = F.struct(*on).alias("_key")
+    others = per_slice.select(key, *per_slice.drop(*on).columns)
+    return rows.select("*", key).join(F.broadcast(others), "_key", "left").drop("_key")
+
+
+def _choose_cuts(places: DataFrame) -> tuple[DataFrame | None, int]:
+    """Each large group's ascending ``_cuts``, fewer than ``MAX_SLICES`` in all, and the most of any group."""
     spark = places.sparkSession
     largest = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     smallest = max(largest // 10, 1)
     rate = min(1.0, _SAMPLES_PER_SLICE / smallest)
     with cached(places.sample(rate, seed=1)) as sample:
         sampled = sample.count()
-        row_count = sampled / rate
-        slice_rows = min(largest, max(smallest, row_count / (4 * spark.sparkContext.defaultParallelism)))
-        slices = min(MAX_SLICES, round(row_count / slice_rows))
-        if slices < 2:
-            return "[]"
-        thinned = sample.sample(min(1.0, _SAMPLES_PER_SLICE * MAX_SLICES / sampled), seed=2)
-        ascending = thinned.agg(F.sort_array(F.collect_list("place")).alias("places"))
-        cuts = F.transform(
-            F.sequence(F.lit(1), F.lit(slices - 1)),
-            lambda cut: F.get("places", (cut / slices * F.size("places")).cast("int")),
+        per_core = sampled / (4 * spark.sparkContext.defaultParallelism)
+        per_slice = max(min(largest * rate, max(smallest * rate, per_core)), sampled / MAX_SLICES)
+        if sampled < 2 * per_slice:
+            return None, 0
+        # Only a few places per slice are gathered, which bounds the list of even the largest group.
+        is_gathered = F.col("_lot") < _SAMPLES_PER_SLICE / per_slice
+        groups = sample.withColumn("_lot", F.rand(seed=2)).groupBy(*places.drop("_place").columns)
+        sized = groups.agg(
+            F.round(F.count("*") / per_slice).cast("int").alias("_slices"),
+            F.sort_array(F.collect_list(F.when(is_gathered, F.col("_place")))).alias("_places"),
         )
-        return ascending.select(F.to_json(cuts, _EXACT_TIMES)).first()[0]
-
+        evenly_spaced = F.transform(
+            F.sequence(F.lit(1), F.col("_slices") - 1),
+            lambda cut: F.get("_places", (cut / F.col("_slices") * F.size("_places")).cast("int")),
+        )
+        large = sized.where("_slices > 1 AND size(_places) > 0")
+        cuts = materialize(large.withColumn("_cuts", F.array_distinct(evenly_spaced)).drop("_slices", "_places"))
+    return cuts, cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
 
-def _cuts_up_to(place: Column, cuts: Column, cut_count: int) -> Column:
-    """How many of the ascending ``cuts`` are at or before ``place``, by binary search."""
-    strides = [2**power for power in reversed(range(cut_count.bit_length()))]
 
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, passed + stride - 1) <= place, passed + stride).otherwise(passed)
+def _count_cuts_before(rows: DataFrame, place: Column, most_cuts: int) -> DataFrame:
+    """Add ``_passed``, the number of the row's ``_cuts`` that lie before ``place``, by binary search.
 
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+    Each step is a projection of its own, which Spark compiles. A higher-order function would be interpreted.
+    """
+    passed = F.col("_passed")
+    rows = rows.withColumn("_passed", F.lit(0))
+    for power in reversed(range(most_cuts.bit_length())):
+        is_before = F.get("_cuts", passed + (2**power - 1)) < place
+        rows = rows.withColumn("_passed", passed + F.when(is_before, 2**power).otherwise(0))
+    return with_computed_once(rows, "_passed", passed)
