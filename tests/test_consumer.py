@@ -76,6 +76,11 @@ def test_a_stopped_consumer_goes_on_where_it_was(deployment):
     assert deployment.outputs.transactions.version == 2
 
 
+def test_a_topic_that_does_not_exist_is_an_error_and_not_an_empty_stream(deployment):
+    with pytest.raises(FileNotFoundError, match="nothing to stream"):
+        deployment.consume()
+
+
 def test_a_single_batch_run_ends_when_there_is_nothing_to_read(deployment):
     deployment.receive(FIRST)
     deployment.consume()

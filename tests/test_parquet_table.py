@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import add_file, physical_plan, tuples
+from tests.support import add_file, physical_plan, settings, tuples
 from tillbook.schema import TableSpec
 from tillbook.sinks import parquet
 from tillbook.sinks.commit_log import CommitLog
@@ -119,6 +119,31 @@ def test_small_changes_are_applied_to_a_large_part_without_shuffling_it(table, r
     assert "Broadcast" not in physical_plan(table.read())
 
 
+def test_rows_are_compared_with_an_earlier_version_even_after_compaction(table, rows):
+    table.upsert(rows(("kept", 1), ("same", 2), ("changed", 0), ("back", 4)))
+    table.upsert_unique(rows(("changed", 3), ("back", -1)), delete_where=F.col("value") < 0)
+    version = table.version
+    table.upsert(rows(("same", 2), ("changed", 30), ("back", 40), ("new", 50)))
+    for _ in range(2):
+        assert tuples(table.read_against(version), "key", F.col("before.value").alias("old"), "is_rewritten") == [
+            ("back", None, True),
+            ("changed", 3, True),
+            ("kept", 1, False),
+            ("new", None, True),
+            ("same", 2, True),
+        ]
+        table.compact()
+
+
+def test_keys_are_broadcast_for_a_lookup_only_while_they_are_few(spark, table, rows, monkeypatch):
+    monkeypatch.setattr(parquet, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(parquet, "MAX_BROADCAST_KEYS", 1)
+    table.upsert(rows(("a", 1), ("b", 2)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "Broadcast" in physical_plan(table.lookup(rows(("a", 0)).select("key")))
+        assert "Broadcast" not in physical_plan(table.lookup(rows(("a", 0), ("b", 0)).select("key")))
+
+
 def test_a_table_without_keys_keeps_every_row(spark, tmp_path, rows):
     log = ParquetTable(spark, str(tmp_path), TableSpec("log", SPEC.columns))
     for number in (0, 1, 1):

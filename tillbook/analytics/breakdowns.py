@@ -19,32 +19,46 @@ def revenue_cube(transactions: DataFrame) -> DataFrame:
     ``rolled_up`` has a bit for each dimension that is left out, the first dimension highest. It tells such
     a column from one that is null in the data.
     """
-    # The cube copies each row 16 times, so a customer's rows are combined first.
-    per_customer = transactions.groupBy(*CUBE_DIMENSIONS, "customer_id").agg(
-        F.count("*").alias("rows"), F.sum("product_quantity").alias("units"), F.sum(cents()).alias("cents")
+    sums = [F.sum(name).alias(name) for name in ("transaction_count", "units", "cents")]
+    finest = transactions.groupBy("customer_id", *CUBE_DIMENSIONS).agg(
+        F.count("*").alias("transaction_count"),
+        F.sum("product_quantity").alias("units"),
+        F.sum(cents()).alias("cents"),
     )
-    cube = per_customer.cube(*CUBE_DIMENSIONS).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        F.sum("rows").alias("transaction_count"),
-        F.sum("units").alias("units"),
-        F.count_distinct("customer_id").alias("customer_count"),
-        from_cents(F.sum("cents")).alias("revenue"),
+    # Spark's own cube would shuffle 16 copies of these rows to count distinct customers. Gathered by customer
+    # first, the copies never leave their task. Even a shared account brings only one row per combination.
+    copies = finest.repartition("customer_id").withColumn(
+        "rolled_up", F.explode(F.lit(list(range(2 ** len(CUBE_DIMENSIONS)))))
     )
-    return cube.select("rolled_up", *cube.drop("rolled_up").columns)
+    kept = {
+        name: F.when(F.bit_get("rolled_up", F.lit(bit)) == 0, F.col(name))
+        for bit, name in enumerate(reversed(CUBE_DIMENSIONS))
+    }
+    cell = ("rolled_up", *CUBE_DIMENSIONS)
+    per_customer = copies.withColumns(kept).groupBy("customer_id", *cell).agg(*sums)
+    cube = per_customer.groupBy(*cell).agg(*sums, F.count("customer_id").alias("customer_count"))
+    return cube.select(*cell, "transaction_count", "units", "customer_count", from_cents("cents").alias("revenue"))
 
 
 def best_products(transactions: DataFrame, places: int = 10) -> DataFrame:
     """Each category's products with the highest revenue, under their latest name; ties go by product id."""
     keys = ["product_category", "product_id"]
-    naming = F.when(F.isnotnull("product_name"), F.struct("transaction_date", "transaction_id"))
-    products = transactions.dropna(subset=keys).groupBy(*keys)
-    totals = products.agg(
-        F.max_by("product_name", naming).alias("product_name"),
-        F.sum("product_quantity").alias("units"),
-        revenue().alias("revenue"),
+    sales = transactions.dropna(subset=keys)
+    named_at = F.when(F.isnotnull("product_name"), F.col("transaction_date"))
+    # An aggregate that holds text makes Spark sort its whole input, so only the winners' names are fetched.
+    totals = sales.groupBy(*keys).agg(
+        F.max(named_at).alias("named_at"), F.sum("product_quantity").alias("units"), revenue().alias("revenue")
+    )
+    best = materialize(top_per_group(totals, keys[:1], [F.desc("revenue"), "product_id"], places, "sales_rank"))
+    names = (
+        sales.withColumn("named_at", named_at)
+        .join(best, [*keys, "named_at"], "left_semi")
+        .groupBy(*keys)
+        .agg(F.max_by("product_name", "transaction_id").alias("product_name"))
+    )
+    return best.join(names, keys, "left").select(
+        "product_category", "sales_rank", "product_id", "product_name", "units", "revenue"
     )
-    best = top_per_group(totals, keys[:1], [F.desc("revenue"), "product_id"], places, "sales_rank")
-    return best.select("product_category", "sales_rank", "product_id", "product_name", "units", "revenue")
 
 
 def brand_shares(transactions: DataFrame, places: int = 5) -> DataFrame:

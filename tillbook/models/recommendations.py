@@ -6,8 +6,8 @@ in a shelf follows from what they own. A product's score is the highest interest
 gives it.
 
 Since a shelf is sorted by score for every customer, the best ``n`` products that a customer does not own are
-among the first ``n + owned`` of their shelves. Only those are joined, and the result is still exactly that
-of scoring every product for every customer.
+among the first ``n + owned`` of their shelves, and score no less than the last of these on any one shelf.
+Only such offers are shuffled, and the result is still exactly that of scoring every product for every customer.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ def recommend_products(transactions: DataFrame, count: int = 10) -> DataFrame:
     bought = purchases(transactions).groupBy("customer_id", "product_id")
     owned = materialize(bought.agg(F.min("product_category").alias("product_category")))
     shelves = materialize(_shelves(owned, neighbour_links(transactions)))
-    offers = _reachable_offers(_interests(owned), shelves, count)
+    offers = _reachable_offers(materialize(_interests(owned)), shelves, count)
 
     # Owned products join the aggregation as vetoes, which saves the shuffle of an anti join.
     vetoes = owned.select("customer_id", "product_id")
@@ -93,14 +93,19 @@ def _reachable_offers(interests: DataFrame, shelves: DataFrame, count: int) -> D
     def page(place: Column) -> Column:
         return F.ceil(place / _PRODUCTS_PER_PAGE)
 
+    score, depth = F.col("interest") * F.col("share"), F.col("owned") + count
+    at_depth = interests.withColumn("place", depth).join(shelves, [*_SHELF, "place"])
+    floors = materialize(at_depth.groupBy("customer_id").agg(F.max(score).alias("floor")))
     lengths = materialize(shelves.groupBy(*_SHELF).agg(F.max("place").alias("length")))
     pages = (
-        interests.join(lengths, _SHELF)
-        .withColumn("depth", F.least("length", F.col("owned") + count))
+        interests.join(floors, "customer_id", "left")
+        .join(lengths, _SHELF)
+        .withColumn("depth", F.least("length", depth))
         .withColumn("page", F.explode(F.sequence(F.lit(1), page(F.col("depth")))))
     )
     return (
         pages.join(shelves.withColumn("page", page(F.col("place"))), [*_SHELF, "page"])
         .where("place <= depth")
-        .select("customer_id", "product_id", (F.col("interest") * F.col("share")).alias("score"), *_SHELF)
+        .where(score >= F.coalesce("floor", F.lit(0.0)))
+        .select("customer_id", "product_id", score.alias("score"), *_SHELF)
     )

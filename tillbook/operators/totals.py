@@ -99,7 +99,7 @@ def tally_all(transactions: DataFrame) -> DataFrame:
     category_days = transactions.groupBy("product_category", day_of().alias("transaction_date")).agg(
         *_tally_amounts(F.col("total_sales"))
     )
-    return combine_tallies(per_grain(category_days, *TALLY_TYPES))
+    return per_grain(category_days, *TALLY_TYPES).groupBy(*TARGET_KEYS).agg(*_tally_sums())
 
 
 def tally_listing(listing: DataFrame) -> DataFrame:
@@ -107,14 +107,11 @@ def tally_listing(listing: DataFrame) -> DataFrame:
     return listing.groupBy(*TARGET_KEYS).agg(*_tally_amounts(F.col("total_sales")))
 
 
-def combine_tallies(tallies: DataFrame) -> DataFrame:
-    """One tally per key from several."""
-    return tallies.groupBy(*TARGET_KEYS).agg(
-        F.sum("record_count").alias("record_count"),
-        F.sum("total_cents").alias("total_cents"),
-        F.sum("outsized_cents").alias("outsized_cents"),
-        F.max("largest_amount").alias("largest_amount"),
-    )
+def updated_tallies(earlier: DataFrame, added: DataFrame) -> DataFrame:
+    """The tallies of the keys of ``added``, on top of the ``earlier`` ones."""
+    both = added.withColumn("is_added", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
+    sums = both.groupBy(*TARGET_KEYS).agg(*_tally_sums(), F.bool_or("is_added").alias("is_added"))
+    return sums.where("is_added").drop("is_added")
 
 
 def tally_total() -> Column:
@@ -140,3 +137,8 @@ def _tally_amounts(amount: Column) -> list[Column]:
         F.sum(F.when(outsized, wide_cents(amount)).otherwise(0.0)).alias("outsized_cents"),
         F.max(amount).alias("largest_amount"),
     ]
+
+
+def _tally_sums() -> list[Column]:
+    sums = [F.sum(name).alias(name) for name in ("record_count", "total_cents", "outsized_cents")]
+    return [*sums, F.max("largest_amount").alias("largest_amount")]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import uuid
 from dataclasses import replace
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,12 +62,12 @@ def sales_replay_job(spark: SparkSession, data_dir: str, output_dir: str | None
     transactions.adopt(inputs.path(STORED_TRANSACTIONS))
     copy_revenue_tables(inputs, output.tables)
     tables = [transactions, *(output.tables.table(grain.table) for grain in GRAINS)]
-    reports = [partial(_with_action, table, table.read(), table.version) for table in tables]
+    versions_before = [table.version for table in tables]
 
     fresh_run = output.run(f"replay-{uuid.uuid4().hex}")
     consume(spark, inputs.topic(), Outputs.serving(output.tables), fresh_run)
 
-    rows, *totals = [report() for report in reports]
+    rows, *totals = map(_with_action, tables, versions_before)
     listings = [grain.listing(table_rows, "action") for grain, table_rows in zip(GRAINS, totals)]
     return reduce(DataFrame.union, listings, listing(rows, "transactions", "transaction_id", "action"))
 
@@ -117,15 +117,9 @@ def _stream_revenue(spark: SparkSession, data_dir: str, output_dir: str | None,
     return keep_revenue(spark, topic, grain, output.tables, output.run(grain.table.name)).read()
 
 
-def _with_action(table: ParquetTable, before: DataFrame, version_before: int) -> DataFrame:
-    keys = list(table.spec.keys)
-    stored = before.select(*keys, F.lit(True).alias("was_stored"))
-    action = (
-        F.when(F.isnull("was_stored"), "inserted")
-        .when(F.col("table_version") > version_before, "overwritten")
-        .otherwise("kept")
-    )
-    return table.read(with_provenance=True).join(stored, keys, "left").withColumn("action", action)
+def _with_action(table: ParquetTable, version_before: int) -> DataFrame:
+    action = F.when(F.isnull("before"), "inserted").when(F.col("is_rewritten"), "overwritten")
+    return table.read_against(version_before).withColumn("action", action.otherwise("kept"))
 
 
 def _in_several_batches(inputs: Inputs, folder: str) -> ParquetTopic:

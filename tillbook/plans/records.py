@@ -50,7 +50,7 @@ def merge_transactions(spark: SparkSession, data_dir: str, output_dir: str | Non
     inputs, tables = Inputs(spark, data_dir), OutputFolder(spark, output_dir).tables
     table = tables.table(TRANSACTIONS)
     table.adopt(inputs.path(STORED_TRANSACTIONS))
-    before, version_before = table.read(), table.version
+    version_before = table.version
     run_together(
         spark,
         lambda: table.upsert(loadable(inputs.records()), order=["arrival_seq"]),
@@ -58,13 +58,11 @@ def merge_transactions(spark: SparkSession, data_dir: str, output_dir: str | Non
     )
     action = (
         F.when(F.isnull("before"), "inserted")
-        .when(F.col("table_version") <= version_before, "kept")
+        .when(~F.col("is_rewritten"), "kept")
         .when(F.col("before") == F.struct(*FIELDS), "unchanged")
         .otherwise("updated")
     )
-    stored = before.select("transaction_id", F.struct(*FIELDS).alias("before"))
-    merged = table.read(with_provenance=True).join(stored, "transaction_id", "left")
-    return merged.select(*FIELDS, action.alias("action"))
+    return table.read_against(version_before).select(*FIELDS, action.alias("action"))
 
 
 def transaction_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,11 @@ class CommitLog:
             else:
                 stride //= 2
         self._known_version = version
-        return version, json.loads(self._folder.read_text(_file_name(version))) if version else {}
+        return version, self.entry(version)
+
+    def entry(self, version: int) -> dict:
+        """What was committed as ``version``."""
+        return json.loads(self._folder.read_text(_file_name(version))) if version else {}
 
     def commit(self, version: int, entry: dict) -> None:
         """Publish ``entry``. Raises ``FileExistsError`` if another writer has taken ``version``."""

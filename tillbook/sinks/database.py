@@ -150,9 +150,11 @@ class DatabaseTable:
     spec: TableSpec
 
     def upsert(self, rows: DataFrame, batch: Batch, order: Sequence[str] = ()) -> None:
-        """See ``Table.upsert``. A failed attempt changes nothing and is repeated as the settings allow."""
-        if order:
-            rows = latest_per_key(rows, self.spec.keys, order)
+        """See ``Table.upsert``."""
+        self.upsert_unique(latest_per_key(rows, self.spec.keys, order) if order else rows, batch)
+
+    def upsert_unique(self, rows: DataFrame, batch: Batch, order: Sequence[str] = ()) -> None:
+        """See ``Table.upsert_unique``. A failed attempt changes nothing and is repeated."""
         # Times travel as text, so that no time zone on the way can shift them.
         times = {name: F.col(name).cast("string") for name, kind in rows.dtypes if kind == "timestamp_ntz"}
         staged = rows.withColumns(times).select(*self.spec.columns)

@@ -50,8 +50,11 @@ class DocumentIndex(ABC):
 
     def upsert(self, documents: DataFrame, batch: Batch, order: Sequence[str]) -> None:
         """Add or replace each id's document that is highest in ``order``. Safe to repeat."""
-        latest = latest_per_key(documents, DOCUMENTS.keys, order)
-        self._deliver(bulk_requests(latest, self._documents_per_request), batch, order)
+        self.upsert_unique(latest_per_key(documents, DOCUMENTS.keys, order), batch, order)
+
+    def upsert_unique(self, documents: DataFrame, batch: Batch, order: Sequence[str] = ()) -> None:
+        """``upsert`` for documents whose ids are known to be unique, which saves a shuffle."""
+        self._deliver(bulk_requests(documents, self._documents_per_request), batch, order)
 
     @abstractmethod
     def _deliver(self, requests: DataFrame, batch: Batch, order: Sequence[str]) -> None:

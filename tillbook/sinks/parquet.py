@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.ranking import latest_per_key
@@ -24,6 +24,8 @@ from tillbook.storage import Folder
 MAX_PARTS = 16
 # While the newer parts are no larger than this, their keys are broadcast and the oldest part is not shuffled.
 MAX_BROADCAST_BYTES = 16 * 2**20
+# Up to this many keys are looked up by broadcasting them, so that the table is scanned but not shuffled.
+MAX_BROADCAST_KEYS = 500_000
 
 _SPEC_FILE = "_table.json"
 # [turn of the writer, *order columns, table version]. The highest wins; adopted rows have none.
@@ -127,15 +129,39 @@ class ParquetTable:
         and ``order_values``, the values that it had in the ``order`` columns of that write.
         """
         provenance = [
-            F.coalesce(F.element_at(_PRECEDENCE, -1), F.lit(0)).alias("table_version"),
+            _table_version().alias("table_version"),
             F.slice(_PRECEDENCE, 2, F.size(_PRECEDENCE) - 2).alias("order_values"),
         ]
         return self._visible(self._winners(self._latest()[1].parts), *(provenance if with_provenance else []))
 
+    def read_against(self, version: int) -> DataFrame:
+        """The table's rows, and what has happened to each since an earlier ``version``.
+
+        ``before`` is the key's row at that version as a struct, or null if it had none. ``is_rewritten``
+        tells whether the row has been written since, be it with the same values. No key may have been
+        removed in between.
+        """
+        parts = _State(**self._log.entry(version)).parts | self._latest()[1].parts
+        # A key has at most one row in each part.
+        best_first = Window.partitionBy(*self.spec.keys).orderBy(F.desc(_PRECEDENCE))
+        whole_key = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        is_rewritten = _table_version() > version
+        old = F.when(~is_rewritten, F.struct(F.when(_is_live(), F.struct(*self.spec.columns)).alias("row")))
+        compared = self._scan(list(parts)).withColumns(
+            {"_place": F.row_number().over(best_first), "_old": F.first(old, True).over(whole_key)}
+        )
+        history = (F.col("_old.row").alias("before"), is_rewritten.alias("is_rewritten"))
+        return self._visible(compared.where("_place = 1"), *history)
+
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The rows that match a row of ``keys``, which has all or some of the key columns."""
-        parts = list(self._latest()[1].parts)
-        matches = self._scan(parts).join(keys, keys.columns, "left_semi")
+        """The rows that match a row of ``keys``, which has all or some of the key columns.
+
+        ``keys`` may be evaluated twice, so cache it if it is costly.
+        """
+        parts = self._latest()[1].parts
+        if sum(parts.values()) > MAX_BROADCAST_BYTES and keys.count() <= MAX_BROADCAST_KEYS:
+            keys = F.broadcast(keys)
+        matches = self._scan(list(parts)).join(keys, keys.columns, "left_semi")
         return self._visible(self._resolve(matches) if len(parts) > 1 else matches)
 
     def last_written(self) -> DataFrame:
@@ -258,6 +284,10 @@ def _stored_spec(folder: Folder) -> TableSpec:
     return TableSpec(stored["name"], stored["columns"], tuple(stored["keys"]))
 
 
+def _table_version() -> Column:
+    return F.coalesce(F.element_at(_PRECEDENCE, -1), F.lit(0))
+
+
 def _is_live() -> Column:
     return ~F.col(_DELETED).eqNullSafe(True)
 

@@ -29,6 +29,9 @@ class Table(Protocol):
         the keys of ``rows`` must be unique.
         """
 
+    def upsert_unique(self, rows: DataFrame, batch: Batch, order: Sequence[str] = ()) -> None:
+        """``upsert`` for rows whose keys are known to be unique, which saves a shuffle."""
+
     def read(self) -> DataFrame:
         """The table's rows."""
 

@@ -53,9 +53,9 @@ class Inputs:
         """The typed, unchecked feed, one row per delivery."""
         return self._read(RECORDS)
 
-    def record_stream(self) -> DataFrame:
+    def record_stream(self, backlog_batches: int | None = None) -> DataFrame:
         """The typed feed as a stream, file by file and so in no particular order."""
-        return stream_parquet(self.spark, self.path(RECORDS), RECORDS)
+        return stream_parquet(self.spark, self.path(RECORDS), RECORDS, backlog_batches=backlog_batches)
 
     def checkouts(self) -> DataFrame:
         """The checkouts that wait to be published."""

@@ -105,3 +105,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def computed(rows: DataFrame) -> Iterator[DataFrame]:
+    """``cached``, and evaluated at once, so that actions that start side by side do not each compute it."""
+    with cached(rows):
+        rows.count()
+        yield rows

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,15 +12,16 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.decode import accepted, fail_on_rejected, inspect_messages, rejected
 from tillbook.operators.encode import encode_documents, transaction_json
+from tillbook.operators.ranking import latest_per_key
 from tillbook.operators.shaping import spread
-from tillbook.schema import QUARANTINED_MESSAGES, TRANSACTIONS
+from tillbook.schema import FIELDS, QUARANTINED_MESSAGES, TRANSACTIONS
 from tillbook.session import run_together
 from tillbook.sinks.index import DocumentIndex
 from tillbook.sinks.parquet import ParquetStore
 from tillbook.sinks.revenue import RevenueTables
 from tillbook.sinks.table import Batch, Store, Table
 from tillbook.sources.topics import Topic
-from tillbook.storage import cached
+from tillbook.storage import computed
 from tillbook.streaming.runner import StreamRun
 
 
@@ -57,13 +59,10 @@ def consume(
     def writes(inspected: DataFrame, batch: Batch) -> list[Callable[[], None]]:
         transactions = accepted(inspected)
         actions = [partial(outputs.quarantine.upsert, rejected(inspected).hint("rebalance"), batch)]
-        if outputs.transactions is not None:
-            actions.append(partial(outputs.transactions.upsert, transactions, batch, topic.order))
+        if outputs.transactions is not None or outputs.index is not None:
+            actions.append(partial(_mirror, transactions, outputs, batch, topic.order))
         if revenue is not None:
             actions.append(partial(revenue.add, transactions, batch))
-        if outputs.index is not None:
-            documents = encode_documents(transactions, *topic.order)
-            actions.append(partial(outputs.index.upsert, documents, batch, topic.order))
         if outputs.print_records:
             actions.append(partial(_print_records, transactions))
         return actions
@@ -72,13 +71,21 @@ def consume(
         inspected = inspect_messages(spread(topic.locate(messages, batch.number)))
         if strict:
             inspected = fail_on_rejected(inspected)
-        with cached(_without_sound_texts(inspected)) as decoded_once:
-            decoded_once.count()
+        with computed(_without_sound_texts(inspected)) as decoded_once:
             run_together(spark, *writes(decoded_once, batch))
 
     run.execute(topic.read_stream(spark), write_batch)
 
 
+def _mirror(transactions: DataFrame, outputs: Outputs, batch: Batch, order: Sequence[str]) -> None:
+    """Give each id's last transaction to the table and the index, which share one shuffle."""
+    latest = latest_per_key(transactions.select(*FIELDS, *order), TRANSACTIONS.keys, order)
+    wanted = [(outputs.transactions, latest), (outputs.index, encode_documents(latest, *order))]
+    writes = [partial(sink.upsert_unique, rows, batch, order) for sink, rows in wanted if sink is not None]
+    with computed(latest) if len(writes) > 1 else nullcontext():
+        run_together(latest.sparkSession, *writes)
+
+
 def _without_sound_texts(inspected: DataFrame) -> DataFrame:
     """Only the quarantine needs the raw text, which is most of a message's size."""
     is_rejected = F.col("reason").isNotNull()

@@ -12,15 +12,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.sinks.parquet import ParquetStore
 from tillbook.sinks.table import Batch
-from tillbook.storage import cached
+from tillbook.storage import computed
 
 BatchWriter = Callable[[DataFrame, Batch], None]
 
+# A batch is cached for moments only, and compressing it would cost more than all its reads do.
+_BRIEF_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the keys would cost a lookup with every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -53,7 +57,7 @@ class StreamRun:
 
         After a failure the last batch comes again under the same name.
         """
-        self._finish(self._start(rows, write, "append"))
+        self._finish(self._start(rows, write, "append", _BRIEF_CACHE))
 
     def execute_aggregation(self, groups: DataFrame, write: BatchWriter, large_state: bool = False) -> None:
         """``execute`` for a streaming aggregation, whose batches are the groups that changed.
@@ -64,23 +68,22 @@ class StreamRun:
 
         def evaluate_and_write(changed: DataFrame, batch: Batch) -> None:
             # Spark's state only advances if the whole batch is evaluated, even one that ``write`` skips.
-            with cached(changed):
-                changed.count()
+            with computed(changed):
                 write(changed, batch)
 
-        with _defaults(groups.sparkSession, _STATE_ON_DISK if large_state else {}):
-            query = self._start(groups, evaluate_and_write, "update")
-        self._finish(query)
+        settings = _BRIEF_CACHE | _STATE_ON_DISK if large_state else _BRIEF_CACHE
+        self._finish(self._start(groups, evaluate_and_write, "update", settings))
 
-    def _start(self, rows: DataFrame, write: BatchWriter, mode: str) -> StreamingQuery:
+    def _start(self, rows: DataFrame, write: BatchWriter, mode: str, settings: dict[str, str]) -> StreamingQuery:
         writer = self.state(rows.sparkSession).writer_name()
-        return (
-            rows.writeStream.outputMode(mode)
-            .option("checkpointLocation", f"{self.state_dir}/checkpoint")
-            .trigger(**self._trigger())
-            .foreachBatch(lambda batch_rows, number: write(batch_rows, Batch(writer, number)))
-            .start()
-        )
+        with _defaults(rows.sparkSession, settings):
+            return (
+                rows.writeStream.outputMode(mode)
+                .option("checkpointLocation", f"{self.state_dir}/checkpoint")
+                .trigger(**self._trigger())
+                .foreachBatch(lambda batch_rows, number: write(batch_rows, Batch(writer, number)))
+                .start()
+            )
 
     def _trigger(self) -> dict[str, object]:
         if self.until is Until.DRAINED:
