@@ -9,9 +9,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import hostile_shop
-from tests.support import settings
 from tillbook.operators.slices import SLICE_ROWS_SETTING
-from tillbook.session import build_session
+from tillbook.session import build_session, temporary_settings
 
 
 @pytest.fixture(scope="session")
@@ -75,14 +74,14 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def small_slices(spark: SparkSession) -> Iterator[None]:
     """Split even the groups of a test into many slices."""
-    with settings(spark, {SLICE_ROWS_SETTING: "20"}):
+    with temporary_settings(spark, {SLICE_ROWS_SETTING: "20"}):
         yield
 
 
 @pytest.fixture
 def as_on_a_cluster(spark: SparkSession, small_slices: None) -> Iterator[None]:
     """Take the paths that large data takes: split groups, and joins that shuffle."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
 

@@ -2,10 +2,12 @@
 
 import pytest
 
-from tests.support import add_file, transaction, tuples
+from tests.support import add_file, message, transaction, tuples
 from tillbook.cli import main
 from tillbook.plans import catalog
-from tillbook.schema import CHECKOUTS, TRANSACTIONS
+from tillbook.schema import CHECKOUTS, MESSAGES, TRANSACTIONS
+from tillbook.session import temporary_settings
+from tillbook.sinks.database import embedded_database
 from tillbook.sinks.parquet import ParquetStore
 
 
@@ -36,6 +38,16 @@ def test_publish_consume_query_and_compact(spark, tillbook, tmp_path):
     assert "2 for 40.0" in tillbook("query", *tables, summary)
 
 
+def test_the_consumer_fills_and_sql_reads_the_sessions_database(spark, tillbook, tmp_path):
+    add_file(tmp_path / "topic", MESSAGES, [message(0, transaction(product_name="from the database"))])
+    database = embedded_database(spark)
+    given = {f"spark.tillbook.jdbc.{name}": value for name, value in database.properties.items()}
+    with temporary_settings(spark, given | {"spark.tillbook.jdbc.url": database.url}):
+        tillbook("consume", "--topic", tmp_path / "topic", "--output", tmp_path, "--until", "drained")
+        assert "from the database" in tillbook("query", "--tables", tmp_path / "tables", "SELECT * FROM transactions")
+    assert not (tmp_path / "tables" / "transactions").exists()
+
+
 @pytest.mark.parametrize("job", ["sales_per_month", "amount_histogram"])
 def test_a_jobs_result_can_be_saved(spark, tillbook, hostile_dir, tmp_path, job):
     tillbook("run", job, "--data", hostile_dir, "--output", tmp_path / "out", "--save", tmp_path / "saved")

@@ -1,5 +1,6 @@
 """The consumer across batches, stops, failures and replays."""
 
+import random
 import threading
 import time
 from dataclasses import replace
@@ -8,7 +9,8 @@ from datetime import date, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import add_file, message, transaction, tuples, uuid_of
+from tests.plain_python import folded
+from tests.support import add_file, cents, message, transaction, tuples, uuid_of
 from tillbook.operators.totals import DAY
 from tillbook.plans import consumer as consumer_jobs
 from tillbook.plans.messages import quarantine_messages
@@ -17,6 +19,7 @@ from tillbook.schema import MESSAGES, SALES_PER_CATEGORY
 from tillbook.sinks.commit_log import CommitLog
 from tillbook.sinks.index import FolderIndex
 from tillbook.sinks.parquet import ParquetStore
+from tillbook.sinks.revenue import revenue_listing
 from tillbook.sources.topics import ParquetTopic
 from tillbook.streaming.consumer import Outputs, consume
 from tillbook.streaming.revenue import keep_revenue
@@ -150,6 +153,31 @@ def test_a_single_revenue_table_resumes_and_takes_late_messages(spark, deploymen
     assert tuples(table.last_written()) == [(date(2000, 1, 1), 0.004)]
 
 
+def test_totals_can_be_rounded_after_every_addition_across_restarts(deployment, small_slices):
+    source = random.Random(12)
+    amounts = [source.randint(-400, 9000) / 200 for _ in range(120)]
+    messages = [message(n // 2, transaction(n, total_sales=amount), n % 2) for n, amount in enumerate(amounts)]
+    summing = Outputs(deployment.outputs.quarantine, revenue=deployment.store)
+    deployment.outputs = replace(summing, round_each_addition=True)
+    for batch in (messages[:60], messages[60:]):
+        deployment.receive(source.sample(batch, len(batch)))
+        deployment.consume()
+    assert folded(amounts)[-1] != sum(map(cents, amounts)) / 100
+    assert tuples(revenue_listing(deployment.store), "total_sales") == [(folded(amounts)[-1],)] * 3
+
+    deployment.outputs = summing
+    with pytest.raises(ValueError, match="other columns"):
+        deployment.consume()
+
+
+def test_what_became_of_a_batch_is_logged(deployment, caplog):
+    deployment.receive(FIRST)
+    deployment.outputs = Outputs(deployment.outputs.quarantine)
+    with caplog.at_level("INFO", logger="tillbook"):
+        deployment.consume()
+    assert "batch 0: 1 malformed, 1 served" in caplog.messages
+
+
 def test_the_recovery_drill_stops_with_messages_unread(spark, data_root, monkeypatch):
     served = []
 

@@ -11,15 +11,19 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from tests import plain_python
-from tests.support import add_file, dicts, frame, read_table, record, tuples, uuid_of
+from tests.support import add_file, dicts, frame, read_table, record, run_sql, tuples, uuid_of
+from tillbook.analytics.reconcile import index_against_table
 from tillbook.operators.encode import encode_documents
 from tillbook.plans.consumer import stream_document_index
+from tillbook.plans.documents import repair_document_index
+from tillbook.plans.documents_sql import RECONCILE_INDEX_WITH_TABLE
 from tillbook.plans.serving import rebuild_document_index
 from tillbook.schema import RECORDS
 from tillbook.session import ship_with_tasks
 from tillbook.sinks.index import FolderIndex, HttpIndex, bulk_requests, open_index
 from tillbook.sinks.retry import Retry
 from tillbook.sinks.table import Batch
+from tillbook.sources.tables import Inputs
 
 ship_with_tasks(sys.modules[__name__])
 
@@ -126,3 +130,17 @@ def test_a_rebuild_leaves_nothing_of_the_build_before(spark, tmp_path):
         add_file(tmp_path / str(number) / "transaction_records.parquet", RECORDS, [record(number)])
         index = rebuild_document_index(spark, str(tmp_path / str(number)), str(tmp_path / "output"))
         assert tuples(index, "document_id") == [(uuid_of(number),)]
+
+
+def test_a_repair_rewrites_only_what_is_wrong_and_leaves_nothing_to_reconcile(spark, data_dir):
+    wrong = set(run_sql(data_dir, RECONCILE_INDEX_WITH_TABLE)["transaction_id"].to_pylist())
+    stored = {row["document_id"]: row["document_json"] for row in read_table(data_dir, "stored_documents")}
+    expected = {
+        key: plain_python.json_members(row) if key in wrong else stored[key]
+        for row in read_table(data_dir, "stored_transactions")
+        for key in [row["transaction_id"]]
+    }
+    index = repair_document_index(spark, data_dir)
+    found = [(key, members(text) if repaired else text) for key, text, repaired in tuples(index)]
+    assert found == sorted(expected.items())
+    assert index_against_table(Inputs(spark, data_dir).transactions(), index).isEmpty()

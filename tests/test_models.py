@@ -98,7 +98,8 @@ def test_the_classifier_keeps_up_with_the_commonest_category_of_each_name(spark,
         return min(counts, key=lambda category: (-counts[category], category))
 
     report = tuples(models.category_classifier(spark, data_dir))
-    assert [row[:2] for row in report] == sorted((key, rows[key]["product_category"]) for key in rows.keys() - training)
+    held_out = rows.keys() - training
+    assert [row[:2] for row in report] == sorted((key, rows[key]["product_category"]) for key in held_out)
     assert {predicted for _, _, predicted in report} <= set(votes[None])
 
     products = {key: (rows[key]["product_name"], rows[key]["product_brand"]) for key, _, _ in report}

@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import dicts, frame, physical_plan, record, settings, tuples
+from tests.support import dicts, frame, physical_plan, record, tuples
 from tillbook.operators import slices
 from tillbook.operators.ordered import (
     GroupSum,
+    LastKnown,
     Next,
     RowNumber,
     RunningSum,
@@ -21,6 +22,7 @@ from tillbook.operators.ordered import (
 )
 from tillbook.operators.ranking import latest_per_key, top_per_group
 from tillbook.operators.slices import SLICE, SLICE_ROWS_SETTING, slice_groups
+from tillbook.session import temporary_settings
 
 ORDER = ["transaction_date", "transaction_id"]
 
@@ -47,7 +49,8 @@ def rows(spark):
 @pytest.mark.parametrize("keys", [["customer_id"], ["customer_id", "product_name"], []])
 @pytest.mark.parametrize("slice_rows", ["20", "1000000"])
 def test_functions_equal_a_window_over_the_whole_group(spark, rows, keys, slice_rows):
-    with settings(spark, {SLICE_ROWS_SETTING: slice_rows}):
+    rare = F.when(F.col("arrival_seq") % 97 == 0, F.col("arrival_seq"))
+    with temporary_settings(spark, {SLICE_ROWS_SETTING: slice_rows}):
         sliced = previous_in_slices(slice_groups(rows, keys, ORDER), "product_name")
     sliced = over_slices(
         sliced,
@@ -55,6 +58,7 @@ def test_functions_equal_a_window_over_the_whole_group(spark, rows, keys, slice_
         running=RunningSum("product_quantity"),
         overall=GroupSum("product_quantity"),
         after=Next("product_name", "arrival_seq"),
+        last_rare=LastKnown(rare),
     )
     actual = over_slices(sliced, per=["currency"], running_in_currency=RunningSum("product_quantity")).unsliced()
     group = Window.partitionBy(*keys).orderBy(*ORDER)
@@ -67,13 +71,14 @@ def test_functions_equal_a_window_over_the_whole_group(spark, rows, keys, slice_
             "overall": quantity.over(Window.partitionBy(*keys)),
             "before": F.lag(F.struct("product_name")).over(group),
             "after": F.lead(F.struct("product_name", "arrival_seq")).over(group),
+            "last_rare": F.last(rare, ignorenulls=True).over(group),
         }
     )
     assert dicts(actual.orderBy("arrival_seq")) == dicts(expected.orderBy("arrival_seq"))
 
 
 def test_no_slice_is_large_even_where_key_and_time_are_hot(spark, rows):
-    with settings(spark, {SLICE_ROWS_SETTING: "100"}):
+    with temporary_settings(spark, {SLICE_ROWS_SETTING: "100"}):
         sliced = slice_groups(rows, ["customer_id"], ORDER)
     assert sliced.any_split
     assert sliced.rows.groupBy(*sliced.slice_keys).count().agg(F.max("count")).first()[0] <= 250
@@ -99,7 +104,7 @@ def test_groups_with_one_hash_keep_their_own_cuts(spark, small_slices):
 
 
 def test_many_small_groups_stay_whole(spark, rows):
-    with settings(spark, {SLICE_ROWS_SETTING: "100"}):
+    with temporary_settings(spark, {SLICE_ROWS_SETTING: "100"}):
         assert not slice_groups(rows, ["transaction_id"], ORDER).any_split
 
 

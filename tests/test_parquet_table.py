@@ -7,8 +7,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import add_file, physical_plan, settings, tuples
+from tests.support import add_file, physical_plan, tuples
 from tillbook.schema import TableSpec
+from tillbook.session import temporary_settings
 from tillbook.sinks import parquet
 from tillbook.sinks.commit_log import CommitLog
 from tillbook.sinks.parquet import ParquetStore, ParquetTable
@@ -139,7 +140,7 @@ def test_keys_are_broadcast_for_a_lookup_only_while_they_are_few(spark, table, r
     monkeypatch.setattr(parquet, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(parquet, "MAX_BROADCAST_KEYS", 1)
     table.upsert(rows(("a", 1), ("b", 2)))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert "Broadcast" in physical_plan(table.lookup(rows(("a", 0)).select("key")))
         assert "Broadcast" not in physical_plan(table.lookup(rows(("a", 0), ("b", 0)).select("key")))
 

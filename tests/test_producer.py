@@ -9,15 +9,16 @@ from datetime import datetime
 import pytest
 
 from tests import plain_python
-from tests.support import dicts, frame, read_table, transaction, tuples, uuid_of
+from tests.support import add_file, dicts, frame, read_table, transaction, tuples, uuid_of
 from tillbook.operators.decode import decode_messages
 from tillbook.operators.encode import with_message
 from tillbook.plans.producer import assign_transaction_ids, publish_transactions
 from tillbook.schema import CHECKOUTS, MESSAGES
 from tillbook.sinks.parquet import ParquetStore
+from tillbook.sources.files import stream_parquet
 from tillbook.sources.topics import KafkaTopic, LinesTopic, ParquetTopic, from_kafka, open_topic, to_kafka
 from tillbook.streaming.consumer import Outputs, consume
-from tillbook.streaming.producer import DELIVERIES, UNSENT_CHECKOUTS, publish
+from tillbook.streaming.producer import DELIVERIES, UNSENT_CHECKOUTS, keep_publishing, publish
 from tillbook.streaming.runner import StreamRun
 
 
@@ -55,6 +56,17 @@ def test_the_consumer_ends_with_the_last_published_version(spark, tmp_path, kind
     assert tuples(outputs.quarantine.read(), "reason") == [("missing_category",)]
 
 
+def test_a_running_producer_sends_each_file_once_across_restarts(spark, tmp_path):
+    topic, reports = ParquetTopic(str(tmp_path / "topic")), ParquetStore(spark, str(tmp_path / "reports"))
+    for arrived in ([transaction(1), transaction(transaction_id=None)], [], [transaction(2)]):
+        add_file(tmp_path / "checkouts", CHECKOUTS, arrived)
+        checkouts = stream_parquet(spark, str(tmp_path / "checkouts"), CHECKOUTS)
+        keep_publishing(checkouts, topic, reports, StreamRun(str(tmp_path / "state")))
+    assert tuples(spark.read.parquet(topic.path), "message_key") == [(uuid_of(1),), (uuid_of(2),)]
+    assert tuples(reports.table(DELIVERIES).read(), "message_count") == [(1,), (1,)]
+    assert tuples(reports.table(UNSENT_CHECKOUTS).read(), "reason") == [("missing_id",)]
+
+
 def test_a_key_always_goes_to_the_same_partition(spark, tmp_path):
     checkouts = frame(spark, [transaction(number % 50) for number in range(200)], CHECKOUTS)
     delivered = publish(checkouts, ParquetTopic(str(tmp_path / "topic"))).delivered
@@ -105,6 +117,7 @@ def test_kafka_is_read_from_the_earliest_message_in_bounded_batches():
 def test_an_address_chooses_the_kind_of_topic():
     assert open_topic("kafka://a:9092,b:9092") == KafkaTopic("a:9092,b:9092", "financial_transaction")
     assert open_topic("kafka://a:9092/sales") == KafkaTopic("a:9092", "sales")
+    assert open_topic("kafka://a:9092", {"kafka.acks": "all"}).options == {"kafka.acks": "all"}
     assert open_topic("lines:hdfs:///inbox") == LinesTopic("hdfs:///inbox")
     assert open_topic("hdfs:///archive") == ParquetTopic("hdfs:///archive")
 

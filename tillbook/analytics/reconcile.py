@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.compare import differing_fields
+from tillbook.functions.money import cents
 from tillbook.operators.decode import decode_documents
+from tillbook.operators.encode import transaction_json
 from tillbook.operators.ranking import latest_per_key
 from tillbook.operators.shaping import spread
 from tillbook.operators.totals import TARGET_KEYS, tally_all
@@ -27,8 +29,43 @@ def totals_against_table(records: DataFrame) -> DataFrame:
     return both.fillna(0).withColumn("excess_cents", F.col("delivered_cents") - F.col("current_cents"))
 
 
+def served_totals_against_table(listing: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Per revenue key, its listed total against the total of the served ``transactions``, both in cents.
+
+    ``status`` is equal, different, missing_total or no_transactions. A transaction without a category counts
+    toward its day and month only.
+    """
+    served = listing.select(*TARGET_KEYS, cents().alias("stored_cents"))
+    recomputed = tally_all(transactions).where("row_key IS NOT NULL")
+    difference = F.zeroifnull("stored_cents") - F.zeroifnull("total_cents")
+    status = (
+        F.when(F.isnull("stored_cents"), "missing_total")
+        .when(F.isnull("total_cents"), "no_transactions")
+        .when(difference == 0, "equal")
+        .otherwise("different")
+    )
+    return served.join(recomputed, list(TARGET_KEYS), "full").select(
+        *TARGET_KEYS,
+        "stored_cents",
+        F.zeroifnull("record_count").alias("transaction_count"),
+        F.zeroifnull("total_cents").alias("table_cents"),
+        difference.alias("excess_cents"),
+        status.alias("status"),
+    )
+
+
 def index_against_table(transactions: DataFrame, documents: DataFrame) -> DataFrame:
     """The ids that the index or the table lacks, and those whose document and row differ in a field."""
+    return _disagreements(transactions, documents).drop("row")
+
+
+def index_corrections(transactions: DataFrame, documents: DataFrame) -> DataFrame:
+    """The documents that make the index agree with the table. One without ``document_json`` has to go."""
+    rows = _disagreements(transactions, documents).select(F.col("transaction_id").alias("document_id"), "row.*")
+    return rows.select("document_id", F.when(F.isnotnull("transaction_id"), transaction_json()).alias("document_json"))
+
+
+def _disagreements(transactions: DataFrame, documents: DataFrame) -> DataFrame:
     rows = transactions.select("transaction_id", F.struct(*FIELDS).alias("row"))
     indexed = decode_documents(spread(documents)).select(
         F.col("document_id").alias("transaction_id"), F.struct(*FIELDS).alias("document")
@@ -36,6 +73,6 @@ def index_against_table(transactions: DataFrame, documents: DataFrame) -> DataFr
     status = F.when(F.isnull("document"), "missing_in_index").when(F.isnull("row"), "missing_in_table")
     differing = F.when(status.isNull(), differing_fields(F.col("row"), F.col("document"), FIELDS))
     compared = rows.join(indexed, "transaction_id", "full").select(
-        "transaction_id", status.otherwise("different").alias("status"), differing.alias("differing_columns")
+        "transaction_id", status.otherwise("different").alias("status"), differing.alias("differing_columns"), "row"
     )
     return compared.where(~F.col("differing_columns").eqNullSafe(""))

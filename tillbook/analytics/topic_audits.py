@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions import json_text
 from tillbook.functions.money import from_cents, wide_cents
+from tillbook.functions.wallclock import day_of
 from tillbook.operators.decode import inspect_messages
 from tillbook.operators.ordered import with_previous
 from tillbook.operators.shaping import spread, with_computed_once
@@ -79,6 +80,35 @@ def partition_audit(messages: DataFrame) -> DataFrame:
     )
 
 
+def reject_rates(messages: DataFrame, usual_days: int = 28, standard_errors: float = 3.0) -> DataFrame:
+    """Per day on which the broker took messages: how many were rejected, and for which reason most often.
+
+    ``usual_rate`` is that of the ``usual_days`` before, or null without messages in them. A day ``is_spike``
+    if its rejects exceed what that rate predicts by more than ``standard_errors`` of a Poisson count.
+    """
+    reasons = inspect_messages(spread(messages)).groupBy(day_of("broker_time").alias("broker_date"), "reason").count()
+    rejects = F.when(F.isnotnull("reason"), F.col("count")).otherwise(0)
+    days = reasons.groupBy("broker_date").agg(
+        F.sum("count").alias("message_count"),
+        F.sum(rejects).alias("rejected_count"),
+        F.min_by("reason", F.struct(-rejects, "reason")).alias("main_reason"),
+    )
+    expected = F.col("usual_rate") * F.col("message_count")
+    # Adding 1 keeps a single reject after clean weeks from counting as a spike.
+    is_spike = F.col("rejected_count") > expected + standard_errors * F.sqrt(expected + 1)
+    # A day also lends its counts to the next stretch of days, so that no window spans the whole history.
+    stretch = F.floor(F.unix_date("broker_date") / usual_days)
+    before = Window.partitionBy("stretch").orderBy(F.unix_date("broker_date")).rangeBetween(-usual_days, -1)
+    return (
+        days.withColumn("stretch", F.explode(F.array(stretch, stretch + 1)))
+        .withColumn("reject_rate", F.col("rejected_count") / F.col("message_count"))
+        .withColumn("usual_rate", F.sum("rejected_count").over(before) / F.sum("message_count").over(before))
+        .where(F.col("stretch") == stretch)
+        .withColumn("is_spike", is_spike.eqNullSafe(True))
+        .drop("stretch")
+    )
+
+
 def field_profile(messages: DataFrame) -> DataFrame:
     """Which top-level JSON keys and value types the senders use, how often, and from when to when.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import logging
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -10,14 +11,15 @@ from pyspark.sql import SparkSession
 
 from tillbook.plans import catalog
 from tillbook.plans.outputs import OutputFolder
-from tillbook.schema import CHECKOUTS
+from tillbook.schema import CHECKOUTS, SERVING_TABLES
 from tillbook.session import build_session
 from tillbook.sinks.database import Database, DatabaseSettings
 from tillbook.sinks.index import open_index
 from tillbook.sinks.parquet import ParquetStore
+from tillbook.sources.files import stream_parquet
 from tillbook.sources.topics import open_topic
 from tillbook.streaming.consumer import Outputs, consume
-from tillbook.streaming.producer import DELIVERIES, UNSENT_CHECKOUTS, publish
+from tillbook.streaming.producer import DELIVERIES, UNSENT_CHECKOUTS, keep_publishing
 from tillbook.streaming.runner import StreamRun, Until
 
 _TOPIC_HELP = "kafka://SERVERS[/NAME], lines:FOLDER or a Parquet folder"
@@ -27,6 +29,8 @@ _TABLES_HELP = "a folder of served tables, such as OUTPUT/tables or OUTPUT/index
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that ``arguments``, by default those of the process, ask for."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tillbook").setLevel(logging.INFO if options.verbose else logging.WARNING)
     options.command(options)
 
 
@@ -35,6 +39,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
     parser.add_argument("--rows", type=int, default=20, help="how many rows of a result to show")
+    parser.add_argument("--verbose", action="store_true", help="log what becomes of each batch of messages")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, action) -> argparse.ArgumentParser:
@@ -42,20 +47,24 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=action)
         return subparser
 
-    consumer = command("consume", _consume)
-    consumer.add_argument("--topic", required=True, help=_TOPIC_HELP)
-    consumer.add_argument("--output", required=True, help="the folder for tables, quarantine and progress")
+    def stream_command(name: str, action, until: Until) -> argparse.ArgumentParser:
+        stream = command(name, action)
+        stream.add_argument("--topic", required=True, help=_TOPIC_HELP)
+        stream.add_argument("--kafka", action="append", default=[], metavar="NAME=VALUE", help="a Kafka option")
+        stream.add_argument("--output", required=True, help="the folder for tables, reports and progress")
+        stream.add_argument("--until", choices=[end.value for end in Until], default=until.value)
+        stream.add_argument("--interval", default=StreamRun.interval, help="the least time between batches")
+        stream.add_argument("--name", default=name, help="a new name starts again from the beginning")
+        return stream
+
+    consumer = stream_command("consume", _consume, Until.STOPPED)
     consumer.add_argument("--index", help="an http(s) address or a folder; by default OUTPUT/index")
-    consumer.add_argument("--until", choices=[end.value for end in Until], default=Until.STOPPED.value)
-    consumer.add_argument("--interval", default=StreamRun.interval, help="the least time between batches")
-    consumer.add_argument("--name", default="consumer", help="a new name replays the topic from its start")
     consumer.add_argument("--strict", action="store_true", help="end with an error at a rejected message")
+    consumer.add_argument("--round-each-addition", action="store_true", help="round totals after every message")
     consumer.add_argument("--print", action="store_true", help="print decoded records to the executors' logs")
 
-    producer = command("publish", _publish)
-    producer.add_argument("--checkouts", required=True, help="a Parquet file or folder")
-    producer.add_argument("--topic", required=True, help=_TOPIC_HELP)
-    producer.add_argument("--output", required=True, help="the folder for the delivery reports")
+    producer = stream_command("publish", _publish, Until.DRAINED)
+    producer.add_argument("--checkouts", required=True, help="a Parquet file, or a folder that files arrive in")
 
     job = command("run", _run)
     job.add_argument("job", choices=catalog.JOBS, metavar="JOB")
@@ -76,30 +85,44 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _session(options: argparse.Namespace) -> SparkSession:
-    return build_session(options.master, dict(setting.split("=", 1) for setting in options.conf))
+    return build_session(options.master, _pairs(options.conf))
+
+
+def _pairs(settings: Sequence[str]) -> dict[str, str]:
+    return dict(setting.split("=", 1) for setting in settings)
+
+
+def _stream_run(options: argparse.Namespace, output: OutputFolder) -> StreamRun:
+    return replace(output.run(options.name, Until(options.until)), interval=options.interval)
+
+
+def _database(spark: SparkSession) -> Database | None:
+    settings = DatabaseSettings.from_session(spark)
+    return Database(spark, settings) if settings else None
 
 
 def _consume(options: argparse.Namespace) -> None:
     """Keep the serving tables, in the database of spark.tillbook.jdbc.* if set, and the index current."""
     spark = _session(options)
-    output, settings = OutputFolder(spark, options.output), DatabaseSettings.from_session(spark)
+    output = OutputFolder(spark, options.output)
     outputs = replace(
-        Outputs.serving(output.tables, Database(spark, settings) if settings else None),
+        Outputs.serving(output.tables, _database(spark)),
+        round_each_addition=options.round_each_addition,
         index=open_index(spark, options.index or output.index_dir),
         print_records=options.print,
     )
-    run = replace(output.run(options.name, Until(options.until)), interval=options.interval)
-    consume(spark, open_topic(options.topic), outputs, run, strict=options.strict)
+    topic = open_topic(options.topic, _pairs(options.kafka))
+    consume(spark, topic, outputs, _stream_run(options, output), strict=options.strict)
 
 
 def _publish(options: argparse.Namespace) -> None:
-    """Publish checkouts as keyed JSON messages and report where they went."""
+    """Publish the checkouts that have not been published yet, and report where all so far have gone."""
     spark = _session(options)
-    reports = OutputFolder(spark, options.output).tables
-    checkouts = spark.read.schema(CHECKOUTS.ddl).parquet(options.checkouts)
-    publish(checkouts, open_topic(options.topic)).report_to(reports)
-    reports.table(DELIVERIES).last_written().orderBy("location").show(options.rows, truncate=False)
-    print(f"not sent: {reports.table(UNSENT_CHECKOUTS).last_written().count()}")
+    output, topic = OutputFolder(spark, options.output), open_topic(options.topic, _pairs(options.kafka))
+    checkouts = stream_parquet(spark, options.checkouts, CHECKOUTS)
+    keep_publishing(checkouts, topic, output.tables, _stream_run(options, output))
+    output.tables.table(DELIVERIES).read().orderBy("location", "first_offset").show(options.rows, truncate=False)
+    print(f"not sent: {output.tables.table(UNSENT_CHECKOUTS).read().count()}")
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -119,9 +142,12 @@ def _list_jobs(options: argparse.Namespace) -> None:
 
 
 def _query(options: argparse.Namespace) -> None:
-    """Run Spark SQL on the served tables."""
+    """Run Spark SQL on the served tables, those in the database of spark.tillbook.jdbc.* included."""
     spark = _session(options)
-    for name, table in ParquetStore(spark, options.tables).tables().items():
+    tables, database = ParquetStore(spark, options.tables).tables(), _database(spark)
+    if database:
+        tables |= {spec.name: database.table(spec) for spec in SERVING_TABLES}
+    for name, table in tables.items():
         table.read().createOrReplaceTempView(name)
     spark.sql(options.sql).show(options.rows, truncate=False)
 

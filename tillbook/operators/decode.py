@@ -112,6 +112,11 @@ def decode_documents(documents: DataFrame, fields: Sequence[str] = FIELDS) -> Da
     return documents.select("document_id", _unpack(F.coalesce(_read_usual_form(text, types), by_member)))
 
 
+def is_uuid(text: Column) -> Column:
+    """Whether a text is 8-4-4-4-12 hex digits, in any case."""
+    return text.rlike(rf"(?i)\A{_UUID}\z")
+
+
 @cache
 def _inspection() -> Column:
     """The columns that ``inspect_messages`` adds. Building them takes longer than a small batch does."""
@@ -161,7 +166,7 @@ def _message_fields(last: Column) -> Column:
 
         uuid = texts["transactionId"]
         values = {field: texts[json_key(field)] for field in FIELDS} | {
-            "transaction_id": F.when(uuid.rlike(rf"(?i)\A{_UUID}\z"), F.translate(uuid, "ABCDEF", "abcdef")),
+            "transaction_id": F.when(is_uuid(uuid), F.translate(uuid, "ABCDEF", "abcdef")),
             "product_price": number("productPrice"),
             "product_quantity": number("productQuantity").try_cast("int"),
             "total_sales": number("totalSales"),

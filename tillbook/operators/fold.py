@@ -31,16 +31,16 @@ from tillbook.storage import materialize
 
 ship_with_tasks(fold_math, sys.modules[__name__])
 
-_AMOUNTS = ("arrival_seq", "total_sales")
+_ARRIVAL = ("arrival_seq",)
 _SUMMARY = (
     "record_count bigint, first_amount double, guess double, closings array<double>, reach double, "
     "total_sales double"
 )
 
 
-def fold_totals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, ``record_count`` and the ``total_sales`` after its last row in ``arrival_seq`` order."""
-    sliced = _slice(rows, keys)
+def fold_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = _ARRIVAL) -> DataFrame:
+    """Per key, ``record_count`` and the ``total_sales`` after its last row in ``order``; nulls come first."""
+    sliced = _slice(rows, keys, order)
     if sliced.any_split:
         guessed = materialize(_summaries(sliced, sliced.rows, _guess_entries(sliced)))
         settled = _settle(sliced, guessed.where(is_split()))
@@ -52,16 +52,17 @@ def fold_totals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def fold_steps(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per row, its keys, its ``arrival_seq`` and the key's ``total_sales`` just after it."""
-    sliced, entries = _slice(rows, keys), None
+def fold_steps(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = _ARRIVAL) -> DataFrame:
+    """Per row, its ``keys``, its ``order`` and the key's ``total_sales`` just after it."""
+    sliced, entries = _slice(rows, keys, order), None
     if sliced.any_split:
         entries = _settle(sliced, _summaries(sliced, sliced.split_rows, _guess_entries(sliced)))
-    return _slices(sliced, sliced.rows, entries).applyInArrow(_steps, sliced.unsliced().schema)
+    slices = _slices(sliced, sliced.rows, entries)
+    return slices.applyInArrow(lambda amounts: _steps(amounts, order), sliced.unsliced().schema)
 
 
-def _slice(rows: DataFrame, keys: Sequence[str]) -> Sliced:
-    return slice_groups(rows.select(*keys, *_AMOUNTS), keys, ["arrival_seq"])
+def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sliced:
+    return slice_groups(rows.select(*keys, *order, "total_sales"), keys, order)
 
 
 def _slices(sliced: Sliced, rows: DataFrame, entries: DataFrame | None) -> GroupedData:
@@ -71,18 +72,19 @@ def _slices(sliced: Sliced, rows: DataFrame, entries: DataFrame | None) -> Group
         rows = rows.withColumn("entry", F.lit(None).cast("double"))
     else:
         rows = join_per_slice(rows, entries.select(*keys, "entry"), keys)
-    return rows.select(*keys, *_AMOUNTS, "entry").groupBy(*keys)
+    return rows.select(*keys, *sliced.order, "total_sales", "entry").groupBy(*keys)
 
 
 def _summaries(sliced: Sliced, rows: DataFrame, entries: DataFrame | None) -> DataFrame:
     schema = StructType([*rows.select(*sliced.slice_keys).schema, *StructType.fromDDL(_SUMMARY)])
-    return _slices(sliced, rows, entries).applyInArrow(_summarise, schema)
+    order = sliced.order
+    return _slices(sliced, rows, entries).applyInArrow(lambda amounts: _summarise(amounts, order), schema)
 
 
 def _guess_entries(sliced: Sliced) -> DataFrame:
     """Per slice of a split key, the sum of the key's cents up to the slice's first row."""
     sums = sliced.split_rows.groupBy(*sliced.slice_keys).agg(
-        F.sum(wide_cents()).alias("cents"), F.min_by(wide_cents(), "arrival_seq").alias("first_cents")
+        F.sum(wide_cents()).alias("cents"), F.min_by(wide_cents(), sliced.place).alias("first_cents")
     )
     earlier = Window.partitionBy(*sliced.keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     return sums.withColumn("entry", F.sum("cents").over(earlier) + F.col("first_cents"))
@@ -101,27 +103,23 @@ def _settle(sliced: Sliced, summaries: DataFrame) -> DataFrame:
         summaries = chained.where("exact").select(*again.columns).unionByName(again)
 
 
-def _by_arrival(rows: pa.Table) -> pa.Table:
-    return rows.select(_AMOUNTS).sort_by("arrival_seq", null_placement="at_start")
+def _in_order(rows: pa.Table, order: Sequence[str]) -> pa.Table:
+    return rows.sort_by([(name, "ascending") for name in order], null_placement="at_start")
 
 
-def _steps(rows: pa.Table) -> pa.Table:
+def _steps(rows: pa.Table, order: Sequence[str]) -> pa.Table:
     """One slice's rows with the total after each."""
-    amounts = _by_arrival(rows)
-    totals = fold_math.running_totals(amounts["total_sales"].to_numpy(), rows["entry"][0].as_py())
-    return (
-        rows.drop_columns([SLICE, *_AMOUNTS, "entry"])
-        .append_column("arrival_seq", amounts["arrival_seq"])
-        .append_column("total_sales", pa.array(totals))
-    )
+    rows = _in_order(rows, order)
+    totals = fold_math.running_totals(rows["total_sales"].to_numpy(), rows["entry"][0].as_py())
+    return rows.drop_columns([SLICE, "total_sales", "entry"]).append_column("total_sales", pa.array(totals))
 
 
-def _summarise(rows: pa.Table) -> pa.Table:
+def _summarise(rows: pa.Table, order: Sequence[str]) -> pa.Table:
     """One slice's outcomes near its guessed entry. A key's first slice has none and gets its total at once."""
-    amounts, guess = _by_arrival(rows)["total_sales"].to_numpy(), rows["entry"][0].as_py()
+    amounts, guess = _in_order(rows, order)["total_sales"].to_numpy(), rows["entry"][0].as_py()
     closings, reach = ([], 0.0) if guess is None else fold_math.outcomes(amounts, guess)
     total = fold_math.running_totals(amounts, None)[-1] if guess is None else None
-    keys = rows.drop_columns([*_AMOUNTS, "entry"]).slice(0, 1)
+    keys = rows.drop_columns([*order, "total_sales", "entry"]).slice(0, 1)
     return pa.table(
         {
             **dict(zip(keys.column_names, keys.columns)),

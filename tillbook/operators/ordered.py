@@ -97,6 +97,25 @@ class Next(GroupFunction):
         return F.coalesce(within, carry)
 
 
+class LastKnown(GroupFunction):
+    """The last non-null value among the group's rows up to and including this one: an as-of join."""
+
+    def __init__(self, value: Column):
+        self.value = value
+
+    def within(self, rows: WindowSpec) -> Column:
+        return F.last(self.value, True).over(rows.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+    def summary(self, place: Column) -> Column:
+        return F.max_by(self.value, F.when(self.value.isNotNull(), place))
+
+    def carry(self, summary: Column, slices: WindowSpec) -> Column:
+        return F.last(summary, True).over(slices.rowsBetween(Window.unboundedPreceding, -1))
+
+    def combine(self, within: Column, carry: Column) -> Column:
+        return F.coalesce(within, carry)
+
+
 def over_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **functions: GroupFunction
 ) -> DataFrame:
@@ -116,7 +135,7 @@ def over_slices(sliced: Sliced, per: Sequence[str] = (), **functions: GroupFunct
         return replace(sliced, rows=rows)
 
     summaries = sliced.split_rows.groupBy(*parts).agg(
-        *[function.summary(F.struct(*sliced.order)).alias(name) for name, function in functions.items()]
+        *[function.summary(sliced.place).alias(name) for name, function in functions.items()]
     )
     slices = Window.partitionBy(*sliced.keys, *per).orderBy(SLICE)
     carry = F.struct(*[function.carry(F.col(name), slices).alias(name) for name, function in functions.items()])

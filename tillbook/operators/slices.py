@@ -46,6 +46,11 @@ class Sliced:
         """The columns that identify a slice."""
         return (SLICE, *self.keys)
 
+    @property
+    def place(self) -> Column:
+        """A row's position in ``order`` as one value."""
+        return F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
+
     @property
     def split_rows(self) -> DataFrame:
         """The rows of the split groups."""

@@ -48,8 +48,11 @@ class Grain:
 
     def table_rows(self, tallies: DataFrame) -> DataFrame:
         """This grain's tallies as rows of its table."""
-        own = tallies.where(F.col("target") == self.table.name)
-        return own.select(*self.table_keys(), tally_total().alias("total_sales"))
+        return self.from_listing(with_total(tallies))
+
+    def from_listing(self, listing: DataFrame) -> DataFrame:
+        """This grain's rows of a ``listing`` as rows of its table."""
+        return listing.where(F.col("target") == self.table.name).select(*self.table_keys(), "total_sales")
 
     def listing(self, table_rows: DataFrame, *extra: str) -> DataFrame:
         """Rows of this grain's table as ``target``, ``row_key``, ``total_sales`` and ``extra``."""
@@ -114,10 +117,11 @@ def updated_tallies(earlier: DataFrame, added: DataFrame) -> DataFrame:
     return sums.where("is_added").drop("is_added")
 
 
-def tally_total() -> Column:
-    """The total that a tally stands for."""
+def with_total(tallies: DataFrame) -> DataFrame:
+    """Add ``total_sales``, the total that each tally stands for."""
     summed = from_cents(F.col("total_cents") + F.col("outsized_cents"))
-    return F.when(F.col("record_count") == 1, F.col("largest_amount")).otherwise(summed)
+    total = F.when(F.col("record_count") == 1, F.col("largest_amount")).otherwise(summed)
+    return tallies.withColumn("total_sales", total)
 
 
 def check_balance(tallies: DataFrame) -> None:

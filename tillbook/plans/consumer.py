@@ -16,6 +16,7 @@ from tillbook.plans.outputs import OutputFolder, copy_revenue_tables, listing, s
 from tillbook.schema import MESSAGES, QUARANTINED_MESSAGES, TRANSACTIONS
 from tillbook.sinks.index import FolderIndex
 from tillbook.sinks.parquet import ParquetTable
+from tillbook.sinks.revenue import revenue_listing
 from tillbook.sources.files import batch_bytes
 from tillbook.sources.tables import STORED_DOCUMENTS, STORED_TRANSACTIONS, Inputs
 from tillbook.sources.topics import ParquetTopic
@@ -112,6 +113,18 @@ def stream_sales_per_month(spark: SparkSession, data_dir: str, output_dir: str |
     return _stream_revenue(spark, data_dir, output_dir, MONTH)
 
 
+def stream_sales_folded(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep all three revenue tables from the topic, rounding to cents after every addition.
+
+    With fractions of a cent the order matters: batches count as they come, and their messages by offset and
+    then by partition.
+    """
+    output = OutputFolder(spark, output_dir)
+    outputs = Outputs(output.tables.table(QUARANTINED_MESSAGES), revenue=output.tables, round_each_addition=True)
+    consume(spark, Inputs(spark, data_dir).topic(), outputs, output.run("folded_revenue"))
+    return revenue_listing(output.tables)
+
+
 def _stream_revenue(spark: SparkSession, data_dir: str, output_dir: str | None, grain: Grain) -> DataFrame:
     topic, output = Inputs(spark, data_dir).topic(), OutputFolder(spark, output_dir)
     return keep_revenue(spark, topic, grain, output.tables, output.run(grain.table.name)).read()

@@ -6,7 +6,9 @@ from tillbook.plans.common_sql import (
     day_table,
     last_per_id,
     month_table,
+    per_target,
     revenue_tables,
+    rounded_fold,
 )
 from tillbook.plans.messages_sql import DECODE_TRANSACTIONS, QUARANTINE_MESSAGES
 from tillbook.plans.revenue_sql import STORED_TOTALS
@@ -51,3 +53,10 @@ STREAM_TRANSACTIONS_TABLE = f"""
 STREAM_SALES_PER_CATEGORY = category_table(DECODE_TRANSACTIONS)
 STREAM_SALES_PER_DAY = day_table(DECODE_TRANSACTIONS)
 STREAM_SALES_PER_MONTH = month_table(DECODE_TRANSACTIONS)
+
+# This holds for a topic whose batches come in the order of its offsets.
+STREAM_SALES_FOLDED = f"""
+    SELECT target, row_key, {rounded_fold("list(total_sales ORDER BY topic_offset, topic_partition)")} AS total_sales
+    FROM ({per_target(DECODE_TRANSACTIONS)})
+    GROUP BY target, row_key
+"""

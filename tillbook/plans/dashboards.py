@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.analytics import breakdowns, distributions, suspects, trends
+from tillbook.analytics import after_sales, breakdowns, distributions, suspects, trends
 from tillbook.sources.tables import Inputs
 
 
@@ -61,3 +61,13 @@ def double_charge_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
 def unusual_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag unit prices that are over four times, or under a quarter of, the product's usual price."""
     return suspects.price_outliers(Inputs(spark, data_dir).transactions())
+
+
+def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace each refund to the purchase that it undoes, and flag those without one or above it."""
+    return after_sales.matched_refunds(Inputs(spark, data_dir).transactions())
+
+
+def product_price_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild each product's price history from its sales, with units and revenue at every price."""
+    return after_sales.price_periods(Inputs(spark, data_dir).transactions())

@@ -141,3 +141,47 @@ UNUSUAL_PRICES = """
     FROM priced JOIN usual USING (product_id)
     WHERE price_ratio > 4 OR price_ratio < 0.25
 """
+
+REFUND_MATCHING = f"""
+    WITH sales AS (SELECT *, {CENTS} AS cents FROM stored_transactions)
+    SELECT refund.transaction_id, refund.customer_id, refund.product_id, refund.total_sales,
+        purchase.transaction_id AS purchase_id,
+        (refund.transaction_date::DATE - purchase.transaction_date::DATE)::INT AS days_since_purchase,
+        CASE WHEN purchase.transaction_id IS NULL THEN 'no_purchase'
+             WHEN -refund.cents > purchase.cents THEN 'exceeds_purchase'
+             ELSE 'matched' END AS status
+    FROM (FROM sales WHERE product_quantity < 0) AS refund
+    LEFT JOIN (FROM sales WHERE product_quantity > 0) AS purchase
+        ON purchase.customer_id = refund.customer_id
+        AND purchase.product_id = refund.product_id
+        AND purchase.currency IS NOT DISTINCT FROM refund.currency
+        AND purchase.transaction_date <= refund.transaction_date
+    QUALIFY row_number() OVER (
+        PARTITION BY refund.transaction_id ORDER BY purchase.transaction_date DESC, purchase.transaction_id DESC
+    ) = 1
+"""
+
+PRODUCT_PRICE_PERIODS = f"""
+    WITH priced AS (
+        SELECT *, transaction_date::DATE AS day,
+            count(*) OVER (PARTITION BY product_id, transaction_date::DATE, product_price) AS copies
+        FROM stored_transactions
+        WHERE product_id IS NOT NULL AND product_price > 0
+    ),
+    days AS (
+        SELECT product_id, day, first(product_price ORDER BY copies DESC, product_price) AS price,
+            sum(product_quantity) AS units, sum({CENTS}) AS cents
+        FROM priced
+        GROUP BY 1, 2
+    ),
+    runs AS (
+        SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY day)
+            - row_number() OVER (PARTITION BY product_id, price ORDER BY day) AS run
+        FROM days
+    )
+    SELECT product_id, (row_number() OVER (PARTITION BY product_id ORDER BY min(day)))::INT AS period,
+        price AS product_price, min(day) AS first_day, max(day) AS last_day,
+        sum(units)::BIGINT AS units, sum(cents)::DOUBLE / 100 AS revenue
+    FROM runs
+    GROUP BY product_id, price, run
+"""

@@ -5,9 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.analytics import documents, reconcile
-from tillbook.sources.tables import Inputs
+from tillbook.plans.outputs import OutputFolder
+from tillbook.sinks.index import FolderIndex
+from tillbook.sources.tables import STORED_DOCUMENTS, Inputs
 
 SAVED_SEARCHES = ("kettle", "Folding Lamp", "café tea", "travel luggage")
 
@@ -18,6 +21,22 @@ def reconcile_index_with_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.index_against_table(inputs.transactions(), inputs.documents())
 
 
+def repair_document_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Make the search index agree with the transactions table, writing only what is wrong.
+
+    Missing and stale documents are written from their rows, and documents without a row are removed. Returns
+    the index, in which ``repaired`` marks what this run wrote.
+    """
+    inputs = Inputs(spark, data_dir)
+    index = FolderIndex(spark, OutputFolder(spark, output_dir).index_dir).table
+    index.adopt(inputs.path(STORED_DOCUMENTS))
+    version_before = index.version
+    corrections = reconcile.index_corrections(inputs.transactions(), index.read())
+    index.upsert_unique(corrections, delete_where=F.isnull("document_json"))
+    repaired = (F.col("table_version") > version_before).alias("repaired")
+    return index.read(with_provenance=True).select("document_id", "document_json", repaired)
+
+
 def hourly_sales_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart documents and revenue per hour, empty hours included."""
     return documents.hourly_histogram(Inputs(spark, data_dir).documents())

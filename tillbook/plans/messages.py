@@ -6,10 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.analytics import topic_audits
 from tillbook.operators.decode import decode_messages, inspect_messages, rejected
+from tillbook.operators.repair import recover
 from tillbook.operators.shaping import spread
 from tillbook.plans.outputs import OutputFolder
-from tillbook.schema import QUARANTINED_MESSAGES
+from tillbook.schema import FIELD_TYPES, FIELDS, MESSAGES, QUARANTINED_MESSAGES, TableSpec
 from tillbook.sources.tables import Inputs
+from tillbook.storage import materialize
+
+RECOVERED_MESSAGES = TableSpec(
+    "recovered_messages", {**MESSAGES.columns, "fault": "string", **FIELD_TYPES}, keys=MESSAGES.keys
+)
 
 
 def decode_transactions(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -25,6 +31,22 @@ def quarantine_messages(spark: SparkSession, data_dir: str, output_dir: str | No
     return quarantine.read().drop("broker_time")
 
 
+def recover_rejected_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Win back the transactions of messages that were rejected only for their spelling.
+
+    They go to the table ``recovered_messages``, with the fault and a sound text that can be sent again.
+    """
+    table = OutputFolder(spark, output_dir).tables.table(RECOVERED_MESSAGES)
+    inspected = inspect_messages(spread(Inputs(spark, data_dir).messages()))
+    table.upsert(recover(materialize(rejected(inspected).hint("rebalance"))))
+    return table.read().select(*MESSAGES.keys, "fault", *FIELDS)
+
+
+def reject_rate_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track the share of each day's messages that is rejected, and flag the days on which it jumps."""
+    return topic_audits.reject_rates(Inputs(spark, data_dir).messages())
+
+
 def strict_decode_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how far each topic partition gets when its first bad message halts it."""
     return topic_audits.strict_stops(Inputs(spark, data_dir).messages())

@@ -141,3 +141,25 @@ MESSAGE_FIELD_PROFILE = f"""
     FROM (SELECT *, unnest(list_distinct(keys)) AS json_key FROM ({_OBJECTS}))
     GROUP BY ALL
 """
+
+REJECT_RATE_PER_DAY = f"""
+    {_INSPECTED},
+    reasons AS (SELECT broker_time::DATE AS broker_date, reason, count(*) AS messages FROM inspected GROUP BY ALL),
+    days AS (
+        SELECT broker_date,
+            sum(messages)::BIGINT AS message_count,
+            coalesce(sum(messages) FILTER (reason IS NOT NULL), 0)::BIGINT AS rejected_count,
+            first(reason ORDER BY messages DESC, reason) FILTER (reason IS NOT NULL) AS main_reason
+        FROM reasons
+        GROUP BY 1
+    )
+    SELECT *,
+        coalesce(rejected_count > usual_rate * message_count + 3 * sqrt(usual_rate * message_count + 1), false)
+            AS is_spike
+    FROM (
+        SELECT *, rejected_count / message_count AS reject_rate,
+            (sum(rejected_count) OVER before)::DOUBLE / (sum(message_count) OVER before)::DOUBLE AS usual_rate
+        FROM days
+        WINDOW before AS (ORDER BY broker_date RANGE BETWEEN INTERVAL 28 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING)
+    )
+"""

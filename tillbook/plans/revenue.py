@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.analytics import revenue_history
+from tillbook.analytics import reconcile, revenue_history
 from tillbook.operators import totals
 from tillbook.operators.validate import complete
 from tillbook.plans.outputs import OutputFolder, copy_revenue_tables
@@ -36,8 +34,7 @@ def sales_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the category, day and month totals in one pass, and fail unless they balance in cents."""
     tallies = materialize(totals.tally_all(complete(Inputs(spark, data_dir).records())))
     totals.check_balance(tallies)
-    total_sales = totals.tally_total().alias("total_sales")
-    return tallies.select(*totals.TARGET_KEYS, "record_count", "total_cents", total_sales)
+    return totals.with_total(tallies).select(*totals.TARGET_KEYS, "record_count", "total_cents", "total_sales")
 
 
 def sales_fold_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,8 +69,7 @@ def carry_forward_sales_totals(
     revenue = continue_revenue(inputs.records(), output.tables, output.state("carry_forward"))
 
     keys = list(totals.TARGET_KEYS)
-    stored = [grain.listing(rows) for grain, rows in inputs.revenue_tables()]
-    opening = reduce(DataFrame.union, stored).withColumnRenamed("total_sales", "opening_sales")
+    opening = inputs.revenue_listing().withColumnRenamed("total_sales", "opening_sales")
     added = F.col("record_count") - F.isnotnull("opening_sales").cast("int")
     return (
         revenue_listing(output.tables)
@@ -83,6 +79,15 @@ def carry_forward_sales_totals(
     )
 
 
+def audit_stored_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the stored revenue tables against totals recomputed from ``stored_transactions``.
+
+    Run it before carrying totals forward or replaying the topic, to see which keys can be trusted.
+    """
+    inputs = Inputs(spark, data_dir)
+    return reconcile.served_totals_against_table(inputs.revenue_listing(), inputs.transactions())
+
+
 def _recompute(spark: SparkSession, data_dir: str, output_dir: str | None, grain: totals.Grain) -> DataFrame:
     table = OutputFolder(spark, output_dir).tables.table(grain.table)
     table.replace(grain.table_rows(totals.tally(complete(Inputs(spark, data_dir).records()), grain)))

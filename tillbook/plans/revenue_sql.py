@@ -71,3 +71,19 @@ CARRY_FORWARD_SALES_TOTALS = f"""
     FROM (({STORED_TOTALS}) UNION ALL BY NAME ({per_target(COMPLETE_RECORDS)}))
     GROUP BY ALL
 """
+
+AUDIT_STORED_TOTALS = f"""
+    SELECT *, coalesce(stored_cents, 0) - table_cents AS excess_cents,
+        CASE WHEN stored_cents IS NULL THEN 'missing_total'
+             WHEN transaction_count = 0 THEN 'no_transactions'
+             WHEN stored_cents = table_cents THEN 'equal'
+             ELSE 'different' END AS status
+    FROM (
+        SELECT target, row_key, max({CENTS}) FILTER (transaction_id IS NULL) AS stored_cents,
+            count(transaction_id) AS transaction_count,
+            coalesce(sum({CENTS}) FILTER (transaction_id IS NOT NULL), 0)::BIGINT AS table_cents
+        FROM (({STORED_TOTALS}) UNION ALL BY NAME ({per_target("FROM stored_transactions")}))
+        WHERE row_key IS NOT NULL
+        GROUP BY ALL
+    )
+"""

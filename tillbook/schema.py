@@ -86,6 +86,7 @@ SALES_PER_DAY = TableSpec(
 SALES_PER_MONTH = TableSpec(
     "sales_per_month", {"year": "int", "month": "int", "total_sales": "double"}, keys=("year", "month")
 )
+SERVING_TABLES = (TRANSACTIONS, SALES_PER_CATEGORY, SALES_PER_DAY, SALES_PER_MONTH)
 
 QUARANTINED_MESSAGES = TableSpec(
     "quarantined_messages", {**MESSAGES.columns, "reason": "string"}, keys=MESSAGES.keys

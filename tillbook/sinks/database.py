@@ -34,6 +34,7 @@ _CREATE_WRITTEN_BATCHES = """
     )
 """
 _WRITE_ERRORS = (Py4JJavaError, PySparkException)
+_SETTINGS = "spark.tillbook.jdbc"
 
 
 @dataclass(frozen=True)
@@ -51,11 +52,23 @@ class DatabaseSettings:
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> DatabaseSettings | None:
-        """The settings ``spark.tillbook.jdbc.{url,driver,user,password}``; None if no address is set."""
-        if spark.conf.get("spark.tillbook.jdbc.url", None) is None:
+        """The settings ``spark.tillbook.jdbc.*``; None if no address is set.
+
+        ``url``, ``driver``, ``user`` and ``password`` are required. ``rowsPerWrite``, ``maxConnections`` and
+        ``idType``, the SQL type of the transaction id, are optional.
+        """
+
+        def optional(name: str) -> str | None:
+            return spark.conf.get(f"{_SETTINGS}.{name}", None)
+
+        if optional("url") is None:
             return None
-        names = ("url", "driver", "user", "password")
-        return cls(*[spark.conf.get(f"spark.tillbook.jdbc.{name}") for name in names])
+        return cls(
+            *[spark.conf.get(f"{_SETTINGS}.{name}") for name in ("url", "driver", "user", "password")],
+            rows_per_write=int(optional("rowsPerWrite") or cls.rows_per_write),
+            max_connections=int(optional("maxConnections") or cls.max_connections),
+            column_types={"transaction_id": optional("idType")} if optional("idType") else {},
+        )
 
     @property
     def properties(self) -> dict[str, str]:

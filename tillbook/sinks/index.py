@@ -25,6 +25,8 @@ from tillbook.sinks.table import Batch
 ship_with_tasks(retry, sys.modules[__name__])
 
 DOCUMENTS_PER_REQUEST = 20
+# The value of the Authorization header. Spark hides settings with "token" in their name from its logs.
+TOKEN_SETTING = "spark.tillbook.index.token"
 
 
 class IndexWriteError(OSError):
@@ -139,5 +141,6 @@ class _BulkSender:
 def open_index(spark: SparkSession, destination: str) -> DocumentIndex:
     """The index at an ``http://`` or ``https://`` address, or else in a folder."""
     if destination.startswith(("http://", "https://")):
-        return HttpIndex(destination)
+        token = spark.conf.get(TOKEN_SETTING, None)
+        return HttpIndex(destination, headers={"Authorization": token} if token else None)
     return FolderIndex(spark, destination)

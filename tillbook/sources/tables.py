@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -78,5 +79,9 @@ class Inputs:
             (MONTH, months),
         ]
 
+    def revenue_listing(self) -> DataFrame:
+        """The three served revenue tables as ``target``, ``row_key`` and ``total_sales``."""
+        return reduce(DataFrame.union, [grain.listing(rows) for grain, rows in self.revenue_tables()])
+
     def _read(self, spec: TableSpec) -> DataFrame:
         return self.spark.read.schema(spec.ddl).parquet(self.path(spec))

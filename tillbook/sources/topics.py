@@ -169,11 +169,11 @@ class LinesTopic(Topic):
         )
 
 
-def open_topic(address: str) -> Topic:
+def open_topic(address: str, kafka_options: Mapping[str, str] | None = None) -> Topic:
     """The topic at ``kafka://<servers>[/<name>]``, at ``lines:<folder>`` or else in a Parquet folder."""
     if address.startswith("kafka://"):
         servers, _, name = address.removeprefix("kafka://").partition("/")
-        return KafkaTopic(servers, name or TOPIC_NAME)
+        return KafkaTopic(servers, name or TOPIC_NAME, kafka_options or {})
     if address.startswith("lines:"):
         return LinesTopic(address.removeprefix("lines:"))
     return ParquetTopic(address)

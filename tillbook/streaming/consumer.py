@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
@@ -18,12 +19,14 @@ from tillbook.schema import FIELDS, QUARANTINED_MESSAGES, TRANSACTIONS
 from tillbook.session import run_together
 from tillbook.sinks.index import DocumentIndex
 from tillbook.sinks.parquet import ParquetStore
-from tillbook.sinks.revenue import RevenueTables
+from tillbook.sinks.revenue import FoldedRevenueTables, RevenueTables
 from tillbook.sinks.table import Batch, Store, Table
 from tillbook.sources.topics import Topic
 from tillbook.storage import computed
 from tillbook.streaming.runner import StreamRun
 
+_LOG = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Outputs:
@@ -33,6 +36,8 @@ class Outputs:
     transactions: Table | None = None
     # The store of the three revenue tables.
     revenue: Store | None = None
+    # Rounds the totals after every addition, in the topic's order, instead of adding up rounded amounts.
+    round_each_addition: bool = False
     index: DocumentIndex | None = None
     # Prints every decoded record to the executors' logs.
     print_records: bool = False
@@ -54,7 +59,7 @@ def consume(
     error before anything of its batch is written. Every output skips a batch that it has, so a restart
     after a failure at any point counts no message twice.
     """
-    revenue = None if outputs.revenue is None else RevenueTables(outputs.revenue, run.state(spark))
+    revenue = _revenue_tables(outputs, run.state(spark), topic.order)
 
     def writes(inspected: DataFrame, batch: Batch) -> list[Callable[[], None]]:
         transactions = accepted(inspected)
@@ -73,10 +78,21 @@ def consume(
             inspected = fail_on_rejected(inspected)
         with computed(_without_sound_texts(inspected)) as decoded_once:
             run_together(spark, *writes(decoded_once, batch))
+            _log_counts(decoded_once, batch)
 
     run.execute(topic.read_stream(spark), write_batch)
 
 
+def _revenue_tables(
+    outputs: Outputs, state: ParquetStore, order: Sequence[str]
+) -> RevenueTables | FoldedRevenueTables | None:
+    if outputs.revenue is None:
+        return None
+    if outputs.round_each_addition:
+        return FoldedRevenueTables(outputs.revenue, state, order)
+    return RevenueTables(outputs.revenue, state)
+
+
 def _mirror(transactions: DataFrame, outputs: Outputs, batch: Batch, order: Sequence[str]) -> None:
     """Give each id's last transaction to the table and the index, which share one shuffle."""
     latest = latest_per_key(transactions.select(*FIELDS, *order), TRANSACTIONS.keys, order)
@@ -96,3 +112,9 @@ def _without_sound_texts(inspected: DataFrame) -> DataFrame:
 
 def _print_records(transactions: DataFrame) -> None:
     transactions.select(transaction_json()).foreach(lambda row: print(row[0], flush=True))
+
+
+def _log_counts(inspected: DataFrame, batch: Batch) -> None:
+    if _LOG.isEnabledFor(logging.INFO):
+        counts = inspected.groupBy(F.coalesce("reason", F.lit("served"))).count().collect()
+        _LOG.info("batch %d: %s", batch.number, ", ".join(f"{count} {fate}" for fate, count in sorted(counts)))

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tillbook.operators.encode import with_message
 from tillbook.operators.shaping import spread
 from tillbook.schema import CHECKOUTS, TableSpec
-from tillbook.session import run_together
 from tillbook.sinks.parquet import ParquetStore
+from tillbook.sinks.table import Batch
 from tillbook.sources.topics import Topic
+from tillbook.streaming.runner import StreamRun
 
 DELIVERIES = TableSpec(
     "deliveries",
@@ -38,13 +39,10 @@ class Publication:
             F.max("topic_offset").alias("last_offset"),
         )
 
-    def report_to(self, store: ParquetStore) -> None:
-        """Append to the tables ``deliveries`` and ``unsent_checkouts``."""
-        run_together(
-            store.spark,
-            lambda: store.table(DELIVERIES).append(self.deliveries()),
-            lambda: store.table(UNSENT_CHECKOUTS).append(self.unsent),
-        )
+    def report_to(self, store: ParquetStore, batch: Batch | None = None) -> None:
+        """Append to the tables ``unsent_checkouts`` and, last, ``deliveries``."""
+        store.table(UNSENT_CHECKOUTS).append(self.unsent, batch)
+        store.table(DELIVERIES).append(self.deliveries(), batch)
 
 
 def publish(checkouts: DataFrame, topic: Topic) -> Publication:
@@ -60,3 +58,16 @@ def publish(checkouts: DataFrame, topic: Topic) -> Publication:
     sendable = with_message(spread(checkouts)).where(reason.isNull())
     unsent = with_message(checkouts).select(*checkouts.columns, reason.alias("reason"))
     return Publication(topic.send(sendable), unsent.where(F.col("reason").isNotNull()))
+
+
+def keep_publishing(checkouts: DataFrame, topic: Topic, reports: ParquetStore, run: StreamRun) -> None:
+    """``publish`` a stream of checkouts until the run ends, and report each batch to ``reports``.
+
+    A restart goes on where the last run ended. Only a batch that was sent but not yet reported is sent again.
+    """
+
+    def write_batch(rows: DataFrame, batch: Batch) -> None:
+        if not reports.table(DELIVERIES).has(batch):
+            publish(rows, topic).report_to(reports, batch)
+
+    run.execute(checkouts, write_batch)

@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 from enum import Enum
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillbook.session import temporary_settings
 from tillbook.sinks.parquet import ParquetStore
 from tillbook.sinks.table import Batch
-from tillbook.storage import computed
+from tillbook.storage import cached
 
 BatchWriter = Callable[[DataFrame, Batch], None]
 
-# A batch is cached for moments only, and compressing it would cost more than all its reads do.
-_BRIEF_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+_BRIEF_CACHE = {
+    # A batch is cached for moments only, and compressing it would cost more than all its reads do.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # A small batch then shrinks to a few partitions, and so to a few files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -26,6 +30,8 @@ _STATE_ON_DISK = {
     # Counting the keys would cost a lookup with every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+_GROUPS_PER_TASK = 100_000
 
 
 class Until(Enum):
@@ -57,26 +63,28 @@ class StreamRun:
 
         After a failure the last batch comes again under the same name.
         """
-        self._finish(self._start(rows, write, "append", _BRIEF_CACHE))
+        self._finish(self._start(rows, write, "append", _unless_set(rows.sparkSession, _BRIEF_CACHE)))
 
     def execute_aggregation(self, groups: DataFrame, write: BatchWriter, large_state: bool = False) -> None:
         """``execute`` for a streaming aggregation, whose batches are the groups that changed.
 
         State that grows with the data is ``large_state`` and is kept in RocksDB, unless the session has
-        chosen a state store.
+        chosen a state store. Other state gets only a few partitions, as each one is saved with every batch.
         """
 
         def evaluate_and_write(changed: DataFrame, batch: Batch) -> None:
             # Spark's state only advances if the whole batch is evaluated, even one that ``write`` skips.
-            with computed(changed):
-                write(changed, batch)
+            with cached(changed):
+                write(changed.coalesce(1 + changed.count() // _GROUPS_PER_TASK), batch)
 
-        settings = _BRIEF_CACHE | _STATE_ON_DISK if large_state else _BRIEF_CACHE
-        self._finish(self._start(groups, evaluate_and_write, "update", settings))
+        spark = groups.sparkSession
+        state = _unless_set(spark, _STATE_ON_DISK) if large_state else _SMALL_STATE
+        self._finish(self._start(groups, evaluate_and_write, "update", _unless_set(spark, _BRIEF_CACHE) | state))
 
     def _start(self, rows: DataFrame, write: BatchWriter, mode: str, settings: dict[str, str]) -> StreamingQuery:
         writer = self.state(rows.sparkSession).writer_name()
-        with _defaults(rows.sparkSession, settings):
+        # A query keeps the settings that it started with.
+        with temporary_settings(rows.sparkSession, settings):
             return (
                 rows.writeStream.outputMode(mode)
                 .option("checkpointLocation", f"{self.state_dir}/checkpoint")
@@ -103,14 +111,5 @@ class StreamRun:
             query.stop()
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in unset settings for the length of a block. A query keeps those that it started with."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _unless_set(spark: SparkSession, settings: dict[str, str]) -> dict[str, str]:
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
