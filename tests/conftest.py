@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import hostile_shop
+from tillbook.operators import lookups
 from tillbook.operators.slices import SLICE_ROWS_SETTING
 from tillbook.session import build_session, temporary_settings
 
@@ -79,7 +80,14 @@ def small_slices(spark: SparkSession) -> Iterator[None]:
 
 
 @pytest.fixture
-def as_on_a_cluster(spark: SparkSession, small_slices: None) -> Iterator[None]:
+def salted_joins(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Treat every lookup table as too large to broadcast, and find the hot keys even of a test."""
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(lookups, "_SAMPLE_RATE", 1.0)
+
+
+@pytest.fixture
+def as_on_a_cluster(spark: SparkSession, small_slices: None, salted_joins: None) -> Iterator[None]:
     """Take the paths that large data takes: split groups, and joins that shuffle."""
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

@@ -112,7 +112,8 @@ def test_the_classifier_keeps_up_with_the_commonest_category_of_each_name(spark,
 
 def test_the_classifier_backs_off_from_names_to_words_brands_and_the_commonest_category(spark):
     def products(*triples):
-        return served(spark, *[dict(zip(["product_name", "product_brand", "product_category"], row)) for row in triples])
+        names = ["product_name", "product_brand", "product_category"]
+        return served(spark, *[dict(zip(names, row)) for row in triples])
 
     training = products(
         *[("red kettle", "Hearth", "kitchen"), ("starter kit", "Hearth", "kitchen")] * 4,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.wallclock import MINUTE, day_of, micros
 from tillbook.operators.components import connected_components
+from tillbook.operators.lookups import Lookup
 from tillbook.operators.ordered import with_previous
 from tillbook.operators.pairs import shared_pairs
 from tillbook.storage import materialize
@@ -60,9 +61,9 @@ def linked_groups(transactions: DataFrame, min_customers: int = 3) -> DataFrame:
     """
     links = neighbour_links(transactions).where(F.col("customer_count") >= min_customers)
     members = connected_components(links, "product_a", "product_b").toDF("product_id", "group_id")
-    sizes = materialize(members.groupBy("group_id").agg(F.count("*").alias("group_size")))
+    sizes = Lookup(members.groupBy("group_id").agg(F.count("*").alias("group_size")))
     products = purchases(transactions).select("product_id").distinct()
-    return products.join(members.join(sizes, "group_id"), "product_id", "left").select(
+    return products.join(sizes.join(members, ["group_id"], salt="product_id"), "product_id", "left").select(
         "product_id",
         F.coalesce("group_id", "product_id").alias("group_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),

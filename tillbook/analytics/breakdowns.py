@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import cents, from_cents, revenue
 from tillbook.functions.wallclock import day_of, year_and_month
+from tillbook.operators.lookups import Lookup
 from tillbook.operators.ranking import top_per_group
 from tillbook.storage import materialize
 
@@ -49,14 +50,13 @@ def best_products(transactions: DataFrame, places: int = 10) -> DataFrame:
     totals = sales.groupBy(*keys).agg(
         F.max(named_at).alias("named_at"), F.sum("product_quantity").alias("units"), revenue().alias("revenue")
     )
-    best = materialize(top_per_group(totals, keys[:1], [F.desc("revenue"), "product_id"], places, "sales_rank"))
+    best = Lookup(top_per_group(totals, keys[:1], [F.desc("revenue"), "product_id"], places, "sales_rank"))
     names = (
-        sales.withColumn("named_at", named_at)
-        .join(best, [*keys, "named_at"], "left_semi")
+        best.join(sales.withColumn("named_at", named_at), [*keys, "named_at"], "left_semi", salt="transaction_id")
         .groupBy(*keys)
         .agg(F.max_by("product_name", "transaction_id").alias("product_name"))
     )
-    return best.join(names, keys, "left").select(
+    return best.rows.join(names, keys, "left").select(
         "product_category", "sales_rank", "product_id", "product_name", "units", "revenue"
     )
 

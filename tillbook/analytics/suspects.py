@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.wallclock import SECOND, micros
+from tillbook.operators.lookups import Lookup
 from tillbook.operators.ordered import with_previous
 from tillbook.operators.quantiles import lower_median, ranked_values
-from tillbook.storage import materialize
 
 
 def double_charges(transactions: DataFrame, within_seconds: int = 60) -> DataFrame:
@@ -35,10 +35,10 @@ def price_outliers(transactions: DataFrame, factor: float = 4.0) -> DataFrame:
     """Transactions whose positive unit price is more than ``factor`` off the product's median price."""
     priced = transactions.where("product_id IS NOT NULL AND product_price > 0")
     prices = ranked_values(priced, ["product_id"], "product_price")
-    usual = materialize(prices.groupBy("product_id").agg(lower_median().alias("usual_price")))
+    usual = Lookup(prices.groupBy("product_id").agg(lower_median().alias("usual_price")))
     ratio = F.col("product_price") / F.col("usual_price")
     return (
-        priced.join(usual, "product_id")
+        usual.join(priced, ["product_id"], salt="transaction_id")
         .where(~ratio.between(1 / factor, factor))
         .select("transaction_id", "product_id", "product_price", "usual_price", ratio.alias("price_ratio"))
     )

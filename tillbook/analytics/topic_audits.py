@@ -9,6 +9,7 @@ from tillbook.functions import json_text
 from tillbook.functions.money import from_cents, wide_cents
 from tillbook.functions.wallclock import day_of
 from tillbook.operators.decode import inspect_messages
+from tillbook.operators.lookups import Lookup
 from tillbook.operators.ordered import with_previous
 from tillbook.operators.shaping import spread, with_computed_once
 from tillbook.schema import JSON_KEYS
@@ -26,11 +27,11 @@ def strict_stops(messages: DataFrame) -> DataFrame:
             "topic_partition", "topic_offset", "total_sales", F.isnotnull("reason").alias("is_rejected")
         )
     )
-    stops = verdicts.where("is_rejected").groupBy("topic_partition")
-    stops = materialize(stops.agg(F.min("topic_offset").alias("stop_offset")))
+    rejects = verdicts.where("is_rejected")
+    stops = Lookup(rejects.groupBy("topic_partition").agg(F.min("topic_offset").alias("stop_offset")))
     loaded = F.isnull("stop_offset") | (F.col("topic_offset") < F.col("stop_offset"))
     return (
-        verdicts.join(stops, "topic_partition", "left")
+        stops.join(verdicts, ["topic_partition"], "left", salt="topic_offset")
         .groupBy("topic_partition", "stop_offset")
         .agg(
             F.count_if(loaded).alias("loaded_count"),

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.storage import materialize
+from tillbook.operators.lookups import Lookup
 
 # How many transactions of their own it takes until a customer's habits weigh as much as the shop's.
 _SHOP_WEIGHT = 3.0
@@ -36,10 +36,10 @@ class BuyingProfile:
     mean: float
     variance: float
     per_hour: list[int]
-    customers: DataFrame
-    # Counts per habit and choice, for the shop and for each customer.
-    shop_choices: DataFrame
-    customer_choices: DataFrame
+    customers: Lookup
+    # For each habit, how often the shop and each customer made each choice.
+    shop_choices: dict[str, Lookup]
+    customer_choices: dict[str, Lookup]
 
 
 def learn_profile(transactions: DataFrame) -> BuyingProfile:
@@ -58,16 +58,19 @@ def learn_profile(transactions: DataFrame) -> BuyingProfile:
         F.sum(amount - mean).alias("offsets"),
         F.sum((amount - mean) ** 2).alias("squared_offsets"),
     )
-    choices = transactions.unpivot("customer_id", list(_HABITS.values()), "habit", "choice")
-    choices = materialize(choices.dropna(subset="choice").groupBy("habit", "choice", "customer_id").count())
+    own_choices, shop_choices = {}, {}
+    for habit in _HABITS.values():
+        own = Lookup(transactions.groupBy("customer_id", habit).agg(F.count("*").alias("own_count")))
+        own_choices[habit] = own
+        shop_choices[habit] = Lookup(own.rows.groupBy(habit).agg(F.sum("own_count").alias("shop_count")))
     return BuyingProfile(
         transaction_count=count,
         mean=mean,
         variance=max(variance, _MIN_VARIANCE),
         per_hour=[by_hour[hour]["n"] if hour in by_hour else 0 for hour in range(24)],
-        customers=materialize(customers),
-        shop_choices=materialize(choices.groupBy("habit", "choice").agg(F.sum("count").alias("count"))),
-        customer_choices=choices,
+        customers=Lookup(customers),
+        shop_choices=shop_choices,
+        customer_choices=own_choices,
     )
 
 
@@ -76,11 +79,13 @@ def score_records(records: DataFrame, profile: BuyingProfile, review_from: float
 
     A missing value surprises no one. ``needs_review`` marks scores of at least ``review_from``.
     """
-    rows = records.join(profile.customers, "customer_id", "left").fillna(
+    rows = profile.customers.join(records, ["customer_id"], "left", salt="arrival_seq").fillna(
         0, ["history_count", "offsets", "squared_offsets"]
     )
     for part, habit in _HABITS.items():
-        rows = _with_choice_surprise(rows, profile, habit, f"{part}_surprise")
+        for counts, keys in ((profile.customer_choices, ["customer_id", habit]), (profile.shop_choices, [habit])):
+            rows = counts[habit].join(rows, keys, "left", salt="arrival_seq", like=records)
+        rows = rows.withColumn(f"{part}_surprise", _choice_surprise(profile, habit)).drop("own_count", "shop_count")
     rows = rows.withColumns(
         {"amount_surprise": _amount_surprise(profile), "hour_surprise": _hour_surprise(profile)}
     )
@@ -122,16 +127,8 @@ def _hour_surprise(profile: BuyingProfile) -> Column:
     return F.log((max(profile.per_hour) + 1.0) / (count + 1.0))
 
 
-def _with_choice_surprise(rows: DataFrame, profile: BuyingProfile, habit: str, name: str) -> DataFrame:
-    def counts(choices: DataFrame, count_name: str) -> DataFrame:
-        own = choices.where(F.col("habit") == habit).drop("habit")
-        return own.withColumnsRenamed({"choice": habit, "count": count_name})
-
-    joined = (
-        rows.join(counts(profile.customer_choices, "own_count"), ["customer_id", habit], "left")
-        .join(counts(profile.shop_choices, "shop_count"), habit, "left")
-        .fillna(0, ["own_count", "shop_count"])
-    )
-    shop_share = (F.col("shop_count") + 1) / (profile.transaction_count + 1)
-    share = (F.col("own_count") + _SHOP_WEIGHT * shop_share) / (F.col("history_count") + _SHOP_WEIGHT)
-    return joined.withColumn(name, F.when(F.isnotnull(habit), F.log(1 / share))).drop("own_count", "shop_count")
+def _choice_surprise(profile: BuyingProfile, habit: str) -> Column:
+    """Relative to a choice that the customer always makes."""
+    shop_share = (F.zeroifnull("shop_count") + 1) / (profile.transaction_count + 1)
+    share = (F.zeroifnull("own_count") + _SHOP_WEIGHT * shop_share) / (F.col("history_count") + _SHOP_WEIGHT)
+    return F.when(F.isnotnull(habit), F.log(1 / share))

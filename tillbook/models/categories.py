@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.text import words
 from tillbook.functions.wallclock import month_of
+from tillbook.operators.lookups import Lookup
 from tillbook.operators.ranking import top_per_group
-from tillbook.storage import materialize
 
 _STANDARD_ERRORS = 1.0
 
 
-def learn_rules(labelled: DataFrame) -> DataFrame:
+def learn_rules(labelled: DataFrame) -> Lookup:
     """One row per ``clue`` of the transactions with a category: its ``category`` and ``reliability``."""
     products = (
         labelled.where("product_category IS NOT NULL")
@@ -35,17 +35,17 @@ def learn_rules(labelled: DataFrame) -> DataFrame:
             _wilson_lower_bound(F.max("votes"), F.sum("votes")).alias("reliability"),
         )
     )
-    return materialize(rules)
+    return Lookup(rules)
 
 
-def predict_categories(transactions: DataFrame, rules: DataFrame) -> DataFrame:
+def predict_categories(transactions: DataFrame, rules: Lookup) -> DataFrame:
     """Add ``predicted_category``, which is null only if there are no rules."""
     with_product = transactions.withColumn("product", _product())
     clues = with_product.select("product").distinct().withColumn("clue", F.explode(_clues()))
     best_first = [F.desc(F.col("clue.kind").startswith("name")), F.desc("reliability"), "category"]
-    best = top_per_group(clues.join(rules, "clue"), ["product"], best_first, 1, "place")
-    predictions = materialize(best.select("product", F.col("category").alias("predicted_category")))
-    return with_product.join(predictions, "product", "left").drop("product")
+    best = top_per_group(rules.join(clues, ["clue"], salt="product"), ["product"], best_first, 1, "place")
+    predictions = Lookup(best.select("product", F.col("category").alias("predicted_category")))
+    return predictions.join(with_product, ["product"], "left", salt="transaction_id").drop("product")
 
 
 def review_categories(transactions: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.analytics.affinity import neighbour_links, purchases
+from tillbook.operators.lookups import Lookup
 from tillbook.operators.ordered import GroupSum, RowNumber, over_groups
 from tillbook.operators.ranking import top_per_group
 from tillbook.storage import materialize
@@ -34,7 +35,7 @@ def recommend_products(transactions: DataFrame, count: int = 10) -> DataFrame:
     """
     bought = purchases(transactions).groupBy("customer_id", "product_id")
     owned = materialize(bought.agg(F.min("product_category").alias("product_category")))
-    shelves = materialize(_shelves(owned, neighbour_links(transactions)))
+    shelves = _shelves(owned, neighbour_links(transactions))
     offers = _reachable_offers(materialize(_interests(owned)), shelves, count)
 
     # Owned products join the aggregation as vetoes, which saves the shuffle of an anti join.
@@ -82,9 +83,10 @@ def _interests(owned: DataFrame) -> DataFrame:
     """Per customer and shelf, the share of their products that lead to it; the shop counts as one more."""
     shelves = F.array(*_popularity_shelves(), _shelf(BOUGHT_WITH, F.col("product_id")))
     leads = owned.select("customer_id", F.inline(shelves)).dropna().groupBy("customer_id", *_SHELF).count()
-    sizes = materialize(owned.groupBy("customer_id").agg(F.count("*").alias("owned")))
+    sizes = Lookup(owned.groupBy("customer_id").agg(F.count("*").alias("owned")))
     weight = F.when(F.col("reason") == BEST_SELLER, 1).otherwise(F.col("count"))
-    return leads.join(sizes, "customer_id").withColumn("interest", weight / (F.col("owned") + 1))
+    sized = sizes.join(leads, ["customer_id"], salt="because_of", like=owned)
+    return sized.withColumn("interest", weight / (F.col("owned") + 1))
 
 
 def _reachable_offers(interests: DataFrame, shelves: DataFrame, count: int) -> DataFrame:
@@ -94,17 +96,18 @@ def _reachable_offers(interests: DataFrame, shelves: DataFrame, count: int) -> D
         return F.ceil(place / _PRODUCTS_PER_PAGE)
 
     score, depth = F.col("interest") * F.col("share"), F.col("owned") + count
-    at_depth = interests.withColumn("place", depth).join(shelves, [*_SHELF, "place"])
-    floors = materialize(at_depth.groupBy("customer_id").agg(F.max(score).alias("floor")))
-    lengths = materialize(shelves.groupBy(*_SHELF).agg(F.max("place").alias("length")))
+    paged = Lookup(shelves.withColumn("page", page(F.col("place"))))
+    at_depth = paged.join(interests.withColumn("place", depth), [*_SHELF, "place"], salt="customer_id")
+    floors = Lookup(at_depth.groupBy("customer_id").agg(F.max(score).alias("floor")))
+    lengths = Lookup(paged.rows.groupBy(*_SHELF).agg(F.max("place").alias("length")))
+    floored = floors.join(interests, ["customer_id"], "left", salt="because_of")
     pages = (
-        interests.join(floors, "customer_id", "left")
-        .join(lengths, _SHELF)
+        lengths.join(floored, _SHELF, salt="customer_id", like=interests)
         .withColumn("depth", F.least("length", depth))
         .withColumn("page", F.explode(F.sequence(F.lit(1), page(F.col("depth")))))
     )
     return (
-        pages.join(shelves.withColumn("page", page(F.col("place"))), [*_SHELF, "page"])
+        paged.join(pages, [*_SHELF, "page"], salt="customer_id")
         .where("place <= depth")
         .where(score >= F.coalesce("floor", F.lit(0.0)))
         .select("customer_id", "product_id", score.alias("score"), *_SHELF)

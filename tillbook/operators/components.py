@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.lookups import Lookup
 from tillbook.storage import materialize
 
 
@@ -18,10 +19,10 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
     edges = links.select(*ends).where("high != low")
     while True:
         edges = materialize(edges)
-        nodes = materialize(_neighbour_ranges(edges))
+        nodes = Lookup(_neighbour_ranges(edges))
         # In a forest of stars, a node that has a smaller neighbour has no other one.
-        if nodes.where("lowest < node AND lowest != highest").isEmpty():
-            return nodes.select("node", F.least("node", "lowest").alias("component"))
+        if nodes.rows.where("lowest < node AND lowest != highest").isEmpty():
+            return nodes.rows.select("node", F.least("node", "lowest").alias("component"))
         edges = _small_star(_large_star(edges, nodes))
 
 
@@ -32,14 +33,14 @@ def _neighbour_ranges(edges: DataFrame) -> DataFrame:
     )
 
 
-def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, nodes: Lookup) -> DataFrame:
     """Hang each node's larger neighbours on the smallest node around it."""
-    smallest = nodes.select(F.col("node").alias("low"), "lowest")
-    return edges.join(smallest, "low").select("high", F.least("low", "lowest").alias("low"))
+    around = nodes.join(edges.withColumnRenamed("low", "node"), ["node"], salt="high")
+    return around.select("high", F.least("node", "lowest").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node and its smaller neighbours on the smallest of them."""
-    smallest = materialize(edges.groupBy("high").agg(F.min("low").alias("lowest")))
+    smallest = Lookup(edges.groupBy("high").agg(F.min("low").alias("lowest")))
     hung = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(smallest, "high").select(hung.alias("high"), F.col("lowest").alias("low")).distinct()
+    return smallest.join(edges, ["high"], salt="low").select(hung, "lowest").toDF("high", "low").distinct()

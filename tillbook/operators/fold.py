@@ -25,7 +25,8 @@ from pyspark.sql.types import StructType
 
 from tillbook.functions.money import wide_cents
 from tillbook.operators import fold_math
-from tillbook.operators.slices import SLICE, Sliced, is_split, join_per_slice, slice_groups
+from tillbook.operators.lookups import join_bounded
+from tillbook.operators.slices import SLICE, Sliced, is_split, slice_groups
 from tillbook.session import ship_with_tasks
 from tillbook.storage import materialize
 
@@ -71,7 +72,7 @@ def _slices(sliced: Sliced, rows: DataFrame, entries: DataFrame | None) -> Group
     if entries is None:
         rows = rows.withColumn("entry", F.lit(None).cast("double"))
     else:
-        rows = join_per_slice(rows, entries.select(*keys, "entry"), keys)
+        rows = join_bounded(rows, entries.select(*keys, "entry"), keys)
     return rows.select(*keys, *sliced.order, "total_sales", "entry").groupBy(*keys)
 
 
@@ -98,7 +99,7 @@ def _settle(sliced: Sliced, summaries: DataFrame) -> DataFrame:
         missed = chained.where(~F.col("exact"))
         if missed.isEmpty():
             return chained
-        rows = join_per_slice(sliced.split_rows, missed.select(*sliced.slice_keys, "exact"), sliced.slice_keys)
+        rows = join_bounded(sliced.split_rows, missed.select(*sliced.slice_keys, "exact"), sliced.slice_keys)
         again = _summaries(sliced, rows.where(~F.col("exact")), missed)
         summaries = chained.where("exact").select(*again.columns).unionByName(again)
 

@@ -14,7 +14,8 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillbook.operators.slices import IS_CUT, SLICE, Sliced, join_per_slice, slice_groups
+from tillbook.operators.lookups import join_bounded
+from tillbook.operators.slices import IS_CUT, SLICE, Sliced, slice_groups
 
 
 class GroupFunction(ABC):
@@ -139,7 +140,7 @@ def over_slices(sliced: Sliced, per: Sequence[str] = (), **functions: GroupFunct
     )
     slices = Window.partitionBy(*sliced.keys, *per).orderBy(SLICE)
     carry = F.struct(*[function.carry(F.col(name), slices).alias(name) for name, function in functions.items()])
-    carried = join_per_slice(rows, summaries.select(*parts, carry.alias("_carry")), parts)
+    carried = join_bounded(rows, summaries.select(*parts, carry.alias("_carry")), parts)
     results = {name: function.combine(F.col(name), F.col("_carry")[name]) for name, function in functions.items()}
     return replace(sliced, rows=carried.withColumns(results).drop("_carry"))
 

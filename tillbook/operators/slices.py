@@ -15,6 +15,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.lookups import join_bounded
 from tillbook.operators.shaping import with_computed_once
 from tillbook.storage import cached, materialize
 
@@ -84,7 +85,7 @@ def slice_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     if not most_cuts:
         return Sliced(whole.withColumn(IS_CUT, F.lit(False)), tuple(keys), tuple(order), any_split=False)
 
-    placed = _count_cuts_before(join_per_slice(whole, cuts, [SLICE, *keys]), place, most_cuts)
+    placed = _count_cuts_before(join_bounded(whole, cuts, [SLICE, *keys]), place, most_cuts)
     number = F.when(F.isnull("_cuts"), 0).otherwise(F.col("_passed") + 1)
     sliced = placed.select(
         *rows.columns,
@@ -94,16 +95,6 @@ def slice_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return Sliced(sliced, tuple(keys), tuple(order), any_split=True)
 
 
-def join_per_slice(rows: DataFrame, per_slice: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Add the other columns of ``per_slice`` to the rows that agree with it in ``on``. Null equals null.
-
-    ``per_slice`` is broadcast, so it may only have a few rows for each slice of a split group.
-    """
-    key = F.struct(*on).alias("_key")
-    others = per_slice.select(key, *per_slice.drop(*on).columns)
-    return rows.select("*", key).join(F.broadcast(others), "_key", "left").drop("_key")
-
-
 def _choose_cuts(places: DataFrame) -> tuple[DataFrame | None, int]:
     """Each large group's ascending ``_cuts``, fewer than ``MAX_SLICES`` in all, and the most of any group."""
     spark = places.sparkSession

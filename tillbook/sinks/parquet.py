@@ -19,11 +19,9 @@ from tillbook.operators.ranking import latest_per_key
 from tillbook.schema import TableSpec
 from tillbook.sinks.commit_log import CommitLog
 from tillbook.sinks.table import Batch
-from tillbook.storage import Folder
+from tillbook.storage import MAX_BROADCAST_BYTES, Folder
 
 MAX_PARTS = 16
-# While the newer parts are no larger than this, their keys are broadcast and the oldest part is not shuffled.
-MAX_BROADCAST_BYTES = 16 * 2**20
 # Up to this many keys are looked up by broadcasting them, so that the table is scanned but not shuffled.
 MAX_BROADCAST_KEYS = 500_000
 
@@ -31,6 +29,9 @@ _SPEC_FILE = "_table.json"
 # [turn of the writer, *order columns, table version]. The highest wins; adopted rows have none.
 _PRECEDENCE = "_precedence"
 _DELETED = "_deleted"
+_IS_LIVE = f"{_DELETED} IS NOT TRUE"
+_TABLE_VERSION = f"coalesce(element_at({_PRECEDENCE}, -1), 0)"
+_ORDER_VALUES = f"slice({_PRECEDENCE}, 2, size({_PRECEDENCE}) - 2)"
 
 
 @dataclass(frozen=True)
@@ -128,10 +129,7 @@ class ParquetTable:
         ``with_provenance`` adds ``table_version``, the version that wrote the row or 0 if it was adopted,
         and ``order_values``, the values that it had in the ``order`` columns of that write.
         """
-        provenance = [
-            _table_version().alias("table_version"),
-            F.slice(_PRECEDENCE, 2, F.size(_PRECEDENCE) - 2).alias("order_values"),
-        ]
+        provenance = [F.expr(f"{_TABLE_VERSION} AS table_version"), F.expr(f"{_ORDER_VALUES} AS order_values")]
         return self._visible(self._winners(self._latest()[1].parts), *(provenance if with_provenance else []))
 
     def read_against(self, version: int) -> DataFrame:
@@ -145,8 +143,8 @@ class ParquetTable:
         # A key has at most one row in each part.
         best_first = Window.partitionBy(*self.spec.keys).orderBy(F.desc(_PRECEDENCE))
         whole_key = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        is_rewritten = _table_version() > version
-        old = F.when(~is_rewritten, F.struct(F.when(_is_live(), F.struct(*self.spec.columns)).alias("row")))
+        is_rewritten = F.expr(_TABLE_VERSION) > version
+        old = F.when(~is_rewritten, F.struct(F.when(F.expr(_IS_LIVE), F.struct(*self.spec.columns)).alias("row")))
         compared = self._scan(list(parts)).withColumns(
             {"_place": F.row_number().over(best_first), "_old": F.first(old, True).over(whole_key)}
         )
@@ -196,13 +194,10 @@ class ParquetTable:
         version, state = self._latest()
         writer = batch.writer if batch else None
         turn = state.turn if batch and writer == state.writer else state.turn + 1
-        written = self._write_part(
-            rows.select(
-                *[F.col(name).cast(data_type) for name, data_type in self.spec.columns.items()],
-                F.array(F.lit(turn), *order, F.lit(version + 1)).cast("array<bigint>").alias(_PRECEDENCE),
-                (F.lit(False) if delete_where is None else delete_where).alias(_DELETED),
-            )
-        )
+        flagged = rows.withColumn(_DELETED, F.lit(False) if delete_where is None else delete_where)
+        precedence = ", ".join([f"{turn}L", *order, f"{version + 1}L"])
+        typed = [f"CAST({name} AS {data_type})" for name, data_type in self.spec.columns.items()]
+        written = self._write_part(flagged.selectExpr(*typed, f"array({precedence}) AS {_PRECEDENCE}", _DELETED))
         parts = state.parts | written if keep_parts else written
         if len(parts) > MAX_PARTS:
             parts = self._merge(parts, _start_of_small_parts(list(parts.values())))
@@ -219,7 +214,7 @@ class ParquetTable:
         sizes = list(parts.items())
         merged = self._winners(dict(sizes[start:]))
         if start == 0:
-            merged = merged.where(_is_live())
+            merged = merged.where(_IS_LIVE)
         return dict(sizes[:start]) | self._write_part(merged)
 
     def _winners(self, parts: dict[str, int]) -> DataFrame:
@@ -229,6 +224,7 @@ class ParquetTable:
             return self._scan(names)
         if not sum(parts[name] for name in names[1:]) <= MAX_BROADCAST_BYTES < parts[names[0]]:
             return self._resolve(self._scan(names))
+        # The newer parts are small, so their keys are broadcast and the oldest part is not shuffled.
         keys = list(self.spec.keys)
         oldest, newer = self._scan(names[:1]), self._scan(names[1:])
         changed = F.broadcast(newer.select(*keys))
@@ -248,7 +244,7 @@ class ParquetTable:
         return reader.parquet(oldest).unionByName(reader.parquet(*newer)) if newer else reader.parquet(oldest)
 
     def _visible(self, winners: DataFrame, *extra: Column) -> DataFrame:
-        return winners.where(_is_live()).select(*self.spec.columns, *extra)
+        return winners.where(_IS_LIVE).select(*self.spec.columns, *extra)
 
     def _path(self, part: str) -> str:
         return part if "/" in part else f"{self.root}/{part}"
@@ -284,14 +280,6 @@ def _stored_spec(folder: Folder) -> TableSpec:
     return TableSpec(stored["name"], stored["columns"], tuple(stored["keys"]))
 
 
-def _table_version() -> Column:
-    return F.coalesce(F.element_at(_PRECEDENCE, -1), F.lit(0))
-
-
-def _is_live() -> Column:
-    return ~F.col(_DELETED).eqNullSafe(True)
-
-
 def _start_of_small_parts(sizes: list[int]) -> int:
     """The oldest part that the newer ones outweigh.
 

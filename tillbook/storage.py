@@ -6,11 +6,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# The most Parquet data that any join here asks Spark to broadcast.
+MAX_BROADCAST_BYTES = 16 * 2**20
 
 
 class Folder:
@@ -85,16 +88,24 @@ def scratch_folder(spark: SparkSession) -> str:
     return path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to scratch space and return them as read back.
+class Stored(NamedTuple):
+    """Rows as read back from scratch space, and the bytes that they take there."""
 
-    The result survives the loss of executors and has no lineage. Spark also knows its true size, so a join
-    broadcasts it only if it is small, and otherwise shuffles it in a way that lets hot keys be split.
-    """
+    rows: DataFrame
+    size: int
+
+
+def store(rows: DataFrame) -> Stored:
+    """Write ``rows`` to scratch space."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return Stored(spark.read.schema(rows.schema).parquet(path), Folder(spark, path).size())
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """``rows`` as read back from scratch space: they survive the loss of executors and have no lineage."""
+    return store(rows).rows
 
 
 @contextmanager
