@@ -50,6 +50,8 @@ class KafkaTopic(Topic):
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     messages_per_core_and_batch: int = 1_000_000
     max_message_bytes: int = 1_000_000
+    # How far the clocks of the cluster and the brokers may be behind that of the application.
+    clock_skew_seconds: int = 60
 
     def stream_options(self, cores: int) -> dict[str, str]:
         """The reader's options. A hot partition is read by several tasks."""
@@ -69,14 +71,14 @@ class KafkaTopic(Topic):
 
     def send(self, messages: DataFrame) -> DataFrame:
         # Spark's writer does not tell offsets, so the messages carry a mark by which they are found again.
-        mark, an_hour_ago = uuid.uuid4().bytes, int(1000 * (time.time() - 3600))
+        mark, earliest = uuid.uuid4().bytes, int(1000 * (time.time() - self.clock_skew_seconds))
         options = {"kafka.bootstrap.servers": self.servers, **self.options}
         to_kafka(messages, mark).write.format("kafka").options(**options, topic=self.name).save()
         recent = messages.sparkSession.read.format("kafka").options(
             **options,
             subscribe=self.name,
             includeHeaders=True,
-            startingTimestamp=an_hour_ago,
+            startingTimestamp=earliest,
             startingOffsetsByTimestampStrategy="latest",
         )
         own = recent.load().where(F.array_contains("headers.value", F.lit(mark)))
