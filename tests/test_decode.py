@@ -21,7 +21,7 @@ from tests.support import (
     uuid_of,
 )
 from tillbook.operators.decode import accepted, decode_documents, decode_messages, inspect_messages
-from tillbook.schema import DOCUMENTS, FIELDS, JSON_KEYS, MESSAGES
+from tillbook.schema import DOCUMENTS, FIELDS, JSON_KEYS, MESSAGES, NUMBER_FIELDS, TEXT_FIELDS
 from tillbook.sources.tables import Inputs
 
 SOUND = as_json(transaction())
@@ -181,6 +181,23 @@ def test_a_text_in_the_usual_form_is_read_like_any_other(spark):
     assert documents(spark, texts) == documents(spark, [f" {text}" for text in texts])
 
 
+def test_the_usual_form_admits_only_real_times_and_texts_that_fit(spark):
+    years = (1900, 2000, 2023, 2024, 2100)
+    days = [f"{year}-{month:02d}-{day:02d}" for year in years for month in range(14) for day in range(33)]
+    texts = [SOUND.replace("2025-01-15", day) for day in days]
+    bare = transaction(**dict.fromkeys(TEXT_FIELDS[1:], ""), **dict.fromkeys(NUMBER_FIELDS, 0))
+    texts += [as_json(bare | {"currency": "x" * size}).replace(" ", "") for size in range(220, 270)]
+    assert verdicts(spark, texts) == [plain_python.decode(text) for text in texts]
+
+
+@pytest.mark.parametrize("fields", [[], ["total_sales"]])
+def test_a_message_is_judged_whole_however_few_fields_are_wanted(spark, fields):
+    texts = [*ACCEPTED, *(text for broken in REJECTED.values() for text in broken)]
+    messages = frame(spark, [message(offset, text) for offset, text in enumerate(texts)], MESSAGES)
+    columns = ["topic_offset", "reason", *fields]
+    assert tuples(inspect_messages(messages, fields), *columns) == tuples(inspect_messages(messages), *columns)
+
+
 def test_randomly_damaged_messages_are_judged_as_a_strict_parser_judges_them(spark):
     texts = mutations(30_000)
     expected = [plain_python.decode(text) for text in texts]

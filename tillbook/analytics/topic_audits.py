@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tillbook.functions import json_text
 from tillbook.functions.money import from_cents, wide_cents
 from tillbook.functions.wallclock import day_of
-from tillbook.operators.decode import inspect_messages
+from tillbook.operators.decode import inspect_messages, is_usual_form
 from tillbook.operators.lookups import Lookup
 from tillbook.operators.ordered import with_previous
 from tillbook.operators.shaping import spread, with_computed_once
-from tillbook.schema import JSON_KEYS
+from tillbook.schema import FIELDS, JSON_KEYS, NUMBER_FIELDS
 from tillbook.storage import materialize
 
 
@@ -23,7 +23,7 @@ def strict_stops(messages: DataFrame) -> DataFrame:
     itself included, are blocked.
     """
     verdicts = materialize(
-        inspect_messages(spread(messages)).select(
+        inspect_messages(spread(messages), ["total_sales"]).select(
             "topic_partition", "topic_offset", "total_sales", F.isnotnull("reason").alias("is_rejected")
         )
     )
@@ -50,7 +50,7 @@ def partition_audit(messages: DataFrame) -> DataFrame:
     is_sound = F.isnull("reason")
     has_own_key = F.col("message_key").eqNullSafe(F.col("transaction_id"))
     contents = (
-        inspect_messages(spread(messages))
+        inspect_messages(spread(messages), ["transaction_id"])
         .groupBy("topic_partition")
         .agg(
             F.min("topic_offset").alias("first_offset"),
@@ -87,7 +87,8 @@ def reject_rates(messages: DataFrame, usual_days: int = 28, standard_errors: flo
     ``usual_rate`` is that of the ``usual_days`` before, or null without messages in them. A day ``is_spike``
     if its rejects exceed what that rate predicts by more than ``standard_errors`` of a Poisson count.
     """
-    reasons = inspect_messages(spread(messages)).groupBy(day_of("broker_time").alias("broker_date"), "reason").count()
+    verdicts = inspect_messages(spread(messages), fields=())
+    reasons = verdicts.groupBy(day_of("broker_time").alias("broker_date"), "reason").count()
     rejects = F.when(F.isnotnull("reason"), F.col("count")).otherwise(0)
     days = reasons.groupBy("broker_date").agg(
         F.sum("count").alias("message_count"),
@@ -116,12 +117,27 @@ def field_profile(messages: DataFrame) -> DataFrame:
     Every message that starts with a strict JSON object counts, be it a valid transaction or not. A key that
     is repeated in a message counts once, by its last value.
     """
-    parsed = with_computed_once(spread(messages), "members", json_text.object_members("message_value"))
-    keys = parsed.withColumn("json_key", F.explode(F.array_distinct(F.map_keys("members"))))
-    json_type = json_text.type_name(json_text.last_member(F.col("members"), F.col("json_key")))
-    known = F.col("json_key").isin(*JSON_KEYS)
-    return keys.groupBy("json_key", json_type.alias("json_type"), known.alias("known")).agg(
-        F.count("*").alias("message_count"),
-        F.min("broker_time").alias("first_seen"),
-        F.max("broker_time").alias("last_seen"),
+    text, members = F.col("message_value"), F.col("members")
+    # Most messages are plain: they have the twelve keys with their own types. These are not parsed but counted
+    # once, under a null key that stands for all twelve.
+    marked = with_computed_once(spread(messages), "is_plain", is_usual_form(text) & ~text.contains("null"))
+    parsed = with_computed_once(marked, "members", F.when(~F.col("is_plain"), json_text.object_members(text)))
+    keys = F.when(F.col("is_plain"), F.array(F.lit(None))).otherwise(F.array_distinct(F.map_keys(members)))
+    seen = (
+        parsed.withColumn("key", F.explode(keys))
+        .groupBy("key", json_text.type_name(json_text.last_member(members, F.col("key"))).alias("type"))
+        .agg(F.count("*").alias("messages"), F.min("broker_time").alias("first"), F.max("broker_time").alias("last"))
+    )
+
+    own_types = ["number" if field in NUMBER_FIELDS else "string" for field in FIELDS]
+    all_twelve = F.map_from_arrays(F.lit(list(JSON_KEYS)), F.lit(own_types))
+    stands_for = F.when(F.isnull("key"), all_twelve).otherwise(F.create_map("key", "type"))
+    return (
+        seen.select("*", F.explode(stands_for).alias("json_key", "json_type"))
+        .groupBy("json_key", "json_type", F.col("json_key").isin(*JSON_KEYS).alias("known"))
+        .agg(
+            F.sum("messages").alias("message_count"),
+            F.min("first").alias("first_seen"),
+            F.max("last").alias("last_seen"),
+        )
     )

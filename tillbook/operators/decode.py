@@ -1,8 +1,8 @@
 """From JSON messages and documents to typed transactions.
 
-Nearly every text is in the *usual form*, the one that the producer writes. One pattern proves that, and
-``from_json`` then reads it directly. Only the other texts are taken apart member by member, which costs
-several times as much and gives the same result.
+Nearly every text is in the *usual form*, the one that the producer writes. One pattern proves that such a text
+is sound, and ``from_json`` then reads just the fields that are wanted. Only the other texts are taken apart
+member by member, which costs several times as much and gives the same result.
 """
 
 from __future__ import annotations
@@ -29,15 +29,17 @@ from tillbook.schema import (
 _UUID = "[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}"
 _BLANK = r"\A[ \t\r\n]*+\z"
 
-# Each of these is valid for its field, unless a text is too long or a time is not on the calendar.
+# Each of these patterns matches only values that are valid for their field, apart from the length of a text.
 _UNESCAPED = r'[^"\\\x00-\x1f]*'
 _USUAL_TEXT = rf'"{_UNESCAPED}(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{{4}}){_UNESCAPED})*+"'
 _USUAL_WHOLE_NUMBER = "(?:0|-?[1-9][0-9]{0,8}+)"
+_DAY_OF_ANY_YEAR = "(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
+_USUAL_DAY = f"[12][0-9](?:[0-9]{{2}}-(?:{_DAY_OF_ANY_YEAR})|(?:0[48]|[2468][048]|[13579][26])-02-29)"
 _USUAL_BY_TYPE = {
     "string": f"(?:{_USUAL_TEXT}|null)",
     "int": _USUAL_WHOLE_NUMBER,
     "double": rf"{_USUAL_WHOLE_NUMBER}(?:\.[0-9]{{1,20}}+)?+",
-    "timestamp_ntz": r'"[12][0-9]{3}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,9}+)?+"',
+    "timestamp_ntz": rf'"{_USUAL_DAY}T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{{1,9}}+)?+"',
 }
 _USUAL_VALUES = {field: _USUAL_BY_TYPE[kind] for field, kind in FIELD_TYPES.items()} | {
     "transaction_id": f'"{_UUID}"',
@@ -45,10 +47,12 @@ _USUAL_VALUES = {field: _USUAL_BY_TYPE[kind] for field, kind in FIELD_TYPES.item
 }
 _USUAL_MEMBERS = ", ?".join(f'"{json_key(field)}": ?{value}' for field, value in _USUAL_VALUES.items())
 _USUAL_FORM = rf"\A\{{{_USUAL_MEMBERS}\}}\z"
+# The keys, the id and the time take this much room, so a message that is no longer has no text that is too long.
+_USUAL_BYTES = MAX_TEXT_LENGTH + sum(len(f'"{key}":,') for key in JSON_KEYS) + 36 + 19
 
 
-def inspect_messages(messages: DataFrame) -> DataFrame:
-    """Add the twelve fields of ``message_value`` and a ``reason``, which is null for a sound message.
+def inspect_messages(messages: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
+    """Add the ``fields`` of ``message_value`` and a ``reason``, which is null for a sound message.
 
     A sound message starts with a strict JSON object that has only the twelve camelCase keys; a repeated
     key counts by its last value. It has a UUID, a category and a real time. Its numbers are finite, bare
@@ -60,7 +64,7 @@ def inspect_messages(messages: DataFrame) -> DataFrame:
     missing_category, bad_number and bad_text. The fields of such a message mean nothing.
     Works on batches and streams, and shuffles nothing.
     """
-    return messages.select("*", _inspection())
+    return messages.select("*", _inspection(tuple(fields)))
 
 
 def accepted(inspected: DataFrame) -> DataFrame:
@@ -73,6 +77,11 @@ def rejected(inspected: DataFrame) -> DataFrame:
     return inspected.where(F.col("reason").isNotNull()).drop(*FIELDS)
 
 
+def rejected_messages(messages: DataFrame) -> DataFrame:
+    """``rejected`` for those who need nothing of the sound messages, which then are not parsed."""
+    return rejected(inspect_messages(messages, fields=()))
+
+
 def fail_on_rejected(inspected: DataFrame) -> DataFrame:
     """Pass the rows of ``inspect_messages`` on, but end the job with an error at a rejected one."""
     error = F.format_string("message %d:%d rejected: %s", "topic_partition", "topic_offset", "reason")
@@ -109,7 +118,13 @@ def decode_documents(documents: DataFrame, fields: Sequence[str] = FIELDS) -> Da
         json_text.sole_object_members(text), lambda members: let(json_text.last_members(members, keys), typed)
     )
     types = {field: "double" if field in NUMBER_FIELDS else FIELD_TYPES[field] for field in fields}
-    return documents.select("document_id", _unpack(F.coalesce(_read_usual_form(text, types), by_member)))
+    decoded = F.when(is_usual_form(text), _read_usual_form(text, types)).otherwise(by_member)
+    return documents.select("document_id", _unpack(decoded))
+
+
+def is_usual_form(text: Column) -> Column:
+    """Whether a text has exactly the twelve keys, in order, with sound values of their own JSON types or null."""
+    return (F.octet_length(text) <= _USUAL_BYTES) & text.rlike(_USUAL_FORM)
 
 
 def is_uuid(text: Column) -> Column:
@@ -118,23 +133,18 @@ def is_uuid(text: Column) -> Column:
 
 
 @cache
-def _inspection() -> Column:
+def _inspection(names: tuple[str, ...]) -> Column:
     """The columns that ``inspect_messages`` adds. Building them takes longer than a small batch does."""
-
-    def if_sound(fields: Column) -> Column:
-        longest = F.greatest(*[F.length(fields[field]) for field in TEXT_FIELDS])
-        return F.when(fields["transaction_date"].isNotNull() & (longest <= MAX_TEXT_LENGTH), fields)
-
-    text = F.col("message_value")
-    usual = _read_usual_form(text, FIELD_TYPES | {"reason": "string"})
-    return _unpack(F.coalesce(let(usual, if_sound), _inspect_members(text)))
+    text, types = F.col("message_value"), {name: FIELD_TYPES[name] for name in names} | {"reason": "string"}
+    sound = _read_usual_form(text, types) if names else F.struct(F.lit(None).cast("string").alias("reason"))
+    return _unpack(F.when(is_usual_form(text), sound).otherwise(_inspect_members(text, names)))
 
 
 def _read_usual_form(text: Column, types: Mapping[str, str]) -> Column:
-    """A struct of ``types`` from a text in the usual form, and null for any other text."""
+    """A struct of ``types`` from a text in the usual form."""
     as_written = ", ".join(f"{json_key(name)} {kind}" for name, kind in types.items())
     as_named = ", ".join(f"{name}: {kind}" for name, kind in types.items())
-    return F.when(text.rlike(_USUAL_FORM), F.from_json(text, as_written).cast(f"struct<{as_named}>"))
+    return F.from_json(text, as_written).cast(f"struct<{as_named}>")
 
 
 def _unpack(fields: Column) -> Column:
@@ -142,14 +152,15 @@ def _unpack(fields: Column) -> Column:
     return F.inline(F.array(fields))
 
 
-def _inspect_members(text: Column) -> Column:
-    """The twelve fields and the ``reason`` of any text."""
+def _inspect_members(text: Column, names: Sequence[str]) -> Column:
+    """The named fields and the ``reason`` of any text."""
 
     def inspect(members: Column, last: Column) -> Column:
-        return let(
-            _message_fields(last),
-            lambda fields: fields.withField("reason", _reason(text, members, last, fields)),
-        )
+        def with_reason(fields: Column) -> Column:
+            reason = _reason(text, members, last, fields).alias("reason")
+            return F.struct(*[fields[name].alias(name) for name in names], reason)
+
+        return let(_message_fields(last), with_reason)
 
     return let(
         json_text.object_members(text),

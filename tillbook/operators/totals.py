@@ -24,6 +24,8 @@ from tillbook.schema import SALES_PER_CATEGORY, SALES_PER_DAY, SALES_PER_MONTH,
 # of them can neither overflow the exact sum nor stop a stream.
 OUTSIZED_AMOUNT = 1e12
 
+# The fields of a transaction that the totals read.
+REVENUE_FIELDS = ("product_category", "total_sales", "transaction_date")
 TARGET_KEYS = ("target", "row_key")
 TALLY_TYPES = {
     "record_count": "bigint",

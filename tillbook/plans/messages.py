@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.analytics import topic_audits
-from tillbook.operators.decode import decode_messages, inspect_messages, rejected
+from tillbook.operators.decode import decode_messages, rejected_messages
 from tillbook.operators.repair import recover
 from tillbook.operators.shaping import spread
 from tillbook.plans.outputs import OutputFolder
@@ -26,8 +26,8 @@ def decode_transactions(spark: SparkSession, data_dir: str, strict: bool = False
 def quarantine_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Set aside, once each, the messages that cannot be decoded or stored, with reason and original text."""
     quarantine = OutputFolder(spark, output_dir).tables.table(QUARANTINED_MESSAGES)
-    inspected = inspect_messages(spread(Inputs(spark, data_dir).messages()))
-    quarantine.upsert(rejected(inspected).hint("rebalance"))
+    rejects = rejected_messages(spread(Inputs(spark, data_dir).messages()))
+    quarantine.upsert(rejects.hint("rebalance"))
     return quarantine.read().drop("broker_time")
 
 
@@ -37,8 +37,8 @@ def recover_rejected_messages(spark: SparkSession, data_dir: str, output_dir: st
     They go to the table ``recovered_messages``, with the fault and a sound text that can be sent again.
     """
     table = OutputFolder(spark, output_dir).tables.table(RECOVERED_MESSAGES)
-    inspected = inspect_messages(spread(Inputs(spark, data_dir).messages()))
-    table.upsert(recover(materialize(rejected(inspected).hint("rebalance"))))
+    rejects = rejected_messages(spread(Inputs(spark, data_dir).messages()))
+    table.upsert(recover(materialize(rejects.hint("rebalance"))))
     return table.read().select(*MESSAGES.keys, "fault", *FIELDS)
 
 

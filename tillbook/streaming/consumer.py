@@ -15,6 +15,7 @@ from tillbook.operators.decode import accepted, fail_on_rejected, inspect_messag
 from tillbook.operators.encode import encode_documents, transaction_json
 from tillbook.operators.ranking import latest_per_key
 from tillbook.operators.shaping import spread
+from tillbook.operators.totals import REVENUE_FIELDS
 from tillbook.schema import FIELDS, QUARANTINED_MESSAGES, TRANSACTIONS
 from tillbook.session import run_together
 from tillbook.sinks.index import DocumentIndex
@@ -48,6 +49,12 @@ class Outputs:
         store = database or folder
         return cls(folder.table(QUARANTINED_MESSAGES), store.table(TRANSACTIONS), revenue=store)
 
+    @property
+    def needed_fields(self) -> tuple[str, ...]:
+        """The fields that have to be decoded."""
+        only_revenue = self.transactions is None and self.index is None and not self.print_records
+        return REVENUE_FIELDS if only_revenue else FIELDS
+
 
 def consume(
     spark: SparkSession, topic: Topic, outputs: Outputs, run: StreamRun, *, strict: bool = False
@@ -73,7 +80,7 @@ def consume(
         return actions
 
     def write_batch(messages: DataFrame, batch: Batch) -> None:
-        inspected = inspect_messages(spread(topic.locate(messages, batch.number)))
+        inspected = inspect_messages(spread(topic.locate(messages, batch.number)), outputs.needed_fields)
         if strict:
             inspected = fail_on_rejected(inspected)
         with computed(_without_sound_texts(inspected)) as decoded_once:
