@@ -25,6 +25,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory, spark_output: Path) -> Itera
     test_settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Tests end before the JVM's optimising compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Test rows go through tasks, as real ones do, and are not evaluated by the optimizer.

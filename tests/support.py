@@ -137,3 +137,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, inexact: Iterable[str
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def held_by_executors(spark: SparkSession) -> set[int]:
+    """The ids of all cached data."""
+    return set(spark.sparkContext._jsc.getPersistentRDDs())

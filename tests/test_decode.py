@@ -21,6 +21,7 @@ from tests.support import (
     uuid_of,
 )
 from tillbook.operators.decode import accepted, decode_documents, decode_messages, inspect_messages
+from tillbook.plans.messages import strict_decode_stop
 from tillbook.schema import DOCUMENTS, FIELDS, JSON_KEYS, MESSAGES, NUMBER_FIELDS, TEXT_FIELDS
 from tillbook.sources.tables import Inputs
 
@@ -217,6 +218,12 @@ def test_strict_mode_names_the_rejected_message_whatever_is_selected(spark):
         decode_messages(messages, strict=True).count()
 
 
+def test_a_halted_partition_can_end_the_job(spark, sample_dir, empty_dir):
+    assert strict_decode_stop(spark, empty_dir, fail_on_stop=True).count() == 0
+    with pytest.raises(PySparkException, match=r"topic partition \d+ halts at offset \d+"):
+        strict_decode_stop(spark, sample_dir, fail_on_stop=True).count()
+
+
 def test_a_message_is_parsed_once_in_the_jvm_and_without_a_shuffle(spark, sample_dir):
     plan = physical_plan(accepted(inspect_messages(Inputs(spark, sample_dir).messages())))
     assert plan.count("Generate") == 1 and "from_json(" not in plan.split("Generate")[0]

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.lookups import Lookup
 from tillbook.operators.ranking import latest_per_key
 from tillbook.storage import materialize
 
@@ -25,7 +26,7 @@ def shared_pairs(items: DataFrame, items_per_tile: int = ITEMS_PER_TILE) -> Data
     of one owner must be few, such as calendar days.
     """
     large = items.groupBy(*_BASKET).agg(F.count("*").alias("size")).where(F.col("size") > items_per_tile)
-    sized = items.join(materialize(large), _BASKET, "left")
+    sized = Lookup(large).join(items, _BASKET, "left", salt="item")
     company = sized.where("size IS NOT NULL").groupBy("item", "owner").agg(F.sum("size").alias("company"))
     bulk_owners = materialize(latest_per_key(company, ["item"], ["company", "owner"]).drop("company"))
 
@@ -52,7 +53,7 @@ def _listed_pairs(sized: DataFrame, bulk_owners: DataFrame, items_per_tile: int)
 
 
 def _with_bulk_support(pairs: DataFrame, items: DataFrame, bulk_owners: DataFrame) -> DataFrame:
-    bulk_items = items.join(materialize(bulk_owners.select("owner").distinct()), "owner", "left_semi")
+    bulk_items = Lookup(bulk_owners.select("owner").distinct()).join(items, ["owner"], "left_semi", salt="item")
     baskets = materialize(bulk_items.groupBy("owner", "item").agg(F.collect_list("basket").alias("baskets")))
     with_a = baskets.join(bulk_owners, ["owner", "item"], "left_semi").toDF("owner", "item_a", "baskets_a")
     with_b = baskets.toDF("owner", "item_b", "baskets_b")

@@ -77,8 +77,11 @@ def slice_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     A null key is a value of its own, and no keys make one group of all rows. ``rows`` is sampled at once and
     evaluated again later, so ``materialize`` it first if it is costly.
     """
-    group_hash = F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
-    whole = rows.withColumn(SLICE, F.shiftleft(group_hash, _NUMBER_BITS))
+    if keys:
+        whole = rows.withColumn(SLICE, F.shiftleft(F.xxhash64(*keys), _NUMBER_BITS))
+    else:
+        # Catalyst would fold a plain constant away and leave the join with the cuts without a key.
+        whole = with_computed_once(rows, SLICE, F.lit(0).cast("bigint"))
     place = F.struct(*order)
 
     cuts, most_cuts = _choose_cuts(whole.select(SLICE, *keys, place.alias("_place")))

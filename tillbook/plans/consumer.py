@@ -29,7 +29,10 @@ from tillbook.streaming.runner import Until
 def sales_stream_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, print_records: bool = False
 ) -> DataFrame:
-    """Keep the transactions table, the three revenue tables and the index current, and list their content."""
+    """Keep the transactions table, the three revenue tables and the index current, and list their content.
+
+    ``tillbook consume`` runs the same consumer on any topic, database and index, until stopped or drained.
+    """
     output = OutputFolder(spark, output_dir)
     index = FolderIndex(spark, output.index_dir)
     outputs = replace(Outputs.serving(output.tables), index=index, print_records=print_records)

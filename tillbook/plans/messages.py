@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.analytics import topic_audits
 from tillbook.operators.decode import decode_messages, rejected_messages
@@ -47,9 +48,14 @@ def reject_rate_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_audits.reject_rates(Inputs(spark, data_dir).messages())
 
 
-def strict_decode_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report how far each topic partition gets when its first bad message halts it."""
-    return topic_audits.strict_stops(Inputs(spark, data_dir).messages())
+def strict_decode_stop(spark: SparkSession, data_dir: str, fail_on_stop: bool = False) -> DataFrame:
+    """Report how far each topic partition gets when its first bad message halts it.
+
+    With ``fail_on_stop``, a halted partition is an error, as it is for the consumer in strict mode.
+    """
+    stops = topic_audits.strict_stops(Inputs(spark, data_dir).messages())
+    error = F.format_string("topic partition %d halts at offset %d", "topic_partition", "stop_offset")
+    return stops.where(F.assert_true(F.isnull("stop_offset"), error).isNull()) if fail_on_stop else stops
 
 
 def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:

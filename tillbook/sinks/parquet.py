@@ -222,14 +222,19 @@ class ParquetTable:
         names = list(parts)
         if len(names) < 2 or not self.spec.keys:
             return self._scan(names)
-        if not sum(parts[name] for name in names[1:]) <= MAX_BROADCAST_BYTES < parts[names[0]]:
-            return self._resolve(self._scan(names))
-        # The newer parts are small, so their keys are broadcast and the oldest part is not shuffled.
-        keys = list(self.spec.keys)
+        keys, newer_parts = list(self.spec.keys), {name: parts[name] for name in names[1:]}
         oldest, newer = self._scan(names[:1]), self._scan(names[1:])
-        changed = F.broadcast(newer.select(*keys))
-        contested = oldest.join(changed, keys, "left_semi").unionByName(newer)
-        return self._resolve(contested).unionByName(oldest.join(changed, keys, "left_anti"))
+        few_changes = sum(newer_parts.values()) <= MAX_BROADCAST_BYTES
+        changed = F.broadcast(newer.select(*keys)) if few_changes else newer.select(*keys)
+        if _is_adopted(names[0]):
+            # Any written row beats an adopted one.
+            rewritten = self._winners(newer_parts)
+        elif few_changes and parts[names[0]] > MAX_BROADCAST_BYTES:
+            rewritten = self._resolve(oldest.join(changed, keys, "left_semi").unionByName(newer))
+        else:
+            return self._resolve(oldest.unionByName(newer))
+        # A reader's filters pass through this join to the scan of the oldest part, which is the largest.
+        return rewritten.unionByName(oldest.join(changed, keys, "left_anti"))
 
     def _resolve(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.spec.keys, [_PRECEDENCE])
@@ -247,7 +252,7 @@ class ParquetTable:
         return winners.where(_IS_LIVE).select(*self.spec.columns, *extra)
 
     def _path(self, part: str) -> str:
-        return part if "/" in part else f"{self.root}/{part}"
+        return part if _is_adopted(part) else f"{self.root}/{part}"
 
 
 @dataclass(frozen=True)
@@ -280,6 +285,11 @@ def _stored_spec(folder: Folder) -> TableSpec:
     return TableSpec(stored["name"], stored["columns"], tuple(stored["keys"]))
 
 
+def _is_adopted(part: str) -> bool:
+    """A table's own parts are named relative to its folder."""
+    return "/" in part
+
+
 def _start_of_small_parts(sizes: list[int]) -> int:
     """The oldest part that the newer ones outweigh.
 
