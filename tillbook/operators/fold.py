@@ -87,7 +87,7 @@ def _guess_entries(sliced: Sliced) -> DataFrame:
     sums = sliced.split_rows.groupBy(*sliced.slice_keys).agg(
         F.sum(wide_cents()).alias("cents"), F.min_by(wide_cents(), sliced.place).alias("first_cents")
     )
-    earlier = Window.partitionBy(*sliced.keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = sliced.across_slices().rowsBetween(Window.unboundedPreceding, -1)
     return sums.withColumn("entry", F.sum("cents").over(earlier) + F.col("first_cents"))
 
 

@@ -138,7 +138,7 @@ def over_slices(sliced: Sliced, per: Sequence[str] = (), **functions: GroupFunct
     summaries = sliced.split_rows.groupBy(*parts).agg(
         *[function.summary(sliced.place).alias(name) for name, function in functions.items()]
     )
-    slices = Window.partitionBy(*sliced.keys, *per).orderBy(SLICE)
+    slices = sliced.across_slices(*per)
     carry = F.struct(*[function.carry(F.col(name), slices).alias(name) for name, function in functions.items()])
     carried = join_bounded(rows, summaries.select(*parts, carry.alias("_carry")), parts)
     results = {name: function.combine(F.col(name), F.col("_carry")[name]) for name, function in functions.items()}

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillbook.operators.lookups import join_bounded
@@ -57,6 +57,10 @@ class Sliced:
         """The rows of the split groups."""
         return self.rows.where(is_split())
 
+    def across_slices(self, *per: str) -> WindowSpec:
+        """A window over each group's slices, in order, for a table that has one row per slice and ``per``."""
+        return Window.partitionBy(F.shiftright(SLICE, _NUMBER_BITS), *self.keys, *per).orderBy(SLICE)
+
     def where(self, condition: Column) -> Sliced:
         """The rows that meet ``condition``, in the same slices."""
         return replace(self, rows=self.rows.where(condition).drop(IS_CUT))
