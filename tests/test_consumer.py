@@ -1,5 +1,6 @@
 """The consumer across batches, stops, failures and replays."""
 
+import os
 import random
 import threading
 import time
@@ -84,6 +85,17 @@ def test_a_topic_that_does_not_exist_is_an_error_and_not_an_empty_stream(deploym
         deployment.consume()
 
 
+def test_a_restored_file_counts_however_old_it_is(deployment):
+    deployment.receive(FIRST)
+    deployment.consume()
+    known = set((deployment.folder / "topic").iterdir())
+    deployment.receive(SECOND)
+    (restored,) = set((deployment.folder / "topic").iterdir()) - known
+    os.utime(restored, (0, 0))
+    deployment.consume()
+    deployment.assert_both_files_are_served()
+
+
 def test_a_single_batch_run_ends_when_there_is_nothing_to_read(deployment):
     deployment.receive(FIRST)
     deployment.consume()

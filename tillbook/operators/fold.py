@@ -105,14 +105,16 @@ def _settle(sliced: Sliced, summaries: DataFrame) -> DataFrame:
 
 
 def _in_order(rows: pa.Table, order: Sequence[str]) -> pa.Table:
-    return rows.sort_by([(name, "ascending") for name in order], null_placement="at_start")
+    """The ``order`` columns and the amounts of one slice, ascending. Its other columns are the same in every row."""
+    amounts = rows.select([*order, "total_sales"])
+    return amounts.sort_by([(name, "ascending") for name in order], null_placement="at_start")
 
 
 def _steps(rows: pa.Table, order: Sequence[str]) -> pa.Table:
     """One slice's rows with the total after each."""
-    rows = _in_order(rows, order)
-    totals = fold_math.running_totals(rows["total_sales"].to_numpy(), rows["entry"][0].as_py())
-    return rows.drop_columns([SLICE, "total_sales", "entry"]).append_column("total_sales", pa.array(totals))
+    amounts, keys = _in_order(rows, order), rows.drop_columns([SLICE, *order, "total_sales", "entry"])
+    totals = fold_math.running_totals(amounts["total_sales"].to_numpy(), rows["entry"][0].as_py())
+    return pa.table([*keys.columns, *amounts.columns[:-1], totals], names=[*keys.column_names, *amounts.column_names])
 
 
 def _summarise(rows: pa.Table, order: Sequence[str]) -> pa.Table:

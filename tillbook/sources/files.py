@@ -19,9 +19,11 @@ def batch_bytes(spark: SparkSession) -> int:
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None, min_bytes: int = 0) -> DataStreamReader:
     """A reader that starts from the oldest file and limits each batch by its files or else by its bytes."""
+    # By default Spark would skip a file that arrives with a time over a week older than the newest one.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch is not None:
-        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return spark.readStream.option("maxBytesPerTrigger", max(batch_bytes(spark), min_bytes))
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", max(batch_bytes(spark), min_bytes))
 
 
 def stream_parquet(
