@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from tests import plain_python
 from tests.hostile_shop import AWKWARD_TEXTS
 from tests.support import (
+    add_file,
     as_json,
     dicts,
     frame,
@@ -21,8 +22,10 @@ from tests.support import (
     uuid_of,
 )
 from tillbook.operators.decode import accepted, decode_documents, decode_messages, inspect_messages
+from tillbook.operators.shaping import spread
 from tillbook.plans.messages import strict_decode_stop
 from tillbook.schema import DOCUMENTS, FIELDS, JSON_KEYS, MESSAGES, NUMBER_FIELDS, TEXT_FIELDS
+from tillbook.session import temporary_settings
 from tillbook.sources.tables import Inputs
 
 SOUND = as_json(transaction())
@@ -231,6 +234,18 @@ def test_a_message_is_parsed_once_in_the_jvm_and_without_a_shuffle(spark, sample
     assert "Python" not in plan
 
 
+def test_a_single_row_group_is_spread_however_many_splits_it_is_cut_into(spark, tmp_path):
+    def is_shuffled():
+        with temporary_settings(spark, {"spark.sql.files.openCostInBytes": "1"}):
+            return "Exchange" in physical_plan(spread(spark.read.parquet(str(tmp_path))))
+
+    add_file(tmp_path, MESSAGES, [message(0, SOUND)])
+    assert is_shuffled() == (spark.sparkContext.defaultParallelism > 1)
+    for offset in range(1, 2 * spark.sparkContext.defaultParallelism):
+        add_file(tmp_path, MESSAGES, [message(offset, SOUND)])
+    assert not is_shuffled()
+
+
 def test_a_document_has_keys_only_if_it_is_exactly_one_json_object(spark):
     def category(text):
         try:

@@ -19,8 +19,8 @@ from tillbook.plans.documents import repair_document_index
 from tillbook.plans.documents_sql import RECONCILE_INDEX_WITH_TABLE
 from tillbook.plans.serving import rebuild_document_index
 from tillbook.schema import RECORDS
-from tillbook.session import ship_with_tasks
-from tillbook.sinks.index import FolderIndex, HttpIndex, bulk_requests, open_index
+from tillbook.session import ship_with_tasks, temporary_settings
+from tillbook.sinks.index import TOKEN_SETTING, FolderIndex, HttpIndex, bulk_requests, open_index
 from tillbook.sinks.retry import Retry
 from tillbook.sinks.table import Batch
 from tillbook.sources.tables import Inputs
@@ -99,6 +99,13 @@ def test_the_destination_chooses_the_kind_of_index(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["transactions"]
 
 
+def test_the_sessions_token_authorises_the_requests(spark, monkeypatch):
+    monkeypatch.setattr("tillbook.sinks.index.HttpIndex", lambda url, headers: headers)
+    # This token is made up for the test.
+    with temporary_settings(spark, {TOKEN_SETTING: "ApiKey xyzzy"}):
+        assert open_index(spark, "https://search.invalid") == {"Authorization": "ApiKey xyzzy"}
+
+
 def test_the_stream_replaces_documents_whole_and_leaves_the_others_alone(spark, data_dir):
     expected = {
         row["document_id"]: (row["document_json"], "stored", None, None)

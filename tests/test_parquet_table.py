@@ -126,7 +126,7 @@ def test_rows_are_compared_with_an_earlier_version_even_after_compaction(table,
     version = table.version
     table.upsert(rows(("same", 2), ("changed", 30), ("back", 40), ("new", 50)))
     for _ in range(2):
-        assert tuples(table.read_against(version), "key", F.col("before.value").alias("old"), "is_rewritten") == [
+        assert tuples(table.read_against(version, ["value"]), "key", "before.value", "is_rewritten") == [
             ("back", None, True),
             ("changed", 3, True),
             ("kept", 1, False),

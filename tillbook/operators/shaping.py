@@ -16,8 +16,19 @@ def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits. Larger scans are left as they are."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores:
-        return rows
-    return rows.repartition(cores)
+    """Give every core a share of a scan that would leave half of them idle. Other scans are left as they are."""
+    return rows.repartition(cores(rows)) if is_lopsided(rows) else rows
+
+
+def is_lopsided(rows: DataFrame) -> bool:
+    """Whether a scan has rows for at most half of the cores."""
+    tasks = rows.rdd.getNumPartitions()
+    if tasks <= cores(rows) < 2 * tasks:
+        # Spark cuts a small input into a split per core, but a Parquet row group goes to only one of them.
+        tasks = rows.select(F.spark_partition_id()).distinct().count()
+    return 2 * tasks <= cores(rows)
+
+
+def cores(rows: DataFrame) -> int:
+    """How many tasks the session of ``rows`` runs at a time."""
+    return rows.sparkSession.sparkContext.defaultParallelism

@@ -135,7 +135,7 @@ def _stream_revenue(spark: SparkSession, data_dir: str, output_dir: str | None,
 
 def _with_action(table: ParquetTable, version_before: int) -> DataFrame:
     action = F.when(F.isnull("before"), "inserted").when(F.col("is_rewritten"), "overwritten")
-    return table.read_against(version_before).withColumn("action", action.otherwise("kept"))
+    return table.read_against(version_before, ["total_sales"]).withColumn("action", action.otherwise("kept"))
 
 
 def _in_several_batches(inputs: Inputs, folder: str) -> ParquetTopic:

@@ -62,7 +62,7 @@ def merge_transactions(spark: SparkSession, data_dir: str, output_dir: str | Non
         .when(F.col("before") == F.struct(*FIELDS), "unchanged")
         .otherwise("updated")
     )
-    return table.read_against(version_before).select(*FIELDS, action.alias("action"))
+    return table.read_against(version_before, FIELDS).select(*FIELDS, action.alias("action"))
 
 
 def transaction_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:

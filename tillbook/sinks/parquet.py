@@ -132,19 +132,19 @@ class ParquetTable:
         provenance = [F.expr(f"{_TABLE_VERSION} AS table_version"), F.expr(f"{_ORDER_VALUES} AS order_values")]
         return self._visible(self._winners(self._latest()[1].parts), *(provenance if with_provenance else []))
 
-    def read_against(self, version: int) -> DataFrame:
+    def read_against(self, version: int, columns: Sequence[str]) -> DataFrame:
         """The table's rows, and what has happened to each since an earlier ``version``.
 
-        ``before`` is the key's row at that version as a struct, or null if it had none. ``is_rewritten``
-        tells whether the row has been written since, be it with the same values. No key may have been
-        removed in between.
+        ``before`` is a struct of the ``columns`` of the key's row at that version, or null if it had none.
+        ``is_rewritten`` tells whether the row has been written since, be it with the same values. No key may
+        have been removed in between.
         """
         parts = _State(**self._log.entry(version)).parts | self._latest()[1].parts
         # A key has at most one row in each part.
         best_first = Window.partitionBy(*self.spec.keys).orderBy(F.desc(_PRECEDENCE))
         whole_key = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         is_rewritten = F.expr(_TABLE_VERSION) > version
-        old = F.when(~is_rewritten, F.struct(F.when(F.expr(_IS_LIVE), F.struct(*self.spec.columns)).alias("row")))
+        old = F.when(~is_rewritten, F.struct(F.when(F.expr(_IS_LIVE), F.struct(*columns)).alias("row")))
         compared = self._scan(list(parts)).withColumns(
             {"_place": F.row_number().over(best_first), "_old": F.first(old, True).over(whole_key)}
         )

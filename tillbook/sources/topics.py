@@ -11,6 +11,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.operators.shaping import is_lopsided
 from tillbook.schema import MESSAGES, TOPIC_NAME
 from tillbook.sources.files import file_stream, stream_parquet
 from tillbook.storage import Folder
@@ -33,6 +34,10 @@ class Topic(ABC):
         """One batch of ``read_stream`` with all the columns of ``MESSAGES`` and of ``order``."""
         return messages
 
+    def has_few_splits(self, spark: SparkSession) -> bool:
+        """Whether even all the messages that are there now would be read by only a few of the cores."""
+        return False
+
     @abstractmethod
     def send(self, messages: DataFrame) -> DataFrame:
         """Deliver every ``message_key`` and ``message_value``, then return them as the topic holds them.
@@ -117,6 +122,9 @@ class ParquetTopic(Topic):
     def read_stream(self, spark: SparkSession) -> DataFrame:
         return stream_parquet(spark, self.path, MESSAGES, self.files_per_batch)
 
+    def has_few_splits(self, spark: SparkSession) -> bool:
+        return is_lopsided(spark.read.schema(MESSAGES.ddl).parquet(self.path))
+
     def send(self, messages: DataFrame) -> DataFrame:
         """See ``Topic.send``. The key chooses the partition. Offsets have gaps and pass all earlier ones."""
         reader = messages.sparkSession.read.schema(MESSAGES.ddl)

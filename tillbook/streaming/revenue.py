@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from tillbook.operators.decode import accepted, inspect_messages
+from tillbook.operators.shaping import cores
 from tillbook.operators.totals import REVENUE_FIELDS, Grain, tally
 from tillbook.sinks.table import Store, Table
 from tillbook.sources.topics import Topic
@@ -17,6 +18,9 @@ def keep_revenue(spark: SparkSession, topic: Topic, grain: Grain, store: Store,
     The tallies live in Spark's state store. There is no watermark, so a late message still counts.
     """
     table = store.table(grain.table)
-    transactions = accepted(inspect_messages(topic.read_stream(spark), REVENUE_FIELDS))
+    messages = topic.read_stream(spark).select("message_value")
+    if topic.has_few_splits(spark):
+        messages = messages.repartition(cores(messages))
+    transactions = accepted(inspect_messages(messages, REVENUE_FIELDS))
     run.execute_aggregation(grain.table_rows(tally(transactions, grain)), table.upsert)
     return table
