@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import hostile_shop
+from tillbook import storage
 from tillbook.operators import lookups
 from tillbook.operators.slices import SLICE_ROWS_SETTING
 from tillbook.session import build_session, temporary_settings
@@ -56,6 +57,8 @@ def _standard_error_to(path: Path) -> Iterator[None]:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -84,7 +87,7 @@ def small_slices(spark: SparkSession) -> Iterator[None]:
 @pytest.fixture
 def salted_joins(monkeypatch: pytest.MonkeyPatch) -> None:
     """Treat every lookup table as too large to broadcast, and find the hot keys even of a test."""
-    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(storage, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(lookups, "_SAMPLE_RATE", 1.0)
 
 

@@ -1,8 +1,8 @@
 """Join many rows, in which any key may be hot, with a table that has few rows per key.
 
-The table is stored first, so its true size is known. A small one is broadcast. Otherwise both sides are
-shuffled, and each hot key is *salted*: its rows are dealt out to several tasks, and each of these gets a copy
-of the key's part of the table.
+In a *salted* join both sides are shuffled, the rows of each hot key are dealt out to several tasks, and each of these
+gets a copy of the key's part of the table. A ``Lookup`` stores the table first, so its true size is known, and
+broadcasts a small one instead.
 """
 
 from __future__ import annotations
@@ -12,8 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.storage import MAX_BROADCAST_BYTES, cached, store
+from tillbook.storage import cached, materialize, store
 
+SALT = "_salt"
 _SAMPLE_RATE = 0.001
 # Keys get salts by their share of the rows, and all of them together at most this many.
 _MAX_SALTS = 2**16
@@ -21,11 +22,50 @@ _MAX_SALTS = 2**16
 _MIN_SAMPLES_PER_SALT = 16
 
 
+class Salts:
+    """The keys that a sample shows to need more than one task. They only steer the work and change no result.
+
+    The salts of a hot key count from 1, and every other key has the salt 0.
+    """
+
+    def __init__(self, sampled_keys: DataFrame):
+        self._keys = sampled_keys.columns
+        self._hot = None
+        with cached(sampled_keys) as sample:
+            sampled = sample.count()
+            per_salt = max(_MIN_SAMPLES_PER_SALT, sampled / _MAX_SALTS)
+            if sampled >= 2 * per_salt:
+                counts = sample.groupBy(*self._keys).agg(F.floor(F.count("*") / per_salt).alias("_salts"))
+                hot = materialize(counts.where("_salts > 1").repartition(1))
+                self._hot = None if hot.isEmpty() else hot
+
+    @classmethod
+    def of(cls, keys: DataFrame) -> Salts:
+        """The salts for a table of keys, which is sampled here."""
+        return cls(keys.sample(_SAMPLE_RATE, seed=1))
+
+    def deal(self, rows: DataFrame, *by: str) -> DataFrame:
+        """Give each row one ``SALT`` of its key, chosen by columns that vary within a hot key."""
+        if self._hot is None:
+            return rows.withColumn(SALT, F.lit(0))
+        salt = F.coalesce(F.pmod(F.xxhash64(*by), "_salts") + 1, F.lit(0))
+        return join_bounded(rows, self._hot, self._keys).withColumn(SALT, salt).drop("_salts")
+
+    def join(self, rows: DataFrame, table: DataFrame, how: str = "inner", *, salt: str) -> DataFrame:
+        """``rows.join(table, keys, how)`` for an inner, left, left semi or left anti join."""
+        if self._hot is None:
+            return rows.join(table, self._keys, how)
+        salts = F.coalesce(F.sequence(F.lit(1), "_salts"), F.array(F.lit(0)))
+        copied = join_bounded(table, self._hot, self._keys).withColumn(SALT, F.explode(salts)).drop("_salts")
+        return self.deal(rows, salt).join(copied, [*self._keys, SALT], how).drop(SALT)
+
+
 class Lookup:
     """A stored table with few rows per key, which can be joined any number of times."""
 
     def __init__(self, table: DataFrame):
-        self.rows, self._size = store(table)
+        self._stored = store(table)
+        self.rows = self._stored.rows
 
     def join(
         self, rows: DataFrame, keys: Sequence[str], how: str = "inner", *, salt: str, like: DataFrame | None = None
@@ -35,13 +75,9 @@ class Lookup:
         ``salt`` is a column that varies within a hot key. Hot keys are found in a sample of ``rows``, or of
         ``like``, which has the same keys but is cheaper to evaluate.
         """
-        if self._size <= MAX_BROADCAST_BYTES:
+        if self._stored.fits_broadcast():
             return rows.join(F.broadcast(self.rows), list(keys), how)
-        hot = _hot_keys((rows if like is None else like).select(*keys))
-        salts = F.coalesce("_salts", F.lit(1))
-        dealt = join_bounded(rows, hot, keys).withColumn("_salt", F.pmod(F.xxhash64(salt), salts))
-        copied = join_bounded(self.rows, hot, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return dealt.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+        return Salts.of((rows if like is None else like).select(*keys)).join(rows, self.rows, how, salt=salt)
 
 
 def join_bounded(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -49,11 +85,3 @@ def join_bounded(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Data
     key = F.struct(*keys).alias("_key")
     others = table.select(key, *table.drop(*keys).columns)
     return rows.select("*", key).join(F.broadcast(others), "_key", "left").drop("_key")
-
-
-def _hot_keys(keys: DataFrame) -> DataFrame:
-    """The keys that need more than one task, with their number of ``_salts``."""
-    with cached(keys.sample(_SAMPLE_RATE, seed=1)) as sample:
-        per_salt = max(_MIN_SAMPLES_PER_SALT, sample.count() / _MAX_SALTS)
-        counts = sample.groupBy(*keys.columns).agg(F.floor(F.count("*") / per_salt).alias("_salts"))
-        return store(counts.where("_salts > 1")).rows

@@ -12,8 +12,9 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-# The most Parquet data that any join here asks Spark to broadcast.
+# The most Parquet data that any join here asks Spark to broadcast. Rows count too, as they may compress to nothing.
 MAX_BROADCAST_BYTES = 16 * 2**20
+MAX_BROADCAST_ROWS = 500_000
 
 
 class Folder:
@@ -94,6 +95,10 @@ class Stored(NamedTuple):
     rows: DataFrame
     size: int
 
+    def fits_broadcast(self) -> bool:
+        """Whether the rows are few and small enough for every executor to hold them."""
+        return self.size <= MAX_BROADCAST_BYTES and self.rows.count() <= MAX_BROADCAST_ROWS
+
 
 def store(rows: DataFrame) -> Stored:
     """Write ``rows`` to scratch space."""
