@@ -2,8 +2,9 @@
 
 import json
 import math
+import re
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime
 from pathlib import Path
 
@@ -142,3 +143,23 @@ def physical_plan(rows: DataFrame) -> str:
 def held_by_executors(spark: SparkSession) -> set[int]:
     """The ids of all cached data."""
     return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+
+def rows_moved(spark: SparkSession, folder: Path, action: Callable[[], object]) -> int:
+    """The rows that the tasks of ``action`` read from files or write to a shuffle, by an event log in ``folder``."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    listener.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(listener)
+    try:
+        action()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(listener)
+        listener.stop()
+    counts = re.findall(r'"(?:Records Read|Shuffle Records Written)":(\d+)', (folder / "events").read_text())
+    return sum(map(int, counts))

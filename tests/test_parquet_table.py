@@ -120,7 +120,18 @@ def test_small_changes_are_applied_to_a_large_part_without_shuffling_it(table, r
     assert "Broadcast" not in physical_plan(table.read())
 
 
-def test_rows_are_compared_with_an_earlier_version_even_after_compaction(table, rows):
+def test_a_small_merge_is_compared_without_shuffling_the_stored_rows(spark, table, rows):
+    table.replace(rows(*[(str(key), key) for key in range(2000)]))
+    table.upsert(rows(("7", -7)))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(table.read_against(1, ["value"]))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "LeftSemi, BuildRight" in plan and "LeftAnti, BuildRight" in plan
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_rows_are_compared_with_an_earlier_version_even_after_compaction(table, rows, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(parquet, "MAX_BROADCAST_BYTES", broadcast_bytes)
     table.upsert(rows(("kept", 1), ("same", 2), ("changed", 0), ("back", 4)))
     table.upsert_unique(rows(("changed", 3), ("back", -1)), delete_where=F.col("value") < 0)
     version = table.version

@@ -42,3 +42,14 @@ def test_a_failing_action_is_raised_after_the_others_have_run(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda: 1 / 0, lambda: done.append(spark.range(5).count()))
     assert done == [5]
+
+
+def test_many_rows_that_compress_to_little_are_not_broadcast(spark):
+    assert storage.store(spark.range(1000)).fits_broadcast()
+    assert not storage.store(spark.range(600_000).selectExpr("0 AS same")).fits_broadcast()
+
+
+def test_only_a_folder_that_was_created_here_can_be_removed(spark, tmp_path):
+    with pytest.raises(PermissionError):
+        storage.Folder(spark, str(tmp_path)).discard()
+    assert tmp_path.exists()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from types import ModuleType
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -52,7 +53,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
     The threads inherit the caller's job group, so stopping a stream also cancels their jobs.
     """
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     for future in futures:
         future.result()
 

@@ -2,12 +2,14 @@
 
 Transaction ids are random, so every batch would touch every file of a table that is rewritten in place.
 An upsert therefore writes only its own rows, as a new *part*, and a read keeps each key's winning row. Parts
-of similar size are merged as they pile up. Nothing is ever deleted or overwritten.
+of similar size are merged as they pile up. Nothing is overwritten, and a writer removes only parts of its own:
+empty ones at once, and merged ones when their readers have had time to finish.
 """
 
 from __future__ import annotations
 
 import json
+import time
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -24,6 +26,8 @@ from tillbook.storage import MAX_BROADCAST_BYTES, Folder
 MAX_PARTS = 16
 # Up to this many keys are looked up by broadcasting them, so that the table is scanned but not shuffled.
 MAX_BROADCAST_KEYS = 500_000
+# How long a reader may go on using a version that a running writer has replaced.
+READER_SECONDS = 6 * 3600
 
 _SPEC_FILE = "_table.json"
 # [turn of the writer, *order columns, table version]. The highest wins; adopted rows have none.
@@ -38,7 +42,7 @@ _ORDER_VALUES = f"slice({_PRECEDENCE}, 2, size({_PRECEDENCE}) - 2)"
 class _State:
     """One entry of a table's commit log."""
 
-    # Folder to size in bytes, oldest first.
+    # Folder to its weight in bytes, oldest first.
     parts: dict[str, int] = field(default_factory=dict)
     # Writer to its last batch number.
     applied: dict[str, int] = field(default_factory=dict)
@@ -53,13 +57,17 @@ class ParquetTable:
 
     Among the batches of one writer, the ``order`` columns decide which row of a key wins, so it does not
     matter how a feed is cut into batches. The rows of a later writer replace those of an earlier one. In a
-    table without keys, every row is kept.
+    table without keys, every row is kept. Parts are written in the order of ``sorted_by``, so that a filter on
+    that column skips most of them.
     """
 
-    def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
+    def __init__(self, spark: SparkSession, root: str, spec: TableSpec, sorted_by: str | None = None):
         self.spec = spec
         self.root = root
         self._spark = spark
+        self._sorted_by = sorted_by
+        # The parts that this object has written, with the time at which each was last current.
+        self._own_parts: dict[str, tuple[Folder, float]] = {}
         self._log = CommitLog(spark, root)
         self._folder = Folder(spark, root)
         if not self._folder.holds(_SPEC_FILE):
@@ -75,7 +83,7 @@ class ParquetTable:
     @property
     def is_new(self) -> bool:
         """Whether nothing has been written or adopted yet."""
-        return not self._latest()[1].parts
+        return self.version == 0
 
     def last_batch(self, writer: str) -> int | None:
         """The number of the last batch that ``writer`` has written."""
@@ -92,7 +100,7 @@ class ParquetTable:
         The files are shared, not duplicated. They are only ever read, and must stay until ``compact``.
         """
         version, state = self._latest()
-        if not state.parts:
+        if version == 0:
             source = Folder(self._spark, path)
             self._log.commit(version + 1, asdict(replace(state, parts={source.uri(): source.size()})))
 
@@ -110,6 +118,11 @@ class ParquetTable:
         """``upsert`` for rows whose keys are unique. A row that meets ``delete_where`` removes its key."""
         self._write(rows, batch, order, delete_where, keep_parts=True)
 
+    def delete(self, keys: DataFrame) -> None:
+        """Remove the rows with these distinct keys."""
+        blanks = {name: F.lit(None) for name in self.spec.columns if name not in self.spec.keys}
+        self.upsert_unique(keys.withColumns(blanks), delete_where=F.lit(True))
+
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add ``rows`` to a table without keys, unless ``batch`` has been written."""
         self.upsert_unique(rows, batch)
@@ -121,7 +134,7 @@ class ParquetTable:
     def compact(self) -> None:
         """Rewrite the table as a single part, which reads as a plain scan."""
         version, state = self._latest()
-        self._log.commit(version + 1, asdict(replace(state, parts=self._merge(state.parts, start=0))))
+        self._commit(version + 1, replace(state, parts=self._merge(state.parts, start=0)), state)
 
     def read(self, *, with_provenance: bool = False) -> DataFrame:
         """The table's rows as of now; later writes do not change the result.
@@ -139,27 +152,27 @@ class ParquetTable:
         ``is_rewritten`` tells whether the row has been written since, be it with the same values. No key may
         have been removed in between.
         """
-        parts = _State(**self._log.entry(version)).parts | self._latest()[1].parts
-        # A key has at most one row in each part.
-        best_first = Window.partitionBy(*self.spec.keys).orderBy(F.desc(_PRECEDENCE))
-        whole_key = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        is_rewritten = F.expr(_TABLE_VERSION) > version
-        old = F.when(~is_rewritten, F.struct(F.when(F.expr(_IS_LIVE), F.struct(*columns)).alias("row")))
-        compared = self._scan(list(parts)).withColumns(
-            {"_place": F.row_number().over(best_first), "_old": F.first(old, True).over(whole_key)}
-        )
-        history = (F.col("_old.row").alias("before"), is_rewritten.alias("is_rewritten"))
-        return self._visible(compared.where("_place = 1"), *history)
-
-    def lookup(self, keys: DataFrame) -> DataFrame:
+        keys, earlier = list(self.spec.keys), _State(**self._log.entry(version)).parts
+        since = {part: size for part, size in self._latest()[1].parts.items() if part not in earlier}
+        all_versions = self._scan([*earlier, *since])
+        if sum(since.values()) > MAX_BROADCAST_BYTES:
+            return self._compare(all_versions, version, columns)
+        changed = F.broadcast(self._scan(list(since)).select(*keys))
+        unchanged = (F.struct(*columns).alias("before"), F.lit(False).alias("is_rewritten"))
+        kept = self._visible(self._winners(earlier).join(changed, keys, "left_anti"), *unchanged)
+        return self._compare(all_versions.join(changed, keys, "left_semi"), version, columns).union(kept)
+
+    def lookup(self, keys: DataFrame, within: Column | None = None) -> DataFrame:
         """The rows that match a row of ``keys``, which has all or some of the key columns.
 
+        The filter ``within`` narrows the scan. Once it holds for a key's row, it must hold for the later ones too.
         ``keys`` may be evaluated twice, so cache it if it is costly.
         """
         parts = self._latest()[1].parts
         if sum(parts.values()) > MAX_BROADCAST_BYTES and keys.count() <= MAX_BROADCAST_KEYS:
             keys = F.broadcast(keys)
-        matches = self._scan(list(parts)).join(keys, keys.columns, "left_semi")
+        scanned = self._scan(list(parts)).where(F.lit(True) if within is None else within)
+        matches = scanned.join(keys, keys.columns, "left_semi")
         return self._visible(self._resolve(matches) if len(parts) > 1 else matches)
 
     def last_written(self) -> DataFrame:
@@ -202,12 +215,30 @@ class ParquetTable:
         if len(parts) > MAX_PARTS:
             parts = self._merge(parts, _start_of_small_parts(list(parts.values())))
         applied = state.applied | {writer: batch.number} if batch else state.applied
-        self._log.commit(version + 1, asdict(_State(parts, applied, writer, turn, next(iter(written)))))
+        self._commit(version + 1, _State(parts, applied, writer, turn, next(iter(written), None)), state)
+
+    def _commit(self, version: int, state: _State, before: _State) -> None:
+        self._log.commit(version, asdict(state))
+        now, in_use = time.monotonic(), {*state.parts, state.last_written, *before.parts, before.last_written}
+        for part, (folder, last_current) in list(self._own_parts.items()):
+            if part in in_use:
+                self._own_parts[part] = folder, now
+            elif now - last_current >= READER_SECONDS:
+                folder.discard()
+                del self._own_parts[part]
 
     def _write_part(self, rows: DataFrame) -> dict[str, int]:
+        """The new part with its weight, or nothing if there are no rows."""
         part = f"data-{uuid.uuid4().hex}"
-        rows.write.parquet(self._path(part))
-        return {part: Folder(self._spark, self._path(part)).size()}
+        folder = Folder(self._spark, self._path(part))
+        folder.create()
+        in_order = rows.sortWithinPartitions(self._sorted_by) if self._sorted_by else rows
+        in_order.write.parquet(self._path(part), mode="append")
+        if not (weight := folder.weight()):
+            folder.discard()
+            return {}
+        self._own_parts[part] = folder, time.monotonic()
+        return {part: weight}
 
     def _merge(self, parts: dict[str, int], start: int) -> dict[str, int]:
         """``parts`` with those from ``start`` on rewritten as one."""
@@ -236,6 +267,18 @@ class ParquetTable:
         # A reader's filters pass through this join to the scan of the oldest part, which is the largest.
         return rewritten.unionByName(oldest.join(changed, keys, "left_anti"))
 
+    def _compare(self, all_versions: DataFrame, version: int, columns: Sequence[str]) -> DataFrame:
+        # A key has at most one row in each part.
+        best_first = Window.partitionBy(*self.spec.keys).orderBy(F.desc(_PRECEDENCE))
+        whole_key = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        is_rewritten = F.expr(_TABLE_VERSION) > version
+        old = F.when(~is_rewritten, F.struct(F.when(F.expr(_IS_LIVE), F.struct(*columns)).alias("row")))
+        compared = all_versions.withColumns(
+            {"_place": F.row_number().over(best_first), "_old": F.first(old, True).over(whole_key)}
+        )
+        history = (F.col("_old.row").alias("before"), is_rewritten.alias("is_rewritten"))
+        return self._visible(compared.where("_place = 1"), *history)
+
     def _resolve(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.spec.keys, [_PRECEDENCE])
 
@@ -262,9 +305,9 @@ class ParquetStore:
     spark: SparkSession
     root: str
 
-    def table(self, spec: TableSpec) -> ParquetTable:
+    def table(self, spec: TableSpec, sorted_by: str | None = None) -> ParquetTable:
         """The table of ``spec``, created empty if it is missing."""
-        return ParquetTable(self.spark, f"{self.root}/{spec.name}", spec)
+        return ParquetTable(self.spark, f"{self.root}/{spec.name}", spec, sorted_by)
 
     def tables(self) -> dict[str, ParquetTable]:
         """The tables that the folder holds, by name."""

@@ -6,21 +6,26 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-# The most Parquet data that any join here asks Spark to broadcast. Rows count too, as they may compress to nothing.
+# The greatest ``Folder.weight`` that any join here asks Spark to broadcast, which is also at most 2**19 rows.
 MAX_BROADCAST_BYTES = 16 * 2**20
-MAX_BROADCAST_ROWS = 500_000
+_LEAST_BYTES_PER_ROW = 32
+_COUNT_ROWS_UP_TO_BYTES = MAX_BROADCAST_BYTES
+_scoped_folders: ContextVar[list[Folder] | None] = ContextVar("scoped_folders", default=None)
 
 
 class Folder:
     """Small bookkeeping files in one folder, through the session's Hadoop file system."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
+        self._is_own = False
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(path)
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -41,6 +46,24 @@ class Folder:
         """Bytes stored under the folder."""
         return self._files.getContentSummary(self._root).getLength()
 
+    def weight(self) -> int:
+        """The ``size`` of a folder of Parquet files, but no less than its rows take in memory, and 0 without rows.
+
+        Rows may compress to next to nothing, so those of a small folder are counted, from the files' footers.
+        """
+        size = self.size()
+        if size > _COUNT_ROWS_UP_TO_BYTES:
+            return size
+        as_input = getattr(self._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromStatus
+        open_footer = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open
+        options = getattr(self._jvm, "org.apache.parquet.HadoopReadOptions").builder(self._files.getConf()).build()
+        rows = 0
+        for status in self._files.listStatus(self._root):
+            if status.getPath().getName().endswith(".parquet"):
+                with closing(open_footer(as_input(status, self._files.getConf()), options)) as footer:
+                    rows += footer.getRecordCount()
+        return max(size, rows * _LEAST_BYTES_PER_ROW) if rows else 0
+
     def read_text(self, name: str) -> str:
         """The content of a file."""
         with closing(self._files.open(self._child(name))) as stream:
@@ -58,13 +81,25 @@ class Folder:
         if self.holds(name) or not self._files.rename(self._child(draft), self._child(name)):
             raise FileExistsError(f"{self._child(name).toString()} was created by another writer")
 
-    def create_temporary(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
+    def create(self) -> None:
+        """Create the folder, which must be new."""
         if self.exists():
             raise FileExistsError(self._root.toString())
         self._files.mkdirs(self._root)
+        self._is_own = True
+
+    def create_temporary(self) -> None:
+        """``create`` the folder, and have it removed when the application ends."""
+        self.create()
         self._files.deleteOnExit(self._root)
 
+    def discard(self) -> None:
+        """Remove the folder, which this very object must have created."""
+        if not self._is_own:
+            raise PermissionError(f"{self._root.toString()} was not created here")
+        self._files.delete(self._root, True)
+        self._files.cancelDeleteOnExit(self._root)
+
     def uri(self) -> str:
         """The absolute address of the folder, with its file system."""
         return self._files.makeQualified(self._root).toString()
@@ -79,38 +114,42 @@ def scratch_folder(spark: SparkSession) -> str:
     It lies in the shared folder named by ``spark.checkpoint.dir``. Only a session on a single machine may
     leave that setting out; it then uses the machine's temporary folder.
     """
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that the whole cluster shares")
-        shared = f"file://{tempfile.gettempdir()}"
-    path = f"{shared.rstrip('/')}/tillbook-{uuid.uuid4().hex}"
-    Folder(spark, path).create_temporary()
-    return path
+    return _new_scratch(spark)[1]
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what is stored within a block at its end, so that an endless run does not fill the scratch space."""
+    folders: list[Folder] = []
+    outer = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for folder in folders:
+            folder.discard()
 
 
 class Stored(NamedTuple):
-    """Rows as read back from scratch space, and the bytes that they take there."""
+    """Rows as read back from scratch space, and their ``Folder.weight``."""
 
     rows: DataFrame
     size: int
 
     def fits_broadcast(self) -> bool:
         """Whether the rows are few and small enough for every executor to hold them."""
-        return self.size <= MAX_BROADCAST_BYTES and self.rows.count() <= MAX_BROADCAST_ROWS
+        return self.size <= MAX_BROADCAST_BYTES
 
 
 def store(rows: DataFrame) -> Stored:
-    """Write ``rows`` to scratch space."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return Stored(spark.read.schema(rows.schema).parquet(path), Folder(spark, path).size())
+    """``materialize`` and weigh ``rows``."""
+    folder, read_back = _write_scratch(rows)
+    return Stored(read_back, folder.weight())
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """``rows`` as read back from scratch space: they survive the loss of executors and have no lineage."""
-    return store(rows).rows
+    return _write_scratch(rows)[1]
 
 
 @contextmanager
@@ -129,3 +168,23 @@ def computed(rows: DataFrame) -> Iterator[DataFrame]:
     with cached(rows):
         rows.count()
         yield rows
+
+
+def _new_scratch(spark: SparkSession) -> tuple[Folder, str]:
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that the whole cluster shares")
+        shared = f"file://{tempfile.gettempdir()}"
+    path = f"{shared.rstrip('/')}/tillbook-{uuid.uuid4().hex}"
+    folder = Folder(spark, path)
+    folder.create_temporary()
+    return folder, path
+
+
+def _write_scratch(rows: DataFrame) -> tuple[Folder, DataFrame]:
+    folder, path = _new_scratch(rows.sparkSession)
+    if (scoped := _scoped_folders.get()) is not None:
+        scoped.append(folder)
+    rows.write.parquet(path, mode="append")
+    return folder, rows.sparkSession.read.schema(rows.schema).parquet(path)

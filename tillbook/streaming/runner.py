@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillbook.session import temporary_settings
 from tillbook.sinks.parquet import ParquetStore
 from tillbook.sinks.table import Batch
-from tillbook.storage import cached
+from tillbook.storage import cached, scratch_scope
 
 BatchWriter = Callable[[DataFrame, Batch], None]
 
@@ -73,9 +73,10 @@ class StreamRun:
         """
 
         def evaluate_and_write(changed: DataFrame, batch: Batch) -> None:
-            # Spark's state only advances if the whole batch is evaluated, even one that ``write`` skips.
-            with cached(changed):
-                write(changed.coalesce(1 + changed.count() // _GROUPS_PER_TASK), batch)
+            # Spark's state only advances if the whole batch is evaluated, even one that ``write`` skips. The batch
+            # of a sort-based aggregation can only be cached once it has lost its order, which a coalesce sees to.
+            with cached(changed.coalesce(changed.rdd.getNumPartitions())) as rows:
+                write(rows.coalesce(1 + rows.count() // _GROUPS_PER_TASK), batch)
 
         spark = groups.sparkSession
         state = _unless_set(spark, _STATE_ON_DISK) if large_state else _SMALL_STATE
@@ -83,13 +84,18 @@ class StreamRun:
 
     def _start(self, rows: DataFrame, write: BatchWriter, mode: str, settings: dict[str, str]) -> StreamingQuery:
         writer = self.state(rows.sparkSession).writer_name()
+
+        def write_batch(batch_rows: DataFrame, number: int) -> None:
+            with scratch_scope():
+                write(batch_rows, Batch(writer, number))
+
         # A query keeps the settings that it started with.
         with temporary_settings(rows.sparkSession, settings):
             return (
                 rows.writeStream.outputMode(mode)
                 .option("checkpointLocation", f"{self.state_dir}/checkpoint")
                 .trigger(**self._trigger())
-                .foreachBatch(lambda batch_rows, number: write(batch_rows, Batch(writer, number)))
+                .foreachBatch(write_batch)
                 .start()
             )
 
