@@ -11,15 +11,19 @@ bit for bit, in parallel:
 3. These summaries, one row per slice, are chained per key, which gives the true entries.
 4. A slice whose true entry is out of reach is summarised again from that entry. This is rare, and every
    pass settles at least the first such slice of each key.
+
+A slice reaches Python as sorted batches, one at a time, so its size does not matter for memory.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import chain, count, groupby, pairwise
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,10 +37,13 @@ from tillbook.storage import materialize
 ship_with_tasks(fold_math, sys.modules[__name__])
 
 _ARRIVAL = ("arrival_seq",)
+# What a slice is told about itself. Both are null for a key's only slice, and the entry also for its first.
+_START = ("entry", "travel")
 _SUMMARY = (
-    "record_count bigint, first_amount double, guess double, closings array<double>, reach double, "
+    "record_count bigint, first_amount double, guess double, travel double, closings array<double>, reach double, "
     "total_sales double"
 )
+_Chunks = Iterator[pa.RecordBatch]
 
 
 def fold_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = _ARRIVAL) -> DataFrame:
@@ -58,34 +65,48 @@ def fold_steps(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = _ARR
     sliced, entries = _slice(rows, keys, order), None
     if sliced.any_split:
         entries = _settle(sliced, _summaries(sliced, sliced.split_rows, _guess_entries(sliced)))
-    slices = _slices(sliced, sliced.rows, entries)
-    return slices.applyInArrow(lambda amounts: _steps(amounts, order), sliced.unsliced().schema)
+    return _per_slice(sliced, sliced.rows, entries, _steps, sliced.unsliced().schema)
 
 
 def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sliced:
     return slice_groups(rows.select(*keys, *order, "total_sales"), keys, order)
 
 
-def _slices(sliced: Sliced, rows: DataFrame, entries: DataFrame | None) -> GroupedData:
-    """``rows`` by slice, with its ``entry``, which is null for a key's first or only slice."""
-    keys = sliced.slice_keys
+def _of_slices(sliced: Sliced, rows: DataFrame, slices: DataFrame) -> DataFrame:
+    chosen = slices.select(*sliced.slice_keys, F.lit(True).alias("is_chosen"))
+    return join_bounded(rows, chosen, sliced.slice_keys).where("is_chosen").drop("is_chosen")
+
+
+def _per_slice(
+    sliced: Sliced, rows: DataFrame, entries: DataFrame | None, fold: Callable[[_Chunks], _Chunks], schema: StructType
+) -> DataFrame:
+    """What ``fold`` makes of each slice of ``rows``, which it gets in order and with the columns ``_START``."""
+    keys, names = list(sliced.slice_keys), schema.names
     if entries is None:
-        rows = rows.withColumn("entry", F.lit(None).cast("double"))
+        rows = rows.withColumns(dict.fromkeys(_START, F.lit(None).cast("double")))
     else:
-        rows = join_bounded(rows, entries.select(*keys, "entry"), keys)
-    return rows.select(*keys, *sliced.order, "total_sales", "entry").groupBy(*keys)
+        rows = join_bounded(rows, entries.select(*keys, *_START), keys)
+
+    def fold_each(batches: _Chunks) -> _Chunks:
+        chunks = (chunk for batch in batches for chunk in _runs(batch, keys))
+        for _, own in groupby(chunks, lambda chunk: [chunk[key][0].as_py() for key in keys]):
+            yield from (result.select(names) for result in fold(own))
+
+    amounts = rows.select(*keys, *sliced.order, "total_sales", *_START)
+    return amounts.repartition(SLICE).sortWithinPartitions(*keys, *sliced.order).mapInArrow(fold_each, schema)
 
 
 def _summaries(sliced: Sliced, rows: DataFrame, entries: DataFrame | None) -> DataFrame:
     schema = StructType([*rows.select(*sliced.slice_keys).schema, *StructType.fromDDL(_SUMMARY)])
-    order = sliced.order
-    return _slices(sliced, rows, entries).applyInArrow(lambda amounts: _summarise(amounts, order), schema)
+    return _per_slice(sliced, rows, entries, _summarise, schema)
 
 
 def _guess_entries(sliced: Sliced) -> DataFrame:
     """Per slice of a split key, the sum of the key's cents up to the slice's first row."""
     sums = sliced.split_rows.groupBy(*sliced.slice_keys).agg(
-        F.sum(wide_cents()).alias("cents"), F.min_by(wide_cents(), sliced.place).alias("first_cents")
+        F.sum(wide_cents()).alias("cents"),
+        F.min_by(wide_cents(), sliced.place).alias("first_cents"),
+        F.sum(100 * F.abs("total_sales") + 1).alias("travel"),
     )
     earlier = sliced.across_slices().rowsBetween(Window.unboundedPreceding, -1)
     return sums.withColumn("entry", F.sum("cents").over(earlier) + F.col("first_cents"))
@@ -94,46 +115,64 @@ def _guess_entries(sliced: Sliced) -> DataFrame:
 def _settle(sliced: Sliced, summaries: DataFrame) -> DataFrame:
     """The ``summaries`` of the split keys, each with its true ``entry`` and closing ``total_sales``."""
     schema = StructType([*summaries.schema, *StructType.fromDDL("entry double, exact boolean")])
-    while True:
+    rows = sliced.split_rows
+    for repeats in count():
         chained = materialize(summaries.groupBy(*sliced.keys).applyInArrow(_chain, schema))
         missed = chained.where(~F.col("exact"))
         if missed.isEmpty():
             return chained
-        rows = join_bounded(sliced.split_rows, missed.select(*sliced.slice_keys, "exact"), sliced.slice_keys)
-        again = _summaries(sliced, rows.where(~F.col("exact")), missed)
+        if repeats == 1:
+            # A total that has missed twice tends to miss again, so the slices that are still open are set aside.
+            is_open = F.bool_or(~F.col("exact")).over(sliced.across_slices())
+            rows = materialize(_of_slices(sliced, rows, chained.withColumn("is_open", is_open).where("is_open")))
+        again = _summaries(sliced, _of_slices(sliced, rows, missed), missed)
         summaries = chained.where("exact").select(*again.columns).unionByName(again)
 
 
-def _in_order(rows: pa.Table, order: Sequence[str]) -> pa.Table:
-    """The ``order`` columns and the amounts of one slice, ascending. Its other columns are the same in every row."""
-    amounts = rows.select([*order, "total_sales"])
-    return amounts.sort_by([(name, "ascending") for name in order], null_placement="at_start")
+def _runs(batch: pa.RecordBatch, keys: Sequence[str]) -> _Chunks:
+    """The runs of rows with equal ``keys``."""
+    codes = np.stack([batch[key].dictionary_encode(null_encoding="encode").indices.to_numpy() for key in keys])
+    starts = np.flatnonzero(np.diff(codes, prepend=-1).any(axis=0))
+    return (batch[start:end] for start, end in pairwise([*starts, batch.num_rows]))
 
 
-def _steps(rows: pa.Table, order: Sequence[str]) -> pa.Table:
+def _steps(chunks: _Chunks) -> _Chunks:
     """One slice's rows with the total after each."""
-    amounts, keys = _in_order(rows, order), rows.drop_columns([SLICE, *order, "total_sales", "entry"])
-    totals = fold_math.running_totals(amounts["total_sales"].to_numpy(), rows["entry"][0].as_py())
-    return pa.table([*keys.columns, *amounts.columns[:-1], totals], names=[*keys.column_names, *amounts.column_names])
+    total = None
+    for chunk in chunks:
+        amounts = chunk["total_sales"].to_numpy()
+        entry = chunk["entry"][0].as_py() if total is None else fold_math.add(total, amounts[0])
+        totals = fold_math.running_totals(amounts, entry)
+        total = totals[-1]
+        yield chunk.drop_columns("total_sales").append_column("total_sales", pa.array(totals))
 
 
-def _summarise(rows: pa.Table, order: Sequence[str]) -> pa.Table:
+def _summarise(chunks: _Chunks) -> _Chunks:
     """One slice's outcomes near its guessed entry. A key's first slice has none and gets its total at once."""
-    amounts, guess = _in_order(rows, order)["total_sales"].to_numpy(), rows["entry"][0].as_py()
-    closings, reach = ([], 0.0) if guess is None else fold_math.outcomes(amounts, guess)
-    total = fold_math.running_totals(amounts, None)[-1] if guess is None else None
-    keys = rows.drop_columns([*order, "total_sales", "entry"]).slice(0, 1)
-    return pa.table(
-        {
-            **dict(zip(keys.column_names, keys.columns)),
-            "record_count": pa.array([len(amounts)], pa.int64()),
-            "first_amount": amounts[:1],
-            "guess": pa.array([guess], pa.float64()),
-            "closings": pa.array([closings], pa.list_(pa.float64())),
-            "reach": pa.array([reach], pa.float64()),
-            "total_sales": pa.array([total], pa.float64()),
-        }
-    )
+    first = next(chunks)
+    guess, travel, first_amount = (first[name][0].as_py() for name in (*_START, "total_sales"))
+    sizes = [1]
+
+    def later_amounts() -> Iterator[np.ndarray]:
+        for chunk in filter(len, chain([first[1:]], chunks)):
+            sizes.append(len(chunk))
+            yield chunk["total_sales"].to_numpy()
+
+    closings, reach, total = [], 0.0, first_amount
+    if guess is None:
+        for amounts in later_amounts():
+            total = fold_math.running_totals(amounts, fold_math.add(total, amounts[0]))[-1]
+    else:
+        (closings, reach), total = fold_math.outcomes(later_amounts(), guess, travel), None
+    summary = {
+        "record_count": pa.array([sum(sizes)], pa.int64()),
+        "first_amount": first["total_sales"][:1],
+        "guess": first["entry"][:1],
+        "closings": pa.array([closings], pa.list_(pa.float64())),
+        "reach": pa.array([reach], pa.float64()),
+        "total_sales": pa.array([total], pa.float64()),
+    }
+    yield pa.record_batch(dict(zip(first.column_names, first[:1].columns)) | summary)
 
 
 def _chain(summaries: pa.Table) -> pa.Table:

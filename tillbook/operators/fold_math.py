@@ -12,6 +12,7 @@ Two facts about doubles let a slice be folded before the total that it starts fr
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 import numpy as np
 
@@ -36,34 +37,41 @@ def running_totals(amounts: np.ndarray, entry: float | None) -> np.ndarray:
             return amounts
         return np.concatenate([amounts[:1], running_totals(amounts[1:], add(amounts[0], amounts[1]))])
     rest = amounts[1:]
-    doubtful, certain_cents = _classify(rest, _magnitude(rest, entry))
+    doubtful, certain_cents = _classify(rest, _magnitude(travel_of(rest), entry))
     levels = [entry]
     for amount, certain in zip(rest[doubtful].tolist(), certain_cents[doubtful].tolist()):
         levels.append(add((levels[-1] + certain) / 100, amount) - certain)
     return np.concatenate([[entry], np.array(levels)[np.cumsum(doubtful)] + certain_cents]) / 100
 
 
-def outcomes(amounts: np.ndarray, guess: float) -> tuple[np.ndarray, float]:
-    """The slice's closing cents for one period of entries centred on ``guess``, and their reach in cents."""
-    rest = amounts[1:]
-    magnitude = _magnitude(rest, guess)
+def outcomes(chunks: Iterable[np.ndarray], guess: float, travel: float) -> tuple[np.ndarray, float]:
+    """A slice's closing cents for one period of entries centred on ``guess``, and their reach in cents.
+
+    ``chunks`` are its amounts after the first, and ``travel`` is at least ``travel_of`` them all.
+    """
+    magnitude = _magnitude(travel, guess)
     # Where doubles are a cent or more apart, the period is several quarters.
     quarters = max(2 * math.ulp(1.5 * magnitude), 1)
     period = _QUARTER * int(quarters) if quarters <= _MAX_QUARTERS else 1
-    doubtful, certain_cents = _classify(rest, magnitude)
+    levels, room = guess + (np.arange(period) - period // 2), magnitude / 2
+    for amounts in chunks:
+        doubtful, certain_cents = _classify(amounts, magnitude)
+        extremes = np.empty((2, np.count_nonzero(doubtful)))
+        for step, (amount, certain) in enumerate(zip(amounts[doubtful], certain_cents[doubtful])):
+            before = levels + certain
+            extremes[:, step] = before[0], before[-1]
+            levels = add(before / 100, amount) - certain
+        levels = levels + certain_cents[-1:].sum()
+
+        totals = extremes / 100
+        sums = totals + amounts[doubtful]
+        room = min(room, 100 * _room(totals), 100 * _room(sums), _room(sums * 100), _room(sums * 100 + 0.5))
+    return levels, room - period if period > 1 else 0.0
 
-    levels = guess + (np.arange(period) - period // 2)
-    extremes = np.empty((2, np.count_nonzero(doubtful)))
-    for step, (amount, certain) in enumerate(zip(rest[doubtful], certain_cents[doubtful])):
-        before = levels + certain
-        extremes[:, step] = before[0], before[-1]
-        levels = add(before / 100, amount) - certain
 
-    totals = extremes / 100
-    sums = totals + rest[doubtful]
-    room = min(100 * _room(totals), 100 * _room(sums), _room(sums * 100), _room(sums * 100 + 0.5))
-    reach = min(room, magnitude / 2) - period if period > 1 else 0.0
-    return levels + certain_cents[-1:].sum(), reach
+def travel_of(amounts: np.ndarray) -> float:
+    """A bound on how many cents these amounts can move a total."""
+    return float(100 * np.abs(amounts).sum() + len(amounts))
 
 
 def closing_cents(entry: float, guess: float, closings: list[float], reach: float) -> tuple[float, bool]:
@@ -75,9 +83,9 @@ def closing_cents(entry: float, guess: float, closings: list[float], reach: floa
     return closings[position] + shift, shift == 0 or abs(shift) < reach
 
 
-def _magnitude(amounts: np.ndarray, entry: float) -> float:
-    """A bound, in cents, on every value that occurs while ``amounts`` are added from near ``entry``."""
-    return float(abs(entry) + 100 * np.abs(amounts).sum() + len(amounts) + _QUARTER)
+def _magnitude(travel: float, entry: float) -> float:
+    """A bound, in cents, on every value that occurs while amounts are added from near ``entry``."""
+    return abs(entry) + travel + _QUARTER
 
 
 def _classify(amounts: np.ndarray, magnitude: float) -> tuple[np.ndarray, np.ndarray]:
