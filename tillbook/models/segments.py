@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -51,7 +53,7 @@ def _standardised(customers: DataFrame) -> tuple[DataFrame, float]:
 
 
 def _fit(points: DataFrame, segments: int, scatter: float) -> KMeansModel:
-    """The first model that fills every segment and halves the scatter, or else the best of all starts."""
+    """The first model that fills every segment and halves the scatter, or else, with a warning, the best one."""
 
     def quality(model: KMeansModel) -> tuple[int, float]:
         return sum(size > 0 for size in model.summary.clusterSizes), -model.summary.trainingCost
@@ -61,5 +63,11 @@ def _fit(points: DataFrame, segments: int, scatter: float) -> KMeansModel:
     for seed in range(_MAX_STARTS):
         models.append(means.setSeed(seed).fit(points))
         if quality(models[-1]) >= (segments, -scatter / 2):
-            break
-    return max(models, key=quality)
+            return models[-1]
+    best = max(models, key=quality)
+    filled, left = quality(best)[0], best.summary.trainingCost / scatter
+    logging.getLogger("tillbook").warning(
+        "the best of %d starts fills %d of %d segments and leaves %.0f%% of the scatter",
+        *(_MAX_STARTS, filled, segments, 100 * left),
+    )
+    return best
