@@ -69,6 +69,7 @@ def write(folder: Path, rows: int, seed: int = 7) -> str:
         (tables.STORED_CATEGORY_TOTALS, [revenue | {"category": key} for key in ("toys", "toys ", "gone")]),
         (tables.STORED_DAY_TOTALS, [revenue | {"transaction_date": date(y, 3, 30)} for y in (1900, 2025)]),
         (tables.STORED_MONTH_TOTALS, [revenue | {"sales_year": y, "sales_month": 3} for y in (1900, 2025)]),
+        (tables.PARTNER_MESSAGES, _Shop(random.Random(seed + 1), rows // 4).messages()),
     ]
     for spec, content in contents:
         shop.random.shuffle(content)

@@ -6,7 +6,9 @@ import threading
 import time
 from dataclasses import replace
 from datetime import date, datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -17,10 +19,12 @@ from tillbook.plans import consumer as consumer_jobs
 from tillbook.plans.messages import quarantine_messages
 from tillbook.plans.outputs import serving_listing
 from tillbook.schema import MESSAGES, SALES_PER_CATEGORY
+from tillbook.sinks import parquet
 from tillbook.sinks.commit_log import CommitLog
 from tillbook.sinks.index import FolderIndex
 from tillbook.sinks.parquet import ParquetStore
 from tillbook.sinks.revenue import revenue_listing
+from tillbook.sources import loads
 from tillbook.sources.topics import ParquetTopic
 from tillbook.streaming.consumer import Outputs, consume
 from tillbook.streaming.revenue import keep_revenue
@@ -182,6 +186,60 @@ def test_totals_can_be_rounded_after_every_addition_across_restarts(deployment,
         deployment.consume()
 
 
+@pytest.mark.parametrize("rows_per_core", [1e-3, 1000])
+def test_an_archive_is_folded_in_offset_order_however_it_is_cut(spark, tmp_path, monkeypatch, rows_per_core):
+    monkeypatch.setattr(loads, "ROWS_PER_CORE_AND_LOAD", rows_per_core)
+
+    def totals_after(*files):
+        for amounts in files:
+            messages = [message(offset, transaction(total_sales=amount)) for offset, amount in amounts.items()]
+            add_file(tmp_path / f"{MESSAGES.name}.parquet", MESSAGES, messages)
+        return tuples(consumer_jobs.stream_sales_folded(spark, str(tmp_path), str(tmp_path / "out")), "total_sales")
+
+    assert totals_after({4: 1.0}, {0: 0.004, 1: 0.004}) == [(1.01,)] * 3
+    assert totals_after({5: 1.0}) == [(2.01,)] * 3
+    with pytest.raises(loads.OutOfOrderError, match="'topic_offset': 2"):
+        totals_after({2: 1.0, 6: 1.0})
+
+
+def test_rounding_after_every_addition_refuses_a_batch_that_goes_backwards(deployment):
+    deployment.outputs = Outputs(deployment.outputs.quarantine, revenue=deployment.store, round_each_addition=True)
+    deployment.receive(FIRST, SECOND)
+    with pytest.raises(StreamingQueryException, match="goes backwards"):
+        deployment.consume()
+    assert tuples(revenue_listing(deployment.store), "total_sales") == [(1.005,)] * 3
+
+
+def test_a_batch_with_as_many_files_as_cores_is_read_once(spark, deployment, monkeypatch):
+    cores, finish, read = spark.sparkContext.defaultParallelism, StreamRun._finish, []
+
+    def finish_and_count(run, query):
+        finish(run, query)
+        read.extend(progress.numInputRows for progress in query.recentProgress)
+
+    monkeypatch.setattr(StreamRun, "_finish", finish_and_count)
+    deployment.topic = replace(deployment.topic, files_per_batch=None)
+    deployment.receive(*[[message(number, transaction(number))] for number in range(cores)])
+    deployment.consume()
+    assert read == [cores]
+
+
+def test_a_long_run_leaves_no_empty_or_unused_part_and_no_scratch_folder(spark, deployment, small_slices, monkeypatch):
+    monkeypatch.setattr(parquet, "MAX_PARTS", 1)
+    monkeypatch.setattr(parquet, "READER_SECONDS", 0)
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.iterdir())
+    deployment.outputs = replace(deployment.outputs, round_each_addition=True, index=None)
+    offsets = [range(60), [60], [61], [62]]
+    deployment.receive(*[[message(offset, transaction(offset)) for offset in batch] for batch in offsets])
+    deployment.consume()
+    assert set(scratch.iterdir()) == before
+    assert all(pq.read_table(part).num_rows for part in deployment.folder.rglob("data-*"))
+    # The last two versions each have their merged part and their last write.
+    assert len(list(Path(deployment.outputs.transactions.root).glob("data-*"))) == 4
+    assert deployment.outputs.transactions.read().count() == 63
+
+
 def test_what_became_of_a_batch_is_logged(deployment, caplog):
     deployment.receive(FIRST)
     deployment.outputs = Outputs(deployment.outputs.quarantine)

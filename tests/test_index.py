@@ -1,72 +1,51 @@
 """Bulk requests and the search index."""
 
-import io
 import json
-import sys
-import uuid
-from functools import partial
-from pathlib import Path
 
 import pytest
-from py4j.protocol import Py4JJavaError
+from pyspark.errors import PythonException
 
 from tests import plain_python
-from tests.support import add_file, dicts, frame, read_table, record, run_sql, tuples, uuid_of
+from tests.stand_ins import saved, search_index
+from tests.support import add_file, frame, physical_plan, read_table, record, run_sql, tuples, uuid_of
 from tillbook.analytics.reconcile import index_against_table
 from tillbook.operators.encode import encode_documents
+from tillbook.plans import consumer as consumer_jobs
 from tillbook.plans.consumer import stream_document_index
 from tillbook.plans.documents import repair_document_index
 from tillbook.plans.documents_sql import RECONCILE_INDEX_WITH_TABLE
 from tillbook.plans.serving import rebuild_document_index
 from tillbook.schema import RECORDS
-from tillbook.session import ship_with_tasks, temporary_settings
-from tillbook.sinks.index import TOKEN_SETTING, FolderIndex, HttpIndex, bulk_requests, open_index
-from tillbook.sinks.retry import Retry
+from tillbook.session import temporary_settings
+from tillbook.sinks.index import TOKEN_SETTING, FolderIndex, HttpIndex, open_index
 from tillbook.sinks.table import Batch
 from tillbook.sources.tables import Inputs
 
-ship_with_tasks(sys.modules[__name__])
-
-
-class RecordingConnection:
-    """Stands in for an HTTP connection: fails as scripted, and then saves each request in a folder."""
-
-    def __init__(self, folder, failures, host):
-        self.folder, self.failures, self.host = Path(folder), list(failures), host
-        self.outcome = None
-
-    def request(self, method, path, body, headers):
-        self.outcome = self.failures.pop(0) if self.failures else None
-        if self.outcome == "reset":
-            raise ConnectionResetError
-        if self.outcome is None:
-            saved = {"line": f"{method} {self.host}{path}", "headers": headers, "body": body.decode()}
-            (self.folder / uuid.uuid4().hex).write_text(json.dumps(saved))
-
-    def getresponse(self):
-        response = io.BytesIO(json.dumps({"errors": self.outcome == "item"}).encode())
-        response.status = 429 if self.outcome == "busy" else 200
-        return response
-
-    def close(self):
-        self.outcome = None
-
 
 def send(spark, folder, records, failures=()):
-    connect = partial(RecordingConnection, str(folder), failures)
-    index = HttpIndex("http://search.invalid:9200/", retries=Retry(wait_seconds=0), connect=connect)
-    index.upsert(encode_documents(frame(spark, records), "arrival_seq"), Batch("job", 0), ["arrival_seq"])
-    return [json.loads(path.read_text()) for path in folder.iterdir()]
+    documents = encode_documents(frame(spark, records), "arrival_seq")
+    search_index(spark, folder, failures).upsert(documents, Batch("job", 0), ["arrival_seq"])
+    return saved(folder)
 
 
 def members(document):
     return json.loads(document, object_pairs_hook=list)
 
 
-def test_requests_hold_at_most_twenty_documents_and_lose_none(spark):
-    requests = [row["documents"] for row in dicts(bulk_requests(spark.range(0, 90, numPartitions=2)))]
-    assert sorted(map(len, requests)) == [5, 5, 20, 20, 20, 20]
-    assert sorted(document["id"] for request in requests for document in request) == list(range(90))
+def test_requests_hold_at_most_twenty_documents_and_lose_none(spark, tmp_path):
+    numbers = spark.range(0, 90, numPartitions=2)
+    documents = numbers.selectExpr("id", "string(id) AS document_id", "'{}' AS document_json")
+    index = search_index(spark, tmp_path)
+    index.upsert_unique(documents, Batch("job", 0), ["id"])
+    assert sorted(request["body"].count("\n") // 2 for request in saved(tmp_path)) == [5, 5, 20, 20, 20, 20]
+    assert sorted(int(key) for (key,) in tuples(index.read(), "document_id")) == list(range(90))
+
+
+def test_a_folder_gets_its_documents_without_python(spark, tmp_path, monkeypatch):
+    index, plans = FolderIndex(spark, str(tmp_path)), []
+    monkeypatch.setattr(index.table, "upsert_unique", lambda rows, *_: plans.append(physical_plan(rows)))
+    index.upsert(encode_documents(frame(spark, [record(1)]), "arrival_seq"), Batch("job", 0), ["arrival_seq"])
+    assert "Arrow" not in plans[0] and "Python" not in plans[0]
 
 
 def test_the_cluster_gets_the_last_document_of_each_id_in_bulk_format(spark, tmp_path):
@@ -78,8 +57,9 @@ def test_the_cluster_gets_the_last_document_of_each_id_in_bulk_format(spark, tmp
         *lines, end = request["body"].split("\n")
         assert end == "" and len(lines) <= 40
         indexed |= dict(zip(lines[::2], map(members, lines[1::2])))
+    action = '{"index":{"_index":"transactions","_id":"%s","version":%d,"version_type":"external_gte"}}'
     assert indexed == {
-        f'{{"index":{{"_index":"transactions","_id":"{row["transaction_id"]}"}}}}': plain_python.json_members(row)
+        action % (row["transaction_id"], 2**32 + 2**16 * row["arrival_seq"]): plain_python.json_members(row)
         for row in records[45:]
     }
 
@@ -89,7 +69,7 @@ def test_a_refused_request_is_repeated(spark, tmp_path):
 
 
 def test_a_request_that_keeps_failing_fails_the_batch(spark, tmp_path):
-    with pytest.raises(Py4JJavaError, match="bulk request failed"):
+    with pytest.raises(PythonException, match="bulk request failed"):
         send(spark, tmp_path, [record(1)], ["item"] * 6)
 
 
@@ -100,7 +80,7 @@ def test_the_destination_chooses_the_kind_of_index(spark, tmp_path):
 
 
 def test_the_sessions_token_authorises_the_requests(spark, monkeypatch):
-    monkeypatch.setattr("tillbook.sinks.index.HttpIndex", lambda url, headers: headers)
+    monkeypatch.setattr("tillbook.sinks.index.HttpIndex", lambda spark, url, headers: headers)
     # This token is made up for the test.
     with temporary_settings(spark, {TOKEN_SETTING: "ApiKey xyzzy"}):
         assert open_index(spark, "https://search.invalid") == {"Authorization": "ApiKey xyzzy"}
@@ -122,6 +102,13 @@ def test_the_stream_replaces_documents_whole_and_leaves_the_others_alone(spark,
     } == expected
 
 
+def test_the_stream_fills_a_cluster_with_the_documents_that_a_folder_gets(spark, hostile_dir, tmp_path, monkeypatch):
+    in_folder = tuples(stream_document_index(spark, hostile_dir).where("origin = 'stream'"))
+    monkeypatch.setattr(consumer_jobs, "open_index", lambda *_: search_index(spark, tmp_path))
+    assert tuples(stream_document_index(spark, hostile_dir, index_destination="http://search.invalid")) == in_folder
+    assert max(request["body"].count("\n") for request in saved(tmp_path)) == 40
+
+
 def test_a_rebuilt_index_gives_back_each_last_record_exactly(spark, data_dir):
     records = plain_python.complete(read_table(data_dir, "transaction_records"))
     expected = {row["transaction_id"]: plain_python.json_members(row) for row in records}

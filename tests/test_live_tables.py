@@ -6,14 +6,16 @@ from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests import plain_python
-from tests.support import add_file, assert_same_rows, read_table, record, run_sql, tuples
+from tests.support import add_file, assert_same_rows, frame, read_table, record, rows_moved, run_sql, tuples
 from tillbook.plans import live, live_sql
 from tillbook.schema import RECORDS
 from tillbook.sinks.commit_log import CommitLog
 from tillbook.sinks.parquet import ParquetStore
 from tillbook.sources.files import stream_parquet
+from tillbook.sources.loads import OutOfOrderError
 from tillbook.streaming import frequent
 from tillbook.streaming.changelog import keep_sales_changelog
 from tillbook.streaming.charts import keep_leaderboard, keep_sliding_sales
@@ -22,6 +24,7 @@ from tillbook.streaming.runner import StreamRun
 from tillbook.streaming.sessions import keep_sessions
 
 NOON = datetime(2025, 1, 15, 12)
+WORKING_COLUMNS = ("total_cents", "first_day", "last_day")
 ORDER_FREE_JOBS = {
     keep_deduplicated_sales: live_sql.STREAM_DEDUPLICATED_SALES,
     keep_net_sales: live_sql.STREAM_NET_SALES,
@@ -40,7 +43,7 @@ def deliver(spark, tmp_path):
             add_file(tmp_path / "feed", RECORDS, records)
         stream = stream_parquet(spark, str(tmp_path / "feed"), RECORDS)
         store = ParquetStore(spark, str(tmp_path / "tables"))
-        return job(stream, store, StreamRun(str(tmp_path / "state")), **options).read().drop("total_cents")
+        return job(stream, store, StreamRun(str(tmp_path / "state")), **options).read().drop(*WORKING_COLUMNS)
 
     return run
 
@@ -54,7 +57,7 @@ def test_unordered_batches_give_the_result_of_a_single_one(spark, hostile_dir, t
     stream = stream_parquet(spark, f"{hostile_dir}/{RECORDS.name}.parquet", RECORDS, files_per_batch=1)
     table = job(stream, ParquetStore(spark, str(tmp_path / "tables")), StreamRun(str(tmp_path / "state")))
     assert table.version == 3
-    assert_same_rows(table.read().drop("total_cents").toArrow(), run_sql(hostile_dir, ORDER_FREE_JOBS[job]))
+    assert_same_rows(table.read().drop(*WORKING_COLUMNS).toArrow(), run_sql(hostile_dir, ORDER_FREE_JOBS[job]))
 
 
 @pytest.mark.parametrize(
@@ -123,6 +126,36 @@ def test_the_changelog_has_every_intermediate_total_once(spark, data_dir, tmp_pa
         assert tuples(live.stream_sales_changelog(spark, data_dir, str(tmp_path))) == expected
 
 
+def test_the_changelog_takes_later_records_and_refuses_to_skip_an_earlier_one(spark, tmp_path):
+    def emitted_after(*arrivals):
+        add_file(tmp_path / f"{RECORDS.name}.parquet", RECORDS, map(record, arrivals))
+        return live.stream_sales_changelog(spark, str(tmp_path), str(tmp_path / "out")).count()
+
+    assert (emitted_after(3), emitted_after(5)) == (3, 6)
+    with pytest.raises(OutOfOrderError, match="'arrival_seq': 4"):
+        emitted_after(4, 6)
+
+
+@pytest.mark.parametrize("job", [keep_net_sales, keep_sessions, keep_leaderboard], ids=lambda job: job.__name__)
+def test_a_batch_costs_about_the_same_after_ten_times_the_history(spark, tmp_path, job):
+    def cost_after(history):
+        folder = tmp_path / str(history)
+        past = frame(spark, [record(0)]).withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(history))))
+        changes = {"arrival_seq": "-1L * n", "transaction_id": "md5(string(n))", "product_id": "string(n)"}
+        changes["transaction_date"] = "transaction_date - make_dt_interval(2, n)"
+        past.withColumns({name: F.expr(value) for name, value in changes.items()}).write.parquet(str(folder / "feed"))
+
+        def deliver_fifty(first, amount):
+            add_file(folder / "feed", RECORDS, [record(first + n, n, total_sales=amount) for n in range(50)])
+            stream = stream_parquet(spark, str(folder / "feed"), RECORDS, files_per_batch=1)
+            job(stream, ParquetStore(spark, str(folder / "tables")), StreamRun(str(folder / "state")))
+
+        deliver_fifty(0, 9.0)
+        return rows_moved(spark, folder, lambda: deliver_fifty(50, -1.0))
+
+    assert cost_after(20_000) < 1.2 * cost_after(2000)
+
+
 def assert_within_the_bounds(report, records):
     for field in frequent.WATCHED_FIELDS:
         counts = Counter(row[field] for row in records if row[field] is not None)

@@ -3,14 +3,17 @@
 import json
 from datetime import datetime
 
+import pytest
+
 from tests import plain_python
 from tests.hostile_shop import AWKWARD_TEXTS
 from tests.support import as_json, dicts, frame, message, read_table, transaction, tuples, uuid_of
 from tillbook.operators.decode import inspect_messages, rejected
 from tillbook.operators.repair import recover
-from tillbook.plans.messages import RECOVERED_MESSAGES, recover_rejected_messages
+from tillbook.plans import messages as jobs
 from tillbook.schema import FIELDS, MESSAGES
 from tillbook.sinks.parquet import ParquetStore
+from tillbook.sources.tables import PARTNER_MESSAGES
 
 SOUND = as_json(transaction())
 
@@ -28,7 +31,7 @@ SLIPS = [
     lambda fields: json.dumps(fields, default=datetime.isoformat),
     lambda fields: json.dumps({key.upper(): value for key, value in json.loads(as_json(fields)).items()}),
     lambda fields: changed(fields, shipping={"express": True}),
-    lambda fields: changed(fields, transactionId=None),
+    lambda fields: changed(fields, total_sales=fields["total_sales"]),
     lambda fields: changed(fields, transactionId=fields["transaction_id"][:-1]),
     lambda fields: changed(fields, transactionDate=str(fields["transaction_date"])),
     lambda fields: changed(fields, transactionDate=time_array(fields["transaction_date"])),
@@ -58,6 +61,10 @@ def test_nothing_is_guessed_or_dropped(spark):
         *[None, "", "[]", SOUND[:-9], f"[{SOUND}, {SOUND}]"],
         SOUND.replace("totalSales", "amount"),
         SOUND.replace('"', "'").replace("copper", "cook's"),
+        SOUND.replace("customerId", "custmerId"),
+        changed(transaction(), total_sales=9999),
+        changed(transaction(), CustomerId=None),
+        *[changed(transaction(), transactionId=damaged) for damaged in (None, "", "0000", uuid_of(2**100)[:-1])],
         changed(transaction(), coupon=1, productBrand=["Hearth"]),
         changed(transaction(), productCategory=None),
         changed(transaction(), productName="x" * 256),
@@ -71,13 +78,20 @@ def test_nothing_is_guessed_or_dropped(spark):
     assert recovered(spark, messages) == []
 
 
-def test_recovered_messages_were_rejected_and_now_decode_to_their_fields(spark, data_dir, tmp_path):
+@pytest.mark.parametrize(
+    ("job", "topic", "table"),
+    [
+        (jobs.recover_rejected_messages, MESSAGES, jobs.RECOVERED_MESSAGES),
+        (jobs.recover_partner_messages, PARTNER_MESSAGES, jobs.RECOVERED_PARTNER_MESSAGES),
+    ],
+)
+def test_recovered_messages_were_rejected_and_now_decode_to_their_fields(spark, data_dir, tmp_path, job, topic, table):
     faults = {
         (row["topic_partition"], row["topic_offset"]): plain_python.decode(row["message_value"])
-        for row in read_table(data_dir, MESSAGES.name)
+        for row in read_table(data_dir, topic.name)
     }
-    report = tuples(recover_rejected_messages(spark, data_dir, str(tmp_path)), *MESSAGES.keys, "fault")
+    report = tuples(job(spark, data_dir, str(tmp_path)), *MESSAGES.keys, "fault")
     assert bool(report) == bool(faults)
     assert all(faults[partition, offset] == fault for partition, offset, fault in report)
-    for row in dicts(ParquetStore(spark, str(tmp_path / "tables")).table(RECOVERED_MESSAGES).read()):
+    for row in dicts(ParquetStore(spark, str(tmp_path / "tables")).table(table).read()):
         assert plain_python.decode(row["message_value"]) == {name: row[name] for name in FIELDS}

@@ -2,7 +2,9 @@
 
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import frame, physical_plan, record, tuples
 from tillbook.operators import totals
@@ -10,9 +12,9 @@ from tillbook.operators.validate import complete
 from tillbook.schema import SALES_PER_CATEGORY, SALES_PER_DAY, SALES_PER_MONTH
 from tillbook.sinks.loader import continue_revenue
 from tillbook.sinks.parquet import ParquetStore, ParquetTable
-from tillbook.sinks.revenue import RevenueTables
+from tillbook.sinks.revenue import TALLIES, RevenueTables
 from tillbook.sinks.table import Batch
-from tillbook.sources.loads import arrival_loads
+from tillbook.sources import loads
 from tillbook.sources.tables import Inputs
 
 
@@ -45,6 +47,17 @@ def test_an_outsized_amount_neither_overflows_nor_swallows_the_others(spark):
     assert category_totals(spark, amounts) == {"kept": 2 * (1e300 * 100) / 100, "taken back": 0.01}
 
 
+def test_cents_beyond_a_bigint_are_summed_and_balanced_exactly(spark):
+    copies = F.explode(F.array_repeat(F.lit(0), 93_000))
+    sales = frame(spark, [record(1, total_sales=9.99e11)]).withColumn("copy", copies)
+    others = frame(spark, [record(2, total_sales=0.01), record(3, total_sales=2e15)])
+    tallies = totals.tally_all(sales.drop("copy").union(others))
+    totals.check_balance(tallies)
+    assert tuples(tallies, "total_cents") == [(93_000 * 999 * 10**11 + 1 + 2 * 10**17,)] * 3
+    with pytest.raises(totals.UnbalancedTotalsError, match="too large"):
+        totals.check_balance(totals.tally_all(frame(spark, [record(1, total_sales=1e300)])))
+
+
 @pytest.mark.parametrize("damage", ["row_key != '2025-01-15'", "target != 'sales_per_month'"])
 def test_tallies_that_do_not_balance_are_an_error(spark, damage):
     tallies = totals.tally_all(frame(spark, [record(1), record(2, transaction_date=datetime(2025, 2, 1))]))
@@ -75,32 +88,36 @@ def test_batches_add_up_and_a_repeated_one_adds_nothing(spark, store, state):
 def test_carrying_forward_counts_only_records_that_are_new(spark, store, state):
     categories = store.table(SALES_PER_CATEGORY)
     categories.replace(spark.createDataFrame([("kitchenware", 100.0), ("gone", 0.005)], SALES_PER_CATEGORY.ddl))
-    feed = [record(1), record(2)]
-    for records in (feed, feed, [*feed, record(3)]):
+    feed = [record(-1, 1), record(63), record(2**40)]
+    for records in (feed, feed, [*feed, record(-64, 2), record(62)], [record(62), record(64)]):
         continue_revenue(frame(spark, records), store, state)
-    assert tuples(categories.read()) == [("gone", 0.005), ("kitchenware", 160.0)]
+    assert tuples(categories.read()) == [("gone", 0.005), ("kitchenware", 220.0)]
 
 
-def test_a_load_that_was_counted_but_not_served_is_served_by_the_next_run(spark, store, state, monkeypatch):
+@pytest.mark.parametrize("failing", [SALES_PER_DAY, TALLIES])
+def test_a_load_that_was_cut_off_is_finished_by_the_next_run(spark, store, state, monkeypatch, failing):
     upsert = ParquetTable.upsert
 
-    def fail_for_days(table, *given):
-        if table.spec is SALES_PER_DAY:
+    def fail_for_one_table(table, *given):
+        if table.spec is failing:
             raise OSError("made-up outage")
         upsert(table, *given)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="outage"):
-        patch.setattr(ParquetTable, "upsert", fail_for_days)
+        patch.setattr(ParquetTable, "upsert", fail_for_one_table)
         continue_revenue(frame(spark, [record(1), record(2)]), store, state)
     continue_revenue(frame(spark, [record(1), record(2)]), store, state)
     assert tuples(store.table(SALES_PER_DAY).read()) == [(date(2025, 1, 15), 40.0)]
     assert tuples(store.table(SALES_PER_CATEGORY).read()) == [("kitchenware", 40.0)]
 
 
-def test_loads_cover_the_feed_in_order_and_evenly_despite_gaps(spark):
-    arrivals = [number**3 for number in range(-20, 300)]
-    loads = arrival_loads(frame(spark, [record(arrival, 1) for arrival in arrivals]), at_least=4)
-    contents = [[arrival for (arrival,) in tuples(load.records, "arrival_seq")] for load in loads]
+@pytest.mark.parametrize(("at_least", "rows_per_load", "sizes"), [(4, 1000, [80] * 4), (1, 8, [8] * 40)])
+def test_loads_cover_the_feed_in_order_and_evenly_despite_gaps(
+    spark, tmp_path, monkeypatch, at_least, rows_per_load, sizes
+):
+    monkeypatch.setattr(loads, "ROWS_PER_CORE_AND_LOAD", rows_per_load / spark.sparkContext.defaultParallelism)
+    arrivals, folder = [number**3 for number in range(-20, 300)], tmp_path / "loads"
+    names = loads.write_loads(frame(spark, [record(n, 1) for n in arrivals]), "arrival_seq", str(folder), at_least)
+    contents = [sorted(pq.read_table(folder / name)["arrival_seq"].to_pylist()) for name in names]
     assert [arrival for content in contents for arrival in content] == arrivals
-    assert [len(content) for content in contents] == [80] * 4
-    assert [load.last_arrival for load in loads] == [content[-1] for content in contents]
+    assert [len(content) for content in contents] == sizes

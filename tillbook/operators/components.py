@@ -10,20 +10,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.lookups import Lookup
+from tillbook.operators.shaping import in_few_files
 from tillbook.storage import materialize
 
 
 def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """Each linked ``node`` with its ``component``, the smallest node that it is connected to."""
     ends = (F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low"))
-    edges = links.select(*ends).where("high != low")
+    edges = materialize(links.select(*ends).where("high != low"))
+    count = edges.count()
     while True:
-        edges = materialize(edges)
-        nodes = Lookup(_neighbour_ranges(edges))
+        nodes = Lookup(in_few_files(_neighbour_ranges(edges), count))
         # In a forest of stars, a node that has a smaller neighbour has no other one.
         if nodes.rows.where("lowest < node AND lowest != highest").isEmpty():
             return nodes.rows.select("node", F.least("node", "lowest").alias("component"))
-        edges = _small_star(_large_star(edges, nodes))
+        edges = materialize(in_few_files(_small_star(_large_star(edges, nodes)), count))
 
 
 def _neighbour_ranges(edges: DataFrame) -> DataFrame:

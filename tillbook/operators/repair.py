@@ -3,8 +3,9 @@
 A repair never guesses a value. These slips are undone:
 
 * the object stands alone in an array, or is written with single quotes throughout,
-* keys are in another case or have underscores, or there are keys besides the twelve,
-* the id is missing or damaged while the message's key is a UUID,
+* keys are in another case or have underscores, as long as all spellings of a field have the same value,
+* there are keys besides the twelve, as long as none of the twelve is absent,
+* the id is cut off after eight or more characters, and the message's key is the UUID that starts with them,
 * the time has a space for its ``T`` or is an array such as ``[2025, 1, 31, 23, 59]``.
 
 The respelt message then has to pass the same strict decoder as any other.
@@ -23,6 +24,7 @@ from tillbook.schema import JSON_KEYS, NUMBER_FIELDS, json_key
 
 # Year, month, day, hour, minute, and optionally second and nanosecond.
 _TIME_ARRAY = r"\A\[[0-9]{4}(?:,[0-9]{1,2}){4}(?:,[0-9]{1,2}(?:,[0-9]{1,9})?)?\]\z"
+_MIN_ID_CHARACTERS = 8
 
 
 def recover(quarantined: DataFrame) -> DataFrame:
@@ -30,7 +32,10 @@ def recover(quarantined: DataFrame) -> DataFrame:
 
     ``fault`` is the reason for which a message had been rejected.
     """
-    text = let(_members(F.col("message_value")), lambda members: let(_by_own_keys(members), _respelt))
+    text = let(
+        _members(F.col("message_value")),
+        lambda members: F.when(_is_unambiguous(members), let(_by_own_keys(members), _respelt)),
+    )
     respelt = with_computed_once(quarantined.withColumnRenamed("reason", "fault"), "message_value", text)
     return accepted(inspect_messages(respelt))
 
@@ -43,11 +48,28 @@ def _members(text: Column) -> Column:
     )
 
 
+def _plain(key: Column) -> Column:
+    return F.lower(F.translate(key, "_", ""))
+
+
+def _is_unambiguous(members: Column) -> Column:
+    """Whether all spellings of each field agree, and no unknown key could be meant for an absent field."""
+    given, fields = F.map_keys(members), F.lit([key.lower() for key in JSON_KEYS])
+
+    def has_one_value(field: Column) -> Column:
+        spellings = F.filter(given, lambda key: _plain(key) == field)
+        return F.size(F.array_distinct(F.transform(spellings, lambda key: json_text.last_member(members, key)))) <= 1
+
+    plain = F.transform(given, _plain)
+    unknown, absent = F.size(F.array_except(plain, fields)), F.size(F.array_except(fields, plain))
+    return F.forall(fields, has_one_value) & ((unknown == 0) | (absent == 0))
+
+
 def _by_own_keys(members: Column) -> Column:
     """Map from each of the twelve keys to the last member whose key is a spelling of it."""
 
     def last_spelt_as(key: Column) -> Column:
-        alike = F.filter(F.map_entries(members), lambda entry: F.lower(F.translate(entry.key, "_", "")) == F.lower(key))
+        alike = F.filter(F.map_entries(members), lambda entry: _plain(entry.key) == F.lower(key))
         return F.try_element_at(alike, F.lit(-1))["value"]
 
     keys = F.lit(list(JSON_KEYS))
@@ -56,18 +78,22 @@ def _by_own_keys(members: Column) -> Column:
 
 def _respelt(members: Column) -> Column:
     texts = {key: json_text.as_text(members[key]) for key in JSON_KEYS}
-    texts["transactionId"] = F.when(is_uuid(texts["transactionId"]), texts["transactionId"]).otherwise(
-        F.col("message_key")
-    )
+    texts["transactionId"] = _whole_id(texts["transactionId"], F.col("message_key"))
     texts["transactionDate"] = _time_text(members["transactionDate"])
 
-    # A nested value would silently become null, and a number that stands under a dropped key would become 0.
+    # A nested value would silently become null, and an absent number would become 0.
     others = F.map_values(F.map_filter(members, lambda key, _: key != "transactionDate"))
     numbers = F.array(*[members[json_key(field)] for field in NUMBER_FIELDS])
     would_lose_data = F.exists(F.array_compact(others), json_text.is_nested) | F.exists(numbers, F.isnull)
     return F.when(~would_lose_data, F.to_json(F.struct(*[text.alias(key) for key, text in texts.items()])))
 
 
+def _whole_id(written: Column, key: Column) -> Column:
+    """A message's key may be another transaction's id, so it counts only where the written id confirms it."""
+    confirms = (F.length(written) >= _MIN_ID_CHARACTERS) & F.startswith(F.lower(key), F.lower(written))
+    return F.when(confirms & is_uuid(key), key).otherwise(written)
+
+
 def _time_text(member: Column) -> Column:
     numbers = F.from_json(member, "array<int>")
     parts = [F.coalesce(F.get(numbers, position), F.lit(0)) for position in range(7)]

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_LEAST_ROWS_PER_FILE = 100_000
+
 
 def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is evaluated once per row, however often later steps use it.
@@ -20,10 +22,22 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores(rows)) if is_lopsided(rows) else rows
 
 
+def in_few_files(rows: DataFrame, about: int) -> DataFrame:
+    """Gather the narrow rows of a shuffle, ``about`` so many, if each partition would make only a tiny file."""
+    files = about // _LEAST_ROWS_PER_FILE + 1
+    is_scattered = 10 * files < int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(files) if is_scattered else rows
+
+
+def has_few_tasks(rows: DataFrame) -> bool:
+    """Whether a scan has tasks for at most half of the cores. No row is read."""
+    return 2 * rows.rdd.getNumPartitions() <= cores(rows)
+
+
 def is_lopsided(rows: DataFrame) -> bool:
-    """Whether a scan has rows for at most half of the cores."""
+    """Whether a scan of Parquet files has rows for at most half of the cores. No column is read."""
     tasks = rows.rdd.getNumPartitions()
-    if tasks <= cores(rows) < 2 * tasks:
+    if tasks <= cores(rows) < 2 * tasks and 2 * len(rows.inputFiles()) <= cores(rows):
         # Spark cuts a small input into a split per core, but a Parquet row group goes to only one of them.
         tasks = rows.select(F.spark_partition_id()).distinct().count()
     return 2 * tasks <= cores(rows)

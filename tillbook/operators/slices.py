@@ -92,7 +92,7 @@ def slice_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     if not most_cuts:
         return Sliced(whole.withColumn(IS_CUT, F.lit(False)), tuple(keys), tuple(order), any_split=False)
 
-    placed = _count_cuts_before(join_bounded(whole, cuts, [SLICE, *keys]), place, most_cuts)
+    placed = count_cuts_before(join_bounded(whole, cuts, [SLICE, *keys]), F.col("_cuts"), place, most_cuts, "_passed")
     number = F.when(F.isnull("_cuts"), 0).otherwise(F.col("_passed") + 1)
     sliced = placed.select(
         *rows.columns,
@@ -130,14 +130,14 @@ def _choose_cuts(places: DataFrame) -> tuple[DataFrame | None, int]:
     return cuts, cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
 
 
-def _count_cuts_before(rows: DataFrame, place: Column, most_cuts: int) -> DataFrame:
-    """Add ``_passed``, the number of the row's ``_cuts`` that lie before ``place``, by binary search.
+def count_cuts_before(rows: DataFrame, cuts: Column, place: Column, most_cuts: int, name: str) -> DataFrame:
+    """Add ``name``, the number of the ascending ``cuts`` that lie before ``place``, by binary search.
 
     Each step is a projection of its own, which Spark compiles. A higher-order function would be interpreted.
     """
-    passed = F.col("_passed")
-    rows = rows.withColumn("_passed", F.lit(0))
+    passed = F.col(name)
+    rows = rows.withColumn(name, F.lit(0))
     for power in reversed(range(most_cuts.bit_length())):
-        is_before = F.get("_cuts", passed + (2**power - 1)) < place
-        rows = rows.withColumn("_passed", passed + F.when(is_before, 2**power).otherwise(0))
-    return with_computed_once(rows, "_passed", passed)
+        is_before = F.get(cuts, passed + (2**power - 1)) < place
+        rows = rows.withColumn(name, passed + F.when(is_before, 2**power).otherwise(0))
+    return with_computed_once(rows, name, passed)

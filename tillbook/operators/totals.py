@@ -20,16 +20,16 @@ from tillbook.functions.money import cents, from_cents, wide_cents
 from tillbook.functions.wallclock import day_of, year_and_month
 from tillbook.schema import SALES_PER_CATEGORY, SALES_PER_DAY, SALES_PER_MONTH, TableSpec
 
-# A message may carry any finite amount. Amounts from this size on are summed apart, as doubles, so that one
-# of them can neither overflow the exact sum nor stop a stream.
-OUTSIZED_AMOUNT = 1e12
+# Cents are summed exactly, in 38 digits, which no number of 64-bit values overflows. A message may carry an amount
+# beyond even that range, over 9e16. Its key's total is then only as exact as a double, and cannot be balanced.
+_EXACT_CENTS = 2.0**63
 
 # The fields of a transaction that the totals read.
 REVENUE_FIELDS = ("product_category", "total_sales", "transaction_date")
 TARGET_KEYS = ("target", "row_key")
 TALLY_TYPES = {
     "record_count": "bigint",
-    "total_cents": "bigint",
+    "total_cents": "decimal(38,0)",
     "outsized_cents": "double",
     "largest_amount": "double",
 }
@@ -129,17 +129,21 @@ def with_total(tallies: DataFrame) -> DataFrame:
 def check_balance(tallies: DataFrame) -> None:
     """Raise ``UnbalancedTotalsError`` unless the three grains add up to the same rows and cents."""
     sums = {grain.table.name: (0, 0) for grain in GRAINS}
-    per_target = tallies.groupBy("target").agg(F.sum("record_count"), F.sum("total_cents"))
-    sums |= {target: (records, total_cents) for target, records, total_cents in per_target.collect()}
+    is_exact = F.every(F.col("outsized_cents") == 0)
+    per_target = tallies.groupBy("target").agg(F.sum("record_count"), F.sum("total_cents"), is_exact)
+    for target, records, total_cents, exact in per_target.collect():
+        if not exact:
+            raise UnbalancedTotalsError(f"{target} holds amounts that are too large to be counted in cents")
+        sums[target] = (records, total_cents)
     if len(set(sums.values())) > 1:
         raise UnbalancedTotalsError(f"records and cents differ between the revenue tables: {sums}")
 
 
 def _tally_amounts(amount: Column) -> list[Column]:
-    outsized = F.abs(amount) >= OUTSIZED_AMOUNT
+    outsized = F.abs(wide_cents(amount)) >= _EXACT_CENTS
     return [
         F.count("*").alias("record_count"),
-        F.sum(F.when(outsized, 0).otherwise(cents(amount))).alias("total_cents"),
+        F.sum(F.when(outsized, 0).otherwise(cents(amount)).cast("decimal(28,0)")).alias("total_cents"),
         F.sum(F.when(outsized, wide_cents(amount)).otherwise(0.0)).alias("outsized_cents"),
         F.max(amount).alias("largest_amount"),
     ]

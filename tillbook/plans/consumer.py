@@ -14,12 +14,13 @@ from tillbook.operators.encode import with_amount_and_date
 from tillbook.operators.totals import CATEGORY, DAY, GRAINS, MONTH, Grain
 from tillbook.plans.outputs import OutputFolder, copy_revenue_tables, listing, serving_listing
 from tillbook.schema import MESSAGES, QUARANTINED_MESSAGES, TRANSACTIONS
-from tillbook.sinks.index import FolderIndex
+from tillbook.sinks.index import open_index
 from tillbook.sinks.parquet import ParquetTable
 from tillbook.sinks.revenue import revenue_listing
 from tillbook.sources.files import batch_bytes
+from tillbook.sources.loads import OrderedFeed
 from tillbook.sources.tables import STORED_DOCUMENTS, STORED_TRANSACTIONS, Inputs
-from tillbook.sources.topics import ParquetTopic
+from tillbook.sources.topics import ParquetTopic, RelayedTopic
 from tillbook.storage import Folder
 from tillbook.streaming.consumer import Outputs, consume
 from tillbook.streaming.revenue import keep_revenue
@@ -27,18 +28,23 @@ from tillbook.streaming.runner import Until
 
 
 def sales_stream_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, print_records: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    index_destination: str | None = None,
+    print_records: bool = False,
 ) -> DataFrame:
     """Keep the transactions table, the three revenue tables and the index current, and list their content.
 
+    ``index_destination`` is a folder or a search cluster's address.
     ``tillbook consume`` runs the same consumer on any topic, database and index, until stopped or drained.
     """
     output = OutputFolder(spark, output_dir)
-    index = FolderIndex(spark, output.index_dir)
+    index = open_index(spark, index_destination or output.index_dir)
     outputs = replace(Outputs.serving(output.tables), index=index, print_records=print_records)
     consume(spark, Inputs(spark, data_dir).topic(), outputs, output.run("consumer"))
 
-    documents = with_amount_and_date(index.table.read(), "document_json")
+    documents = with_amount_and_date(index.read(), "document_json")
     return serving_listing(output.tables).union(listing(documents, "documents", "document_id"))
 
 
@@ -87,17 +93,19 @@ def stream_transactions_table(spark: SparkSession, data_dir: str, output_dir: st
 
 
 def stream_document_index(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, index_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, index_destination: str | None = None
 ) -> DataFrame:
-    """Keep the stored search index current from the topic, and tell where each document comes from."""
+    """Keep the stored search index current from the topic, and tell where each document comes from.
+
+    ``index_destination`` is a folder, which starts as a copy of ``stored_documents``, or a search cluster's address.
+    """
     inputs, output = Inputs(spark, data_dir), OutputFolder(spark, output_dir)
-    index = FolderIndex(spark, index_dir or output.index_dir)
-    index.table.adopt(inputs.path(STORED_DOCUMENTS))
+    index = open_index(spark, index_destination or output.index_dir, inputs.path(STORED_DOCUMENTS))
     outputs = Outputs(output.tables.table(QUARANTINED_MESSAGES), index=index)
     consume(spark, inputs.topic(), outputs, output.run("index"))
 
-    origin = F.when(F.col("table_version") > 0, "stream").otherwise("stored").alias("origin")
-    documents = index.table.read(with_provenance=True).select("document_id", "document_json", origin)
+    origin = F.when(F.col("is_upserted"), "stream").otherwise("stored").alias("origin")
+    documents = index.read().select("document_id", "document_json", origin)
     return with_amount_and_date(documents, F.when(F.col("origin") == "stream", F.col("document_json")))
 
 
@@ -119,12 +127,24 @@ def stream_sales_per_month(spark: SparkSession, data_dir: str, output_dir: str |
 def stream_sales_folded(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep all three revenue tables from the topic, rounding to cents after every addition.
 
-    With fractions of a cent the order matters: batches count as they come, and their messages by offset and
-    then by partition.
+    With fractions of a cent the order matters. Messages count by offset and then by partition, whichever files they
+    are in. A later run takes the messages that are new, and fails if one belongs before a message that has counted.
     """
-    output = OutputFolder(spark, output_dir)
+    return _fold_topic(Inputs(spark, data_dir).messages(), OutputFolder(spark, output_dir), "folded_revenue")
+
+
+def stream_partner_sales_folded(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep the three revenue tables of the partner shops, whose amounts have fractions of a cent.
+
+    This is ``stream_sales_folded`` on the topic ``partner_messages``, and needs an ``output_dir`` of its own.
+    """
+    return _fold_topic(Inputs(spark, data_dir).partner_messages(), OutputFolder(spark, output_dir), "partner_revenue")
+
+
+def _fold_topic(messages: DataFrame, output: OutputFolder, name: str) -> DataFrame:
     outputs = Outputs(output.tables.table(QUARANTINED_MESSAGES), revenue=output.tables, round_each_addition=True)
-    consume(spark, Inputs(spark, data_dir).topic(), outputs, output.run("folded_revenue"))
+    for stream in OrderedFeed(messages, output.topic_dir(name), RelayedTopic.order).deliveries():
+        consume(messages.sparkSession, RelayedTopic(stream), outputs, output.run(name))
     return revenue_listing(output.tables)
 
 

@@ -60,3 +60,5 @@ STREAM_SALES_FOLDED = f"""
     FROM ({per_target(DECODE_TRANSACTIONS)})
     GROUP BY target, row_key
 """
+
+STREAM_PARTNER_SALES_FOLDED = f"WITH transaction_messages AS (FROM partner_messages) FROM ({STREAM_SALES_FOLDED})"

@@ -9,14 +9,12 @@ from tillbook.sources.loads import OrderedFeed
 from tillbook.sources.tables import Inputs
 from tillbook.streaming import changelog, charts, corrections, frequent, sessions
 
-# Jobs whose state is a table read it once per batch, so they take a backlog in a few large batches.
-_BACKLOG_BATCHES = 8
-
 
 def stream_sales_changelog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Emit the new category, day and month total for every record, rounding after each addition.
 
-    Order matters here and the table's files have none, so the records reach the stream load by load.
+    Order matters here and the table's files have none, so the records reach the stream load by load. A later
+    run takes the records that are new, and fails if one of them belongs before a record that has been emitted.
     """
     output = OutputFolder(spark, output_dir)
     records = Inputs(spark, data_dir).records().select(*changelog.NEEDED_COLUMNS)
@@ -34,7 +32,7 @@ def stream_deduplicated_sales(spark: SparkSession, data_dir: str, output_dir: st
 
 def stream_net_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep revenue per category and month that follows corrections."""
-    records, output = Inputs(spark, data_dir).record_stream(_BACKLOG_BATCHES), OutputFolder(spark, output_dir)
+    records, output = Inputs(spark, data_dir).record_stream(), OutputFolder(spark, output_dir)
     table = corrections.keep_net_sales(records, output.tables, output.run("net_sales"))
     return table.read().drop("total_cents")
 
@@ -47,14 +45,15 @@ def stream_sliding_sales(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def stream_top_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a leaderboard of each day's ten best-selling products."""
-    records, output = Inputs(spark, data_dir).record_stream(_BACKLOG_BATCHES), OutputFolder(spark, output_dir)
+    records, output = Inputs(spark, data_dir).record_stream(), OutputFolder(spark, output_dir)
     return charts.keep_leaderboard(records, output.tables, output.run("leaderboard")).read()
 
 
 def stream_customer_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Group each customer's purchases into shopping visits."""
-    records, output = Inputs(spark, data_dir).record_stream(_BACKLOG_BATCHES), OutputFolder(spark, output_dir)
-    return sessions.keep_sessions(records, output.tables, output.run("sessions")).read().drop("total_cents")
+    records, output = Inputs(spark, data_dir).record_stream(), OutputFolder(spark, output_dir)
+    table = sessions.keep_sessions(records, output.tables, output.run("sessions"))
+    return table.read().drop("total_cents", "first_day", "last_day")
 
 
 def stream_approx_frequent_keys(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from tillbook.storage import materialize
 RECOVERED_MESSAGES = TableSpec(
     "recovered_messages", {**MESSAGES.columns, "fault": "string", **FIELD_TYPES}, keys=MESSAGES.keys
 )
+RECOVERED_PARTNER_MESSAGES = replace(RECOVERED_MESSAGES, name="recovered_partner_messages")
 
 
 def decode_transactions(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -37,10 +40,12 @@ def recover_rejected_messages(spark: SparkSession, data_dir: str, output_dir: st
 
     They go to the table ``recovered_messages``, with the fault and a sound text that can be sent again.
     """
-    table = OutputFolder(spark, output_dir).tables.table(RECOVERED_MESSAGES)
-    rejects = rejected_messages(spread(Inputs(spark, data_dir).messages()))
-    table.upsert(recover(materialize(rejects.hint("rebalance"))))
-    return table.read().select(*MESSAGES.keys, "fault", *FIELDS)
+    return _recover_into(RECOVERED_MESSAGES, Inputs(spark, data_dir).messages(), output_dir)
+
+
+def recover_partner_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Win back the transactions of the partner shops' messages that were rejected only for their spelling."""
+    return _recover_into(RECOVERED_PARTNER_MESSAGES, Inputs(spark, data_dir).partner_messages(), output_dir)
 
 
 def reject_rate_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,3 +71,9 @@ def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show schema drift: which JSON keys and value types senders use, and since when."""
     return topic_audits.field_profile(Inputs(spark, data_dir).messages())
+
+
+def _recover_into(spec: TableSpec, messages: DataFrame, output_dir: str | None) -> DataFrame:
+    table = OutputFolder(messages.sparkSession, output_dir).tables.table(spec)
+    table.upsert(recover(materialize(rejected_messages(spread(messages)).hint("rebalance"))))
+    return table.read().select(*MESSAGES.keys, "fault", *FIELDS)

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.encode import with_amount_and_date, with_assigned_ids
 from tillbook.operators.totals import TARGET_KEYS
 from tillbook.plans.outputs import OutputFolder
-from tillbook.schema import CHECKOUTS, QUARANTINED_MESSAGES, TOPIC_NAME, TableSpec
+from tillbook.schema import CHECKOUTS, MAX_TEXT_LENGTH, QUARANTINED_MESSAGES, TOPIC_NAME, TableSpec
 from tillbook.sinks.revenue import TALLIES, revenue_listing
 from tillbook.sources.tables import Inputs
-from tillbook.sources.topics import LinesTopic, open_topic
+from tillbook.sources.topics import LinesTopic, ParquetTopic, open_topic
 from tillbook.streaming.consumer import Outputs, consume
+from tillbook.streaming.ledger import DeliveryLedger
 from tillbook.streaming.producer import publish
 
 IDENTIFIED_CHECKOUTS = TableSpec("identified_checkouts", {**CHECKOUTS.columns, "id_assigned": "boolean"})
@@ -56,3 +59,24 @@ def assign_transaction_ids(spark: SparkSession, data_dir: str, output_dir: str |
     if table.is_new:
         table.replace(with_assigned_ids(Inputs(spark, data_dir).checkouts()))
     return table.read()
+
+
+def delivery_ledger_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, destination: str | None = None
+) -> DataFrame:
+    """Send the checkouts, send the refused ones again, and list the receipt or refusal of each.
+
+    ``destination`` is a Kafka address or a Parquet folder. A broker refuses what its own limits forbid. A folder
+    refuses overlong product names in the first run, as a drill, and takes everything in the second.
+    """
+    output = OutputFolder(spark, output_dir)
+    ledger, topic = DeliveryLedger(output.tables), open_topic(destination or output.topic_dir("ledger"))
+    ledger.open(Inputs(spark, data_dir).checkouts())
+    ledger.send(replace(topic, refusal=_overlong_name) if isinstance(topic, ParquetTopic) else topic)
+    ledger.send(topic)
+    return ledger.table.read().drop("ticket", "message_value")
+
+
+def _overlong_name(message: Column) -> Column:
+    length = F.length(F.from_json(message, "productName string")["productName"])
+    return F.when(length > MAX_TEXT_LENGTH, f"productName has more than {MAX_TEXT_LENGTH} characters")

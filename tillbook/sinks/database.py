@@ -1,29 +1,35 @@
 """Serving tables in a relational database.
 
 Spark's JDBC writer can only insert. So the executors insert a batch into a staging table of its own, in
-parallel, and one transaction then merges it into the serving table and notes the batch as written.
+parallel. The database then merges it into the serving table in chunks, each in a short transaction that is
+repeated if it fails. The last one notes the batch as written.
 """
 
 from __future__ import annotations
 
 import re
+import tempfile
+import threading
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import closing, contextmanager
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing, contextmanager, nullcontext
 from dataclasses import dataclass, field
+from functools import partial
 from itertools import pairwise
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.ranking import latest_per_key
 from tillbook.schema import TableSpec
-from tillbook.sinks.dialects import dialect_for
-from tillbook.sinks.retry import Retry
+from tillbook.sinks.dialects import CHUNK, POSITION_COLUMNS, Target, dialect_for
+from tillbook.sinks.retry import Result, Retry
 from tillbook.sinks.table import Batch
+from tillbook.storage import Folder
 
 _CREATE_WRITTEN_BATCHES = """
     CREATE TABLE written_batches (
@@ -33,6 +39,7 @@ _CREATE_WRITTEN_BATCHES = """
         PRIMARY KEY (table_name, writer)
     )
 """
+_OWN_MARK = "FROM written_batches WHERE table_name = ? AND writer = ?"
 _WRITE_ERRORS = (Py4JJavaError, PySparkException)
 _SETTINGS = "spark.tillbook.jdbc"
 
@@ -55,7 +62,7 @@ class DatabaseSettings:
         """The settings ``spark.tillbook.jdbc.*``; None if no address is set.
 
         ``url``, ``driver``, ``user`` and ``password`` are required. ``rowsPerWrite``, ``maxConnections`` and
-        ``idType``, the SQL type of the transaction id, are optional.
+        ``idType``, the SQL type of the transaction id in new tables, are optional.
         """
 
         def optional(name: str) -> str | None:
@@ -77,12 +84,14 @@ class DatabaseSettings:
 
 
 def embedded_database(spark: SparkSession) -> DatabaseSettings:
-    """A new, empty Derby database in the memory of a local session, for trials. It opens no port."""
+    """A new, empty Derby database that only a local session sees, for trials. It opens no port."""
     if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise ValueError("executors cannot reach an embedded database; pass the settings of a shared one")
     # Derby would otherwise leave a log file in the working directory.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-    url = f"jdbc:derby:memory:tillbook-{uuid.uuid4().hex};create=true"
+    folder = f"{tempfile.gettempdir()}/tillbook-{uuid.uuid4().hex}"
+    Folder(spark, f"file://{folder}").create_temporary()
+    url = f"jdbc:derby:{folder}/database;create=true"
     return DatabaseSettings(url, "org.apache.derby.iapi.jdbc.AutoloadedDriver", user="APP", password="")
 
 
@@ -93,6 +102,7 @@ class Database:
         self.spark = spark
         self.settings = settings
         self.dialect = dialect_for(settings.url, settings.column_types)
+        self.turn_to_write = nullcontext() if self.dialect.takes_concurrent_writes else threading.Lock()
         # Makes a JDBC jar that came with --jars or --packages known to DriverManager.
         spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(settings.driver)
         self._create_if_missing("written_batches", _CREATE_WRITTEN_BATCHES)
@@ -100,7 +110,16 @@ class Database:
     def table(self, spec: TableSpec) -> DatabaseTable:
         """The table of ``spec``, created empty if it is missing."""
         self._create_if_missing(spec.name, self.dialect.create_table(spec))
-        return DatabaseTable(self, spec)
+        return DatabaseTable(self, Target(spec, self.run(lambda transaction: transaction.column_types(spec.name))))
+
+    def run(self, work: Callable[[Transaction], Result]) -> Result:
+        """Do ``work`` in a transaction, and again in a new one if it fails."""
+
+        def attempt() -> Result:
+            with self.transaction() as transaction:
+                return work(transaction)
+
+        return self.settings.retry.run(attempt, _WRITE_ERRORS)
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
@@ -117,12 +136,7 @@ class Database:
             connection.commit()
 
     def _create_if_missing(self, name: str, statement: str) -> None:
-        def create() -> None:
-            with self.transaction() as transaction:
-                if not transaction.has_table(name):
-                    transaction.execute(statement)
-
-        self.settings.retry.run(create, _WRITE_ERRORS)
+        self.run(lambda transaction: transaction.column_types(name) or transaction.execute(statement))
 
 
 @dataclass(frozen=True)
@@ -131,22 +145,28 @@ class Transaction:
 
     connection: JavaObject
 
-    def execute(self, sql: str, *parameters: str | int) -> None:
-        """Run a statement that returns no rows."""
+    def execute(self, sql: str, *parameters: str | int) -> int:
+        """Run a statement, and return how many rows it changed."""
         with closing(self._prepare(sql, parameters)) as statement:
-            statement.executeUpdate()
+            return statement.executeUpdate()
 
     def finds(self, sql: str, *parameters: str | int) -> bool:
         """Whether a query returns any row."""
         with closing(self._prepare(sql, parameters)) as statement:
             return statement.executeQuery().next()
 
-    def has_table(self, name: str) -> bool:
-        """Whether the current schema has a table of this unquoted name."""
+    def numbers(self, sql: str) -> list[int]:
+        """The values of a query for one column of whole numbers."""
+        with closing(self._prepare(sql, ())) as statement:
+            rows = statement.executeQuery()
+            return [rows.getLong(1) for _ in iter(rows.next, False)]
+
+    def column_types(self, table: str) -> dict[str, str]:
+        """The type name of each column of a table in the current schema; nothing if there is no such table."""
         catalog = self.connection.getMetaData()
-        stored_name = name.upper() if catalog.storesUpperCaseIdentifiers() else name
-        with closing(catalog.getTables(None, self.connection.getSchema(), stored_name, None)) as tables:
-            return tables.next()
+        stored_name = table.upper() if catalog.storesUpperCaseIdentifiers() else table
+        with closing(catalog.getColumns(None, self.connection.getSchema(), stored_name, None)) as rows:
+            return {rows.getString("COLUMN_NAME"): rows.getString("TYPE_NAME") for _ in iter(rows.next, False)}
 
     def _prepare(self, sql: str, parameters: Sequence[str | int]) -> JavaObject:
         statement = self.connection.prepareStatement(sql)
@@ -157,55 +177,99 @@ class Transaction:
 
 @dataclass(frozen=True)
 class DatabaseTable:
-    """A ``Table`` in a database. ``order`` decides within a batch; between batches the later one wins."""
+    """A ``Table`` in a database. Where rows have an ``order``, a second table keeps each key's served position."""
 
     database: Database
-    spec: TableSpec
+    target: Target
+
+    @property
+    def spec(self) -> TableSpec:
+        """The table's name, columns and key."""
+        return self.target.spec
 
-    def upsert(self, rows: DataFrame, batch: Batch, order: Sequence[str] = ()) -> None:
+    def upsert(self, rows: DataFrame, batch: Batch | None = None, order: Sequence[str] = ()) -> None:
         """See ``Table.upsert``."""
-        self.upsert_unique(latest_per_key(rows, self.spec.keys, order) if order else rows, batch)
+        self.upsert_unique(latest_per_key(rows, self.spec.keys, order) if order else rows, batch, order)
 
-    def upsert_unique(self, rows: DataFrame, batch: Batch, order: Sequence[str] = ()) -> None:
-        """See ``Table.upsert_unique``. A failed attempt changes nothing and is repeated."""
-        # Times travel as text, so that no time zone on the way can shift them.
-        times = {name: F.col(name).cast("string") for name, kind in rows.dtypes if kind == "timestamp_ntz"}
-        staged = rows.withColumns(times).select(*self.spec.columns)
-        self.database.settings.retry.run(lambda: self._attempt(staged, batch), _WRITE_ERRORS)
+    def upsert_unique(self, rows: DataFrame, batch: Batch | None = None, order: Sequence[str] = ()) -> None:
+        """See ``Table.upsert_unique``. No statement writes more than ``rows_per_write`` rows."""
+        with self.database.turn_to_write:
+            self._write(rows, batch, order)
 
     def read(self) -> DataFrame:
         """The table's rows. Transactions are read in parallel, by ranges of their ids."""
         settings = self.database.settings
-        ranges = _id_ranges(settings.max_connections) if self.spec.keys == ("transaction_id",) else None
         rows = self.database.spark.read.jdbc(
             settings.url,
-            self.spec.name,
-            predicates=ranges,
-            properties=settings.properties
-            | {"preferTimestampNTZ": "true", "fetchsize": str(settings.rows_per_write)},
+            f"({self.database.dialect.select(self.target)}) served",
+            predicates=_id_ranges(settings.max_connections) if self.spec.keys == ("transaction_id",) else None,
+            properties=settings.properties | {"fetchsize": str(settings.rows_per_write)},
         )
-        return rows.select(*self.spec.columns)
-
-    def _attempt(self, rows: DataFrame, batch: Batch) -> None:
-        database, settings = self.database, self.database.settings
-        own_mark = "FROM written_batches WHERE table_name = ? AND writer = ?"
-        with database.transaction() as transaction:
-            if transaction.finds(f"SELECT 1 {own_mark} AND batch_number >= ?", self.spec.name, *batch):
-                return
-        staging = f"staging_{uuid.uuid4().hex}"
+        return rows.select(*(F.col(name).cast(kind) for name, kind in self.spec.columns.items()))
+
+    def _write(self, rows: DataFrame, batch: Batch | None, order: Sequence[str]) -> None:
+        database, is_written = self.database, f"SELECT 1 {_OWN_MARK} AND batch_number >= ?"
+        if batch and database.run(lambda transaction: transaction.finds(is_written, self.spec.name, *batch)):
+            return
+        # Times travel as text, so that no time zone on the way can shift them.
+        times = {name: F.col(name).cast("string") for name, kind in rows.dtypes if kind == "timestamp_ntz"}
+        extra = {CHUNK: F.expr(f"monotonically_increasing_id() div {database.settings.rows_per_write}")}
+        positions = None
+        if batch and order:
+            columns = {key: self.spec.columns[key] for key in self.spec.keys} | POSITION_COLUMNS
+            positions = database.table(TableSpec(f"{self.spec.name}_positions", columns, self.spec.keys)).target
+            extra |= {"writer": F.lit(batch.writer), "position": _as_digits(order)}
+        staged = rows.withColumns(times | extra).select(*self.spec.columns, *extra)
+        staging = database.settings.retry.run(lambda: self._stage(staged), _WRITE_ERRORS)
         try:
-            writer = rows.write.options(
-                batchsize=settings.rows_per_write, numPartitions=settings.max_connections
-            )
-            writer.jdbc(settings.url, staging, properties=settings.properties)
-            with database.transaction() as transaction:
-                transaction.execute(database.dialect.merge(self.spec, staging))
-                transaction.execute(f"DELETE {own_mark}", self.spec.name, batch.writer)
-                transaction.execute("INSERT INTO written_batches VALUES (?, ?, ?)", self.spec.name, *batch)
+            self._merge(staging, positions, batch)
         finally:
-            with database.transaction() as transaction:
-                if transaction.has_table(staging):
-                    transaction.execute(f"DROP TABLE {staging}")
+            self._drop(staging)
+
+    def _stage(self, rows: DataFrame) -> str:
+        settings, staging = self.database.settings, f"staging_{uuid.uuid4().hex}"
+        try:
+            writer = rows.write.options(batchsize=settings.rows_per_write, numPartitions=settings.max_connections)
+            writer.jdbc(settings.url, staging, properties=settings.properties)
+            with self.database.transaction() as transaction:
+                for statement in self.database.dialect.prepare(staging):
+                    transaction.execute(statement)
+        except BaseException:
+            self._drop(staging)
+            raise
+        return staging
+
+    def _merge(self, staging: str, positions: Target | None, batch: Batch | None) -> None:
+        database, dialect = self.database, self.database.dialect
+        statements = dialect.merge([self.target], staging)
+        if positions:
+            statements = [dialect.drop_overtaken(positions, staging), *dialect.merge([self.target, positions], staging)]
+
+        def merge(chunks: Sequence[int], mark: Batch | None, transaction: Transaction) -> None:
+            for chunk in chunks:
+                for statement in statements:
+                    transaction.execute(statement, *[chunk] * statement.count("?"))
+            if mark:
+                transaction.execute(f"DELETE {_OWN_MARK}", self.spec.name, mark.writer)
+                transaction.execute("INSERT INTO written_batches VALUES (?, ?, ?)", self.spec.name, *mark)
+
+        numbers = database.run(lambda transaction: transaction.numbers(f'SELECT DISTINCT "{CHUNK}" FROM {staging}'))
+        with ThreadPoolExecutor(database.settings.max_connections if dialect.takes_concurrent_writes else 1) as pool:
+            list(pool.map(database.run, [partial(merge, [chunk], None) for chunk in numbers[:-1]]))
+        database.run(partial(merge, numbers[-1:], batch))
+
+    def _drop(self, staging: str) -> None:
+        def drop(table: str, transaction: Transaction) -> None:
+            if transaction.column_types(table):
+                transaction.execute(f"DROP TABLE {table}")
+
+        for name in self.database.dialect.staging_tables(staging):
+            self.database.run(partial(drop, name))
+
+
+def _as_digits(order: Sequence[str]) -> Column:
+    """Bigint columns as one text that sorts as they do."""
+    return F.concat(*(F.expr(f"lpad(string(CAST({name} AS decimal(20)) + {2**63}BD), 20, '0')") for name in order))
 
 
 def _id_ranges(count: int) -> list[str] | None:

@@ -1,88 +1,84 @@
-"""The search index: one whole JSON document per transaction id."""
+"""The search index: one whole JSON document per transaction id, in a folder or in a search cluster."""
 
 from __future__ import annotations
 
 import http.client
-import json
 import sys
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import closing
-from urllib.parse import urlsplit
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
 from tillbook.operators.ranking import latest_per_key
 from tillbook.schema import DOCUMENTS, INDEX_NAME
 from tillbook.session import ship_with_tasks
-from tillbook.sinks import retry
+from tillbook.sinks import retry, search_cluster
 from tillbook.sinks.parquet import ParquetStore
+from tillbook.sinks.search_cluster import SearchCluster
 from tillbook.sinks.table import Batch
 
-ship_with_tasks(retry, sys.modules[__name__])
+ship_with_tasks(retry, search_cluster, sys.modules[__name__])
 
 DOCUMENTS_PER_REQUEST = 20
 # The value of the Authorization header. Spark hides settings with "token" in their name from its logs.
 TOKEN_SETTING = "spark.tillbook.index.token"
-
-
-class IndexWriteError(OSError):
-    """The search cluster refused a bulk request or one of its documents."""
-
-
-def bulk_requests(documents: DataFrame, size: int = DOCUMENTS_PER_REQUEST) -> DataFrame:
-    """One row per request, with at most ``size`` rows in the array ``documents``. Nothing is shuffled."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            starts = [*range(0, batch.num_rows, size), batch.num_rows]
-            yield pa.record_batch({"documents": pa.ListArray.from_arrays(starts, batch.to_struct_array())})
-
-    return documents.mapInArrow(pack, StructType().add("documents", ArrayType(documents.schema)))
+# Versions made from an order lie above those that a cluster counts by itself.
+_FIRST_VERSION = 2**32
+_TIE_BREAKS = 2**16
+# The most slices that a cluster allows a scroll by default.
+_MAX_READERS = 1024
 
 
 class DocumentIndex(ABC):
-    """An index that takes its documents in bulk requests."""
-
-    def __init__(self, documents_per_request: int):
-        self._documents_per_request = documents_per_request
+    """Documents by id, as ``document_id`` and ``document_json``."""
 
     def upsert(self, documents: DataFrame, batch: Batch, order: Sequence[str]) -> None:
-        """Add or replace each id's document that is highest in ``order``. Safe to repeat."""
+        """Add or replace each id's document that is highest in ``order``, of this and all earlier batches."""
         self.upsert_unique(latest_per_key(documents, DOCUMENTS.keys, order), batch, order)
 
-    def upsert_unique(self, documents: DataFrame, batch: Batch, order: Sequence[str] = ()) -> None:
-        """``upsert`` for documents whose ids are known to be unique, which saves a shuffle."""
-        self._deliver(bulk_requests(documents, self._documents_per_request), batch, order)
+    @abstractmethod
+    def upsert_unique(self, documents: DataFrame, batch: Batch, order: Sequence[str]) -> None:
+        """``upsert`` for documents whose ids are known to be unique, which saves a shuffle. Safe to repeat."""
+
+    @abstractmethod
+    def delete(self, ids: DataFrame) -> None:
+        """Remove the documents with these distinct values of ``document_id``, where there are any."""
 
     @abstractmethod
-    def _deliver(self, requests: DataFrame, batch: Batch, order: Sequence[str]) -> None:
-        """Apply the rows of ``bulk_requests``."""
+    def read(self) -> DataFrame:
+        """All documents, with ``is_upserted``, which is false for those that the index had from elsewhere."""
 
 
 class FolderIndex(DocumentIndex):
     """The index as a Parquet table under ``root``, which the search and chart jobs can read."""
 
-    def __init__(self, spark: SparkSession, root: str, documents_per_request: int = DOCUMENTS_PER_REQUEST):
-        super().__init__(documents_per_request)
+    def __init__(self, spark: SparkSession, root: str):
         self.table = ParquetStore(spark, root).table(DOCUMENTS)
 
-    def _deliver(self, requests: DataFrame, batch: Batch, order: Sequence[str]) -> None:
-        self.table.upsert_unique(requests.select(F.inline("documents")), batch, order)
+    def upsert_unique(self, documents: DataFrame, batch: Batch, order: Sequence[str]) -> None:
+        self.table.upsert_unique(documents, batch, order)
+
+    def delete(self, ids: DataFrame) -> None:
+        self.table.delete(ids)
+
+    def read(self) -> DataFrame:
+        is_upserted = (F.col("table_version") > 0).alias("is_upserted")
+        return self.table.read(with_provenance=True).select(*DOCUMENTS.columns, is_upserted)
 
 
 class HttpIndex(DocumentIndex):
-    """The index in an Elasticsearch or OpenSearch cluster, written by the executors through the bulk API.
+    """The index in an Elasticsearch or OpenSearch cluster, which the executors write and read.
 
-    ``order`` decides within a batch; between batches the later one wins. ``headers`` may carry credentials.
-    ``connect`` opens a connection to a host, for instance with a TLS context of one's own.
+    The first two ``order`` columns, such as offset and partition, become the document's version. The cluster ignores
+    a lower version, and takes an equal one, so a replay overwrites. ``headers`` may carry credentials. ``connect``
+    opens a connection to a host, for instance with a TLS context of one's own.
     """
 
     def __init__(
         self,
+        spark: SparkSession,
         url: str,
         *,
         headers: Mapping[str, str] | None = None,
@@ -90,57 +86,56 @@ class HttpIndex(DocumentIndex):
         retries: retry.Retry = retry.Retry(),
         connect: Callable[[str], http.client.HTTPConnection] | None = None,
     ):
-        super().__init__(documents_per_request)
-        self._sender = _BulkSender(url, dict(headers or {}), retries, connect)
-
-    def _deliver(self, requests: DataFrame, batch: Batch, order: Sequence[str]) -> None:
-        def action_and_source(document: Column) -> Column:
-            target = F.struct(F.lit(INDEX_NAME).alias("_index"), document["document_id"].alias("_id"))
-            action = F.to_json(F.struct(target.alias("index")))
-            return F.concat(action, F.lit("\n"), document["document_json"], F.lit("\n"))
-
-        bodies = requests.select(F.array_join(F.transform("documents", action_and_source), "").alias("body"))
-        bodies.foreachPartition(self._sender.send_all)
-
-
-class _BulkSender:
-    """Posts one task's requests over one connection."""
-
-    def __init__(self, url: str, headers: dict[str, str], retries: retry.Retry, connect: Callable | None):
-        self._address = urlsplit(url)
-        self._headers = {"Content-Type": "application/x-ndjson", **headers}
-        self._retries = retries
-        self._connect = connect or self._open
-
-    def send_all(self, requests: Iterator[Row]) -> None:
-        with closing(self._connect(self._address.netloc)) as connection:
-            for request in requests:
-                self._retries.run(
-                    lambda body=request.body: self._post(connection, body),
-                    (OSError, http.client.HTTPException),
-                )
-
-    def _open(self, host: str) -> http.client.HTTPConnection:
-        secure = self._address.scheme == "https"
-        return (http.client.HTTPSConnection if secure else http.client.HTTPConnection)(host, timeout=60)
-
-    def _post(self, connection: http.client.HTTPConnection, body: str) -> None:
-        try:
-            path = f"{self._address.path.rstrip('/')}/_bulk"
-            connection.request("POST", path, body.encode(), self._headers)
-            response = connection.getresponse()
-            answer = response.read()
-        except (OSError, http.client.HTTPException):
-            # A closed connection reopens with the next request.
-            connection.close()
-            raise
-        if response.status != 200 or json.loads(answer)["errors"]:
-            raise IndexWriteError(f"bulk request failed with status {response.status}: {answer.decode()}")
-
-
-def open_index(spark: SparkSession, destination: str) -> DocumentIndex:
-    """The index at an ``http://`` or ``https://`` address, or else in a folder."""
+        self._spark = spark
+        self._cluster = SearchCluster(url, dict(headers or {}), documents_per_request, retries, connect)
+
+    def upsert_unique(self, documents: DataFrame, batch: Batch, order: Sequence[str]) -> None:
+        tie_break = F.least(order[1], F.lit(_TIE_BREAKS - 1)) if len(order) > 1 else 0
+        version = F.col(order[0]) * _TIE_BREAKS + tie_break + _FIRST_VERSION
+        action = _action("index", version.alias("version"), F.lit("external_gte").alias("version_type"))
+        self._send(documents.select(F.concat(action, "document_json", F.lit("\n")).alias("lines")))
+
+    def delete(self, ids: DataFrame) -> None:
+        self._send(ids.select(_action("delete").alias("lines")))
+
+    def read(self) -> DataFrame:
+        cluster, readers = self._cluster, min(self._spark.sparkContext.defaultParallelism, _MAX_READERS)
+        names = [*DOCUMENTS.columns, "version"]
+        cluster.refresh(INDEX_NAME)
+
+        def scroll(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for reader in (number for batch in batches for number in batch["id"].to_pylist()):
+                for page in cluster.scroll(INDEX_NAME, reader, readers):
+                    yield pa.record_batch(list(map(pa.array, zip(*page))), names)
+
+        found = self._spark.range(readers, numPartitions=readers).mapInArrow(scroll, f"{DOCUMENTS.ddl}, version bigint")
+        return found.select(*DOCUMENTS.columns, (F.col("version") >= _FIRST_VERSION).alias("is_upserted"))
+
+    def _send(self, actions: DataFrame) -> None:
+        cluster = self._cluster
+
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                cluster.apply(batch["lines"].to_pylist())
+                yield batch[:0]
+
+        actions.mapInArrow(send, actions.schema).write.format("noop").mode("append").save()
+
+
+def open_index(spark: SparkSession, destination: str, stored: str | None = None) -> DocumentIndex:
+    """The index at an ``http://`` or ``https://`` address, or else in a folder.
+
+    A new folder starts as a copy of the documents at the path ``stored``. A cluster is taken as it is.
+    """
     if destination.startswith(("http://", "https://")):
         token = spark.conf.get(TOKEN_SETTING, None)
-        return HttpIndex(destination, headers={"Authorization": token} if token else None)
-    return FolderIndex(spark, destination)
+        return HttpIndex(spark, destination, headers={"Authorization": token} if token else None)
+    index = FolderIndex(spark, destination)
+    if stored is not None:
+        index.table.adopt(stored)
+    return index
+
+
+def _action(verb: str, *options: Column) -> Column:
+    target = F.struct(F.lit(INDEX_NAME).alias("_index"), F.col("document_id").alias("_id"), *options)
+    return F.concat(F.to_json(F.struct(target.alias(verb))), F.lit("\n"))

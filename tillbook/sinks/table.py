@@ -23,10 +23,10 @@ class Table(Protocol):
     spec: TableSpec
 
     def upsert(self, rows: DataFrame, batch: Batch, order: Sequence[str] = ()) -> None:
-        """Insert or replace whole rows by key, all or none, unless ``batch`` has been written before.
+        """Insert or replace whole rows by key, unless ``batch`` has been written before.
 
-        Of several rows with one key, the highest in the bigint columns ``order`` wins. Without ``order``
-        the keys of ``rows`` must be unique.
+        Of one writer's rows with one key, the highest in the bigint columns ``order`` wins, whichever batch it
+        is in. Without ``order`` the keys of ``rows`` must be unique. Repeating a write that was cut off completes it.
         """
 
     def upsert_unique(self, rows: DataFrame, batch: Batch, order: Sequence[str] = ()) -> None:

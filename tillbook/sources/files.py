@@ -17,32 +17,20 @@ def batch_bytes(spark: SparkSession) -> int:
     return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
 
-def file_stream(spark: SparkSession, files_per_batch: int | None = None, min_bytes: int = 0) -> DataStreamReader:
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader that starts from the oldest file and limits each batch by its files or else by its bytes."""
     # By default Spark would skip a file that arrives with a time over a week older than the newest one.
     reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch is not None:
         return reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.option("maxBytesPerTrigger", max(batch_bytes(spark), min_bytes))
-
-
-def stream_parquet(
-    spark: SparkSession,
-    path: str,
-    spec: TableSpec,
-    files_per_batch: int | None = None,
-    backlog_batches: int | None = None,
-) -> DataFrame:
-    """The rows of a Parquet folder as its files arrive, or those of a single Parquet file.
-
-    With ``backlog_batches``, batches grow until the files that are there already fill about that many. This
-    is for jobs that read all their state in each batch, whose work would grow with the backlog's square.
-    """
-    source = Folder(spark, path)
-    if not source.exists():
+    return reader.option("maxBytesPerTrigger", batch_bytes(spark))
+
+
+def stream_parquet(spark: SparkSession, path: str, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
+    """The rows of a Parquet folder as its files arrive, or those of a single Parquet file."""
+    if not Folder(spark, path).exists():
         raise FileNotFoundError(f"there is nothing to stream at {path}")
-    min_bytes = source.size() // backlog_batches if backlog_batches else 0
     parent, slash, name = path.rstrip("/").rpartition("/")
     # The file source takes a single file only as a pattern.
     pattern = f"{parent}{slash}{{{name}}}"
-    return file_stream(spark, files_per_batch, min_bytes).schema(spec.ddl).parquet(pattern)
+    return file_stream(spark, files_per_batch).schema(spec.ddl).parquet(pattern)

@@ -22,6 +22,7 @@ from tillbook.schema import (
 from tillbook.sources.files import stream_parquet
 from tillbook.sources.topics import ParquetTopic
 
+PARTNER_MESSAGES = replace(MESSAGES, name="partner_messages")
 STORED_TRANSACTIONS = replace(TRANSACTIONS, name="stored_transactions")
 STORED_DOCUMENTS = replace(DOCUMENTS, name="stored_documents")
 STORED_CATEGORY_TOTALS = replace(SALES_PER_CATEGORY, name="stored_category_totals")
@@ -46,6 +47,10 @@ class Inputs:
         """The raw topic, one row per message."""
         return self._read(MESSAGES)
 
+    def partner_messages(self) -> DataFrame:
+        """The raw topic that partner shops write, whose amounts have fractions of a cent."""
+        return self._read(PARTNER_MESSAGES)
+
     def topic(self) -> ParquetTopic:
         """The raw topic, to be consumed as a stream."""
         return ParquetTopic(self.path(MESSAGES))
@@ -54,9 +59,9 @@ class Inputs:
         """The typed, unchecked feed, one row per delivery."""
         return self._read(RECORDS)
 
-    def record_stream(self, backlog_batches: int | None = None) -> DataFrame:
+    def record_stream(self) -> DataFrame:
         """The typed feed as a stream, file by file and so in no particular order."""
-        return stream_parquet(self.spark, self.path(RECORDS), RECORDS, backlog_batches=backlog_batches)
+        return stream_parquet(self.spark, self.path(RECORDS), RECORDS)
 
     def checkouts(self) -> DataFrame:
         """The checkouts that wait to be published."""

@@ -5,16 +5,34 @@ from __future__ import annotations
 import time
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.shaping import is_lopsided
 from tillbook.schema import MESSAGES, TOPIC_NAME
 from tillbook.sources.files import file_stream, stream_parquet
-from tillbook.storage import Folder
+from tillbook.storage import Folder, materialize
+
+# What a message is sent with. The ticket is a bigint of the sender's choice, by which it knows the message again.
+_SENT = ("ticket", "message_key", "message_value")
+# Kafka's default for the size of a request, and the part of one that is not key and value.
+_KAFKA_REQUEST_BYTES = 2**20
+_KAFKA_FRAMING_BYTES = 1024
+
+
+class Outcome(NamedTuple):
+    """What became of the messages that were sent."""
+
+    # As the topic holds them, with ``location``, the partition or file, ``topic_partition`` and ``topic_offset``.
+    delivered: DataFrame
+    # With the topic's error text as ``refusal``.
+    refused: DataFrame
 
 
 class Topic(ABC):
@@ -23,6 +41,10 @@ class Topic(ABC):
     name: str = TOPIC_NAME
     # Of two messages about one transaction, the one that is higher in these columns is the later.
     order: tuple[str, ...] = ("topic_offset", "topic_partition")
+    # The columns within whose values a stream's batches keep that order.
+    ordered_within: tuple[str, ...] = ()
+    # Whether a delivered message keeps its ticket and has a partition and an offset.
+    gives_receipts: bool = True
     # The size of key and value from which the topic would refuse a message.
     max_message_bytes: int | None = None
 
@@ -39,11 +61,8 @@ class Topic(ABC):
         return False
 
     @abstractmethod
-    def send(self, messages: DataFrame) -> DataFrame:
-        """Deliver every ``message_key`` and ``message_value``, then return them as the topic holds them.
-
-        The result also has ``location``, the partition or file, and ``topic_offset`` if the topic has any.
-        """
+    def send(self, messages: DataFrame) -> Outcome:
+        """Send every ``ticket``, ``message_key`` and ``message_value``, and go on after a message that is refused."""
 
 
 @dataclass(frozen=True)
@@ -54,9 +73,17 @@ class KafkaTopic(Topic):
     name: str = TOPIC_NAME
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     messages_per_core_and_batch: int = 1_000_000
-    max_message_bytes: int = 1_000_000
     # How far the clocks of the cluster and the brokers may be behind that of the application.
     clock_skew_seconds: int = 60
+    # After so many failed writes, a failure is put down to all undelivered messages of its write.
+    max_failed_writes: int = 200
+    connector: str = "kafka"
+    ordered_within = ("topic_partition",)
+
+    @property
+    def max_message_bytes(self) -> int:
+        """Follows the option ``kafka.max.request.size``."""
+        return int(self.options.get("kafka.max.request.size", _KAFKA_REQUEST_BYTES)) - _KAFKA_FRAMING_BYTES
 
     def stream_options(self, cores: int) -> dict[str, str]:
         """The reader's options. A hot partition is read by several tasks."""
@@ -72,52 +99,80 @@ class KafkaTopic(Topic):
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         options = self.stream_options(spark.sparkContext.defaultParallelism)
-        return from_kafka(spark.readStream.format("kafka").options(**options).load())
+        return from_kafka(spark.readStream.format(self.connector).options(**options).load())
 
-    def send(self, messages: DataFrame) -> DataFrame:
-        # Spark's writer does not tell offsets, so the messages carry a mark by which they are found again.
-        mark, earliest = uuid.uuid4().bytes, int(1000 * (time.time() - self.clock_skew_seconds))
-        options = {"kafka.bootstrap.servers": self.servers, **self.options}
-        to_kafka(messages, mark).write.format("kafka").options(**options, topic=self.name).save()
-        recent = messages.sparkSession.read.format("kafka").options(
-            **options,
-            subscribe=self.name,
-            includeHeaders=True,
-            startingTimestamp=earliest,
-            startingOffsetsByTimestampStrategy="latest",
-        )
-        own = recent.load().where(F.array_contains("headers.value", F.lit(mark)))
-        return _located_by_partition(from_kafka(own))
+    def send(self, messages: DataFrame) -> Outcome:
+        """See ``Topic.send``.
 
+        Spark's writer tells neither offsets nor which message ended it. So each write marks its messages to find
+        them again, and after a failure the undelivered ones are sent in halves until the refused ones stand alone.
+        """
+        marks, earliest = [], int(1000 * (time.time() - self.clock_skew_seconds))
+        options = {"kafka.bootstrap.servers": self.servers, **self.options}
 
-def from_kafka(records: DataFrame) -> DataFrame:
-    """Rows of Spark's Kafka source as messages."""
+        def delivered(own_marks: list[bytes]) -> DataFrame:
+            recent = messages.sparkSession.read.format(self.connector).options(
+                **options,
+                subscribe=self.name,
+                includeHeaders=True,
+                startingTimestamp=earliest,
+                startingOffsetsByTimestampStrategy="latest",
+            )
+            own = recent.load().where(F.arrays_overlap("headers.value", F.lit(own_marks)))
+            ticket = F.map_from_entries("headers")["ticket"].cast("string").cast("bigint").alias("ticket")
+            return _located_by_partition(from_kafka(own, ticket))
+
+        waiting, refused, failures = [messages.select(*_SENT)], _no_refusals(messages), 0
+        while waiting:
+            share, mark = waiting.pop(), uuid.uuid4().bytes
+            marks.append(mark)
+            try:
+                to_kafka(share, mark).write.save(format=self.connector, mode="append", topic=self.name, **options)
+            except (Py4JJavaError, PySparkException) as error:
+                failures += 1
+                rest = materialize(share.exceptAll(delivered([mark]).select(*_SENT)))
+                low, high = rest.agg(F.min("ticket"), F.max("ticket")).first()
+                if low == high or failures >= self.max_failed_writes:
+                    refused = refused.union(rest.withColumn("refusal", F.lit(_root_cause(error))))
+                else:
+                    is_lower = F.col("ticket") <= (low + high) // 2
+                    waiting += [rest.where(~is_lower), rest.where(is_lower)]
+        return Outcome(delivered(marks), refused)
+
+
+def from_kafka(records: DataFrame, *extra: Column) -> DataFrame:
+    """Rows of Spark's Kafka source as messages, followed by the ``extra`` columns."""
     return records.select(
         F.col("partition").cast("bigint").alias("topic_partition"),
         F.col("offset").alias("topic_offset"),
         F.col("timestamp").cast("timestamp_ntz").alias("broker_time"),
         F.col("key").cast("string").alias("message_key"),
         F.col("value").cast("string").alias("message_value"),
+        *extra,
     )
 
 
 def to_kafka(messages: DataFrame, mark: bytes) -> DataFrame:
-    """Messages as rows for Spark's Kafka sink, with ``mark`` in the header ``publication``."""
-    header = F.struct(F.lit("publication").alias("key"), F.lit(mark).alias("value"))
+    """Messages as rows for Spark's Kafka sink, with the headers ``ticket`` and, for ``mark``, ``publication``."""
+    headers = {"publication": F.lit(mark), "ticket": F.col("ticket").cast("string").cast("binary")}
     return messages.select(
         F.col("message_key").alias("key"),
         F.col("message_value").alias("value"),
-        F.array(header).alias("headers"),
+        F.array(*(F.struct(F.lit(k).alias("key"), v.alias("value")) for k, v in headers.items())).alias("headers"),
     )
 
 
 @dataclass(frozen=True)
 class ParquetTopic(Topic):
-    """A topic's archive: Parquet files with the columns of ``MESSAGES``."""
+    """A topic's archive: Parquet files with the columns of ``MESSAGES``.
+
+    ``refusal`` is the archive's rule for what it takes: given a message's value, it gives an error text or null.
+    """
 
     path: str
     files_per_batch: int | None = None
     partitions: int = 8
+    refusal: Callable[[Column], Column] | None = None
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         return stream_parquet(spark, self.path, MESSAGES, self.files_per_batch)
@@ -125,9 +180,10 @@ class ParquetTopic(Topic):
     def has_few_splits(self, spark: SparkSession) -> bool:
         return is_lopsided(spark.read.schema(MESSAGES.ddl).parquet(self.path))
 
-    def send(self, messages: DataFrame) -> DataFrame:
+    def send(self, messages: DataFrame) -> Outcome:
         """See ``Topic.send``. The key chooses the partition. Offsets have gaps and pass all earlier ones."""
-        reader = messages.sparkSession.read.schema(MESSAGES.ddl)
+        messages, refused = _screened(messages, self.refusal)
+        reader = messages.sparkSession.read.schema(f"{MESSAGES.ddl}, ticket bigint")
         start = 0
         if Folder(messages.sparkSession, self.path).exists():
             start = reader.parquet(self.path).agg(F.coalesce(F.max("topic_offset") + 1, F.lit(0))).first()[0]
@@ -137,8 +193,22 @@ class ParquetTopic(Topic):
             F.localtimestamp().alias("broker_time"),
             "message_key",
             "message_value",
+            "ticket",
         ).write.parquet(self.path, mode="append")
-        return _located_by_partition(reader.parquet(self.path).where(F.col("topic_offset") >= start))
+        return Outcome(_located_by_partition(reader.parquet(self.path).where(F.col("topic_offset") >= start)), refused)
+
+
+@dataclass(frozen=True)
+class RelayedTopic(Topic):
+    """Messages that some other stream brings, such as that of an ``OrderedFeed``."""
+
+    stream: DataFrame
+
+    def read_stream(self, spark: SparkSession) -> DataFrame:
+        return self.stream
+
+    def send(self, messages: DataFrame) -> Outcome:
+        raise TypeError("a relayed topic can only be read")
 
 
 @dataclass(frozen=True)
@@ -147,13 +217,14 @@ class LinesTopic(Topic):
 
     path: str
     files_per_batch: int | None = None
+    gives_receipts = False
     order = ("file_time", "topic_partition", "topic_offset")
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         lines = file_stream(spark, self.files_per_batch).text(self.path, recursiveFileLookup=True)
         written = F.col("_metadata.file_modification_time")
         return lines.select(
-            F.unix_micros(written).alias("file_time"),
+            F.unix_millis(written).alias("file_time"),
             written.cast("timestamp_ntz").alias("broker_time"),
             F.lit(None).cast("string").alias("message_key"),
             F.col("value").alias("message_value"),
@@ -168,15 +239,16 @@ class LinesTopic(Topic):
             }
         )
 
-    def send(self, messages: DataFrame) -> DataFrame:
+    def send(self, messages: DataFrame) -> Outcome:
         folder = f"{self.path}/sent-{uuid.uuid4().hex}"
         messages.select("message_value").write.text(folder)
-        return messages.sparkSession.read.text(folder).select(
+        delivered = messages.sparkSession.read.text(folder).select(
             F.get_json_object("value", "$.transactionId").alias("message_key"),
             F.col("value").alias("message_value"),
             F.col("_metadata.file_path").alias("location"),
             F.lit(None).cast("bigint").alias("topic_offset"),
         )
+        return Outcome(delivered, _no_refusals(messages))
 
 
 def open_topic(address: str, kafka_options: Mapping[str, str] | None = None) -> Topic:
@@ -191,4 +263,25 @@ def open_topic(address: str, kafka_options: Mapping[str, str] | None = None) ->
 
 def _located_by_partition(messages: DataFrame) -> DataFrame:
     location = F.concat(F.lit("partition "), "topic_partition").alias("location")
-    return messages.select("message_key", "message_value", location, "topic_offset")
+    return messages.select(*_SENT, location, "topic_partition", "topic_offset")
+
+
+def _screened(messages: DataFrame, rule: Callable[[Column], Column] | None) -> tuple[DataFrame, DataFrame]:
+    """The messages that a rule lets through, and those that it refuses."""
+    if rule is None:
+        return messages, _no_refusals(messages)
+    judged = messages.select(*_SENT, rule(F.col("message_value")).alias("refusal"))
+    return judged.where(F.isnull("refusal")), judged.where(F.isnotnull("refusal"))
+
+
+def _no_refusals(messages: DataFrame) -> DataFrame:
+    return messages.select(*_SENT, F.lit("").alias("refusal")).limit(0)
+
+
+def _root_cause(error: Exception) -> str:
+    if not isinstance(error, Py4JJavaError):
+        return str(error)
+    cause = error.java_exception
+    while cause.getCause() is not None:
+        cause = cause.getCause()
+    return cause.toString()

@@ -11,6 +11,7 @@ from tillbook.operators.validate import complete
 from tillbook.schema import REQUIRED_FIELDS, TableSpec
 from tillbook.sinks.parquet import ParquetStore, ParquetTable
 from tillbook.sinks.table import Batch
+from tillbook.streaming.ordering import OrderGuard
 from tillbook.streaming.runner import StreamRun
 
 NEEDED_COLUMNS = ("arrival_seq", *REQUIRED_FIELDS, "total_sales")
@@ -23,13 +24,14 @@ def keep_sales_changelog(records: DataFrame, store: ParquetStore, run: StreamRun
     """Append the new category, day and month total after each complete record, and return the changelog.
 
     Totals are rounded to cents after every addition. A batch is folded in ``arrival_seq`` order on top of
-    the totals that the batch before left, so the stream must deliver its batches in that order. The totals
+    the totals that the batch before left, so a batch that goes back in that order is an error. The totals
     are kept in a table and not in keyed state, which would give all rows of a hot key to one task.
     """
-    changelog = store.table(SALES_CHANGELOG)
-    closing = run.state(records.sparkSession).table(_CLOSING_TOTALS)
+    changelog, state = store.table(SALES_CHANGELOG), run.state(records.sparkSession)
+    closing, guard = state.table(_CLOSING_TOTALS), OrderGuard(state, ["arrival_seq"])
 
     def write_batch(rows: DataFrame, batch: Batch) -> None:
+        guard.admit(rows, batch)
         if not changelog.has(batch):
             # A total so far acts just like a key's first amount. Without an arrival it sorts first.
             amounts = per_grain(rows, "arrival_seq", "total_sales").unionByName(

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import revenue
+from tillbook.functions.money import cents, from_cents, revenue
 from tillbook.functions.wallclock import day_of
 from tillbook.operators.ranking import top_per_group
 from tillbook.operators.validate import complete
 from tillbook.schema import TableSpec
+from tillbook.sinks.parquet import ParquetTable
 from tillbook.sinks.table import Batch, Store, Table
+from tillbook.storage import cached
+from tillbook.streaming.days import touching_days
 from tillbook.streaming.runner import StreamRun
 
 SLIDING_SALES = TableSpec(
@@ -31,7 +34,7 @@ LEADERBOARD = TableSpec(
 )
 _PRODUCT_DAYS = TableSpec(
     "product_days",
-    {"transaction_date": "date", "product_id": "string", "revenue": "double"},
+    {"transaction_date": "date", "product_id": "string", "total_cents": "bigint", "last_change": "bigint"},
     keys=("transaction_date", "product_id"),
 )
 
@@ -54,26 +57,40 @@ def keep_sliding_sales(
 def keep_leaderboard(records: DataFrame, store: Store, run: StreamRun, places: int = 10) -> Table:
     """Keep each day's products with the highest revenue; ties go to the smaller product id.
 
-    A refund can bring a displaced product back, so the revenue of all products is kept, and the days that a
-    batch touches are ranked anew. The board is keyed by place: whoever takes one removes its last holder.
+    A place can only go to a product that holds one or that the batch has changed, unless a holder's revenue has
+    fallen. Then a displaced product may return, and all products of that day are ranked. Their totals are kept
+    in a table that is sorted by day. The board is keyed by place: whoever takes one removes its last holder.
     """
     board = store.table(LEADERBOARD)
-    product_days = run.state(records.sparkSession).table(_PRODUCT_DAYS)
+    product_days = run.state(records.sparkSession).table(_PRODUCT_DAYS, sorted_by="transaction_date")
+    keys = list(_PRODUCT_DAYS.keys)
 
-    def write_batch(changed: DataFrame, batch: Batch) -> None:
-        product_days.upsert(changed.sortWithinPartitions("transaction_date"), batch)
-        contenders = product_days.read().where(_on_days_of(product_days.last_written()))
+    def with_revenue(totals: DataFrame) -> DataFrame:
+        return totals.select(*keys, from_cents("total_cents").alias("revenue"))
+
+    def write_batch(sales: DataFrame, batch: Batch) -> None:
+        if not product_days.has(batch):
+            _add_sales(product_days, sales, batch)
+        changed = product_days.last_written()
+        holders = board.read().where(_on_days_of(changed)).drop("sales_rank")
+        reopened = _on_days_of(holders.join(changed.where("last_change < 0"), keys, "left_semi"))
+        challengers = with_revenue(changed).unionByName(holders.join(changed, keys, "left_anti"))
+        contenders = challengers.where(~reopened).union(with_revenue(product_days.read().where(reopened)))
         best_first = [F.desc("revenue"), "product_id"]
         board.upsert(top_per_group(contenders, ["transaction_date"], best_first, places, "sales_rank"), batch)
 
-    sales = complete(records).where(F.col("product_id").isNotNull())
-    totals = sales.groupBy(day_of().alias("transaction_date"), "product_id").agg(revenue().alias("revenue"))
-    run.execute_aggregation(totals, write_batch, large_state=True)
+    sold = complete(records).where(F.col("product_id").isNotNull())
+    run.execute(sold.select(day_of().alias("transaction_date"), "product_id", "total_sales"), write_batch)
     return board
 
 
-def _on_days_of(rows: DataFrame) -> str:
-    """A filter on the days of ``rows``, which the calendar bounds. It lets a scan skip other row groups."""
-    days = rows.select("transaction_date").distinct().select(day_of().cast("string")).collect()
-    listed = ", ".join(f"DATE '{day}'" for (day,) in days)
-    return f"transaction_date IN ({listed})" if days else "false"
+def _add_sales(product_days: ParquetTable, sales: DataFrame, batch: Batch) -> None:
+    keys = list(_PRODUCT_DAYS.keys)
+    with cached(sales.groupBy(*keys).agg(F.sum(cents()).alias("last_change"))) as added:
+        earlier = product_days.lookup(added.select(*keys), _on_days_of(added)).drop("last_change")
+        total = F.coalesce("total_cents", F.lit(0)) + F.col("last_change")
+        product_days.upsert(added.join(earlier, keys, "left").withColumn("total_cents", total), batch)
+
+
+def _on_days_of(rows: DataFrame) -> Column:
+    return touching_days(rows.select("transaction_date"), "transaction_date")

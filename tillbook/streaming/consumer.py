@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.decode import accepted, fail_on_rejected, inspect_messages, rejected
 from tillbook.operators.encode import encode_documents, transaction_json
 from tillbook.operators.ranking import latest_per_key
-from tillbook.operators.shaping import spread
+from tillbook.operators.shaping import cores, has_few_tasks
 from tillbook.operators.totals import REVENUE_FIELDS
 from tillbook.schema import FIELDS, QUARANTINED_MESSAGES, TRANSACTIONS
 from tillbook.session import run_together
@@ -24,6 +25,7 @@ from tillbook.sinks.revenue import FoldedRevenueTables, RevenueTables
 from tillbook.sinks.table import Batch, Store, Table
 from tillbook.sources.topics import Topic
 from tillbook.storage import computed
+from tillbook.streaming.ordering import OrderGuard
 from tillbook.streaming.runner import StreamRun
 
 _LOG = logging.getLogger(__name__)
@@ -38,6 +40,7 @@ class Outputs:
     # The store of the three revenue tables.
     revenue: Store | None = None
     # Rounds the totals after every addition, in the topic's order, instead of adding up rounded amounts.
+    # A batch that goes back in that order then ends the run with an error.
     round_each_addition: bool = False
     index: DocumentIndex | None = None
     # Prints every decoded record to the executors' logs.
@@ -66,7 +69,11 @@ def consume(
     error before anything of its batch is written. Every output skips a batch that it has, so a restart
     after a failure at any point counts no message twice.
     """
-    revenue = _revenue_tables(outputs, run.state(spark), topic.order)
+    state = run.state(spark)
+    revenue = _revenue_tables(outputs, state, topic.order)
+    guard = OrderGuard(state, topic.order, topic.ordered_within) if outputs.round_each_addition else None
+    stream = topic.read_stream(spark)
+    first_batch_is_lopsided = topic.has_few_splits(spark)
 
     def writes(inspected: DataFrame, batch: Batch) -> list[Callable[[], None]]:
         transactions = accepted(inspected)
@@ -80,14 +87,21 @@ def consume(
         return actions
 
     def write_batch(messages: DataFrame, batch: Batch) -> None:
-        inspected = inspect_messages(spread(topic.locate(messages, batch.number)), outputs.needed_fields)
+        nonlocal first_batch_is_lopsided
+        located = topic.locate(messages, batch.number)
+        if first_batch_is_lopsided or has_few_tasks(messages):
+            located = located.repartition(cores(located))
+        first_batch_is_lopsided = False
+        inspected = inspect_messages(located, outputs.needed_fields)
         if strict:
             inspected = fail_on_rejected(inspected)
         with computed(_without_sound_texts(inspected)) as decoded_once:
+            if guard is not None:
+                guard.admit(decoded_once, batch)
             run_together(spark, *writes(decoded_once, batch))
             _log_counts(decoded_once, batch)
 
-    run.execute(topic.read_stream(spark), write_batch)
+    run.execute(stream, write_batch)
 
 
 def _revenue_tables(
@@ -118,7 +132,13 @@ def _without_sound_texts(inspected: DataFrame) -> DataFrame:
 
 
 def _print_records(transactions: DataFrame) -> None:
-    transactions.select(transaction_json()).foreach(lambda row: print(row[0], flush=True))
+    def print_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            print("\n".join(batch["line"].to_pylist()), flush=True)
+            yield batch[:0]
+
+    lines = transactions.select(transaction_json().alias("line"))
+    lines.mapInArrow(print_all, lines.schema).write.format("noop").mode("append").save()
 
 
 def _log_counts(inspected: DataFrame, batch: Batch) -> None:

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import cents, from_cents
 from tillbook.functions.wallclock import day_of, year_and_month
 from tillbook.operators.encode import transaction_json
-from tillbook.operators.ranking import latest_per_key
 from tillbook.operators.validate import complete
 from tillbook.schema import TableSpec
 from tillbook.sinks.parquet import ParquetStore, ParquetTable
 from tillbook.sinks.table import Batch
 from tillbook.storage import cached
+from tillbook.streaming.days import touching_days
 from tillbook.streaming.runner import StreamRun
 
 _MONEY = {"total_cents": "bigint", "revenue": "double"}
@@ -27,9 +27,13 @@ DEDUPLICATED_SALES = TableSpec(
 NET_SALES = TableSpec(
     "net_sales", {**_CATEGORY_MONTH, "transaction_count": "bigint", **_MONEY}, keys=tuple(_CATEGORY_MONTH)
 )
-_COUNTED_VERSIONS = TableSpec(
-    "counted_versions",
-    {"transaction_id": "string", "arrival_seq": "bigint", **_CATEGORY_MONTH, "total_cents": "bigint"},
+_CORRECTED_VERSIONS = TableSpec(
+    "corrected_versions",
+    {
+        "transaction_id": "string",
+        "first_day": "date",
+        "counted": "struct<category: string, year: int, month: int, total_cents: bigint>",
+    },
     keys=("transaction_id",),
 )
 
@@ -68,9 +72,14 @@ def keep_net_sales(records: DataFrame, store: ParquetStore, run: StreamRun) -> P
 
     A newer version takes the counted one back from its key and adds itself to its own. Keys that are left
     without transactions are deleted.
+
+    Spark's keyed state holds two versions of each id: the latest, and the one that counted after its first batch.
+    Both are aggregates, so a hot id is combined before the shuffle. Only the few ids that a later batch has
+    corrected need a row in a table, and only those that come again are looked up there, among the transactions
+    of their day. The batches' times tell which was first, so the clock must not be set back between two of them.
     """
     table = store.table(NET_SALES)
-    counted = run.state(records.sparkSession).table(_COUNTED_VERSIONS)
+    corrected = run.state(records.sparkSession).table(_CORRECTED_VERSIONS, sorted_by="first_day")
 
     def entry(version: str, sign: int) -> Column:
         return F.struct(
@@ -79,24 +88,27 @@ def keep_net_sales(records: DataFrame, store: ParquetStore, run: StreamRun) -> P
             (sign * F.col(f"{version}.total_cents")).alias("total_cents"),
         )
 
-    def write_batch(versions: DataFrame, batch: Batch) -> None:
-        with cached(latest_per_key(versions, ["transaction_id"], ["arrival_seq"])) as latest:
-            old = counted.lookup(latest.select("transaction_id"))
-            pairs = latest.alias("new").join(old.alias("old"), "transaction_id", "left")
-            newer = pairs.where("old.arrival_seq IS NULL OR old.arrival_seq < new.arrival_seq")
-            entries = newer.select(F.inline(F.array(entry("new", 1), entry("old", -1))))
+    def write_batch(ids: DataFrame, batch: Batch) -> None:
+        again = ids.where("NOT is_new")
+        known = corrected.lookup(again.select("transaction_id"), touching_days(again.select("first_day"), "first_day"))
+        pairs = again.join(known.select("transaction_id", F.col("counted").alias("old")), "transaction_id", "left")
+        with cached(pairs.withColumn("old", F.coalesce("old", "first_counted")).where("old != counted")) as changed:
+            corrections = changed.select(F.inline(F.array(entry("counted", 1), entry("old", -1))))
+            additions = ids.where("is_new").select(F.inline(F.array(entry("counted", 1))))
             # The totals go first: a batch that comes again must still find the versions that it replaces.
-            _add_to(table, "transaction_count", entries.where(F.col("category").isNotNull()), batch)
-            counted.upsert_unique(latest, batch, order=["arrival_seq"])
-
-    versions = complete(records).select(
-        "transaction_id",
-        "arrival_seq",
-        F.col("product_category").alias("category"),
-        *year_and_month(),
-        cents().alias("total_cents"),
+            _add_to(table, "transaction_count", additions.union(corrections), batch)
+            corrected.upsert(changed, batch)
+
+    counted = F.struct(F.col("product_category").alias("category"), *year_and_month(), cents().alias("total_cents"))
+    versions = complete(records).withColumns({"counted": counted, "day": day_of(), "batch_time": F.current_timestamp()})
+    first = F.min(F.struct("batch_time", F.bitwise_not("arrival_seq").alias("earliness"), "day", "counted"))
+    per_id = versions.groupBy("transaction_id").agg(
+        F.max_by("counted", "arrival_seq").alias("counted"),
+        first["counted"].alias("first_counted"),
+        first["day"].alias("first_day"),
+        (first["batch_time"] == F.max("batch_time")).alias("is_new"),
     )
-    run.execute(versions, write_batch)
+    run.execute_aggregation(per_id, write_batch, large_state=True)
     return table
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.encode import with_message
 from tillbook.operators.shaping import spread
-from tillbook.schema import CHECKOUTS, TableSpec
+from tillbook.schema import CHECKOUTS, TableSpec, json_key
 from tillbook.sinks.parquet import ParquetStore
 from tillbook.sinks.table import Batch
 from tillbook.sources.topics import Topic
@@ -46,10 +46,10 @@ class Publication:
 
 
 def publish(checkouts: DataFrame, topic: Topic) -> Publication:
-    """Send every checkout that can be sent, repeats included, and return once all are delivered.
+    """Send every checkout that can be sent, repeats included, and return once each is delivered or refused.
 
     A checkout needs an id for its key, and its message must not be larger than the topic allows. Its content
-    is the consumer's business.
+    is the consumer's business. One that the topic refuses has the topic's error text as its reason.
     """
     reason = F.when(F.isnull("transaction_id"), "missing_id")
     if topic.max_message_bytes is not None:
@@ -57,7 +57,8 @@ def publish(checkouts: DataFrame, topic: Topic) -> Publication:
         reason = reason.when(size > topic.max_message_bytes, "too_large")
     sendable = with_message(spread(checkouts)).where(reason.isNull())
     unsent = with_message(checkouts).select(*checkouts.columns, reason.alias("reason"))
-    return Publication(topic.send(sendable), unsent.where(F.col("reason").isNotNull()))
+    delivered, refused = topic.send(sendable.withColumn("ticket", F.xxhash64("message_value")))
+    return Publication(delivered, unsent.where(F.col("reason").isNotNull()).unionByName(_as_checkouts(refused)))
 
 
 def keep_publishing(checkouts: DataFrame, topic: Topic, reports: ParquetStore, run: StreamRun) -> None:
@@ -71,3 +72,9 @@ def keep_publishing(checkouts: DataFrame, topic: Topic, reports: ParquetStore, r
             publish(rows, topic).report_to(reports, batch)
 
     run.execute(checkouts, write_batch)
+
+
+def _as_checkouts(refused: DataFrame) -> DataFrame:
+    fields = F.from_json("message_value", "map<string, string>")
+    columns = [fields[json_key(name)].cast(kind).alias(name) for name, kind in CHECKOUTS.columns.items()]
+    return refused.select(*columns, F.col("refusal").alias("reason"))

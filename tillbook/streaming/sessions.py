@@ -1,13 +1,14 @@
 """Shopping visits from a stream in which any record may be late.
 
 Spark's session windows need a watermark, or else emit every session with every batch. Here the sessions
-table is the state. A batch is first reduced to one span per customer and half hour, so even an account with
-most of the traffic brings no more rows to its task than the calendar has half hours.
+table is the state. A batch is first reduced to one span per customer and half hour, and meets only the stored
+sessions of the same customer and day. So even an account with most of the traffic brings no more rows to its
+task than those days have half hours.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import cents, from_cents
@@ -17,6 +18,7 @@ from tillbook.schema import TableSpec
 from tillbook.sinks.parquet import ParquetStore, ParquetTable
 from tillbook.sinks.table import Batch
 from tillbook.storage import cached
+from tillbook.streaming.days import touching_days
 from tillbook.streaming.runner import StreamRun
 
 CUSTOMER_SESSIONS = TableSpec(
@@ -28,6 +30,9 @@ CUSTOMER_SESSIONS = TableSpec(
         "record_count": "bigint",
         "total_cents": "bigint",
         "revenue": "double",
+        # Spark skips Parquet pages by dates, but not by wall-clock times.
+        "first_day": "date",
+        "last_day": "date",
     },
     keys=("customer_id", "session_start"),
 )
@@ -40,12 +45,12 @@ def keep_sessions(
 
     A late record may extend a session or unite two; the rows that this makes obsolete are deleted.
     """
-    table = store.table(CUSTOMER_SESSIONS)
+    table = store.table(CUSTOMER_SESSIONS, sorted_by="first_day")
     max_gap = max_gap_minutes * MINUTE
 
     def write_batch(purchases: DataFrame, batch: Batch) -> None:
         with cached(_spans(purchases, max_gap)) as arrived:
-            stored = table.lookup(arrived.select("customer_id")).drop("revenue")
+            stored = _within_reach(table, arrived, max_gap_minutes).select(*arrived.columns)
             spans = arrived.withColumn("is_stored", F.lit(False)).unionByName(
                 stored.withColumn("is_stored", F.lit(True))
             )
@@ -68,6 +73,20 @@ def _spans(purchases: DataFrame, max_gap: int) -> DataFrame:
     return spans.drop("stretch")
 
 
+def _within_reach(table: ParquetTable, arrived: DataFrame, max_gap_minutes: int) -> DataFrame:
+    """The stored sessions on the days on which an arrived span of their customer could join them."""
+
+    def each_day(margin_minutes: int) -> Column:
+        margin = F.make_dt_interval(mins=F.lit(margin_minutes))
+        first, last = F.to_date(F.col("session_start") - margin), F.to_date(F.col("session_end") + margin)
+        return F.explode(F.sequence(first, last)).alias("day")
+
+    touched = arrived.select("customer_id", each_day(max_gap_minutes))
+    on_those_days = touching_days(touched.select("day"), "first_day", "last_day")
+    stored = table.lookup(arrived.select("customer_id"), on_those_days)
+    return stored.select("*", each_day(0)).join(touched, touched.columns, "left_semi").drop("day").distinct()
+
+
 def _changes(spans: DataFrame, max_gap: int) -> DataFrame:
     """The sessions that hold an arrived span, and the stored sessions that they have swallowed."""
     by_start = Window.partitionBy("customer_id").orderBy("session_start", "is_stored")
@@ -88,4 +107,5 @@ def _changes(spans: DataFrame, max_gap: int) -> DataFrame:
         F.every("is_stored").alias("is_untouched"),
     )
     changed = sessions.where(F.col("is_obsolete") | ~F.col("is_untouched"))
-    return changed.withColumn("revenue", from_cents("total_cents"))
+    days = {"first_day": F.to_date("session_start"), "last_day": F.to_date("session_end")}
+    return changed.withColumns({"revenue": from_cents("total_cents"), **days})
