@@ -25,8 +25,9 @@ ODD_TEXTS = [
 ]
 # Names of the columns that the operators add or work with.
 CLASHING_NAMES = (
-    "row id tie key number rank lot digest earlier spans count token size block part turns text_hash start end signature "
-    "component fingerprint symbols rare held_out script kept reasons secrets leaks shard slot _slice _salt _key _cuts"
+    "row id tie key number rank lot digest earlier spans count token size block part turns text_hash start end "
+    "component fingerprint symbols rare held_out script kept reasons secrets leaks shard slot signature "
+    "_slice _salt _key _cuts"
 ).split()
 
 

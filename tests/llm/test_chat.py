@@ -69,8 +69,8 @@ def test_the_machine_accepts_exactly_the_valid_orders_however_they_are_split(spa
 
 
 def test_nulls_ties_and_repeated_rows(spark):
-    ordered = [(-3, "user", None), (0, "assistant", "a"), (0, "assistant", "a"), (0, "assistant", "b"), (0, "user", "a")]
-    ordered += [(5000, None, "no role"), (None, "assistant", "no number")]
+    ordered = [(-3, "user", None), (0, "assistant", "a"), (0, "assistant", "a"), (0, "assistant", "b")]
+    ordered += [(0, "user", "a"), (5000, None, "no role"), (None, "assistant", "no number")]
     audited = by_id(jobs.chat_audit(turns_of(spark, [(None, *turn) for turn in reversed(ordered)])), "conv_id")
     assert digests([turn[1:] for turn in ordered]).items() <= audited[None].items()
     assert not audited[None]["valid_order"]

@@ -104,7 +104,8 @@ def test_nothing_to_learn_from(spark):
 def test_rows_with_null_or_repeated_ids_are_all_learned_and_scored(spark):
     docs = documents(spark, ["a b", "a b", "c"], [1, 1, None])
     rows = score_documents(docs, F.col("doc_id") > 5, Training(iterations=1)).collect()
-    assert sorted((row.n_known, row.held_out, row.train_tokens) for row in rows) == [(2, False, 8), *[(3, False, 8)] * 2]
+    assert sorted(row.n_known for row in rows) == [2, 3, 3]
+    assert {(row.held_out, row.train_tokens) for row in rows} == {(False, 8)}
 
 
 def test_the_job_scores_the_sample_and_its_states_help_on_held_out_texts(spark, sample_dir, sample_texts):

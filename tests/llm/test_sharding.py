@@ -34,13 +34,15 @@ def test_places_do_not_depend_on_layout_even_with_null_and_hot_ids(spark, reques
     docs = with_clashing_columns(documents(spark, texts, ids))
 
     def places(rows):
-        return sorted(assign_shards(rows, 5, seed=3).select("shard", "slot", "row_number", "doc_id", "text", "tie").collect())
+        sharded = assign_shards(rows, 5, seed=3)
+        return sorted(sharded.select("shard", "slot", "row_number", "doc_id", "text", "tie").collect())
 
     whole = places(docs)
     request.getfixturevalue("small_slices")
     assert places(docs.repartition(7, "text")) == whole
     assert sorted(row.slot * 5 + row.shard for row in whole) == list(range(len(texts)))
-    assert Counter((row.doc_id, row.text, row.tie) for row in whole) == Counter((*row, "extra") for row in zip(ids, texts))
+    assert Counter((row.doc_id, row.text) for row in whole) == Counter(zip(ids, texts))
+    assert {row.tie for row in whole} == {"extra"}
     numbered = [row.doc_id for row in sorted(whole, key=lambda row: row.row_number)]
     assert numbered == sorted(ids, key=lambda key: -1000 if key is None else key)
 
