@@ -86,31 +86,28 @@ def format_conversations(
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     There is one row for each ``conv_id`` and ``part``, a stretch of ``turns_per_part`` turn numbers, so that no task
-    has to hold a huge conversation. The machine's state passes from part to part. The columns are ``n_turns``,
-    ``segments`` (``text``, ``loss``), ``formatted`` (the segments joined) and ``violations``: the turns that may not
-    follow the one before, plus one if the conversation ends in this part and may not end so.
+    has to hold a huge conversation. The machine's state passes from part to part. The columns are ``is_whole``
+    (it is the only part), ``n_turns``, ``segments`` (``text``, ``loss``), ``formatted`` (the segments joined) and
+    ``violations``: the turns that may not follow the one before, plus one if the conversation ends here and may not.
 
     No turn is dropped, however long, misplaced or repeated. A null text or role is empty, and an undeclared role is a
     violation without loss. Null turn numbers come last. Ties are in order of role, then of text. Rows with a null
     ``conv_id`` form one conversation.
     """
     part = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(2**63 - 1))
-    turns = turns.select("conv_id", part.alias("part"), "turn", *(text_of(c).alias(c) for c in ("role", "text")))
-    by_part = turns.groupBy("conv_id", "part")
+    # As fields of one key, nulls match each other, and the join needs no second shuffle of the texts.
+    key = F.struct("conv_id", part.alias("part")).alias("key")
+    by_part = turns.select(key, "turn", *(text_of(name).alias(name) for name in ("role", "text"))).groupBy("key")
     parts = by_part.agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
-    in_order = Window.partitionBy("conv_id").orderBy("part")
+    in_order = Window.partitionBy("key.conv_id").orderBy("key.part")
     borders = by_part.agg(F.max(F.struct("turn", "role"))["role"].alias("exit")).select(
-        F.col("conv_id").alias("of_conv"),
-        F.col("part").alias("of_part"),
-        F.lag("exit").over(in_order).alias("entry"),
-        F.lead("part").over(in_order).isNull().alias("is_last"),
+        "key", F.lag("exit").over(in_order).alias("entry"), F.lead("exit").over(in_order).isNull().alias("is_last")
     )
-    same_part = F.col("conv_id").eqNullSafe(F.col("of_conv")) & (F.col("part") == F.col("of_part"))
     return (
-        parts.join(borders, same_part)
+        parts.join(borders, "key")
         .select(
-            "conv_id",
-            "part",
+            "key.*",
+            (F.col("entry").isNull() & F.col("is_last")).alias("is_whole"),
             F.size("turns").cast("long").alias("n_turns"),
             _violations(F.col("turns.role"), F.col("entry"), F.col("is_last"), template).alias("violations"),
             flat_map(F.col("turns"), lambda turn: _emit(turn["role"], turn["text"], template)).alias("segments"),
