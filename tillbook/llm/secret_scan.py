@@ -12,6 +12,7 @@ import re
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,7 +72,7 @@ def find_secrets(
     order of start, then of kind, and those of different kinds may overlap. The allow-list never removes a base finding.
     A null or empty text has none. Each row is scanned whole and on its own, repeated rows too.
     """
-    return with_computed_once(docs, "secrets", let(text_of(text), lambda own: _secrets(own, classes, allow_list)))
+    return with_computed_once(docs, "secrets", _secrets_of(text, tuple(classes), tuple(allow_list)))
 
 
 def mask_secrets(
@@ -87,11 +88,9 @@ def mask_secrets(
     def value_span(secret: Column) -> Column:
         return F.struct(secret["value_start"].alias("start"), secret["end"].alias("end"))
 
-    def masked(own: Column) -> Column:
-        values = F.transform(_secrets(own, classes, allow_list), value_span)
-        return let(values, lambda spans: replace_spans(own, spans, mask))
-
-    return with_computed_once(docs, text, F.when(F.col(text).isNotNull(), let(text_of(text), masked)))
+    values = F.transform(_secrets_of(text, tuple(classes), tuple(allow_list)), value_span)
+    masked = let(values, lambda spans: F.when(F.size(spans) > 0, replace_spans(text_of(text), spans, mask)))
+    return with_computed_once(docs, text, F.coalesce(masked, F.col(text)))
 
 
 def peak_entropy(value: Column, characters: CharacterClass) -> Column:
@@ -129,6 +128,12 @@ def _add_at(counts: Column, at: Column, change: int) -> Column:
     return F.concat(F.slice(counts, 1, at), F.array(counts[at] + change), F.slice(counts, at + 2, F.size(counts)))
 
 
+@cache
+def _secrets_of(text: str, classes: tuple[CharacterClass, ...], allow_list: tuple[str, ...]) -> Column:
+    """The findings in a column. Building the expression takes longer than scanning a small table does."""
+    return let(text_of(text), lambda own: _secrets(own, classes, allow_list))
+
+
 def _secrets(text: Column, classes: Sequence[CharacterClass], allow_list: Sequence[str]) -> Column:
     kinds = [*BASE_KINDS, *(characters.kind for characters in classes)]
     allowed = "|".join(rf"\A(?:{pattern})\z" for pattern in allow_list) or "(?!)"
