@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import plain_python
 from tests.support import add_file, dicts, frame, read_table, transaction, tuples, uuid_of
@@ -88,9 +89,9 @@ def test_a_message_that_the_topic_would_refuse_is_reported_and_the_rest_is_sent(
 def test_kafka_rows_carry_a_transaction_there_and_back(spark):
     """No broker runs here, so the test adds the columns that one would."""
     checkout = transaction(product_name="🎁", transaction_date=datetime(2025, 3, 30, 2, 30))
-    sent = to_kafka(with_message(frame(spark, [checkout], CHECKOUTS)), b"mark")
+    sent = to_kafka(with_message(frame(spark, [checkout], CHECKOUTS)).withColumn("ticket", F.lit(-7)), b"mark")
     assert dicts(sent.select("key", "headers")) == [
-        {"key": uuid_of(1), "headers": [{"key": "publication", "value": b"mark"}]}
+        {"key": uuid_of(1), "headers": [{"key": "publication", "value": b"mark"}, {"key": "ticket", "value": b"-7"}]}
     ]
     received = from_kafka(
         sent.selectExpr(
@@ -118,6 +119,7 @@ def test_an_address_chooses_the_kind_of_topic():
     assert open_topic("kafka://a:9092,b:9092") == KafkaTopic("a:9092,b:9092", "financial_transaction")
     assert open_topic("kafka://a:9092/sales") == KafkaTopic("a:9092", "sales")
     assert open_topic("kafka://a:9092", {"kafka.acks": "all"}).options == {"kafka.acks": "all"}
+    assert open_topic("kafka://a:9092", {"kafka.max.request.size": "5001024"}).max_message_bytes == 5_000_000
     assert open_topic("lines:hdfs:///inbox") == LinesTopic("hdfs:///inbox")
     assert open_topic("hdfs:///archive") == ParquetTopic("hdfs:///archive")
 
