@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.wallclock import MINUTE, day_of, micros
 from tillbook.operators.components import connected_components
-from tillbook.operators.lookups import Lookup
+from tillbook.operators.lookups import Lookup, Salts
 from tillbook.operators.ordered import with_previous
 from tillbook.operators.pairs import shared_pairs
 from tillbook.storage import materialize
@@ -26,18 +26,16 @@ def bought_together(transactions: DataFrame) -> DataFrame:
     items = purchases(transactions).select("customer_id", day_of(), "product_id")
     items = materialize(items.toDF("owner", "basket", "item").distinct())
     buyers = materialize(items.groupBy("item").agg(F.count_distinct("owner").alias("buyers")))
-    return (
-        shared_pairs(items)
-        .toDF("product_a", "product_b", "customer_count")
-        .join(buyers.toDF("product_a", "buyers_a"), "product_a")
-        .join(buyers.toDF("product_b", "buyers_b"), "product_b")
-        .select(
-            "product_a",
-            "product_b",
-            "customer_count",
-            (F.col("customer_count") / F.col("buyers_a")).alias("share_of_a"),
-            (F.col("customer_count") / F.col("buyers_b")).alias("share_of_b"),
-        )
+    pairs = shared_pairs(items).toDF("product_a", "product_b", "customer_count")
+    for side, other in (("a", "b"), ("b", "a")):
+        best_sellers = Salts.of(items.select(F.col("item").alias(f"product_{side}")))
+        pairs = best_sellers.join(pairs, buyers.toDF(f"product_{side}", f"buyers_{side}"), salt=f"product_{other}")
+    return pairs.select(
+        "product_a",
+        "product_b",
+        "customer_count",
+        (F.col("customer_count") / F.col("buyers_a")).alias("share_of_a"),
+        (F.col("customer_count") / F.col("buyers_b")).alias("share_of_b"),
     )
 
 

@@ -51,13 +51,16 @@ class Salts:
         salt = F.coalesce(F.pmod(F.xxhash64(*by), "_salts") + 1, F.lit(0))
         return join_bounded(rows, self._hot, self._keys).withColumn(SALT, salt).drop("_salts")
 
-    def join(self, rows: DataFrame, table: DataFrame, how: str = "inner", *, salt: str) -> DataFrame:
-        """``rows.join(table, keys, how)`` for an inner, left, left semi or left anti join."""
+    def join(
+        self, rows: DataFrame, table: DataFrame, how: str = "inner", *, salt: str, also_on: Sequence[str] = ()
+    ) -> DataFrame:
+        """An inner, left, left semi or left anti join on the keys, and on any further columns ``also_on``."""
+        keys = [*self._keys, *also_on]
         if self._hot is None:
-            return rows.join(table, self._keys, how)
+            return rows.join(table, keys, how)
         salts = F.coalesce(F.sequence(F.lit(1), "_salts"), F.array(F.lit(0)))
         copied = join_bounded(table, self._hot, self._keys).withColumn(SALT, F.explode(salts)).drop("_salts")
-        return self.deal(rows, salt).join(copied, [*self._keys, SALT], how).drop(SALT)
+        return self.deal(rows, salt).join(copied, [*keys, SALT], how).drop(SALT)
 
 
 class Lookup:

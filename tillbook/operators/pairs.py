@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.lookups import Lookup
+from tillbook.operators.lookups import Lookup, Salts
 from tillbook.operators.ranking import latest_per_key
 from tillbook.storage import materialize
 
@@ -58,8 +58,8 @@ def _with_bulk_support(pairs: DataFrame, items: DataFrame, bulk_owners: DataFram
     with_a = baskets.join(bulk_owners, ["owner", "item"], "left_semi").toDF("owner", "item_a", "baskets_a")
     with_b = baskets.toDF("owner", "item_b", "baskets_b")
     supports = F.when(F.arrays_overlap("baskets_a", "baskets_b"), 1).otherwise(0)
-    return (
-        pairs.join(with_a, "item_a", "left")
-        .join(with_b, ["owner", "item_b"], "left")
-        .select("item_a", "item_b", (F.col("owner_count") + supports).alias("owner_count"))
-    )
+    # A best seller is in very many pairs, on either side.
+    hot_a, hot_b = (Salts.of(items.select(F.col("item").alias(side))) for side in ("item_a", "item_b"))
+    one_side = hot_a.join(pairs, with_a, "left", salt="item_b")
+    both = hot_b.join(one_side, with_b, "left", salt="item_a", also_on=["owner"])
+    return both.select("item_a", "item_b", (F.col("owner_count") + supports).alias("owner_count"))
