@@ -11,7 +11,7 @@ from tillbook.operators.decode import decode_documents
 from tillbook.operators.encode import transaction_json
 from tillbook.operators.ranking import latest_per_key
 from tillbook.operators.shaping import spread
-from tillbook.operators.totals import TARGET_KEYS, tally_all
+from tillbook.operators.totals import TARGET_KEYS, tally_all, with_bigint_cents
 from tillbook.operators.validate import complete
 from tillbook.schema import FIELDS
 
@@ -20,7 +20,7 @@ def totals_against_table(records: DataFrame) -> DataFrame:
     """Per revenue key, all deliveries, as the totals count them, against only each id's last one."""
 
     def counted(rows: DataFrame, side: str) -> DataFrame:
-        tallies = tally_all(rows).select(*TARGET_KEYS, "record_count", "total_cents")
+        tallies = with_bigint_cents(tally_all(rows)).select(*TARGET_KEYS, "record_count", "total_cents")
         return tallies.toDF(*TARGET_KEYS, f"{side}_count", f"{side}_cents")
 
     deliveries = complete(records)
@@ -36,7 +36,7 @@ def served_totals_against_table(listing: DataFrame, transactions: DataFrame) ->
     toward its day and month only.
     """
     served = listing.select(*TARGET_KEYS, cents().alias("stored_cents"))
-    recomputed = tally_all(transactions).where("row_key IS NOT NULL")
+    recomputed = with_bigint_cents(tally_all(transactions)).where("row_key IS NOT NULL")
     difference = F.zeroifnull("stored_cents") - F.zeroifnull("total_cents")
     status = (
         F.when(F.isnull("stored_cents"), "missing_total")

@@ -126,6 +126,11 @@ def with_total(tallies: DataFrame) -> DataFrame:
     return tallies.withColumn("total_sales", total)
 
 
+def with_bigint_cents(tallies: DataFrame) -> DataFrame:
+    """The tallies with ``total_cents`` as reports show it. A sum that does not fit a bigint is an error."""
+    return tallies.withColumn("total_cents", F.col("total_cents").cast("bigint"))
+
+
 def check_balance(tallies: DataFrame) -> None:
     """Raise ``UnbalancedTotalsError`` unless the three grains add up to the same rows and cents."""
     sums = {grain.table.name: (0, 0) for grain in GRAINS}

@@ -34,8 +34,8 @@ def sales_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the category, day and month totals in one pass, and fail unless they balance in cents."""
     tallies = materialize(totals.tally_all(complete(Inputs(spark, data_dir).records())))
     totals.check_balance(tallies)
-    total_cents = F.col("total_cents").cast("bigint")
-    return totals.with_total(tallies).select(*totals.TARGET_KEYS, "record_count", total_cents, "total_sales")
+    report = totals.with_bigint_cents(totals.with_total(tallies))
+    return report.select(*totals.TARGET_KEYS, "record_count", "total_cents", "total_sales")
 
 
 def sales_fold_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
