@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.lookups import Lookup
-from tillbook.operators.shaping import in_few_files
+from tillbook.operators.shaping import files_for, in_few_files
 from tillbook.storage import materialize
 
 
@@ -18,13 +18,13 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
     """Each linked ``node`` with its ``component``, the smallest node that it is connected to."""
     ends = (F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low"))
     edges = materialize(links.select(*ends).where("high != low"))
-    count = edges.count()
+    files = files_for(edges)
     while True:
-        nodes = Lookup(in_few_files(_neighbour_ranges(edges), count))
+        nodes = Lookup(in_few_files(_neighbour_ranges(edges), files))
         # In a forest of stars, a node that has a smaller neighbour has no other one.
         if nodes.rows.where("lowest < node AND lowest != highest").isEmpty():
             return nodes.rows.select("node", F.least("node", "lowest").alias("component"))
-        edges = materialize(in_few_files(_small_star(_large_star(edges, nodes)), count))
+        edges = materialize(in_few_files(_small_star(_large_star(edges, nodes)), files))
 
 
 def _neighbour_ranges(edges: DataFrame) -> DataFrame:

@@ -22,11 +22,15 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores(rows)) if is_lopsided(rows) else rows
 
 
-def in_few_files(rows: DataFrame, about: int) -> DataFrame:
-    """Gather the narrow rows of a shuffle, ``about`` so many, if each partition would make only a tiny file."""
-    files = about // _LEAST_ROWS_PER_FILE + 1
-    is_scattered = 10 * files < int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(files) if is_scattered else rows
+def in_few_files(rows: DataFrame, files: int) -> DataFrame:
+    """Gather the rows of a shuffle for ``files`` files, if its partitions would write several times as many."""
+    is_scattered = 4 * files < int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(files, 1)) if is_scattered else rows
+
+
+def files_for(stored: DataFrame) -> int:
+    """How many files suit a narrow table with about as many rows as ``stored``."""
+    return stored.count() // _LEAST_ROWS_PER_FILE + 1
 
 
 def has_few_tasks(rows: DataFrame) -> bool:
