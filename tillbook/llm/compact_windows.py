@@ -43,11 +43,11 @@ class Tokens(NamedTuple):
         """One token for each run of ``length`` of these within a text."""
         counts = np.maximum(np.diff(self.offsets) - length + 1, 0)
         first = ranges(self.offsets[:-1], counts)
-        rolled = np.zeros(max(len(self.hashes) - length + 1, 0), np.uint64)
-        for shift in range(length):
-            rolled *= _GOLDEN_RATIO
-            rolled += self.hashes[shift : shift + len(rolled)]
-        return Tokens(mix(rolled[first]), offsets_of(counts), self.starts[first], self.ends[first + length - 1])
+        # The hash of a run is a polynomial in those of its tokens, and so a scaled difference of two prefix sums.
+        powers, inverses = (np.cumprod(np.full(len(self.hashes), pow(_GOLDEN_RATIO, n, 2**64), "u8")) for n in (1, -1))
+        prefixes = np.cumsum(np.insert(self.hashes * powers, 0, 0))
+        rolled = (prefixes[first + length] - prefixes[first]) * inverses[first]
+        return Tokens(mix(rolled), offsets_of(counts), self.starts[first], self.ends[first + length - 1])
 
     def found_in(self, others: Tokens) -> np.ndarray:
         """Whether each token of the i-th text also occurs in the i-th text of ``others``."""

@@ -8,19 +8,21 @@ import numpy as np
 import pyarrow as pa
 
 from tillbook.llm.compact_windows import Tokens
-from tillbook.llm.ragged import count_true, offsets_of, owners_of, pack_lists
+from tillbook.llm.ragged import count_true, offsets_of, owners_of, pack_lists, ranges, unpack_lists
 
 _PASSAGES = "array<struct<start long, end long, source_start long, source_end long, similarity double>>"
 _RUNS = "array<struct<signature long, start long, end long>>"
 SCHEMA = f"passages {_PASSAGES}, open_runs {_RUNS}, source_runs {_RUNS}"
 
 
-def check_candidates(own: Tokens, source: Tokens, width: int, threshold: float) -> dict[str, pa.Array]:
+def check_candidates(
+    own: Tokens, source: Tokens, contested: pa.Array, width: int, threshold: float
+) -> dict[str, pa.Array]:
     """Compare the i-th text of ``own`` with the i-th of ``source``, and return the columns of ``SCHEMA``.
 
-    ``passages`` have ``width`` tokens or more on both sides. ``open_runs`` are the runs of ``width`` tokens that the
-    source does not explain, so that a third text may still share them. ``source_runs`` are the source's copies of
-    those, if any.
+    ``passages`` have ``width`` tokens or more on both sides. ``open_runs`` are the ``contested`` runs of ``width``
+    tokens that the source does not explain, so that a third text may still share them. ``source_runs`` are the
+    source's copies of those, if any.
     """
     shared = own.found_in(source)
     candidates, bounds, similarities = [], [], []
@@ -46,7 +48,8 @@ def check_candidates(own: Tokens, source: Tokens, width: int, threshold: float)
 
     own_runs, source_runs = own.runs(width), source.runs(width)
     first_tokens = np.arange(len(own_runs.hashes)) + (own.offsets - own_runs.offsets)[owners_of(own_runs.offsets)]
-    open_runs = _select(own_runs, ~(own_runs.found_in(source_runs) & covered[first_tokens]))
+    is_explained = own_runs.found_in(source_runs) & covered[first_tokens]
+    open_runs = _select(own_runs, _within(contested, own_runs.offsets) & ~is_explained)
     return {
         "passages": pack_lists(passages, np.searchsorted(candidates, np.arange(len(own.offsets)))),
         "open_runs": _as_lists(open_runs),
@@ -58,6 +61,9 @@ def _passages(
     own: np.ndarray, source: np.ndarray, shared: np.ndarray, width: int, threshold: float
 ) -> Iterator[tuple[slice, slice, float]]:
     """Stretches of ``own`` that are similar to one of ``source``. One that is not is cut at its widest gap."""
+    if len(own) >= width and np.array_equal(own, source):
+        yield slice(0, len(own)), slice(0, len(own)), 1.0
+        return
     pending = [shared]
     while pending:
         places = pending.pop()
@@ -89,6 +95,16 @@ def _best_partner(passage: np.ndarray, source: np.ndarray, threshold: float) ->
     return partner, common / (len(wanted) + len(chosen) - common)
 
 
+def _within(intervals: pa.Array, offsets: np.ndarray) -> np.ndarray:
+    """Whether each place of the i-th sequence lies between a pair of bounds of the i-th list."""
+    bounds, list_offsets = unpack_lists(intervals)
+    owners = owners_of(list_offsets)
+    begins, ends = np.clip(offsets[owners] + bounds, offsets[owners], offsets[owners + 1]).reshape(-1, 2).T
+    inside = np.zeros(offsets[-1], bool)
+    inside[ranges(begins, ends - begins)] = True
+    return inside
+
+
 def _select(tokens: Tokens, chosen: np.ndarray) -> Tokens:
     offsets = offsets_of(count_true(chosen, tokens.offsets))
     return Tokens(tokens.hashes[chosen], offsets, tokens.starts[chosen], tokens.ends[chosen])

@@ -2,10 +2,11 @@
 
 1. Each text gives its compact windows (``tillbook.llm.compact_windows``), joined across the hash functions of a band.
 2. A window is linked to the first window of the corpus with its signature. A passage that a million documents share
-   thus gives a million links and not all pairs. Overlapping links between two documents merge into one candidate.
+   thus gives a million links and not all pairs. Overlapping links between two documents merge into one candidate
+   (``tillbook.llm.passage_candidates``).
 3. Both sides of each candidate are fetched and compared exactly (``tillbook.llm.passage_check``).
-4. A first window may share only part of a passage, and so hide that two later documents share all of it. What the
-   source of a candidate leaves unexplained is therefore matched again, word for word. No verbatim repeat is missed.
+4. A first window may share only part of a passage, and so hide that two later documents share all of it. The few
+   passages to which that may have happened are matched again, word for word. No verbatim repeat is missed.
 """
 
 from __future__ import annotations
@@ -15,15 +16,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.columns import text_of, with_arrow_columns
 from tillbook.llm.compact_windows import Tokens, joined_windows
+from tillbook.llm.passage_candidates import PACKING, merge_links
 from tillbook.llm.passage_check import SCHEMA, check_candidates
 from tillbook.llm.passes import map_slices, settle
 from tillbook.llm.spans import replace_spans
 from tillbook.operators.lookups import SALT, Salts
+from tillbook.operators.shaping import in_few_files
 
 # The share of the documents in which hot signatures are looked for. It only steers the work.
 HOT_SAMPLE_RATE = 0.005
@@ -62,24 +65,28 @@ def find_repeats(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY, *
 
     The columns are ``doc_id``, ``text_hash``, ``start``, ``end``, ``source_doc_id``, ``source_start``, ``source_end``
     and ``similarity``. Positions count code points from 0, and passages with different sources may overlap. Texts are
-    searched whole. Null and short texts and rows without an id give nothing. Rows with the same id are never matched with
-    each other; ``text_hash`` tells their texts apart, and repeated rows count once.
+    searched whole. Null and short texts and rows without an id give nothing. Rows with the same id are never matched
+    with each other; ``text_hash`` tells their texts apart, and repeated rows count once.
     """
     texts = docs.where(F.col("doc_id").isNotNull()).select(text_of(text).alias("text"), "doc_id")
+    files = texts.rdd.getNumPartitions()
     hot = Salts(_windows(texts.sample(HOT_SAMPLE_RATE, seed=1), similarity).select("signature"))
-    candidates = settle(_merge_overlaps(_link_to_first(_windows(texts, similarity), hot)))
+    links = _link_to_first(_windows(texts, similarity), hot, files)
+    candidates = settle(in_few_files(_candidates(links, similarity.bands), files))
 
-    def check(own: pa.Array, source: pa.Array) -> dict[str, pa.Array]:
+    def check(own: pa.Array, source: pa.Array, contested: pa.Array) -> dict[str, pa.Array]:
         sides = (Tokens.of(side, similarity.shingle_words) for side in (own, source))
-        return check_candidates(*sides, similarity.width, similarity.threshold)
+        return check_candidates(*sides, contested, similarity.width, similarity.threshold)
 
-    checked = with_arrow_columns(_with_texts(candidates, texts), check, SCHEMA, F.col("own"), F.col("source"))
-    checked = settle(checked.drop("own", "source"))
+    inputs = ("own", "source", "contested")
+    checked = with_arrow_columns(_with_texts(candidates, texts), check, SCHEMA, *map(F.col, inputs))
+    checked = settle(in_few_files(checked.drop(*inputs), files))
     found = checked.withColumn("passage", F.explode("passages"))
     origins = {"start": "start", "end": "start", "source_start": "source_start", "source_end": "source_start"}
     passages = found.withColumns({name: F.col(origin) + F.col("passage")[name] for name, origin in origins.items()})
     passages = passages.withColumn("similarity", F.col("passage.similarity")).select(*_PASSAGE_COLUMNS)
-    return _outermost(passages.union(_verbatim_repeats(checked).select(*_PASSAGE_COLUMNS)))
+    verbatim = _verbatim_repeats(checked, files).select(*_PASSAGE_COLUMNS)
+    return in_few_files(_outermost(passages.union(verbatim)), files)
 
 
 def remove_repeats(docs: DataFrame, repeats: DataFrame, *, text: str = "text") -> DataFrame:
@@ -94,27 +101,25 @@ def remove_repeats(docs: DataFrame, repeats: DataFrame, *, text: str = "text") -
 
 
 def _windows(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each group of passages with one ``signature``, and the stretch of its document that they cover."""
+    """Each group of ``passages`` with one ``signature``, and the ``span`` that they cover, as packed intervals."""
 
     def expand(values: pa.Array, ids: pa.Array) -> Iterator[dict[str, pa.Array | np.ndarray]]:
         tokens = Tokens.of(values, similarity.shingle_words)
         for seeds in np.arange(similarity.bands * similarity.hashes_per_band).reshape(similarity.bands, -1).tolist():
             signatures, first, last = joined_windows(tokens, similarity.width, seeds)
+            owners = np.searchsorted(tokens.offsets, first, "right") - 1
+            origins = tokens.offsets[owners]
             yield {
                 "signature": signatures.view(np.int64),
-                "doc_id": ids.take(np.searchsorted(tokens.offsets, first, "right") - 1),
-                "span": tokens.starts[first] << 32 | tokens.ends[last + similarity.width - 1],
+                "doc_id": ids.take(owners),
+                "span": tokens.starts[first] * PACKING + tokens.ends[last + similarity.width - 1],
+                "passages": (first - origins) * PACKING + last + 1 - origins,
             }
 
-    return map_slices(texts, expand, f"signature long, doc_id {dict(texts.dtypes)['doc_id']}, span long")
+    return map_slices(texts, expand, f"signature long, doc_id {dict(texts.dtypes)['doc_id']}, span long, passages long")
 
 
-def _span(start: Column, end: Column) -> Column:
-    """Two positions in one number, which keeps the rows of the largest shuffle narrow."""
-    return F.shiftleft(start.cast("long"), 32) + end
-
-
-def _link_to_first(windows: DataFrame, hot: Salts) -> DataFrame:
+def _link_to_first(windows: DataFrame, hot: Salts, files: int) -> DataFrame:
     """Each window but the first of its signature, with that first one as its source."""
     in_order = Window.partitionBy("signature", SALT).orderBy("doc_id", "span")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -122,32 +127,24 @@ def _link_to_first(windows: DataFrame, hot: Salts) -> DataFrame:
         {"source_doc_id": F.first("doc_id").over(so_far), "source_span": F.first("span").over(so_far)}
     )
     is_later = (F.col("doc_id") != F.col("source_doc_id")) | (F.col("span") != F.col("source_span"))
-    shared = settle(led.where(is_later | (F.col(SALT) > 0)))
+    shared = settle(in_few_files(led.where(is_later | (F.col(SALT) > 0)), files))
     # Each salt of a hot signature has found its own first window. There are few of these.
     source = F.struct("source_doc_id", "source_span")
     firsts = shared.where(F.col(SALT) > 0).groupBy("signature").agg(F.min(source).alias("first"))
     linked = shared.join(F.broadcast(firsts), "signature", "left").withColumns(
         {name: F.coalesce(F.col("first")[name], name) for name in ("source_doc_id", "source_span")}
     )
-    positions = {}
-    for side in ("", "source_"):
-        positions[f"{side}start"] = F.shiftright(f"{side}span", 32).cast("int")
-        positions[f"{side}end"] = F.col(f"{side}span").bitwiseAND(2**32 - 1).cast("int")
-    return linked.where(is_later).withColumns(positions)
+    return linked.where(is_later)
 
 
-def _merge_overlaps(links: DataFrame, *apart_by: str) -> DataFrame:
-    """One row for each stretch of a document that its links to one source cover without a gap."""
-    pair = ["doc_id", "source_doc_id", *apart_by]
-    links = links.select(*pair, "start", "end", "source_start", "source_end")
-    in_order = Window.partitionBy(*pair).orderBy("start", "end")
-    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    stretches = links.withColumn("opens", F.col("start") > reached).withColumn(
-        "stretch", F.count_if("opens").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    hull = [F.min(name).alias(name) for name in ("start", "source_start")]
-    hull += [F.max(name).alias(name) for name in ("end", "source_end")]
-    return stretches.groupBy(*pair, "stretch").agg(*hull).drop("stretch")
+def _candidates(links: DataFrame, bands: int) -> DataFrame:
+    """See ``merge_links``. A document's length bounds its links, since each of its windows has one at most."""
+    own_links = F.collect_list(F.struct("span", "passages", "source_doc_id", "source_span")).alias("links")
+    by_document = links.repartition("doc_id").groupBy("doc_id").agg(own_links).select("links", "doc_id")
+    id_type = dict(links.dtypes)["doc_id"]
+    sides = [f"{side}doc_id {id_type}, {side}start int, {side}end int" for side in ("", "source_")]
+    schema = ", ".join([*sides, "contested array<long>"])
+    return map_slices(by_document, lambda lists, doc_ids: [merge_links(lists, doc_ids, bands)], schema)
 
 
 def _with_texts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
@@ -165,7 +162,7 @@ def _with_texts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     return both.withColumn("source", F.when(F.col("doc_id") != F.col("source_doc_id"), F.col("source")).otherwise(""))
 
 
-def _verbatim_repeats(checked: DataFrame) -> DataFrame:
+def _verbatim_repeats(checked: DataFrame, files: int) -> DataFrame:
     """The passages that the open runs of different documents share."""
 
     def runs(column: str, side: str) -> DataFrame:
@@ -174,13 +171,25 @@ def _verbatim_repeats(checked: DataFrame) -> DataFrame:
             "run.signature",
             F.col(f"{side}doc_id").alias("doc_id"),
             F.col(f"{side}text_hash").alias("text_hash"),
-            _span(origin + F.col("run.start"), origin + F.col("run.end")).alias("span"),
+            ((origin + F.col("run.start")) * PACKING + origin + F.col("run.end")).alias("span"),
         )
 
     windows = runs("open_runs", "").union(runs("source_runs", "source_"))
-    links = _link_to_first(windows, Salts.of(windows.select("signature"))).where("doc_id != source_doc_id")
-    aligned = links.withColumn("shift", F.col("start") - F.col("source_start"))
-    return _merge_overlaps(aligned, "text_hash", "shift").withColumn("similarity", F.lit(1.0))
+    hot = Salts.of(windows.select("signature"))
+    links = _link_to_first(windows, hot, files).where("doc_id != source_doc_id")
+    for side in ("", "source_"):
+        span = F.col(f"{side}span")
+        links = links.withColumns({f"{side}start": F.expr(f"{side}span div {PACKING}"), f"{side}end": span % PACKING})
+
+    # Runs that overlap and lie equally far from their copies are one passage.
+    alignment = ["doc_id", "text_hash", "source_doc_id", F.col("start") - F.col("source_start")]
+    in_order = Window.partitionBy(*alignment).orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opened = links.repartition("doc_id").withColumn("opens", F.col("start") > reached)
+    stretches = opened.withColumn("stretch", F.count_if("opens").over(in_order))
+    hull = [F.min(name).alias(name) for name in ("start", "source_start")]
+    hull += [F.max(name).alias(name) for name in ("end", "source_end")]
+    return stretches.groupBy(*alignment, "stretch").agg(*hull).withColumn("similarity", F.lit(1.0))
 
 
 def _outermost(passages: DataFrame) -> DataFrame:
