@@ -19,6 +19,7 @@ from tillbook.llm.pigeonhole import BITS, ProbePlan, bit_agreement, block_histog
 from tillbook.llm.ragged import unpack_lists
 from tillbook.operators.components import connected_components
 from tillbook.operators.lookups import Lookup
+from tillbook.operators.shaping import files_for, in_few_files
 from tillbook.storage import materialize
 
 # About so many probes meet about so many fingerprints at a time.
@@ -52,7 +53,7 @@ def hamming_components(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         yield _link_columns(forests)
 
     tiles = _tiles(map_slices(fingerprints, entries, "bucket long, fingerprint long, is_probe boolean"))
-    links = _contract(materialize(map_slices(tiles, verify, _LINKS)))
+    links = _contract(materialize(in_few_files(map_slices(tiles, verify, _LINKS), files_for(fingerprints))))
     return connected_components(links, "node", "root").withColumnRenamed("node", "fingerprint")
 
 

@@ -19,6 +19,7 @@ from tillbook.llm.ragged import offsets_of, owners_of, pack_lists, ranges
 from tillbook.llm.words import split_words
 from tillbook.operators.lookups import Salts
 from tillbook.operators.ranking import top_per_group
+from tillbook.operators.shaping import files_for, in_few_files
 from tillbook.storage import materialize
 
 SHINGLE_WORDS = 4
@@ -49,9 +50,10 @@ def group_near_duplicates(
     group without any id has a null ``component_id``.
     """
     members = _members(docs.select("doc_id", F.col(text).alias("text")), shingle_words, max_distance)
-    firsts = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    files = files_for(members)
+    firsts = in_few_files(members.groupBy("component").agg(F.min("doc_id").alias("component_id")), files)
     named = Salts.of(members.select("component")).join(members, materialize(firsts), salt="doc_id")
-    return named.select("doc_id", "fingerprint", "component_id")
+    return in_few_files(named.select("doc_id", "fingerprint", "component_id"), files)
 
 
 def drop_near_duplicates(
@@ -76,10 +78,10 @@ def _row_key(doc_id: Column, text: str) -> Column:
 def _members(rows: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """``rows`` without their text, with ``fingerprint`` and ``component``."""
     printed = materialize(with_fingerprints(rows, shingle_words=shingle_words).drop("text"))
-    fingerprints = printed.select("fingerprint")
-    components = hamming_components(materialize(fingerprints.distinct()), max_distance)
+    fingerprints, files = printed.select("fingerprint"), files_for(printed)
+    components = hamming_components(materialize(in_few_files(fingerprints.distinct(), files)), max_distance)
     linked = Salts.of(fingerprints).join(printed, components, "left", salt="doc_id")
-    return materialize(linked.withColumn("component", F.coalesce("component", "fingerprint")))
+    return materialize(in_few_files(linked.withColumn("component", F.coalesce("component", "fingerprint")), files))
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
