@@ -9,7 +9,8 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashing_columns, words_of
 from tillbook.llm import jobs, substrings
-from tillbook.llm.compact_windows import Tokens, compact_windows, joined_windows, mix
+from tillbook.llm.compact_windows import Tokens, compact_windows, joined_windows
+from tillbook.llm.hashing import mix
 from tillbook.llm.substrings import Similarity, find_repeats, remove_repeats
 
 

@@ -15,10 +15,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tillbook.llm.hashing import GOLDEN_RATIO, hash_strings, mix
 from tillbook.llm.ragged import offsets_of, owners_of, ranges
 from tillbook.llm.words import split_words
 
-_GOLDEN_RATIO = 0x9E3779B97F4A7C15
 _LOW_HALF = 2**32 - 1
 # Multiplying by the first scatters positions evenly over 32 bits, and the second undoes that.
 _SCATTER = 0x9E3779B1
@@ -37,14 +37,14 @@ class Tokens(NamedTuple):
     def of(cls, texts: pa.Array, shingle_words: int) -> Tokens:
         """The shingles of texts. Case and punctuation matter, and the kind of white space does not."""
         words = split_words(texts)
-        return cls(words.hashes(), words.offsets, *words.spans()).runs(shingle_words)
+        return cls(hash_strings(words.values), words.offsets, *words.spans()).runs(shingle_words)
 
     def runs(self, length: int) -> Tokens:
         """One token for each run of ``length`` of these within a text."""
         counts = np.maximum(np.diff(self.offsets) - length + 1, 0)
         first = ranges(self.offsets[:-1], counts)
         # The hash of a run is a polynomial in those of its tokens, and so a scaled difference of two prefix sums.
-        powers, inverses = (np.cumprod(np.full(len(self.hashes), pow(_GOLDEN_RATIO, n, 2**64), "u8")) for n in (1, -1))
+        powers, inverses = (np.cumprod(np.full(len(self.hashes), pow(GOLDEN_RATIO, n, 2**64), "u8")) for n in (1, -1))
         prefixes = np.cumsum(np.insert(self.hashes * powers, 0, 0))
         rolled = (prefixes[first + length] - prefixes[first]) * inverses[first]
         return Tokens(mix(rolled), offsets_of(counts), self.starts[first], self.ends[first + length - 1])
@@ -63,19 +63,11 @@ class Windows(NamedTuple):
     right: np.ndarray
 
 
-def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
-    """One of a family of hash functions on 64 bits: the output function of the SplitMix64 generator."""
-    values = values + (seed + 1) * _GOLDEN_RATIO % 2**64
-    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        values ^= values >> shift
-        values *= factor
-    return values ^ values >> 31
-
-
 def compact_windows(hashes: np.ndarray, offsets: np.ndarray, width: int) -> Windows:
     """The nodes of each text's Cartesian tree whose subtrees have ``width`` tokens or more, built level by level."""
     # The position in the low half makes a minimum tell where it is. Scattering it keeps runs of equal tokens shallow.
-    keys = np.append(hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint32) * np.uint32(_SCATTER), np.uint64(0))
+    keys = np.append(hashes, np.uint64(0)).astype("<u8", copy=False)
+    keys.view("<u4")[::2] = np.arange(len(keys), dtype=np.uint32) * np.uint32(_SCATTER)
     levels = [np.empty((3, 0), np.int64)]
     spans = np.column_stack([offsets[:-1], offsets[1:]])
     while len(spans := spans[spans[:, 1] - spans[:, 0] >= width]):

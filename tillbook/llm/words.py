@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tillbook.llm.ragged import number_distinct, offsets_of, pack_bytes, unpack_bytes
+from tillbook.llm.ragged import offsets_of, pack_bytes, unpack_bytes
 
 
 class Words(NamedTuple):
@@ -19,11 +19,6 @@ class Words(NamedTuple):
     offsets: np.ndarray
     first_bytes: np.ndarray
 
-    def hashes(self) -> np.ndarray:
-        """The XXH64 of each word."""
-        numbers, distinct = number_distinct(self.values)
-        return hash_texts(distinct)[numbers]
-
     def spans(self) -> tuple[np.ndarray, np.ndarray]:
         """Where each word starts and ends in its text, in code points."""
         chars = pc.utf8_length(self.values).to_numpy()
