@@ -66,6 +66,11 @@ def test_fewer_distinct_points_get_a_segment_each(spark, amounts):
     assert len(set(tuples(segment_customers(served(spark, *customers)), "segment"))) == len(set(amounts))
 
 
+def test_a_segmentation_that_leaves_segments_empty_says_so(spark, caplog):
+    segment_customers(served(spark, {"customer_id": "a", "total_sales": 1.0}, {"customer_id": "b", "total_sales": 2.0}))
+    assert "fills 2 of 5 segments" in caplog.text
+
+
 @pytest.mark.parametrize("days", [13, 14, 45])
 def test_the_forecast_is_the_least_squares_fit(spark, days):
     source, start = random.Random(days), datetime(2025, 3, 1)
