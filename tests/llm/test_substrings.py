@@ -100,6 +100,12 @@ def test_a_passage_in_most_documents_gives_one_row_each_even_when_salted(spark,
     assert sorted((row.doc_id, row.source_doc_id) for row in repeats) == [(at, 0) for at in range(1, 200)]
 
 
+def test_a_copy_of_a_quoting_document_names_both_that_and_the_quoted_one(spark):
+    quoting = f"{prose(2, 80)} {prose(1, 60)} {prose(3, 80)}"
+    repeats = find_repeats(documents(spark, [prose(1, 60), quoting, quoting])).collect()
+    assert sorted((row.doc_id, row.source_doc_id) for row in repeats) == [(1, 0), (2, 0), (2, 1)]
+
+
 def test_removal_keeps_first_occurrences_and_every_row(spark):
     passage = prose(1, 60)
     rows = [(1, passage), (2, f"😀 {passage} end"), (2, f"😀 {passage} end"), (2, "other"), (3, None), (None, passage)]

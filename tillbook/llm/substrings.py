@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillbook.llm.columns import text_of, with_arrow_columns
@@ -193,9 +193,18 @@ def _verbatim_repeats(checked: DataFrame, files: int) -> DataFrame:
 
 
 def _outermost(passages: DataFrame) -> DataFrame:
-    """The passages that lie within no other one between the same two documents."""
-    in_order = Window.partitionBy("doc_id", "text_hash", "source_doc_id").orderBy(
-        "start", F.desc("end"), F.desc("similarity"), "source_start", "source_end"
-    )
-    reached = F.coalesce(F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    return passages.withColumn("reached", reached).where("end > reached").drop("reached")
+    """The passages, less those that another one implies.
+
+    A passage goes if it lies within another between the same two documents. It also goes if the fully similar passage
+    that reaches furthest around it has an earlier source, since its own source is then only one more copy.
+    """
+
+    def before(*keys: str) -> WindowSpec:
+        order = ["start", F.desc("end"), F.desc("similarity"), "source_doc_id", "source_start", "source_end"]
+        return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+    reach = F.when(F.col("similarity") == 1, F.struct((-F.col("end")).alias("minus_end"), "source_doc_id"))
+    compared = passages.withColumn("around", F.min(reach).over(before("doc_id", "text_hash")))
+    compared = compared.withColumn("reached", F.max("end").over(before("doc_id", "text_hash", "source_doc_id")))
+    implied = F.expr("end <= reached OR (end <= -around.minus_end AND around.source_doc_id < source_doc_id)")
+    return compared.where(~F.coalesce(implied, F.lit(False))).drop("around", "reached")
