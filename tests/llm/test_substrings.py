@@ -11,6 +11,7 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashing_c
 from tillbook.llm import jobs, substrings
 from tillbook.llm.compact_windows import Tokens, compact_windows, joined_windows
 from tillbook.llm.hashing import mix
+from tillbook.llm.passage_check import similar_stretches
 from tillbook.llm.substrings import Similarity, find_repeats, remove_repeats
 
 
@@ -82,6 +83,31 @@ def test_edited_passages_are_found_and_short_or_distant_ones_are_not(spark):
     assert found <= {(150 + at, at) for at in range(100)} and len(found) >= 95
 
 
+def test_a_similar_passage_is_kept_across_a_wide_gap_unless_both_parts_stand_alone(spark):
+    def spliced(text, at, removed, inserted):
+        words = text.split()
+        return " ".join([*words[:at], inserted, *words[at + removed :]])
+
+    pairs = [
+        (prose(1, 90), spliced(prose(1, 90), 45, 0, prose(11, 6))),
+        (spliced(prose(2, 90), 45, 0, prose(12, 6)), prose(2, 90)),
+        (prose(3, 100), spliced(spliced(prose(3, 100), 47, 1, "changed"), 52, 1, "changed")),
+        (prose(4, 400), spliced(prose(4, 400), 200, 0, prose(14, 30))),
+    ]
+    texts = [text for pair in pairs for text in pair]
+    repeats = find_repeats(documents(spark, texts)).collect()
+    assert_sound_and_complete(dict(enumerate(texts)), repeats)
+    found = sorted((row.doc_id, row.similarity) for row in repeats)
+    assert found == [(1, 82 / 96), (3, 82 / 96), (5, 86 / 106), (7, 1.0), (7, 1.0)]
+
+
+def test_a_stray_shared_shingle_does_not_get_a_passage_cut_at_its_gap():
+    own = np.array([500, *range(600, 608), *range(41), *range(700, 710), *range(45, 86)])
+    source = np.array([500, *range(800, 808), *range(86)])
+    found = similar_stretches(own, source, np.flatnonzero(np.isin(own, source)), 46, 0.8)
+    assert list(found) == [(slice(9, 101), slice(9, 95), 82 / 96)]
+
+
 def test_an_earlier_part_of_a_passage_hides_no_verbatim_repeat(spark):
     texts = []
     for seed in range(60):

@@ -30,7 +30,8 @@ def check_candidates(
     for candidate in np.flatnonzero(count_true(shared, own.offsets) >= threshold * width):
         (begin, end), (source_begin, source_end) = own.offsets[candidate:][:2], source.offsets[candidate:][:2]
         sides = own.hashes[begin:end], source.hashes[source_begin:source_end]
-        for span, partner, similarity in _passages(*sides, np.flatnonzero(shared[begin:end]), width, threshold):
+        places = np.flatnonzero(shared[begin:end])
+        for span, partner, similarity in similar_stretches(*sides, places, width, threshold):
             candidates.append(candidate)
             bounds += [begin + span.start, begin + span.stop, source_begin + partner.start, source_begin + partner.stop]
             similarities.append(similarity)
@@ -57,30 +58,53 @@ def check_candidates(
     }
 
 
-def _passages(
-    own: np.ndarray, source: np.ndarray, shared: np.ndarray, width: int, threshold: float
+def similar_stretches(
+    own: np.ndarray,
+    source: np.ndarray,
+    shared: np.ndarray,
+    width: int,
+    threshold: float,
+    is_wanted: np.ndarray | None = None,
 ) -> Iterator[tuple[slice, slice, float]]:
-    """Stretches of ``own`` that are similar to one of ``source``. One that is not is cut at its widest gap."""
+    """Stretches of ``own`` that are similar to one of ``source``, and hold a place that ``is_wanted``, if given.
+
+    One that is not loses its stray ends if that helps, and is otherwise cut at its widest gap. One that is similar is
+    cut at a wide gap only if both parts are similar too, which spares the new text between them and loses nothing.
+    """
     if len(own) >= width and np.array_equal(own, source):
         yield slice(0, len(own)), slice(0, len(own)), 1.0
         return
+
+    def verified(places: np.ndarray) -> tuple[slice, slice, float] | None:
+        span = slice(places[0], places[-1] + 1)
+        passage = own[span]
+        if len(passage) < width or len(places) < threshold * len(passage):
+            return None
+        partner, similarity = _best_partner(passage, source, threshold)
+        is_similar = similarity >= threshold and partner.stop - partner.start >= width
+        return (span, partner, similarity) if is_similar else None
+
     pending = [shared]
     while pending:
         places = pending.pop()
-        span = slice(places[0], places[-1] + 1)
-        passage = own[span]
-        if len(passage) < width or len(places) < threshold * width:
+        if len(places) < threshold * width or places[-1] - places[0] + 1 < width:
+            continue
+        if is_wanted is not None and not is_wanted[places].any():
             continue
-        gaps = np.diff(places, prepend=places[0] - 1) - 1
-        if len(places) >= threshold * len(passage) and gaps.max() <= (1 - threshold) * width:
-            partner, similarity = _best_partner(passage, source, threshold)
-            if similarity >= threshold and partner.stop - partner.start >= width:
-                yield span, partner, similarity
-                continue
-        if gaps.max() > 0:
-            widest = np.flatnonzero(gaps == gaps.max())
-            cut = widest[len(widest) // 2]
-            pending += [places[cut:], places[:cut]]
+        gaps = np.concatenate([[0], places[1:] - places[:-1] - 1])
+        widest = np.flatnonzero(gaps == gaps.max())
+        cut = widest[len(widest) // 2]
+        parts = [places[cut:], places[:cut]]
+        whole = verified(places)
+        if whole and (gaps.max() <= (1 - threshold) * width or not all(map(verified, parts))):
+            yield whole
+        elif gaps.max() > 0:
+            gains = np.cumsum(1 - gaps)
+            last = (gains - np.minimum.accumulate(gains)).argmax()
+            first = gains[: last + 1].argmin()
+            before, core, after = places[:first], places[first : last + 1], places[last + 1 :]
+            has_core = not whole and len(core) < len(places) and verified(core)
+            pending += [after, core, before] if has_core else parts
 
 
 def _best_partner(passage: np.ndarray, source: np.ndarray, threshold: float) -> tuple[slice, float]:
