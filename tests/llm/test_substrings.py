@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashing_columns, words_of
-from tillbook.llm import jobs, substrings
+from tillbook.llm import jobs, later_holders, substrings
 from tillbook.llm.compact_windows import Tokens, compact_windows, joined_windows
 from tillbook.llm.hashing import mix
 from tillbook.llm.passage_check import similar_stretches
@@ -117,6 +117,23 @@ def test_an_earlier_part_of_a_passage_hides_no_verbatim_repeat(spark):
     assert_sound_and_complete(dict(enumerate(texts)), repeats)
 
 
+@pytest.mark.parametrize("holders_per_lot", [1024, 16])
+def test_a_dissimilar_first_holder_hides_no_near_repeat(spark, monkeypatch, holders_per_lot):
+    monkeypatch.setattr(later_holders, "HOLDERS_PER_LOT", holders_per_lot)
+    words = prose(1, 60).split()
+    texts = [" ".join([*words[:20], f"a{at % 60}", *words[21:40], f"b{at}", *words[41:]]) for at in range(120)]
+    repeats = find_repeats(documents(spark, texts)).collect()
+    assert_sound_and_complete(dict(enumerate(texts)), repeats)
+    expected = {(at, other) for at in range(120) for other in range(at) if jaccard(texts[at], texts[other]) >= 0.8}
+
+    def signatures(text):
+        tokens = Tokens.of(pa.array([text]), 5)
+        return {signature for seed in (0, 2, 4, 6) for signature in joined_windows(tokens, 46, [seed, seed + 1])[0]}
+
+    banded = {(at, other) for at, other in expected if signatures(texts[at]) & signatures(texts[other])}
+    assert {(row.doc_id, row.source_doc_id) for row in repeats} == banded and len(banded) >= 58
+
+
 def test_a_passage_in_most_documents_gives_one_row_each_even_when_salted(spark, as_on_a_cluster, monkeypatch):
     monkeypatch.setattr(substrings, "HOT_SAMPLE_RATE", 1.0)
     chance = random.Random(1)

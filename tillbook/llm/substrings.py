@@ -7,6 +7,8 @@
 3. Both sides of each candidate are fetched and compared exactly (``tillbook.llm.passage_check``).
 4. A first window may share only part of a passage, and so hide that two later documents share all of it. The few
    passages to which that may have happened are matched again, word for word. No verbatim repeat is missed.
+5. A window with shingles that are still unexplained is compared with the other earlier holders of its signature
+   (``tillbook.llm.later_holders``), so a first window that differs too much hides no near repeat either.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.columns import text_of, with_arrow_columns
 from tillbook.llm.compact_windows import Tokens, joined_windows
+from tillbook.llm.later_holders import later_repeats
 from tillbook.llm.passage_candidates import PACKING, merge_links
 from tillbook.llm.passage_check import SCHEMA, check_candidates
 from tillbook.llm.passes import map_slices, settle
@@ -86,7 +89,10 @@ def find_repeats(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY, *
     passages = found.withColumns({name: F.col(origin) + F.col("passage")[name] for name, origin in origins.items()})
     passages = passages.withColumn("similarity", F.col("passage.similarity")).select(*_PASSAGE_COLUMNS)
     verbatim = _verbatim_repeats(checked, files).select(*_PASSAGE_COLUMNS)
-    return in_few_files(_outermost(passages.union(verbatim)), files)
+    known = settle(in_few_files(passages.union(verbatim), files))
+    linked_texts = checked.select("doc_id", "text_hash", F.lit(0).alias("start"), F.lit(0).alias("end"))
+    later = later_repeats(texts, links, known.select(*linked_texts.columns).union(linked_texts), similarity, files)
+    return in_few_files(_outermost(known.unionByName(later)), files)
 
 
 def remove_repeats(docs: DataFrame, repeats: DataFrame, *, text: str = "text") -> DataFrame:
