@@ -34,8 +34,10 @@ def find_leaks(
     """Add ``leaks``, the passages of ``benchmark`` (``item_id``, ``text``) that the text holds, in order of item.
 
     A leak has the ``item_id``, the number of the ``passage`` in the item, and the ``start``, ``end`` and ``edits`` of
-    its best match, the leftmost of equals, in code points from 0. Null and empty texts match nothing, on either side. A
-    repeated item counts once, and one without an id counts too. Each row is searched whole and on its own.
+    its best match, the leftmost of equals, in code points from 0. A text that quotes an item without holding any
+    whole passage of it gives, for each passage, the best stretch that begins there. Null and empty texts match nothing,
+    on either side. A repeated item counts once, and one without an id counts too. Each row is searched whole and on its
+    own.
     """
     *earlier_blocks, last_block = _blocks(benchmark, block_chars)
     searched = _search(docs, last_block, matching, text)

@@ -27,15 +27,17 @@ _DIAGONAL_BITS = 40
 # These bound the memory of a step. More hits or bands take more steps.
 _HITS_PER_STEP = 2**20
 _BANDS_PER_STEP = 2**12
+# In a local alignment each character gains 1 and each edit costs this, so that unrelated text loses.
+_EDIT_COST = 2
 
 
 @dataclass(frozen=True)
 class Matching:
     """What counts as a match.
 
-    Texts are compared in lower case, with one space for each run of ASCII white space and punctuation. An item is cut
-    into equal passages of at least ``passage_chars``, so that a long quotation from it counts too. A passage may differ
-    in ``error_rate`` of its characters, or in as many as leave it one q-gram if that is fewer. Items of under
+    Texts are compared in lower case, with one space for each run of ASCII white space and punctuation. A text matches
+    if it holds a whole item, or any stretch of ``passage_chars`` or more of one, wherever that begins. Either may
+    differ in ``error_rate`` of its characters, or in as many as leave it one q-gram if that is fewer. Items of under
     ``min_chars`` would be found everywhere and are left out.
     """
 
@@ -64,7 +66,11 @@ class _Folded(NamedTuple):
 
 
 class QGramIndex:
-    """The passages of some items, indexed by their q-grams."""
+    """Some items, cut into equal passages of at least ``passage_chars`` and indexed by their q-grams.
+
+    A match of twice that length or more has a shorter one within it. So each passage is indexed with as much of the
+    following text as such a shorter stretch reaches if it begins in the passage.
+    """
 
     def __init__(self, items: pa.Array, matching: Matching):
         self._q = q = matching.q
@@ -75,9 +81,16 @@ class QGramIndex:
         self._part = part = ranges(np.zeros_like(parts), parts)
         self._starts, ends = (folded.starts[item] + cut * sizes[item] // parts[item] for cut in (part, part + 1))
         self._chars, self._lengths = folded.chars, ends - self._starts
-        self._budgets = np.minimum((self._lengths * matching.error_rate).astype(np.int64), (self._lengths - q) // q)
-        n_grams = self._lengths - q + 1
-        self._min_hits = n_grams - self._budgets * q
+        self._reaches = np.minimum(ends + 2 * matching.passage_chars - 2, folded.ends[item]) - self._starts
+        self._shortest = np.minimum(self._lengths, matching.passage_chars)
+        self._longest = np.minimum(self._reaches, 2 * matching.passage_chars - 1)
+        lengths = np.arange(2 * matching.passage_chars)
+        self._allowed = np.minimum((lengths * matching.error_rate).astype(np.int64), (lengths - q) // q)
+        self._budgets = self._allowed[self._longest]
+        least = np.stack([lengths - q + 1 - self._allowed * q, lengths - self._allowed * _EDIT_COST])
+        least[:, matching.passage_chars :] = np.minimum.accumulate(least[:, matching.passage_chars :], axis=1)
+        self._min_hits, self._min_gains = least[:, self._longest]
+        n_grams = self._reaches - q + 1
 
         passage, places = owners_of(offsets_of(n_grams)), ranges(self._starts, n_grams)
         self._slot_bits = (8 * len(places) + 1).bit_length()
@@ -88,12 +101,31 @@ class QGramIndex:
         self._entries = ((passage << _DIAGONAL_BITS) - (places - self._starts[passage]))[np.argsort(slots)]
 
     def search(self, texts: pa.Array) -> tuple[dict[str, np.ndarray], np.ndarray]:
-        """Each passage's best match in each text, the leftmost of equals, and the offsets of each text's matches."""
+        """Each passage's best match in each text, the leftmost of equals, and the offsets of each text's matches.
+
+        A text that holds no whole passage of an item gives the best stretch that begins in each passage instead.
+        """
         # No alignment reaches across so wide a gap, or beyond the ends of the array.
-        folded = _fold(texts, gap=int(self._lengths.max(initial=0) + 2 * self._budgets.max(initial=0) + 1))
+        reach = int(self._reaches.max(initial=0) + self._budgets.max(initial=0))
+        folded = _fold(texts, gap=reach + int(self._budgets.max(initial=0)) + 1)
         bands = self._filter(folded.chars)
-        steps = [bands[at : at + _BANDS_PER_STEP] for at in range(0, len(bands), _BANDS_PER_STEP)]
-        found = np.hstack([np.empty((4, 0), np.int64), *(self._align(folded.chars, step) for step in steps)])
+        bands = np.concatenate([bands[:0], *(self._promising(folded.chars, step) for step in _steps(bands))])
+        passage, diagonal = np.divmod(bands, 2**_DIAGONAL_BITS)
+        lengths = self._lengths[passage]
+        found = [self._matches(folded.chars, passage, diagonal, np.zeros_like(passage), lengths, lengths)]
+
+        def text_and_item(passage: np.ndarray, place: np.ndarray) -> np.ndarray:
+            return (self._item[passage] << _DIAGONAL_BITS) + np.searchsorted(folded.starts, place)
+
+        has_whole = np.isin(text_and_item(passage, diagonal + reach), text_and_item(found[0][0], found[0][2]))
+        for step in _steps(bands[~has_whole]):
+            passage, diagonal = np.divmod(step, 2**_DIAGONAL_BITS)
+            counts = np.minimum(self._lengths, self._reaches - self._shortest + 1)[passage]
+            skipped = ranges(np.zeros_like(counts), counts)
+            passage, diagonal = np.repeat(passage, counts), np.repeat(diagonal, counts)
+            longest = np.minimum(self._longest[passage], self._reaches[passage] - skipped)
+            found.append(self._matches(folded.chars, passage, diagonal, skipped, self._shortest[passage], longest))
+        found = np.hstack(found)
         passage, start, end, edits = found = found[:, np.lexsort((found[2], found[1], found[3]))]
         text = np.searchsorted(folded.starts, end) - 1
         _, best = np.unique(text * len(self._lengths) + passage, return_index=True)
@@ -125,7 +157,7 @@ class QGramIndex:
         bands = [np.empty(0, np.int64)]
         for begin, end in zip(cuts, [*cuts[1:], len(places)]):
             # A step reads on for the length of a match, so that none is cut in two.
-            step = slice(begin, np.searchsorted(places, places[end - 1] + 2 * self._lengths.max()))
+            step = slice(begin, np.searchsorted(places, places[end - 1] + 2 * self._longest.max()))
             hits = self._entries.take(ranges(firsts[step], counts[step])) + np.repeat(places[step], counts[step])
             hits.sort()
             fewest = self._min_hits.min()
@@ -136,25 +168,70 @@ class QGramIndex:
             bands.append(np.unique(hits[lowest[in_band >= self._min_hits[passage]]]))
         return np.unique(np.concatenate(bands))
 
-    def _align(self, chars: np.ndarray, bands: np.ndarray) -> np.ndarray:
-        """Passage, start, end and edits of the best alignment around each band, where it is within the budget."""
+    def _promising(self, chars: np.ndarray, bands: np.ndarray) -> np.ndarray:
+        """The bands whose best local alignment gains as much as every match within the budget does."""
         passage, diagonal = np.divmod(bands, 2**_DIAGONAL_BITS)
-        lengths, budgets = self._lengths[passage], self._budgets[passage]
-        origin, width = diagonal - budgets.max(), int(2 * budgets.max() + 1)
-        text = chars.take(origin + np.arange(lengths.max() + width)[:, None], mode="clip")
-        pattern = self._chars.take(self._starts[passage] + np.arange(lengths.max())[:, None], mode="clip")
-        # A cell holds its edits times the width, plus the diagonal on which its path began.
-        diagonals = np.arange(width, dtype=np.int32)[:, None]
-        cells = np.repeat(diagonals, len(bands), axis=1)
-        final = np.empty_like(cells)
+        reaches, slack = self._reaches[passage], int(self._budgets[passage].max())
+        text, pattern = self._sides(chars, diagonal - slack, self._starts[passage], reaches.max(), 2 * slack + 1)
+        cells, lowest = np.zeros((2 * slack + 1, len(bands)), np.int32), np.zeros(len(bands), np.int32)
         for row, wanted in enumerate(pattern):
-            deleted = cells[1:] + width
-            cells += (text[row : row + width] != wanted) * np.int32(width)
-            np.minimum(cells[:-1], deleted, out=cells[:-1])
-            cells = np.minimum.accumulate(cells - diagonals * width) + diagonals * width
-            final[:, lengths == row + 1] = cells[:, lengths == row + 1]
-        edits, began = np.divmod(final.min(axis=0), width)
-        return np.stack([passage, origin + began, origin + final.argmin(axis=0) + lengths, edits])[:, edits <= budgets]
+            _advance(cells, text[row : row + len(cells)] != wanted, _EDIT_COST)
+            np.minimum(cells - 1, 0, out=cells)
+            np.minimum(lowest, cells.min(axis=0), out=lowest, where=row < reaches)
+        return bands[-lowest >= self._min_gains[passage]]
+
+    def _matches(self, chars: np.ndarray, *stretches: np.ndarray) -> np.ndarray:
+        """``_align`` for any number of stretches."""
+        steps = _steps(np.column_stack(stretches))
+        return np.hstack([np.empty((4, 0), np.int64), *(self._align(chars, *step.T) for step in steps)])
+
+    def _align(
+        self,
+        chars: np.ndarray,
+        passage: np.ndarray,
+        diagonal: np.ndarray,
+        skipped: np.ndarray,
+        shortest: np.ndarray,
+        longest: np.ndarray,
+    ) -> np.ndarray:
+        """Passage, start, end and edits of the best alignment around each diagonal, where it is within the budget.
+
+        The stretch begins ``skipped`` characters into the passage. Of its lengths with fewest edits, the longest wins.
+        """
+        slack = int(self._allowed[longest.max()])
+        origin, width = diagonal + skipped - slack, 2 * slack + 1
+        text, pattern = self._sides(chars, origin, self._starts[passage] + skipped, longest.max(), width)
+        # A cell holds its edits times the width, plus the diagonal on which its path began.
+        cells = np.repeat(np.arange(width, dtype=np.int32)[:, None], len(passage), axis=1)
+        best = np.full((4, len(passage)), slack + 1)
+        for length, wanted in enumerate(pattern, 1):
+            _advance(cells, text[length - 1 : length - 1 + width] != wanted, width)
+            if (may_end := (shortest <= length) & (length <= longest)).any():
+                edits, began = np.divmod(cells.min(axis=0), width)
+                wins = np.flatnonzero(may_end & (edits <= np.minimum(best[3], self._allowed[length])))
+                end = origin[wins] + cells[:, wins].argmin(axis=0) + length
+                best[:, wins] = passage[wins], origin[wins] + began[wins], end, edits[wins]
+        return best[:, best[3] <= slack]
+
+    def _sides(
+        self, chars: np.ndarray, origin: np.ndarray, start: np.ndarray, rows: int, width: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The text and the pattern of some alignments, one in each column."""
+        text = chars.take(origin + np.arange(rows + width)[:, None], mode="clip")
+        return text, self._chars.take(start + np.arange(rows)[:, None], mode="clip")
+
+
+def _advance(cells: np.ndarray, differs: np.ndarray, cost: int) -> None:
+    """Turn a row of banded alignments, which has a cell for each diagonal, into the next."""
+    deleted = cells[1:] + cost
+    cells += differs * np.int32(cost)
+    np.minimum(cells[:-1], deleted, out=cells[:-1])
+    for shift in (2**power for power in range((len(cells) - 1).bit_length())):
+        np.minimum(cells[shift:], cells[:-shift] + shift * cost, out=cells[shift:])
+
+
+def _steps(bands: np.ndarray) -> list[np.ndarray]:
+    return [bands[at : at + _BANDS_PER_STEP] for at in range(0, len(bands), _BANDS_PER_STEP)]
 
 
 def _fold(texts: pa.Array, gap: int) -> _Folded:
