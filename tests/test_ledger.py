@@ -37,14 +37,16 @@ def test_the_producer_reports_what_kafka_refuses_and_delivers_the_rest(spark, ka
     assert tuples(later.deliveries()) == [("partition 0", 1, 3, 3)]
 
 
-def test_a_ledger_resends_to_kafka_what_it_gave_up_on(spark, kafka, tmp_path):
+def test_a_ledger_resends_to_kafka_only_what_was_refused(spark, kafka, tmp_path):
     ledger = DeliveryLedger(ParquetStore(spark, str(tmp_path / "tables")))
     ledger.open(frame(spark, ONE_UNWELCOME, CHECKOUTS).coalesce(1))
-    ledger.send(replace(kafka, max_failed_writes=1))
-    assert tuples(ledger.table.read(), "status") == [("delivered",), *[("refused",)] * 3]
+    with pytest.raises(TypeError):
+        replace(kafka, max_failed_writes=1)
+    ledger.send(kafka)
+    assert tuples(ledger.table.read(), "status") == [*[("delivered",)] * 3, ("refused",)]
     ledger.send(replace(kafka, options={}))
     receipts = tuples(ledger.table.read(), "status", "topic_offset")
-    assert receipts == [("delivered", 0), ("resent", 1), ("resent", 2), ("resent", 3)]
+    assert receipts == [("delivered", 0), ("delivered", 1), ("delivered", 2), ("resent", 3)]
     with pytest.raises(ValueError, match="where each message"):
         ledger.send(LinesTopic(str(tmp_path / "lines")))
 

@@ -75,8 +75,6 @@ class KafkaTopic(Topic):
     messages_per_core_and_batch: int = 1_000_000
     # How far the clocks of the cluster and the brokers may be behind that of the application.
     clock_skew_seconds: int = 60
-    # After so many failed writes, a failure is put down to all undelivered messages of its write.
-    max_failed_writes: int = 200
     connector: str = "kafka"
     ordered_within = ("topic_partition",)
 
@@ -122,17 +120,16 @@ class KafkaTopic(Topic):
             ticket = F.map_from_entries("headers")["ticket"].cast("string").cast("bigint").alias("ticket")
             return _located_by_partition(from_kafka(own, ticket))
 
-        waiting, refused, failures = [messages.select(*_SENT)], _no_refusals(messages), 0
+        waiting, refused = [messages.select(*_SENT)], _no_refusals(messages)
         while waiting:
             share, mark = waiting.pop(), uuid.uuid4().bytes
             marks.append(mark)
             try:
                 to_kafka(share, mark).write.save(format=self.connector, mode="append", topic=self.name, **options)
             except (Py4JJavaError, PySparkException) as error:
-                failures += 1
                 rest = materialize(share.exceptAll(delivered([mark]).select(*_SENT)))
                 low, high = rest.agg(F.min("ticket"), F.max("ticket")).first()
-                if low == high or failures >= self.max_failed_writes:
+                if low == high:
                     refused = refused.union(rest.withColumn("refusal", F.lit(_root_cause(error))))
                 else:
                     is_lower = F.col("ticket") <= (low + high) // 2
