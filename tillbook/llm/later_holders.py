@@ -6,13 +6,15 @@ A window is compared as an *excerpt*: its text with a shortest passage of contex
    stretch of such shingles can match no holder. The others are *seekers*.
 2. The seekers and the holders of a signature are dealt into lots, and each lot of seekers meets each lot of holders in
    a tile, so no task holds all of a crowded signature.
-3. Within a tile, an index of shingles finds the holders that can explain an open shingle, and these are verified.
+3. Within a tile, an index of shingles (``tillbook.llm.shingle_index``) finds the holders that can explain an open
+   shingle, and these are verified.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 from typing import TYPE_CHECKING
 
 import numpy as np
@@ -21,11 +23,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.compact_windows import Tokens
-from tillbook.llm.hashing import mix
 from tillbook.llm.passage_candidates import PACKING
 from tillbook.llm.passage_check import similar_stretches
 from tillbook.llm.passes import map_slices, settle
 from tillbook.llm.ragged import count_true, number_distinct, offsets_of, owners_of, pack_lists, ranges, unpack_lists
+from tillbook.llm.shingle_index import ShingleIndex, excerpts_that_may_match
 from tillbook.operators.lookups import Lookup
 from tillbook.operators.shaping import cores, in_few_files
 
@@ -34,8 +36,8 @@ if TYPE_CHECKING:
 
 # This bounds the memory of a tile. More holders or seekers take more tiles.
 HOLDERS_PER_LOT = 1024
-_ROUNDING = 1e-9
 _WINDOW = ("signature", "lots", "span")
+_SOURCE = ("source_doc_id", "source_span")
 
 
 def later_repeats(
@@ -85,12 +87,13 @@ def _holders(links: DataFrame, explained: DataFrame, files: int) -> DataFrame:
         F.count("*").alias("links"),
         F.min(F.when(F.col("doc_id") != F.col("source_doc_id"), F.col("doc_id"))).alias("second"),
         F.max(F.when(is_open, F.col("doc_id"))).alias("last_open"),
-        F.min(F.struct("source_doc_id", "source_span")).alias("first"),
+        # All links of a signature have the same source.
+        *(F.min(name).alias(name) for name in _SOURCE),
     )
     lots = F.ceil(F.col("links") / HOLDERS_PER_LOT).alias("lots")
-    untried = Lookup(in_few_files(groups.where("second < last_open").select("signature", "first", lots), files))
-    later = untried.join(links.select("signature", "doc_id", "span"), ["signature"], salt="doc_id").drop("first")
-    holders = later.union(untried.rows.select("signature", "first.*", "lots"))
+    untried = Lookup(in_few_files(groups.where("second < last_open").select("signature", *_SOURCE, lots), files))
+    later = untried.join(links.select("signature", "doc_id", "span"), ["signature"], salt="doc_id").drop(*_SOURCE)
+    holders = later.union(untried.rows.select("signature", *_SOURCE, "lots"))
     windows = F.collect_set(F.struct(*_WINDOW)).alias("windows")
     return holders.repartition("doc_id").groupBy("doc_id").agg(windows).join(covers, "doc_id", "left").hint("merge")
 
@@ -153,8 +156,11 @@ def _excerpts(
 ) -> Iterator[dict[str, pa.Array | np.ndarray]]:
     """Each window's excerpt. Given ``held``, only those of seekers, with the places of their ``open`` shingles."""
     placed = _Placed(texts, windows, covers, similarity)
-    open_places = dict.fromkeys(range(len(placed.doc)), ()) if held is None else _seekers(placed, held, similarity)
-    chosen = np.fromiter(open_places, np.int64)
+    if held is None:
+        chosen = np.arange(len(placed.doc))
+        open_places = pack_lists(np.empty(0, np.int32), np.zeros(len(chosen) + 1, np.int32))
+    else:
+        chosen, open_places = _seekers(placed, held, similarity)
     strings, doc = texts.to_pylist(), placed.doc[chosen]
     start, end = placed.tokens.starts[placed.lowest[chosen]], placed.tokens.ends[placed.beyond[chosen] - 1]
     yield {
@@ -164,37 +170,25 @@ def _excerpts(
         "text_hash": hashes.take(doc),
         "start": start,
         "text": pa.array([strings[at][begin:stop] for at, begin, stop in zip(doc, start, end)], pa.string()),
-        "open": pa.array(list(open_places.values()), pa.list_(pa.int32())),
+        "open": open_places,
     }
 
 
-def _seekers(placed: _Placed, held: pa.Array, similarity: Similarity) -> dict[int, list[int]]:
-    """The open places of each window that would have a new passage if one source had all that is held or covered."""
+def _seekers(placed: _Placed, held: pa.Array, similarity: Similarity) -> tuple[np.ndarray, pa.Array]:
+    """The windows with a new passage if one source had all that is held or covered, and their open places."""
     places, offsets = unpack_lists(held)
     is_open = np.zeros_like(placed.is_covered)
     is_open[placed.tokens.offsets[owners_of(offsets)] + places] = True
     is_shared = is_open | placed.is_covered
     n_open, n_shared = offsets_of(is_open), offsets_of(is_shared)
     has_enough = n_shared[placed.beyond] - n_shared[placed.lowest] >= similarity.threshold * similarity.width
-    seekers = {}
-    for window in np.flatnonzero(has_enough & (n_open[placed.after] > n_open[placed.first])):
-        lowest, first, after = placed.lowest[window], placed.first[window], placed.after[window]
-        excerpt = np.arange(lowest, placed.beyond[window])
-        is_wanted = is_open[excerpt] & (first <= excerpt) & (excerpt < after)
-        if _may_match(is_shared[None, excerpt], is_wanted, similarity)[0]:
-            seekers[window] = (first - lowest + np.flatnonzero(is_open[first:after])).tolist()
-    return seekers
-
-
-def _may_match(shared: np.ndarray, is_open: np.ndarray, similarity: Similarity) -> np.ndarray:
-    """Whether each row has a long and dense enough stretch between shared places, with an open one among them."""
-    places = np.arange(len(is_open))
-    gains = np.cumsum(shared, axis=1, dtype=np.int32) - similarity.threshold * (places + 1)
-    lowest = np.minimum.accumulate(np.where(shared, gains, np.inf), axis=1) - (1 - similarity.threshold)
-    last_open = np.maximum.accumulate(np.where(shared & is_open, places, -1), axis=1)
-    latest_start = np.minimum(last_open, places - similarity.width + 1)
-    is_dense = gains >= np.take_along_axis(lowest, latest_start.clip(0), axis=1) - _ROUNDING
-    return (shared & is_dense & (latest_start >= 0)).any(axis=1)
+    windows = np.flatnonzero(has_enough & (n_open[placed.after] > n_open[placed.first]))
+    bounds = np.column_stack([placed.lowest, placed.first, placed.after, placed.beyond])[windows]
+    windows = windows[excerpts_that_may_match(is_shared, is_open, bounds, similarity)]
+    skipped = n_open[placed.first[windows]]
+    counts = n_open[placed.after[windows]] - skipped
+    open_places = np.flatnonzero(is_open)[ranges(skipped, counts)] - np.repeat(placed.lowest[windows], counts)
+    return windows, pack_lists(open_places.astype(np.int32), offsets_of(counts))
 
 
 def _tiles(excerpts: DataFrame, tasks: int) -> DataFrame:
@@ -214,26 +208,29 @@ def _tiles(excerpts: DataFrame, tasks: int) -> DataFrame:
 def _search(similarity: Similarity, tiles: pa.Array) -> Iterator[dict[str, pa.Array | np.ndarray]]:
     """Verify each excerpt against the earlier ones of its tile that share a shingle which is still open, in order."""
     members, tile = tiles.flatten(), tiles.value_parent_indices().to_numpy()
+    # Equal excerpts verify alike, so only the first of them is needed as a holder.
+    is_needed = members.field("open").value_lengths().to_numpy() > 0
+    is_needed[np.unique(tile * PACKING + number_distinct(members.field("text"))[0], return_index=True)[1]] = True
+    members, tile = members.filter(is_needed), tile[is_needed]
     tokens = Tokens.of(members.field("text"), similarity.shingle_words)
-    index = _ShingleIndex(tokens, tile, members)
     places, offsets = unpack_lists(members.field("open"))
+    index = ShingleIndex(tokens, tile, members, np.flatnonzero(np.diff(offsets)), similarity.width)
     is_open = np.zeros(len(tokens.hashes), bool)
     is_open[tokens.offsets[owners_of(offsets)] + places] = True
     is_held = index.earlier > 0
     is_open &= is_held
     has_enough = count_true(is_held, tokens.offsets) >= similarity.threshold * similarity.width
+    seekers = np.flatnonzero(has_enough & (count_true(is_open, tokens.offsets) > 0))
 
     found, similarities = [], []
-    for member in np.flatnonzero(has_enough & (count_true(is_open, tokens.offsets) > 0)):
-        own = slice(*tokens.offsets[member : member + 2])
-        for holder, shared in index.holders(own, is_open[own], similarity):
-            source = slice(*tokens.offsets[holder : holder + 2])
-            sides = tokens.hashes[own], tokens.hashes[source]
-            stretches = similar_stretches(*sides, shared, similarity.width, similarity.threshold, is_open[own])
-            for span, partner, value in stretches:
-                is_open[own][span] = False
-                found.append((member, span.start, span.stop, holder, partner.start, partner.stop))
-                similarities.append(value)
+    for member, holder, shared in _pairs(index, tokens, seekers, is_open, similarity):
+        own, source = (slice(*tokens.offsets[at : at + 2]) for at in (member, holder))
+        sides = tokens.hashes[own], tokens.hashes[source]
+        stretches = similar_stretches(*sides, shared, similarity.width, similarity.threshold, is_open[own])
+        for span, partner, value in stretches:
+            is_open[own][span] = False
+            found.append((member, span.start, span.stop, holder, partner.start, partner.stop))
+            similarities.append(value)
 
     sides = np.array(found, np.int64).reshape(-1, 6).T
     columns = {"text_hash": members.field("text_hash").take(sides[0]), "similarity": np.array(similarities)}
@@ -245,43 +242,22 @@ def _search(similarity: Similarity, tiles: pa.Array) -> Iterator[dict[str, pa.Ar
     yield columns
 
 
-class _ShingleIndex:
-    """For each shingle of some sorted tiles, the ``earlier`` occurrences: those in its tile with a smaller id."""
-
-    def __init__(self, tokens: Tokens, tile: np.ndarray, members: pa.Array):
-        owners = owners_of(tokens.offsets)
-        keys, _ = number_distinct(tokens.hashes + mix(tile.astype(np.uint64))[owners])
-        documents, _ = number_distinct(tile * PACKING + number_distinct(members.field("doc_id"))[0])
-        keys, order = np.divmod(np.sort(keys * PACKING + np.arange(len(keys))), PACKING)
-        self._holders = owners[order]
-        opens_key = np.diff(keys, prepend=-1) != 0
-        opens_document = opens_key | (np.diff(documents[self._holders], prepend=-1) != 0)
-        first, own = (np.maximum.accumulate(np.arange(len(keys)) * opens) for opens in (opens_key, opens_document))
-        self._first, self.earlier = np.empty_like(order), np.empty_like(order)
-        self._first[order], self.earlier[order] = first, own - first
-        self._places = (order - tokens.offsets[self._holders] + 1).astype(np.int32)
-        repeats_itself = np.zeros(len(members), bool)
-        repeats_itself[self._holders[~opens_key & (np.diff(self._holders, prepend=-1) == 0)]] = True
-        self._texts = ((number_distinct(members.field("text"))[0] + 1) * repeats_itself).astype(np.uint64)
-
-    def holders(self, own: slice, is_open: np.ndarray, similarity: Similarity) -> Iterator[tuple[int, np.ndarray]]:
-        """The excerpts that share enough of ``own``, and which places. ``is_open`` may shrink meanwhile.
-
-        Excerpts that hold the same shingles of ``own`` at the same distances verify alike, unless they repeat
-        themselves and differ. Only the first of such a kind is given.
-        """
-        counts = self.earlier[own]
-        entries = ranges(self._first[own], counts)
-        holders = self._holders[entries]
-        lowest = holders.min()
-        found_at = np.zeros((holders.max() - lowest + 1, len(counts)), np.int32)
-        found_at[holders - lowest, np.repeat(np.arange(len(counts)), counts)] = self._places[entries]
-        left = np.flatnonzero(found_at[:, is_open].any(axis=1))
-        found_at, left = found_at[left], left + lowest
-        layouts = (found_at.max(axis=1, keepdims=True) + 1 - found_at) * (found_at > 0)
-        kinds = layouts.astype(np.uint64) @ mix(np.arange(len(counts), dtype=np.uint64)) + self._texts[left]
-        firsts = np.sort(np.unique(kinds, return_index=True)[1])
-        left, shared = left[firsts], found_at[firsts] > 0
-        for at in np.flatnonzero(_may_match(shared, is_open, similarity)):
-            if is_open[shared[at]].any():
-                yield left[at], np.flatnonzero(shared[at])
+def _pairs(
+    index: ShingleIndex, tokens: Tokens, seekers: np.ndarray, is_open: np.ndarray, similarity: Similarity
+) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Each seeker with the holders to verify, in order, and the places they share. ``is_open`` may shrink meanwhile."""
+    for seeker in seekers[index.repeats_itself[seekers]]:
+        own = slice(*tokens.offsets[seeker : seeker + 2])
+        for holder, shared in index.holders(seeker, is_open[own], similarity):
+            yield seeker, holder, shared
+    for runs in index.promising_runs(seekers[~index.repeats_itself[seekers]], is_open, similarity):
+        for first, after in pairwise(np.flatnonzero(np.diff(runs.seeker, prepend=-1, append=-1))):
+            seeker, left = runs.seeker[first], np.arange(first, after)
+            own = slice(*tokens.offsets[seeker : seeker + 2])
+            shingles = tokens.hashes[own].tolist()
+            while len(left):
+                holder = runs.holder[left[0]]
+                offered = set(tokens.hashes[slice(*tokens.offsets[holder : holder + 2])].tolist())
+                yield seeker, holder, np.flatnonzero(np.fromiter(map(offered.__contains__, shingles), bool))
+                n_open = offsets_of(is_open[own])
+                left = left[(runs.holder[left] > holder) & (n_open[runs.end[left]] > n_open[runs.start[left]])]

@@ -127,11 +127,10 @@ def _windows(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _link_to_first(windows: DataFrame, hot: Salts, files: int) -> DataFrame:
     """Each window but the first of its signature, with that first one as its source."""
-    in_order = Window.partitionBy("signature", SALT).orderBy("doc_id", "span")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    led = hot.deal(windows, "doc_id", "span").withColumns(
-        {"source_doc_id": F.first("doc_id").over(so_far), "source_span": F.first("span").over(so_far)}
-    )
+    # Most signatures occur once. A window function would pay for each of these groups, and a sorted pass does not.
+    dealt = hot.deal(windows, "doc_id", "span").repartition("signature", SALT)
+    schema = f"{dealt.schema.toDDL()}, source_doc_id {dict(windows.dtypes)['doc_id']}, source_span long"
+    led = dealt.sortWithinPartitions(F.col("signature").bitwiseXOR(F.col(SALT))).mapInArrow(_with_firsts, schema)
     is_later = (F.col("doc_id") != F.col("source_doc_id")) | (F.col("span") != F.col("source_span"))
     shared = settle(in_few_files(led.where(is_later | (F.col(SALT) > 0)), files))
     # Each salt of a hot signature has found its own first window. There are few of these.
@@ -143,6 +142,31 @@ def _link_to_first(windows: DataFrame, hot: Salts, files: int) -> DataFrame:
     return linked.where(is_later)
 
 
+def _with_firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give adjacent windows of one signature and salt their first as a source. Lone ones without a salt are dropped."""
+
+    def group_offsets(windows: pa.RecordBatch) -> np.ndarray:
+        keys = windows["signature"].to_numpy() ^ windows[SALT].to_numpy()
+        return np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [len(keys) > 0]]))
+
+    def lead(windows: pa.RecordBatch) -> pa.RecordBatch:
+        sizes = np.diff(group_offsets(windows))
+        shared = windows.filter(np.repeat(sizes > 1, sizes) | (windows[SALT].to_numpy() > 0))
+        shared = shared.sort_by([(name, "ascending") for name in ("signature", SALT, "doc_id", "span")])
+        offsets = group_offsets(shared)
+        for name in ("doc_id", "span"):
+            shared = shared.append_column(f"source_{name}", shared[name].take(offsets[:-1].repeat(np.diff(offsets))))
+        return shared
+
+    unfinished = []
+    for batch in filter(len, batches):
+        windows = pa.concat_batches([*unfinished, batch])
+        last_group = group_offsets(windows)[-2]
+        yield lead(windows[:last_group])
+        unfinished = [windows[last_group:]]
+    yield from map(lead, unfinished)
+
+
 def _candidates(links: DataFrame, bands: int) -> DataFrame:
     """See ``merge_links``. A document's length bounds its links, since each of its windows has one at most."""
     own_links = F.collect_list(F.struct("span", "passages", "source_doc_id", "source_span")).alias("links")
