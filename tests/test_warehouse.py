@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 
 from tests.support import frame, transaction, tuples
+from tillbook.operators import ranking
 from tillbook.schema import TRANSACTIONS
 from tillbook.sinks.parquet import ParquetStore
 from tillbook.sinks.warehouse import PRODUCTS, DanglingKeyError, Warehouse
@@ -40,3 +41,30 @@ def test_a_fact_without_its_dimension_row_is_an_error(spark, store):
     store.table(PRODUCTS.spec).delete(spark.range(1, 2).toDF("product_key"))
     with pytest.raises(DanglingKeyError, match="product_key 1"):
         Warehouse(store).describe()
+
+
+def test_only_overwritten_facts_are_shuffled_by_id_and_only_once(spark, store, monkeypatch, capsys):
+    warehouse, shuffled, latest_per_key = Warehouse(store), [], ranking.latest_per_key
+
+    def counted(rows, keys, order):
+        shuffled.append(rows.count())
+        return latest_per_key(rows, keys, order)
+
+    monkeypatch.setattr(ranking, "latest_per_key", counted)
+    for numbers, name in [(range(1, 6), "old name"), ([5], "new name")]:
+        warehouse.load(frame(spark, [transaction(number, product_name=name) for number in numbers], TRANSACTIONS))
+        warehouse.describe()
+        listing = warehouse.read()
+        assert tuples(listing, "product_key", "product_name") == [(1, name)] * 5
+    listing.explain()
+    assert "hashpartitioning(transaction_id" not in capsys.readouterr().out
+    assert shuffled == [2]
+
+
+@pytest.mark.parametrize("bitmap_words", [1, 2**19])
+def test_the_latest_rows_are_exact_however_full_the_bitmap_is(spark, monkeypatch, bitmap_words):
+    monkeypatch.setattr(ranking, "_BITMAP_WORDS", bitmap_words)
+    rows = [(str(at % 160) if at % 50 else None, at) for at in range(200)]
+    table = spark.createDataFrame([*rows, rows[90]], "key string, arrival int")
+    latest = ranking.settled_latest(table, ["key"], ["arrival"]).collect()
+    assert sorted(map(tuple, latest), key=str) == sorted(dict(rows).items(), key=str)

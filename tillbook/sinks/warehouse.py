@@ -67,7 +67,10 @@ def _latest_known(name: str) -> Column:
 
 PRODUCTS = Dimension("product", dict.fromkeys(_DESCRIPTIONS, "string"), _latest_known)
 CUSTOMERS = Dimension("customer", {"customer_since": "timestamp_ntz"}, lambda _: F.min("transaction_date"))
-DIMENSIONS = (PRODUCTS, CUSTOMERS)
+# In this order of joins, the long customer ids and the products' descriptions pass through the fewest shuffles.
+DIMENSIONS = (CUSTOMERS, PRODUCTS)
+# The fields of a transaction that a load needs.
+LOADED_FIELDS = (*_MEASURES, *_DESCRIPTIONS, *(dimension.natural_key for dimension in DIMENSIONS))
 
 
 class Warehouse:
@@ -76,6 +79,7 @@ class Warehouse:
     def __init__(self, store: ParquetStore):
         self._store = store
         self._facts = store.table(SALES_FACTS)
+        self._resolved: tuple[int, DataFrame] | None = None
 
     def load(self, transactions: DataFrame, batch: Batch | None = None) -> None:
         """Upsert transactions with distinct ids as facts, unless ``batch`` has been loaded. Then call ``describe``."""
@@ -91,16 +95,24 @@ class Warehouse:
 
     def describe(self) -> None:
         """Bring the dimensions' attributes in line with the facts, or raise ``DanglingKeyError``."""
-        run_together(self._store.spark, *(partial(self._describe, dimension) for dimension in DIMENSIONS))
+        facts = self._current_facts()
+        run_together(self._store.spark, *(partial(self._describe, dimension, facts) for dimension in DIMENSIONS))
 
     def read(self) -> DataFrame:
         """Each fact with its product and its customer."""
-        rows = facts = self._facts.read().drop(*_DESCRIPTIONS)
+        rows = facts = self._current_facts().drop(*_DESCRIPTIONS)
         for dimension in DIMENSIONS:
             members = Lookup(self._store.table(dimension.spec).read())
             rows = members.join(rows, [dimension.key], salt="transaction_id", like=facts)
         return rows.select(*_MEASURES, *PRODUCTS.spec.columns, *CUSTOMERS.spec.columns)
 
+    def _current_facts(self) -> DataFrame:
+        """The fact table, whose latest rows are found once for each of its versions."""
+        version = self._facts.version
+        if self._resolved is None or self._resolved[0] != version:
+            self._resolved = version, self._facts.read_settled()
+        return self._resolved[1]
+
     def _give_keys(self, dimension: Dimension, transactions: DataFrame) -> None:
         table, natural = self._store.table(dimension.spec), dimension.natural_key
         blanks = dict.fromkeys(dimension.attributes, F.lit(None))
@@ -113,10 +125,10 @@ class Warehouse:
             members = members.union(self._store.spark.range(1).withColumn(natural, F.lit(None)))
         table.upsert(members.withColumns(blanks))
 
-    def _describe(self, dimension: Dimension) -> None:
+    def _describe(self, dimension: Dimension, facts: DataFrame) -> None:
         table, key = self._store.table(dimension.spec), F.col(dimension.key)
         current = F.struct(*(F.when(key != 0, dimension.describe(name)).alias(name) for name in dimension.attributes))
-        described = self._facts.read().groupBy(dimension.key).agg(current.alias("current"))
+        described = facts.groupBy(dimension.key).agg(current.alias("current"))
         compared = table.read().withColumn("is_member", F.lit(True)).join(described, dimension.key, "full")
         wanted = {name: F.col("current")[name].alias(name) for name in dimension.attributes}
         is_outdated = F.struct(*wanted.values()) != F.struct(*dimension.attributes)
