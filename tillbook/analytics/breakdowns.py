@@ -9,9 +9,12 @@ from tillbook.functions.money import cents, from_cents, revenue
 from tillbook.functions.wallclock import day_of, year_and_month
 from tillbook.operators.lookups import Lookup
 from tillbook.operators.ranking import top_per_group
+from tillbook.operators.shaping import cores
 from tillbook.storage import materialize
 
 CUBE_DIMENSIONS = ("product_category", "product_brand", "currency", "payment_method")
+# This bounds the memory of a task, which holds up to 16 cells for each transaction. More of them take more tasks.
+CUBE_ROWS_PER_TASK = 100_000
 
 
 def revenue_cube(transactions: DataFrame) -> DataFrame:
@@ -28,7 +31,9 @@ def revenue_cube(transactions: DataFrame) -> DataFrame:
     )
     # Spark's own cube would shuffle 16 copies of these rows to count distinct customers. Gathered by customer
     # first, the copies never leave their task. Even a shared account brings only one row per combination.
-    copies = finest.repartition("customer_id").withColumn(
+    # Left to itself, Spark would size the tasks by the bytes of the shuffle, which has none of the copies.
+    tasks = max(cores(transactions), transactions.count() // CUBE_ROWS_PER_TASK + 1)
+    copies = finest.repartition(tasks, "customer_id").withColumn(
         "rolled_up", F.explode(F.lit(list(range(2 ** len(CUBE_DIMENSIONS)))))
     )
     kept = {
