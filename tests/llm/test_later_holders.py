@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tillbook.llm import later_holders, shingle_index, substrings
+from tillbook.llm import later_holders, shared_runs, shingle_index, substrings
 from tillbook.llm.compact_windows import Tokens
 from tillbook.llm.passage_check import similar_stretches
 from tillbook.llm.substrings import Similarity
@@ -76,6 +76,20 @@ def test_near_copies_close_to_the_threshold_are_not_verified_pair_by_pair(monkey
     assert len(calls) < 3 * len(texts)
 
 
+def test_most_pairs_of_near_copies_are_ruled_out_before_their_series_are_listed(monkeypatch):
+    listed, verdicts = [], shared_runs._verdicts
+
+    def counted(runs, closes_pair, *others):
+        listed.append(closes_pair.sum())
+        return verdicts(runs, closes_pair, *others)
+
+    monkeypatch.setattr(shared_runs, "_verdicts", counted)
+    texts = near_copies(80, 6)
+    open_places = [list(range(40, 80))] * len(texts)
+    assert search(texts, open_places, Similarity()) == verify_every_pair(texts, open_places, Similarity())
+    assert 0 < sum(listed) < len(texts) ** 2 / 8
+
+
 @pytest.mark.parametrize("rows_per_batch", [1, 2, 4, 100])
 def test_the_first_window_of_a_signature_is_found_across_batches(rows_per_batch):
     rows = [(-8, 0, 5, 1), (16, 0, 9, 1), (16, 0, 3, 7), (16, 0, 3, 2), (32, 1, 4, 1), (32, 2, 8, 1), (64, 0, 1, 1)]

@@ -149,6 +149,17 @@ def test_a_copy_of_a_quoting_document_names_both_that_and_the_quoted_one(spark):
     assert sorted((row.doc_id, row.source_doc_id) for row in repeats) == [(1, 0), (2, 0), (2, 1)]
 
 
+def test_ids_that_are_texts_give_the_same_passages_even_when_salted(spark, monkeypatch):
+    words = prose(1, 60).split()
+    texts = [" ".join([*words[:20], f"a{at % 20}", *words[21:40], f"b{at}", *words[41:]]) for at in range(40)]
+    docs = documents(spark, texts, list(range(100, 140)))
+    expected = sorted((row.doc_id, row.source_doc_id, row.start, row.end) for row in find_repeats(docs).collect())
+    monkeypatch.setattr(substrings, "HOT_SAMPLE_RATE", 1.0)
+    repeats = find_repeats(docs.withColumn("doc_id", docs.doc_id.cast("string"))).collect()
+    found = sorted((int(row.doc_id), int(row.source_doc_id), row.start, row.end) for row in repeats)
+    assert expected and found == expected
+
+
 def test_removal_keeps_first_occurrences_and_every_row(spark):
     passage = prose(1, 60)
     rows = [(1, passage), (2, f"😀 {passage} end"), (2, f"😀 {passage} end"), (2, "other"), (3, None), (None, passage)]

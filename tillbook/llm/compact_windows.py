@@ -9,16 +9,18 @@ Language Model Memorization Evaluation", 2023.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillbook.llm.hashing import GOLDEN_RATIO, hash_strings, mix
+from tillbook.llm.hashing import GOLDEN_RATIO, mix
 from tillbook.llm.ragged import offsets_of, owners_of, ranges
-from tillbook.llm.words import split_words
+from tillbook.llm.words import hash_words
 
+_TOKENS_PER_TABLE = 2**13
 _LOW_HALF = 2**32 - 1
 # Multiplying by the first scatters positions evenly over 32 bits, and the second undoes that.
 _SCATTER = 0x9E3779B1
@@ -36,23 +38,29 @@ class Tokens(NamedTuple):
     @classmethod
     def of(cls, texts: pa.Array, shingle_words: int) -> Tokens:
         """The shingles of texts. Case and punctuation matter, and the kind of white space does not."""
-        words = split_words(texts)
-        return cls(hash_strings(words.values), words.offsets, *words.spans()).runs(shingle_words)
+        return cls(*hash_words(texts)).runs(shingle_words)
 
     def runs(self, length: int) -> Tokens:
         """One token for each run of ``length`` of these within a text."""
         counts = np.maximum(np.diff(self.offsets) - length + 1, 0)
         first = ranges(self.offsets[:-1], counts)
-        # The hash of a run is a polynomial in those of its tokens, and so a scaled difference of two prefix sums.
-        powers, inverses = (np.cumprod(np.full(len(self.hashes), pow(GOLDEN_RATIO, n, 2**64), "u8")) for n in (1, -1))
-        prefixes = np.cumsum(np.insert(self.hashes * powers, 0, 0))
-        rolled = (prefixes[first + length] - prefixes[first]) * inverses[first]
-        return Tokens(mix(rolled), offsets_of(counts), self.starts[first], self.ends[first + length - 1])
+        # The hash of a run is a polynomial in those of its tokens, built up by the binary digits of its length.
+        rolled, done = self.hashes, 1
+        for digit in f"{length:b}"[1:]:
+            rolled, done = rolled[:-done] + rolled[done:] * pow(GOLDEN_RATIO, done, 2**64), 2 * done
+            if digit == "1":
+                rolled, done = rolled[:-1] + self.hashes[done:] * pow(GOLDEN_RATIO, done, 2**64), done + 1
+        return Tokens(mix(rolled[first]), offsets_of(counts), self.starts[first], self.ends[length - 1 :][first])
 
     def found_in(self, others: Tokens) -> np.ndarray:
         """Whether each token of the i-th text also occurs in the i-th text of ``others``."""
         own, theirs = (side.hashes + owners_of(side.offsets).view(np.uint64) for side in (self, others))
-        return pc.is_in(own, pa.array(theirs)).to_numpy(zero_copy_only=False)
+        found = np.zeros(len(own), bool)
+        # Texts are taken a few at a time, so that their hash table stays in the processor's cache.
+        steps = np.flatnonzero(np.diff(others.offsets[:-1] // _TOKENS_PER_TABLE, prepend=-1, append=-1))
+        for some, offered in zip(pairwise(self.offsets[steps]), pairwise(others.offsets[steps])):
+            found[slice(*some)] = pc.is_in(own[slice(*some)], pa.array(theirs[slice(*offered)]))
+        return found
 
 
 class Windows(NamedTuple):
@@ -69,14 +77,21 @@ def compact_windows(hashes: np.ndarray, offsets: np.ndarray, width: int) -> Wind
     keys = np.append(hashes, np.uint64(0)).astype("<u8", copy=False)
     keys.view("<u4")[::2] = np.arange(len(keys), dtype=np.uint32) * np.uint32(_SCATTER)
     levels = [np.empty((3, 0), np.int64)]
-    spans = np.column_stack([offsets[:-1], offsets[1:]])
-    while len(spans := spans[spans[:, 1] - spans[:, 0] >= width]):
-        minima = np.minimum.reduceat(keys[: spans[-1, 1] + 1], spans.ravel())[::2]
+    left, right = offsets[:-1], offsets[1:]
+    while len(wide := np.flatnonzero(right - left >= width)):
+        left, right = left[wide], right[wide]
+        minima = np.minimum.reduceat(keys[: right[-1] + 1], _interleave(left, right))[::2]
         centres = (minima * _GATHER & _LOW_HALF).view(np.int64)
-        levels.append(np.stack([spans[:, 0], centres, spans[:, 1]]))
-        spans = np.column_stack([spans[:, 0], centres, centres + 1, spans[:, 1]]).reshape(-1, 2)
+        levels.append(np.array([left, centres, right]))
+        left, right = _interleave(left, centres + 1), _interleave(centres, right)
     nodes = np.concatenate(levels, axis=1)
-    return Windows(*nodes[:, np.argsort(nodes[1], kind="stable")])
+    return Windows(*nodes.take(np.argsort(nodes[1], kind="stable"), axis=1))
+
+
+def _interleave(even: np.ndarray, odd: np.ndarray) -> np.ndarray:
+    both = np.empty(2 * len(even), np.int64)
+    both[::2], both[1::2] = even, odd
+    return both
 
 
 def joined_windows(tokens: Tokens, width: int, seeds: Iterable[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -95,7 +110,9 @@ def joined_windows(tokens: Tokens, width: int, seeds: Iterable[int]) -> tuple[np
     first = np.flatnonzero(is_first)
     last, signatures = np.full(len(first), len(tokens.hashes)), np.zeros(len(first), np.uint64)
     for lowest, highest, centre, seed in intervals:
-        window = np.searchsorted(lowest, first, "right") - 1
+        opens = np.zeros_like(is_first)
+        opens[lowest] = True
+        window = np.cumsum(opens[first]) - 1
         last = np.minimum(last, highest[window])
         signatures = mix(signatures + tokens.hashes[centre[window]], seed)
     return signatures, first, last

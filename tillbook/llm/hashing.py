@@ -9,33 +9,42 @@ from tillbook.llm.ragged import offsets_of, ranges, unpack_bytes
 
 GOLDEN_RATIO = 0x9E3779B97F4A7C15
 _BLOCK_BYTES = 8
+# So many hashes stay in the processor's cache from one step to the next.
+_CACHED_VALUES = 2**14
 _FIRST_BYTES = np.array([256**count - 1 for count in range(_BLOCK_BYTES + 1)], np.uint64)
 
 
 def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
     """One of a family of hash functions on 64 bits: the output function of the SplitMix64 generator."""
-    values = values + (seed + 1) * GOLDEN_RATIO % 2**64
-    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        values ^= values >> shift
-        values *= factor
-    values ^= values >> 31
-    return values
+    mixed = np.empty_like(values)
+    for start in range(0, len(values), _CACHED_VALUES):
+        part = slice(start, start + _CACHED_VALUES)
+        some = np.add(values[part], (seed + 1) * GOLDEN_RATIO % 2**64, out=mixed[part])
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+            some ^= some >> shift
+            some *= factor
+        some ^= some >> 31
+    return mixed
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
-    """A hash of all bytes of each string of an array without nulls.
+    """A hash of all bytes of each string of an array without nulls."""
+    data, offsets = unpack_bytes(strings)
+    return hash_ranges(data, offsets[:-1], np.diff(offsets))
+
+
+def hash_ranges(data: np.ndarray, offsets: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A hash of the bytes of ``data`` from each of the ``offsets``, with these ``lengths``.
 
     It is a sum over blocks of eight bytes. Each is mixed with its distance from the end, so order and length count.
     """
-    data, offsets = unpack_bytes(strings)
     block_at = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, _BLOCK_BYTES)), strides=(1,))
 
     def hash_blocks(starts: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
         blocks = block_at[starts] & _FIRST_BYTES.take(bytes_left, mode="clip")
         return mix(blocks + bytes_left.view(np.uint64) * GOLDEN_RATIO)
 
-    lengths = np.diff(offsets)
-    hashes = hash_blocks(offsets[:-1], lengths)
+    hashes = hash_blocks(offsets, lengths)
     longer = np.flatnonzero(lengths > _BLOCK_BYTES)
     more_blocks = (lengths[longer] - 1) // _BLOCK_BYTES
     owners, skipped = np.repeat(longer, more_blocks), _BLOCK_BYTES * ranges(np.ones_like(longer), more_blocks)

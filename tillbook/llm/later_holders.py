@@ -2,7 +2,7 @@
 
 A window is compared as an *excerpt*: its text with a shortest passage of context on either side.
 
-1. One aggregation tells which unexplained shingles any earlier excerpt has. A window without a long and dense enough
+1. One shuffle tells which unexplained shingles any earlier excerpt has. A window without a long and dense enough
    stretch of such shingles can match no holder. The others are *seekers*.
 2. The seekers and the holders of a signature are dealt into lots, and each lot of seekers meets each lot of holders in
    a tile, so no task holds all of a crowded signature.
@@ -22,10 +22,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.llm.buckets import Parcels, equal_runs
 from tillbook.llm.compact_windows import Tokens
+from tillbook.llm.hashing import mix
 from tillbook.llm.passage_candidates import PACKING
 from tillbook.llm.passage_check import similar_stretches
-from tillbook.llm.passes import map_slices, settle
+from tillbook.llm.passes import by_slices, map_slices, settle
 from tillbook.llm.ragged import count_true, number_distinct, offsets_of, owners_of, pack_lists, ranges, unpack_lists
 from tillbook.llm.shingle_index import ShingleIndex, excerpts_that_may_match
 from tillbook.operators.lookups import Lookup
@@ -38,6 +40,7 @@ if TYPE_CHECKING:
 HOLDERS_PER_LOT = 1024
 _WINDOW = ("signature", "lots", "span")
 _SOURCE = ("source_doc_id", "source_span")
+_COVERED, _OPEN, _HELD = np.arange(3, dtype=np.int8)
 
 
 def later_repeats(
@@ -58,7 +61,7 @@ def later_repeats(
         schema = f"signature long, lots long, {own}, text string, open array<int>"
         return map_slices(in_few_files(inputs, files), partial(_excerpts, similarity), schema)
 
-    seekers = settle(excerpts(holders.join(_held_earlier(holders, similarity, files), "row"), "held"))
+    seekers = settle(excerpts(holders.join(_held_earlier(holders, similarity), "row"), "held"))
     seeker_lots = F.ceil(F.count("*") / HOLDERS_PER_LOT).alias("seeker_lots")
     sought = Lookup(in_few_files(seekers.groupBy("signature").agg(seeker_lots, F.max("doc_id").alias("last")), files))
     windows = holders.select("row", "doc_id", F.inline("windows"))
@@ -98,29 +101,66 @@ def _holders(links: DataFrame, explained: DataFrame, files: int) -> DataFrame:
     return holders.repartition("doc_id").groupBy("doc_id").agg(windows).join(covers, "doc_id", "left").hint("merge")
 
 
-def _held_earlier(holders: DataFrame, similarity: Similarity, files: int) -> DataFrame:
+def _held_earlier(holders: DataFrame, similarity: Similarity) -> DataFrame:
     """By ``row``, the places of the uncovered shingles that are ``held`` by an excerpt of an earlier document."""
+    schema = f"key long, doc_id {dict(holders.dtypes)['doc_id']}, row long, place int, state byte"
+    shingles = by_slices(holders.sparkSession, partial(_shingles, similarity), schema)
+    # Excerpts overlap, so that a window seldom adds more shingles than a passage has.
+    expected = (holders.agg(F.sum(F.size("windows.lots"))).first()[0] or 0) * similarity.width
+    parcels = Parcels(holders.select("text", "windows", "covers", "doc_id", "row"), shingles, schema, _keys, expected)
+    held = parcels.map_by_key(partial(map, _held_places), "row long, place int")
+    return held.repartition("row").groupBy("row").agg(F.collect_list("place").alias("held"))
 
-    def expand(texts: pa.Array, windows: pa.Array, covers: pa.Array, ids: pa.Array, rows: pa.Array) -> Iterator[dict]:
-        placed = _Placed(texts, windows, covers, similarity)
-        tokens = placed.tokens
-        opened, closed = (np.bincount(at, minlength=len(tokens.hashes) + 1) for at in (placed.lowest, placed.beyond))
-        inside = np.flatnonzero(np.cumsum(opened - closed))
-        doc = owners_of(tokens.offsets)[inside]
-        yield {
-            "shingle": tokens.hashes[inside].view(np.int64),
-            "doc_id": ids.take(doc),
-            "row": rows.take(doc),
-            "place": pa.array(inside - tokens.offsets[doc], mask=placed.is_covered[inside]),
-        }
-
-    schema = f"shingle long, doc_id {dict(holders.dtypes)['doc_id']}, row long, place long"
-    shingles = map_slices(holders.select("text", "windows", "covers", "doc_id", "row"), expand, schema)
-    last_open = F.max(F.when(F.isnotnull("place"), F.col("doc_id"))).alias("last_open")
-    repeated = shingles.groupBy("shingle").agg(F.min("doc_id").alias("first"), last_open).where("first < last_open")
-    firsts = Lookup(settle(in_few_files(repeated.drop("last_open"), files)))
-    held = firsts.join(shingles.where("place IS NOT NULL"), ["shingle"], salt="row").where("first < doc_id")
-    return held.groupBy("row").agg(F.collect_list("place").alias("held"))
+
+def _shingles(
+    similarity: Similarity, texts: pa.Array, windows: pa.Array, covers: pa.Array, ids: pa.Array, rows: pa.Array
+) -> Iterator[dict[str, pa.Array | np.ndarray]]:
+    """The shingles within the excerpts of these texts, each with its ``state``.
+
+    Only in the earliest of the texts is a shingle its own ``key``, so a common one is no hot key. In the others it is
+    known to be held: covered places are left out, and open ones get a key each.
+    """
+    placed = _Placed(texts, windows, covers, similarity)
+    tokens = placed.tokens
+    opened, closed = (np.bincount(at, minlength=len(tokens.hashes) + 1) for at in (placed.lowest, placed.beyond))
+    inside = np.flatnonzero(np.cumsum(opened - closed) > 0)
+    doc, keys = owners_of(np.searchsorted(inside, tokens.offsets)), tokens.hashes[inside]
+    order, is_held = np.argsort(keys), np.empty(len(inside), bool)
+    is_held[order] = _has_earlier(keys[order], _ranks(ids)[doc[order]])
+    is_covered, row, place = placed.is_covered[inside], rows.to_numpy()[doc], inside - tokens.offsets[doc]
+    keys[is_held] = mix(mix(row[is_held].view(np.uint64)) + place[is_held].view(np.uint64))
+    states = np.where(is_held, _HELD, np.where(is_covered, _COVERED, _OPEN))
+    kept = np.flatnonzero(~(is_held & is_covered))
+    yield {
+        "key": keys[kept].view(np.int64),
+        "doc_id": ids.take(doc[kept]),
+        "row": row[kept],
+        "place": place[kept].astype(np.int32),
+        "state": states[kept],
+    }
+
+
+def _held_places(shingles: pa.RecordBatch) -> pa.RecordBatch:
+    """The ``row`` and ``place`` of each open shingle that an earlier document has. Equal keys are adjacent."""
+    keys, states = _keys(shingles), shingles["state"].to_numpy()
+    sizes, is_held = np.diff(equal_runs(keys)), states == _HELD
+    shared = np.flatnonzero(np.repeat(sizes > 1, sizes))
+    is_held[shared] |= (states[shared] == _OPEN) & _has_earlier(keys[shared], _ranks(shingles["doc_id"].take(shared)))
+    return shingles.select(["row", "place"]).filter(is_held)
+
+
+def _keys(shingles: pa.RecordBatch) -> np.ndarray:
+    return shingles["key"].to_numpy()
+
+
+def _ranks(ids: pa.Array) -> np.ndarray:
+    return np.unique(ids.to_numpy(zero_copy_only=False), return_inverse=True)[1]
+
+
+def _has_earlier(keys: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Whether each rank is above the least one in its run of equal keys."""
+    offsets = equal_runs(keys)
+    return ranks > np.repeat(np.minimum.reduceat(ranks, offsets[:-1]), np.diff(offsets))
 
 
 class _Placed:
@@ -128,7 +168,8 @@ class _Placed:
 
     def __init__(self, texts: pa.Array, windows: pa.Array, covers: pa.Array, similarity: Similarity):
         self.tokens = tokens = Tokens.of(texts, similarity.shingle_words)
-        starts, ends = (owners_of(tokens.offsets) * PACKING + bound for bound in (tokens.starts, tokens.ends))
+        origins = owners_of(tokens.offsets) * PACKING
+        starts, ends = origins + tokens.starts, origins + tokens.ends
         fields, doc = windows.flatten(), windows.value_parent_indices().to_numpy()
         start, end = (doc * PACKING + bound for bound in np.divmod(fields.field("span").to_numpy(), PACKING))
         first, after = np.searchsorted(starts, start), np.searchsorted(ends, end, "right")
@@ -163,13 +204,14 @@ def _excerpts(
         chosen, open_places = _seekers(placed, held, similarity)
     strings, doc = texts.to_pylist(), placed.doc[chosen]
     start, end = placed.tokens.starts[placed.lowest[chosen]], placed.tokens.ends[placed.beyond[chosen] - 1]
+    cuts = zip(doc.tolist(), start.tolist(), end.tolist())
     yield {
         "signature": placed.fields.field("signature").take(chosen),
         "lots": placed.fields.field("lots").take(chosen),
         "doc_id": ids.take(doc),
         "text_hash": hashes.take(doc),
         "start": start,
-        "text": pa.array([strings[at][begin:stop] for at, begin, stop in zip(doc, start, end)], pa.string()),
+        "text": pa.array([strings[at][begin:stop] for at, begin, stop in cuts], pa.string()),
         "open": open_places,
     }
 

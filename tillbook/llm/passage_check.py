@@ -49,8 +49,10 @@ def check_candidates(
 
     own_runs, source_runs = own.runs(width), source.runs(width)
     first_tokens = np.arange(len(own_runs.hashes)) + (own.offsets - own_runs.offsets)[owners_of(own_runs.offsets)]
-    is_explained = own_runs.found_in(source_runs) & covered[first_tokens]
-    open_runs = _select(own_runs, _within(contested, own_runs.offsets) & ~is_explained)
+    is_open = _within(contested, own_runs.offsets)
+    in_passage = is_open & covered[first_tokens]
+    is_open[in_passage] = ~_select(own_runs, in_passage).found_in(source_runs)
+    open_runs = _select(own_runs, is_open)
     return {
         "passages": pack_lists(passages, np.searchsorted(candidates, np.arange(len(own.offsets)))),
         "open_runs": _as_lists(open_runs),
@@ -75,12 +77,16 @@ def similar_stretches(
         yield slice(0, len(own)), slice(0, len(own)), 1.0
         return
 
+    partners: dict[tuple[int, int], tuple[slice, float]] = {}
+
     def verified(places: np.ndarray) -> tuple[slice, slice, float] | None:
         span = slice(places[0], places[-1] + 1)
         passage = own[span]
         if len(passage) < width or len(places) < threshold * len(passage):
             return None
-        partner, similarity = _best_partner(passage, source, threshold)
+        if (bounds := (span.start, span.stop)) not in partners:
+            partners[bounds] = _best_partner(passage, source, threshold)
+        partner, similarity = partners[bounds]
         is_similar = similarity >= threshold and partner.stop - partner.start >= width
         return (span, partner, similarity) if is_similar else None
 
@@ -91,14 +97,18 @@ def similar_stretches(
             continue
         if is_wanted is not None and not is_wanted[places].any():
             continue
+        whole = verified(places)
         gaps = np.concatenate([[0], places[1:] - places[:-1] - 1])
-        widest = np.flatnonzero(gaps == gaps.max())
+        longest = gaps.max()
+        if whole and longest <= (1 - threshold) * width:
+            yield whole
+            continue
+        widest = np.flatnonzero(gaps == longest)
         cut = widest[len(widest) // 2]
         parts = [places[cut:], places[:cut]]
-        whole = verified(places)
-        if whole and (gaps.max() <= (1 - threshold) * width or not all(map(verified, parts))):
+        if whole and not all(map(verified, parts)):
             yield whole
-        elif gaps.max() > 0:
+        elif longest > 0:
             gains = np.cumsum(1 - gaps)
             last = (gains - np.minimum.accumulate(gains)).argmax()
             first = gains[: last + 1].argmin()
@@ -109,14 +119,18 @@ def similar_stretches(
 
 def _best_partner(passage: np.ndarray, source: np.ndarray, threshold: float) -> tuple[slice, float]:
     """The stretch of ``source`` in which the passage's tokens most outweigh the others, and its similarity."""
-    wanted, offered = set(passage.tolist()), source.tolist()
-    is_wanted = np.fromiter(map(wanted.__contains__, offered), bool, len(offered))
-    gains = np.concatenate([[0], np.cumsum(np.where(is_wanted, 1, -threshold))])
+    wanted = np.sort(passage)
+    is_wanted = wanted.take(wanted.searchsorted(source), mode="clip") == source
+    gains = np.concatenate([[0], np.where(is_wanted, 1, -threshold).cumsum()])
     end = (gains - np.minimum.accumulate(gains)).argmax()
     partner = slice(gains[: end + 1].argmin(), end)
-    chosen = set(offered[partner])
-    common = len(wanted & chosen)
-    return partner, common / (len(wanted) + len(chosen) - common)
+    n_wanted, n_chosen = _count_distinct(wanted), _count_distinct(np.sort(source[partner]))
+    n_others = _count_distinct(np.sort(source[partner][~is_wanted[partner]]))
+    return partner, (n_chosen - n_others) / (n_wanted + n_others)
+
+
+def _count_distinct(ascending: np.ndarray) -> int:
+    return len(ascending) - int(np.count_nonzero(ascending[1:] == ascending[:-1]))
 
 
 def _within(intervals: pa.Array, offsets: np.ndarray) -> np.ndarray:

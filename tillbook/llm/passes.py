@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,15 +19,22 @@ from tillbook.storage import materialize
 _SUMS_PER_ROW = 32
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+Expand = Callable[..., Iterable[dict[str, pa.Array | np.ndarray]]]
 
-def map_slices(
-    rows: DataFrame, expand: Callable[..., Iterable[dict[str, pa.Array | np.ndarray]]], schema: str
-) -> DataFrame:
+
+def map_slices(rows: DataFrame, expand: Expand, schema: str) -> DataFrame:
     """The rows that ``expand`` yields, column by column, for Arrow arrays of the columns of ``rows``.
 
     It gets slices in which the first column has a bounded size.
     """
-    bound_arrow_batches(rows.sparkSession)
+    return rows.mapInArrow(by_slices(rows.sparkSession, expand, schema), schema)
+
+
+def by_slices(
+    spark: SparkSession, expand: Expand, schema: str
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The function that ``map_slices`` runs in each task."""
+    bound_arrow_batches(spark)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -36,7 +43,7 @@ def map_slices(
                 for columns in expand(*batch[part].columns):
                     yield pa.RecordBatch.from_pydict(columns, arrow_schema)
 
-    return rows.mapInArrow(apply, schema)
+    return apply
 
 
 def sum_slices(rows: DataFrame, count: Callable[..., np.ndarray], size: int) -> np.ndarray:

@@ -11,12 +11,14 @@ from typing import TYPE_CHECKING, NamedTuple
 import numpy as np
 
 from tillbook.llm.passage_candidates import PACKING
-from tillbook.llm.ragged import count_true, offsets_of, owners_of, ranges, sums
+from tillbook.llm.ragged import count_true, offsets_of, owners_of, ranges
 
 if TYPE_CHECKING:
     from tillbook.llm.substrings import Similarity
 
 _ROUNDING = 1e-9
+# Sums over many pairs are rounded more coarsely.
+_ROUNDING_OF_SUMS = 0.01
 _DISSIMILAR, _UNDECIDED, _SIMILAR = range(3)
 
 
@@ -39,9 +41,9 @@ def in_passages(runs: Runs, has_open: np.ndarray, holder_repeats: np.ndarray, si
     opens_pair = (np.diff(runs.seeker, prepend=-1) != 0) | (np.diff(runs.holder, prepend=-1) != 0)
     pairs = np.append(np.flatnonzero(opens_pair), len(opens_pair))
     is_misplaced = holder_repeats | (~opens_pair & (np.diff(runs.source_start, prepend=0) < 0))
-    has_enough = sums(runs.end - runs.start, pairs) >= similarity.threshold * similarity.width
-    kept = np.flatnonzero(np.repeat(has_enough & (count_true(has_open, pairs) > 0), np.diff(pairs)))
-    in_order = np.repeat(count_true(is_misplaced, pairs) == 0, np.diff(pairs))[kept]
+    in_order = np.repeat(count_true(is_misplaced, pairs) == 0, np.diff(pairs))
+    kept = np.flatnonzero(np.repeat(_is_dense_enough(runs, pairs, has_open, in_order, similarity), np.diff(pairs)))
+    in_order = in_order[kept]
     runs, opens_pair, n_open = runs.select(kept), opens_pair[kept], offsets_of(has_open[kept])
     verdicts = _verdicts(runs, np.roll(opens_pair, -1), in_order, similarity)
 
@@ -64,6 +66,32 @@ def in_passages(runs: Runs, has_open: np.ndarray, holder_repeats: np.ndarray, si
     return is_inside
 
 
+def _is_dense_enough(
+    runs: Runs, pairs: np.ndarray, has_open: np.ndarray, in_order: np.ndarray, similarity: Similarity
+) -> np.ndarray:
+    """Whether each pair can have a series with an open place that ``_verdicts`` passes, in time linear in its runs.
+
+    Its partner is a series that is wide enough in the holder. That one's gain must reach the threshold times its length
+    in the seeker, extended to an open run before or after it unless it holds one.
+    """
+    threshold, lengths, at = similarity.threshold, runs.end - runs.start, np.arange(len(has_open))
+    shared_before, source_start = offsets_of(lengths)[:-1], np.where(in_order, runs.source_start, runs.start)
+    # Each pair lies far beyond the one before it, so that no series across the two is dense.
+    origins = owners_of(pairs) * (8 * (runs.end + source_start).max(initial=0))
+    gain_before = shared_before - origins - threshold * ((source_start - shared_before) * in_order)
+    start, end = threshold * (runs.start + origins), threshold * (runs.end + origins)
+    last_open = np.maximum.accumulate(at * has_open)
+    next_open = np.minimum.accumulate(np.where(has_open, at, len(at) - 1)[::-1])[::-1]
+
+    source_start += origins
+    first = np.searchsorted(source_start, source_start + lengths - similarity.width, "right") - 1
+    lowest, gain_after = np.minimum.accumulate(gain_before - start), gain_before + lengths + _ROUNDING_OF_SUMS
+    holds_open = gain_after - end >= lowest[np.minimum(first, last_open)]
+    follows_open = gain_after - end >= np.minimum.accumulate(gain_before - start[last_open])[first]
+    precedes_open = gain_after - end[next_open] >= lowest[first]
+    return count_true((first >= 0) & (holds_open | follows_open | precedes_open), pairs) > 0
+
+
 def _verdicts(runs: Runs, closes_pair: np.ndarray, in_order: np.ndarray, similarity: Similarity) -> np.ndarray:
     """The verdict on each series, by ``last - first`` and ``first``.
 

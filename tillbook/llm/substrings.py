@@ -15,18 +15,23 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pandas.util import hash_array
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillbook.llm.buckets import Parcels, equal_runs
 from tillbook.llm.columns import text_of, with_arrow_columns
 from tillbook.llm.compact_windows import Tokens, joined_windows
 from tillbook.llm.later_holders import later_repeats
 from tillbook.llm.passage_candidates import PACKING, merge_links
 from tillbook.llm.passage_check import SCHEMA, check_candidates
-from tillbook.llm.passes import map_slices, settle
+from tillbook.llm.passes import Expand, by_slices, map_slices, settle
+from tillbook.llm.ragged import owners_of
 from tillbook.llm.spans import replace_spans
 from tillbook.operators.lookups import SALT, Salts
 from tillbook.operators.shaping import in_few_files
@@ -73,8 +78,10 @@ def find_repeats(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY, *
     """
     texts = docs.where(F.col("doc_id").isNotNull()).select(text_of(text).alias("text"), "doc_id")
     files = texts.rdd.getNumPartitions()
-    hot = Salts(_windows(texts.sample(HOT_SAMPLE_RATE, seed=1), similarity).select("signature"))
-    links = _link_to_first(_windows(texts, similarity), hot, files)
+    windows = partial(_windows, similarity)
+    schema = f"signature long, doc_id {dict(texts.dtypes)['doc_id']}, span long, passages long"
+    sampled = map_slices(texts.sample(HOT_SAMPLE_RATE, seed=1), windows, schema)
+    links = _link_to_first(texts, windows, schema, Salts(sampled.select("signature"), HOT_SAMPLE_RATE), files)
     candidates = settle(in_few_files(_candidates(links, similarity.bands), files))
 
     def check(own: pa.Array, source: pa.Array, contested: pa.Array) -> dict[str, pa.Array]:
@@ -91,7 +98,8 @@ def find_repeats(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY, *
     verbatim = _verbatim_repeats(checked, files).select(*_PASSAGE_COLUMNS)
     known = settle(in_few_files(passages.union(verbatim), files))
     linked_texts = checked.select("doc_id", "text_hash", F.lit(0).alias("start"), F.lit(0).alias("end"))
-    later = later_repeats(texts, links, known.select(*linked_texts.columns).union(linked_texts), similarity, files)
+    explained = known.select(*linked_texts.columns).union(linked_texts)
+    later = later_repeats(texts, links.where("is_crowded"), explained, similarity, files)
     return in_few_files(_outermost(known.unionByName(later)), files)
 
 
@@ -106,32 +114,37 @@ def remove_repeats(docs: DataFrame, repeats: DataFrame, *, text: str = "text") -
     return joined.select(F.col("row").withField(text, remainder).alias("row")).select("row.*")
 
 
-def _windows(texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _windows(similarity: Similarity, texts: pa.Array, ids: pa.Array) -> Iterator[dict[str, pa.Array | np.ndarray]]:
     """Each group of ``passages`` with one ``signature``, and the ``span`` that they cover, as packed intervals."""
-
-    def expand(values: pa.Array, ids: pa.Array) -> Iterator[dict[str, pa.Array | np.ndarray]]:
-        tokens = Tokens.of(values, similarity.shingle_words)
-        for seeds in np.arange(similarity.bands * similarity.hashes_per_band).reshape(similarity.bands, -1).tolist():
-            signatures, first, last = joined_windows(tokens, similarity.width, seeds)
-            owners = np.searchsorted(tokens.offsets, first, "right") - 1
-            origins = tokens.offsets[owners]
-            yield {
-                "signature": signatures.view(np.int64),
-                "doc_id": ids.take(owners),
-                "span": tokens.starts[first] * PACKING + tokens.ends[last + similarity.width - 1],
-                "passages": (first - origins) * PACKING + last + 1 - origins,
-            }
-
-    return map_slices(texts, expand, f"signature long, doc_id {dict(texts.dtypes)['doc_id']}, span long, passages long")
-
-
-def _link_to_first(windows: DataFrame, hot: Salts, files: int) -> DataFrame:
-    """Each window but the first of its signature, with that first one as its source."""
-    # Most signatures occur once. A window function would pay for each of these groups, and a sorted pass does not.
-    dealt = hot.deal(windows, "doc_id", "span").repartition("signature", SALT)
-    schema = f"{dealt.schema.toDDL()}, source_doc_id {dict(windows.dtypes)['doc_id']}, source_span long"
-    led = dealt.sortWithinPartitions(F.col("signature").bitwiseXOR(F.col(SALT))).mapInArrow(_with_firsts, schema)
-    is_later = (F.col("doc_id") != F.col("source_doc_id")) | (F.col("span") != F.col("source_span"))
+    tokens = Tokens.of(texts, similarity.shingle_words)
+    for seeds in np.arange(similarity.bands * similarity.hashes_per_band).reshape(similarity.bands, -1).tolist():
+        signatures, first, last = joined_windows(tokens, similarity.width, seeds)
+        owners = owners_of(np.searchsorted(first, tokens.offsets))
+        origins = tokens.offsets[owners]
+        yield {
+            "signature": signatures.view(np.int64),
+            "doc_id": ids.take(owners),
+            "span": tokens.starts[first] * PACKING + tokens.ends[last + similarity.width - 1],
+            "passages": (first - origins) * PACKING + last + 1 - origins,
+        }
+
+
+def _link_to_first(
+    rows: DataFrame, expand: Expand, schema: str, hot: Salts, files: int, *, within_documents: bool = True
+) -> DataFrame:
+    """Each window of ``map_slices(rows, expand, schema)`` but the first of its signature, with that as its source.
+
+    Unless a link ``is_crowded``, at most two documents hold its signature.
+    """
+    windows = by_slices(rows.sparkSession, expand, schema)
+    salted = partial(_with_salts, *np.array(hot.counts(), np.int64).reshape(-1, 2).T)
+    dealt = f"{schema}, {SALT} int"
+    parcels = Parcels(rows, lambda batches: map(salted, windows(batches)), dealt, _group_keys, hot.expected_rows)
+    sourced = f"{dealt}, source_doc_id {dict(rows.dtypes)['doc_id']}, source_span long, is_crowded boolean"
+    led = parcels.map_by_key(lambda batches: map(partial(_as_links, within_documents), _with_firsts(batches)), sourced)
+    is_later = F.col("doc_id") != F.col("source_doc_id")
+    if within_documents:
+        is_later |= F.col("span") != F.col("source_span")
     shared = settle(in_few_files(led.where(is_later | (F.col(SALT) > 0)), files))
     # Each salt of a hot signature has found its own first window. There are few of these.
     source = F.struct("source_doc_id", "source_span")
@@ -142,18 +155,28 @@ def _link_to_first(windows: DataFrame, hot: Salts, files: int) -> DataFrame:
     return linked.where(is_later)
 
 
+def _with_salts(hot_signatures: np.ndarray, counts: np.ndarray, windows: pa.RecordBatch) -> pa.RecordBatch:
+    """Give each window of a hot signature one of its ``counts`` salts, and every other the salt 0."""
+    hot = pc.index_in(windows["signature"], pa.array(hot_signatures))
+    at = pc.indices_nonzero(hot.is_valid()).to_numpy()
+    ids, spans = (hash_array(windows[name].take(at).to_numpy(zero_copy_only=False)) for name in ("doc_id", "span"))
+    salts = np.zeros(len(windows), np.int32)
+    salts[at] = (ids + spans).view(np.int64) % counts[hot.take(at).to_numpy()] + 1
+    return windows.append_column(SALT, pa.array(salts))
+
+
+def _group_keys(windows: pa.RecordBatch) -> np.ndarray:
+    return windows["signature"].to_numpy() ^ windows[SALT].to_numpy()
+
+
 def _with_firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Give adjacent windows of one signature and salt their first as a source. Lone ones without a salt are dropped."""
 
-    def group_offsets(windows: pa.RecordBatch) -> np.ndarray:
-        keys = windows["signature"].to_numpy() ^ windows[SALT].to_numpy()
-        return np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [len(keys) > 0]]))
-
     def lead(windows: pa.RecordBatch) -> pa.RecordBatch:
-        sizes = np.diff(group_offsets(windows))
+        sizes = np.diff(equal_runs(_group_keys(windows)))
         shared = windows.filter(np.repeat(sizes > 1, sizes) | (windows[SALT].to_numpy() > 0))
         shared = shared.sort_by([(name, "ascending") for name in ("signature", SALT, "doc_id", "span")])
-        offsets = group_offsets(shared)
+        offsets = equal_runs(_group_keys(shared))
         for name in ("doc_id", "span"):
             shared = shared.append_column(f"source_{name}", shared[name].take(offsets[:-1].repeat(np.diff(offsets))))
         return shared
@@ -161,12 +184,22 @@ def _with_firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     unfinished = []
     for batch in filter(len, batches):
         windows = pa.concat_batches([*unfinished, batch])
-        last_group = group_offsets(windows)[-2]
+        last_group = equal_runs(_group_keys(windows))[-2]
         yield lead(windows[:last_group])
         unfinished = [windows[last_group:]]
     yield from map(lead, unfinished)
 
 
+def _as_links(within_documents: bool, groups: pa.RecordBatch) -> pa.RecordBatch:
+    """Add ``is_crowded`` and drop the first window or document of each group. A salted group stays, being a part."""
+    offsets, is_salted = equal_runs(_group_keys(groups)), groups[SALT].to_numpy() > 0
+    document = owners_of(equal_runs(groups["doc_id"].to_numpy(zero_copy_only=False)))
+    first, last = (np.repeat(bound, np.diff(offsets)) for bound in (offsets[:-1], offsets[1:] - 1))
+    is_later = np.arange(len(groups)) > first if within_documents else document > document[first]
+    is_crowded = is_salted | (document[last] - document[first] > 1)
+    return groups.append_column("is_crowded", pa.array(is_crowded)).filter(is_salted | is_later)
+
+
 def _candidates(links: DataFrame, bands: int) -> DataFrame:
     """See ``merge_links``. A document's length bounds its links, since each of its windows has one at most."""
     own_links = F.collect_list(F.struct("span", "passages", "source_doc_id", "source_span")).alias("links")
@@ -196,17 +229,23 @@ def _verbatim_repeats(checked: DataFrame, files: int) -> DataFrame:
     """The passages that the open runs of different documents share."""
 
     def runs(column: str, side: str) -> DataFrame:
-        origin = F.col(f"{side}start")
-        return checked.withColumn("run", F.explode(column)).select(
-            "run.signature",
-            F.col(f"{side}doc_id").alias("doc_id"),
-            F.col(f"{side}text_hash").alias("text_hash"),
-            ((origin + F.col("run.start")) * PACKING + origin + F.col("run.end")).alias("span"),
-        )
-
-    windows = runs("open_runs", "").union(runs("source_runs", "source_"))
-    hot = Salts.of(windows.select("signature"))
-    links = _link_to_first(windows, hot, files).where("doc_id != source_doc_id")
+        holder = (F.col(f"{side}{name}").alias(name) for name in ("doc_id", "text_hash", "start"))
+        return checked.where(F.size(F.col(column)["signature"]) > 0).select(F.col(column).alias("runs"), *holder)
+
+    def windows(lists: pa.Array, ids: pa.Array, hashes: pa.Array, origins: pa.Array) -> Iterator[dict]:
+        fields, owners = lists.flatten(), lists.value_parent_indices()
+        start, end = (origins.take(owners).to_numpy() + fields.field(name).to_numpy() for name in ("start", "end"))
+        yield {
+            "signature": fields.field("signature"),
+            "doc_id": ids.take(owners),
+            "text_hash": hashes.take(owners),
+            "span": start * PACKING + end,
+        }
+
+    holders = runs("open_runs", "").union(runs("source_runs", "source_"))
+    hot = Salts.of(holders.select(F.explode("runs.signature").alias("signature")))
+    schema = f"signature long, doc_id {dict(holders.dtypes)['doc_id']}, text_hash long, span long"
+    links = _link_to_first(holders, windows, schema, hot, files, within_documents=False)
     for side in ("", "source_"):
         span = F.col(f"{side}span")
         links = links.withColumns({f"{side}start": F.expr(f"{side}span div {PACKING}"), f"{side}end": span % PACKING})

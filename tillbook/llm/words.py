@@ -9,37 +9,48 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+from tillbook.llm.hashing import hash_ranges
 from tillbook.llm.ragged import offsets_of, pack_bytes, unpack_bytes
 
 
 class Words(NamedTuple):
-    """All words in order, the ``offsets`` of each text's words, and the byte of its text at which each word starts."""
+    """All words in order, and the ``offsets`` of each text's words."""
 
     values: pa.Array
     offsets: np.ndarray
-    first_bytes: np.ndarray
-
-    def spans(self) -> tuple[np.ndarray, np.ndarray]:
-        """Where each word starts and ends in its text, in code points."""
-        chars = pc.utf8_length(self.values).to_numpy()
-        extra_bytes = offsets_of(pc.binary_length(self.values).to_numpy() - chars)
-        before_text = np.repeat(extra_bytes[self.offsets[:-1]], np.diff(self.offsets))
-        starts = self.first_bytes - (extra_bytes[:-1] - before_text)
-        return starts, starts + chars
 
 
 def split_words(texts: pa.Array) -> Words:
     """The words of a text array without nulls."""
     data, bounds = unpack_bytes(texts)
+    in_word, starts, ends = _find_words(data, bounds)
+    offsets = np.searchsorted(starts, bounds)
+    values = pack_bytes(data[in_word], offsets_of(ends - starts)).view(pa.string())
+    return Words(values, offsets)
+
+
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of the words of ``split_words``, their offsets, and their starts and ends in code points.
+
+    The words are read in place and not copied.
+    """
+    data, bounds = unpack_bytes(texts)
+    _, starts, ends = _find_words(data, bounds)
+    offsets, cuts = np.searchsorted(starts, bounds), np.append(starts, len(data))
+    # White space has one byte to a character, so a word may be measured together with that which follows it.
+    extra_bytes = offsets_of(np.diff(cuts) - pc.utf8_length(pack_bytes(data, cuts).view(pa.string())).to_numpy())
+    origins = np.repeat(bounds[:-1] - extra_bytes[offsets[:-1]], np.diff(offsets))
+    spans = starts - extra_bytes[:-1] - origins, ends - extra_bytes[1:] - origins
+    return hash_ranges(data, starts, ends - starts), offsets, *spans
+
+
+def _find_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Whether each byte is in a word, and the bytes at which the words start and end."""
     in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
     continues = np.zeros(len(data) + 1, bool)
     continues[1:-1] = in_word[:-1] & in_word[1:]
     continues[bounds] = False
-    starts = np.flatnonzero(in_word & ~continues[:-1])
-    ends = np.flatnonzero(in_word & ~continues[1:]) + 1
-    offsets = np.searchsorted(starts, bounds)
-    values = pack_bytes(data[in_word], offsets_of(ends - starts)).view(pa.string())
-    return Words(values, offsets, starts - np.repeat(bounds[:-1], np.diff(offsets)))
+    return in_word, np.flatnonzero(in_word & ~continues[:-1]), np.flatnonzero(in_word & ~continues[1:]) + 1
 
 
 def hash_texts(texts: pa.Array) -> np.ndarray:

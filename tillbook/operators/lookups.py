@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillbook.storage import cached, materialize, store
@@ -25,14 +25,16 @@ _MIN_SAMPLES_PER_SALT = 16
 class Salts:
     """The keys that a sample shows to need more than one task. They only steer the work and change no result.
 
-    The salts of a hot key count from 1, and every other key has the salt 0.
+    The salts of a hot key count from 1, and every other key has the salt 0. ``expected_rows`` estimates the size of
+    the whole table from the sample and its ``rate``.
     """
 
-    def __init__(self, sampled_keys: DataFrame):
+    def __init__(self, sampled_keys: DataFrame, rate: float = 1.0):
         self._keys = sampled_keys.columns
         self._hot = None
         with cached(sampled_keys) as sample:
             sampled = sample.count()
+            self.expected_rows = sampled / rate
             per_salt = max(_MIN_SAMPLES_PER_SALT, sampled / _MAX_SALTS)
             if sampled >= 2 * per_salt:
                 counts = sample.groupBy(*self._keys).agg(F.floor(F.count("*") / per_salt).alias("_salts"))
@@ -42,7 +44,11 @@ class Salts:
     @classmethod
     def of(cls, keys: DataFrame) -> Salts:
         """The salts for a table of keys, which is sampled here."""
-        return cls(keys.sample(_SAMPLE_RATE, seed=1))
+        return cls(keys.sample(_SAMPLE_RATE, seed=1), _SAMPLE_RATE)
+
+    def counts(self) -> list[Row]:
+        """Each hot key, followed by its number of salts. Their number has a fixed bound."""
+        return [] if self._hot is None else self._hot.collect()
 
     def deal(self, rows: DataFrame, *by: str) -> DataFrame:
         """Give each row one ``SALT`` of its key, chosen by columns that vary within a hot key."""
