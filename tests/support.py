@@ -147,6 +147,16 @@ def held_by_executors(spark: SparkSession) -> set[int]:
 
 def rows_moved(spark: SparkSession, folder: Path, action: Callable[[], object]) -> int:
     """The rows that the tasks of ``action`` read from files or write to a shuffle, by an event log in ``folder``."""
+    counts = re.findall(r'"(?:Records Read|Shuffle Records Written)":(\d+)', _event_log(spark, folder, action))
+    return sum(map(int, counts))
+
+
+def rows_read(spark: SparkSession, folder: Path, action: Callable[[], object]) -> int:
+    """The rows that the tasks of ``action`` read from files, by an event log in ``folder``."""
+    return sum(map(int, re.findall(r'"Records Read":(\d+)', _event_log(spark, folder, action))))
+
+
+def _event_log(spark: SparkSession, folder: Path, action: Callable[[], object]) -> str:
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
@@ -161,5 +171,4 @@ def rows_moved(spark: SparkSession, folder: Path, action: Callable[[], object])
     finally:
         context.removeSparkListener(listener)
         listener.stop()
-    counts = re.findall(r'"(?:Records Read|Shuffle Records Written)":(\d+)', (folder / "events").read_text())
-    return sum(map(int, counts))
+    return (folder / "events").read_text()

@@ -4,11 +4,12 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import frame, transaction, tuples
+from tests.support import add_file, frame, record, rows_read, transaction, tuples, uuid_of
 from tillbook.operators import ranking
-from tillbook.schema import TRANSACTIONS
+from tillbook.plans.serving import sales_warehouse_job
+from tillbook.schema import RECORDS, TRANSACTIONS
 from tillbook.sinks.parquet import ParquetStore
-from tillbook.sinks.warehouse import PRODUCTS, DanglingKeyError, Warehouse
+from tillbook.sinks.warehouse import PRODUCTS, SALES_FACTS, DanglingKeyError, Warehouse
 
 EARLIER = datetime(2024, 1, 1)
 
@@ -25,6 +26,12 @@ def load(store, *transactions):
     return tuples(warehouse.read(), "product_key", "product_id", "product_name", "customer_since")
 
 
+def shop(folder, stored, records):
+    add_file(folder / "stored_transactions.parquet", TRANSACTIONS, stored)
+    add_file(folder / "transaction_records.parquet", RECORDS, records)
+    return str(folder)
+
+
 def test_keys_outlive_their_facts_and_descriptions_follow_corrections(store):
     first = [transaction(1, product_id="m"), transaction(2, product_id="z", transaction_date=EARLIER)]
     assert load(store, *first) == [(1, "m", "copper kettle", EARLIER), (2, "z", "copper kettle", EARLIER)]
@@ -68,3 +75,45 @@ def test_the_latest_rows_are_exact_however_full_the_bitmap_is(spark, monkeypatch
     table = spark.createDataFrame([*rows, rows[90]], "key string, arrival int")
     latest = ranking.settled_latest(table, ["key"], ["arrival"]).collect()
     assert sorted(map(tuple, latest), key=str) == sorted(dict(rows).items(), key=str)
+
+
+def test_the_dimensions_share_a_pass_and_so_do_the_searches_for_latest_rows(spark, tmp_path):
+    count = 1000
+    data_dir = shop(tmp_path / "shop", map(transaction, range(count)), map(record, range(count - 1, 2 * count - 1)))
+    passes = {"stored transactions": 2, "records": 5, "first block of records": 1, "old facts": 5, "new facts": 3}
+    read = rows_read(spark, tmp_path, lambda: sales_warehouse_job(spark, data_dir).collect())
+    assert read // count <= sum(passes.values())
+
+
+def test_repeated_and_missing_ids_give_the_same_facts_in_every_run(spark, tmp_path):
+    stored = [transaction(1), transaction(1), transaction(2, product_id="z"), transaction(transaction_id=None)]
+    records = [
+        record(1, 2, product_id="overwritten", customer_id="overwritten"),
+        record(2, 2, product_id="customer-1", customer_id="sku-1"),
+        record(3, 2, product_id="not loadable", product_category=None),
+        *[record(4, product_id=None, customer_id=None)] * 2,
+        record(None, 5, product_id="", customer_id=""),
+    ]
+    data_dir = shop(tmp_path / "shop", stored, records)
+    for _ in range(2):
+        facts = sales_warehouse_job(spark, data_dir, str(tmp_path / "out"))
+        assert tuples(facts, "transaction_id", "product_key", "customer_key") == [
+            (None, 1, 1),
+            (uuid_of(1), 1, 1),
+            (uuid_of(2), 4, 3),
+            (uuid_of(4), 0, 0),
+            (uuid_of(5), 3, 2),
+        ]
+
+
+def test_a_feed_without_loadable_records_leaves_the_facts_as_they_are(spark, tmp_path):
+    data_dir = shop(tmp_path, [transaction(1)] * 2, [record(1, transaction_date=None)])
+    assert tuples(sales_warehouse_job(spark, data_dir), "transaction_id") == [(uuid_of(1),)] * 2
+
+
+def test_a_deleted_fact_comes_back_only_with_a_record(spark, tmp_path):
+    data_dir, output = shop(tmp_path / "shop", [transaction(1), transaction(2)], [record(2)]), str(tmp_path / "out")
+    sales_warehouse_job(spark, data_dir, output)
+    facts = ParquetStore(spark, f"{output}/tables").table(SALES_FACTS)
+    facts.delete(facts.read().select("transaction_id"))
+    assert tuples(sales_warehouse_job(spark, data_dir, output), "transaction_id") == [(uuid_of(2),)]

@@ -6,7 +6,7 @@ can simply be repeated. The key 0 stands for a missing id.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -85,7 +85,8 @@ class Warehouse:
         """Upsert transactions with distinct ids as facts, unless ``batch`` has been loaded. Then call ``describe``."""
         if batch is not None and self._facts.has(batch):
             return
-        run_together(self._store.spark, *(partial(self._give_keys, each, transactions) for each in DIMENSIONS))
+        new_ids = self._new_ids(transactions)
+        run_together(self._store.spark, *(partial(self._give_keys, each, new_ids) for each in DIMENSIONS))
         facts = transactions
         for dimension in DIMENSIONS:
             keys = Lookup(self._store.table(dimension.spec).read().select(dimension.natural_key, dimension.key))
@@ -93,6 +94,16 @@ class Warehouse:
             facts = keyed.withColumn(dimension.key, F.nvl2(dimension.natural_key, dimension.key, F.lit(0)))
         self._facts.upsert(facts, batch)
 
+    def load_latest(self, versions: DataFrame, order: Sequence[str]) -> None:
+        """``load`` each id's version that is highest in ``order``. The same search finds the facts that stay."""
+        if not versions.take(1):
+            self.load(versions)
+            return
+        latest = self._facts.read_settled(versions, order)
+        self.load(latest.where("is_arriving").select(*versions.columns))
+        kept = latest.where("NOT is_arriving").select(*SALES_FACTS.columns)
+        self._resolved = self._facts.version, kept.union(self._facts.last_written())
+
     def describe(self) -> None:
         """Bring the dimensions' attributes in line with the facts, or raise ``DanglingKeyError``."""
         facts = self._current_facts()
@@ -113,12 +124,21 @@ class Warehouse:
             self._resolved = version, self._facts.read_settled()
         return self._resolved[1]
 
-    def _give_keys(self, dimension: Dimension, transactions: DataFrame) -> None:
+    def _new_ids(self, transactions: DataFrame) -> DataFrame:
+        """The ids that have no key yet, one to a row, in a column per dimension. One pass finds those of all."""
+        fields = [dimension.natural_key for dimension in DIMENSIONS]
+        ids = transactions.select(*fields, F.lit(False).alias("is_known"))
+        for dimension in DIMENSIONS:
+            known = self._store.table(dimension.spec).read().select(dimension.natural_key)
+            ids = ids.unionByName(known.withColumn("is_known", F.lit(True)), allowMissingColumns=True)
+        each_id = ids.groupingSets([[field] for field in fields], *fields).agg(F.bool_or("is_known").alias("is_known"))
+        return materialize(each_id.where("NOT is_known").select(*fields))
+
+    def _give_keys(self, dimension: Dimension, new_ids: DataFrame) -> None:
         table, natural = self._store.table(dimension.spec), dimension.natural_key
         blanks = dict.fromkeys(dimension.attributes, F.lit(None))
-        known = table.read()
-        new = materialize(transactions.select(natural).dropna().distinct().join(known, natural, "left_anti"))
-        highest = known.agg(F.max(dimension.key)).first()[0]
+        new = new_ids.select(natural).dropna()
+        highest = table.read().agg(F.max(dimension.key)).first()[0]
         numbered = over_groups(new, [], [natural], number=RowNumber())
         members = numbered.select((F.col("number") + (highest or 0)).alias(dimension.key), natural)
         if highest is None:
