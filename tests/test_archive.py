@@ -6,14 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.stand_ins import search_index
-from tests.support import frame, transaction, tuples, uuid_of
+from tests.support import add_file, frame, rows_read, transaction, tuples, uuid_of
+from tillbook.plans.serving import archive_old_transactions
 from tillbook.schema import DOCUMENTS, TRANSACTIONS
 from tillbook.sinks.archive import ARCHIVED_TRANSACTIONS, archive_before, whereabouts
 from tillbook.sinks.commit_log import CommitLog
 from tillbook.sinks.index import FolderIndex
 from tillbook.sinks.parquet import ParquetStore
 from tillbook.sinks.table import Batch
-from tillbook.sinks.verify import CopyMismatchError
+from tillbook.sinks.verify import CopyMismatchError, require_copies
 
 # Daylight saving skips this time in the zone of the tests.
 CUTOFF = datetime(2024, 3, 31, 2, 30)
@@ -35,6 +36,13 @@ def stores(spark, folder, open_index=FolderIndex):
     return tables.table(TRANSACTIONS), index, tables.table(ARCHIVED_TRANSACTIONS)
 
 
+def old_shop(folder, ids, documents):
+    rows = [transaction(transaction_id=key, transaction_date=DATES[2]) for key in ids]
+    add_file(folder / "stored_transactions.parquet", TRANSACTIONS, rows)
+    add_file(folder / "stored_documents.parquet", DOCUMENTS, [dict(zip(DOCUMENTS.columns, row)) for row in documents])
+    return str(folder)
+
+
 def places(*all_stores):
     return tuples(whereabouts(*all_stores), "transaction_id", "row_place", "document_place", "document_json")
 
@@ -76,3 +84,39 @@ def test_nothing_is_deleted_if_the_archive_differs_from_its_source(spark, tmp_pa
     with pytest.raises(CopyMismatchError, match=uuid_of(2)):
         archive_before(CUTOFF, table, index, archive)
     assert (table.read().count(), index.read().count()) == (3, 3)
+
+
+@pytest.mark.parametrize("survivors", ["false", "document_json IS NULL"])
+def test_nothing_is_deleted_if_rows_are_lost_on_their_way_to_the_archive(spark, tmp_path, monkeypatch, survivors):
+    table, index, archive = stores(spark, tmp_path)
+    upsert = archive.upsert
+    monkeypatch.setattr(archive, "upsert", lambda rows: upsert(rows.where(survivors)))
+    with pytest.raises(CopyMismatchError):
+        archive_before(CUTOFF, table, index, archive)
+    assert (table.read().count(), index.read().count()) == (3, 3)
+
+
+def test_a_sound_archive_is_checked_without_reading_its_source_again(spark, tmp_path, salted_joins):
+    count = 1000
+    data_dir = old_shop(tmp_path / "shop", map(uuid_of, range(count)), [(uuid_of(1), "{}")])
+    passes = {"table": 2, "old ids": 2, "first block of old ids": 1, "archive": 1}
+    read = rows_read(spark, tmp_path, lambda: archive_old_transactions(spark, data_dir))
+    assert read // count <= sum(passes.values())
+
+
+def test_repeated_ids_and_missing_texts_are_archived_as_they_are(spark, tmp_path):
+    data_dir = old_shop(tmp_path, ["", "a", "a", "b", "c"], [("", ""), ("a", "1"), ("b", "2"), ("b", "3"), ("c", None)])
+    assert tuples(archive_old_transactions(spark, data_dir), "transaction_id", "row_place", "document_json") == [
+        (key, "archive", text) for key, text in [("", ""), ("a", "1"), ("a", "1"), ("b", "2"), ("b", "3"), ("c", None)]
+    ]
+
+
+def test_an_old_row_without_an_id_fails_the_check(spark, tmp_path):
+    with pytest.raises(CopyMismatchError, match="transaction_id None"):
+        archive_old_transactions(spark, old_shop(tmp_path, ["a", None], []))
+
+
+def test_without_a_checksum_a_store_may_hold_more_rows_than_its_source_but_not_fewer(spark):
+    require_copies(spark.range(2), spark.range(3), "id")
+    with pytest.raises(CopyMismatchError, match="id 2"):
+        require_copies(spark.range(3), spark.range(2), "id")

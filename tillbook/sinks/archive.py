archive_old_transactions: write old rows straight to the archive

Symptom: The job read 5.2 million rows to archive from stores of 670,000.
Evidence: The moving rows were copied to scratch space and read from there three times, checking the archive shuffled 59 MB, and large runs sampled the unique ids twice for hot keys.
Fix: Only documents are copied and ids are not sampled; the archive is read back and held against a checksum taken during the write, and rows are compared one by one only if that differs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 590 -> 476 s, shuffle 2.97 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 2.52 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 189 -> 159 MB; at 6 GB of input CPU 1939 -> 1585 s, shuffle 17.80 -> 14.99 GB, spill 0.00 -> 0.00 GB, read 22.17 -> 15.28 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 222 -> 226 MB; with hot keys, at 1 GB of input CPU 517 -> 489 s, shuffle 2.94 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 2.50 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 189 -> 159 MB.

@@ -8,14 +8,14 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillbook.operators.lookups import Lookup
 from tillbook.schema import FIELD_TYPES, FIELDS, TableSpec
 from tillbook.sinks.index import DocumentIndex
 from tillbook.sinks.parquet import ParquetTable
-from tillbook.sinks.verify import require_copies
+from tillbook.sinks.verify import require_copies, with_checksum
 from tillbook.storage import materialize
 
 ARCHIVED_TRANSACTIONS = TableSpec(
@@ -32,15 +32,18 @@ def archive_before(cutoff: datetime, table: ParquetTable, index: DocumentIndex,
         return
 
     def of_old(rows: DataFrame) -> DataFrame:
-        return ids.join(rows, [_ID], "left_semi", salt=_ID, like=ids.rows)
+        # Every store has one row per id, so there are no hot keys to look for.
+        return ids.join(rows, [_ID], "left_semi", salt=_ID, like=ids.rows.limit(0))
 
     # A run that was cut off may have left a document in the archive alone.
     saved = of_old(archive.read()).select(_ID, F.col("document_json").alias("saved_json"))
-    joined = old.join(of_old(_documents(index)), _ID, "left").join(saved, _ID, "left")
-    moving = materialize(joined.select(*FIELDS, F.coalesce("document_json", "saved_json").alias("document_json")))
-    archive.upsert(moving)
-    require_copies(moving, archive.last_written(), _ID)
-    index.delete(moving.where(F.isnotnull("document_json")).select(F.col(_ID).alias("document_id")))
+    found = of_old(_documents(index)).join(saved, _ID, "full")
+    # Only the documents need a copy: a search cluster may answer otherwise the next time, a table's version cannot.
+    documents = materialize(found.select(_ID, F.coalesce("document_json", "saved_json").alias("document_json")))
+    moving, checksum = old.join(documents, _ID, "left"), Observation()
+    archive.upsert(with_checksum(moving, checksum))
+    require_copies(moving, archive.last_written(), _ID, checksum)
+    index.delete(documents.where(F.isnotnull("document_json")).select(F.col(_ID).alias("document_id")))
     table.delete(ids.rows)
 
 
